@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 
 from tallyline.operators import joins
 from tallyline.operators.joins import lookup, shuffle_partitions
-from tallyline.operators.lineage import LoopTable, cached, checkpoint
+from tallyline.operators.lineage import LoopTable, cached, checkpoint, measure
 
 # Steps that are planned and run together before the state is stored again.
 _STEPS_PER_WRITE = 6
@@ -30,8 +30,8 @@ def connected_components(edges: DataFrame, one_end: str, other_end: str) -> Data
 
     def relink(step: Callable[[DataFrame], DataFrame]) -> bool:
         moved = step(links.rows).groupBy("high", "low").agg(F.bool_or("moved").alias("moved"))
-        links.replace(moved, moved=F.bool_or("moved"))
-        return bool(links.measured["moved"])
+        links.replace(moved)
+        return not links.rows.where("moved").isEmpty()
 
     while any([relink(_large_star), relink(_small_star)]):
         continue
@@ -130,15 +130,16 @@ def page_rank(edges: DataFrame, damping: float = 0.85, tolerance: float = 1e-3)
     with _cached_graph(edges) as graph:
         passes_on = F.when(F.col("out_weight").isNull(), 0.0).otherwise(damping)
         first = graph.nodes.select("node", "shards", passes_on.alias("passes_on"))
-        scores = LoopTable(first.withColumn("score", F.lit(1.0)), **totals)
-        count = scores.measured["rows"]
+        scores = LoopTable(first.withColumn("score", F.lit(1.0)))
+        state = measure(scores.rows, nodes=F.count("*"), **totals)
+        count = state.nodes
         if not count:
             return scores.rows.select("node", "score")
         # A relative change per step adds up to at most this many times as much relative error.
         amplification = 4 * log(count / (1 - damping)) / -log(damping) + 2 / (1 - damping)
         change = float("inf")
         while change * amplification > tolerance:
-            nodes = scores.rows.withColumn("score", score * (count / scores.measured["lost"]))
+            nodes = scores.rows.withColumn("score", score * (count / state.lost))
             for _ in range(_STEPS_PER_WRITE):
                 inflow = F.coalesce(F.sum(score * F.col("share")), F.lit(0.0))
                 nodes = graph.step(
@@ -148,9 +149,10 @@ def page_rank(edges: DataFrame, damping: float = 0.85, tolerance: float = 1e-3)
                     before=_own("score"),
                     score=1 + damping * inflow,
                 )
-            scores.replace(nodes, change=F.max(F.abs(score - F.col("before")) / score), **totals)
-            change = scores.measured["change"]
-    return scores.rows.select("node", (score / scores.measured["total"]).alias("score"))
+            scores.replace(nodes)
+            state = measure(scores.rows, change=F.max(F.abs(1 - F.col("before") / score)), **totals)
+            change = state.change
+    return scores.rows.select("node", (score / state.total).alias("score"))
 
 
 def shortest_paths(edges: DataFrame, start: str) -> DataFrame:
@@ -168,11 +170,11 @@ def shortest_paths(edges: DataFrame, start: str) -> DataFrame:
             F.lit(None).cast("string").alias("via"),
             is_start.alias("is_new"),
         )
-        reached = LoopTable(nodes, growing=F.bool_or("is_new"))
+        reached = LoopTable(nodes)
         arrives = F.col("share").isNotNull()
         unreached = _own("depth").isNull()
         depth = F.min(F.when(arrives, F.col("depth") + 1))
-        while reached.measured["growing"]:
+        while not reached.rows.where("is_new").isEmpty():
             nodes = reached.rows
             for _ in range(_STEPS_PER_WRITE):
                 nodes = graph.step(
@@ -182,5 +184,5 @@ def shortest_paths(edges: DataFrame, start: str) -> DataFrame:
                     via=F.when(unreached, F.min(F.when(arrives, F.col("src")))).otherwise(_own("via")),
                     is_new=unreached & depth.isNotNull(),
                 )
-            reached.replace(nodes, growing=F.bool_or("is_new"))
+            reached.replace(nodes)
     return reached.rows.select("node", "depth", "via")

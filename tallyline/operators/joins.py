@@ -7,7 +7,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, BinaryType, DataType, StringType, StructType
 
-from tallyline.operators.lineage import checkpoint_measured
+from tallyline.operators.lineage import checkpoint, measure
 
 # A key is split into one part for every so many of its rows.
 ROWS_PER_PART = 50_000
@@ -45,8 +45,9 @@ class LookupTable:
         self.on = [on] if isinstance(on, str) else list(on)
         sizes = [_value_bytes(F.col(field.name), field.dataType) for field in table.schema]
         row_bytes = sum(sizes, F.lit(_BYTES_PER_ROW).cast("bigint"))
-        self.rows, measured = checkpoint_measured(table, size=F.sum(row_bytes))
-        self.is_small = (measured["size"] or 0) <= broadcast_limit(table.sparkSession)
+        self.rows = checkpoint(table)
+        self.size = measure(self.rows, size=F.sum(row_bytes)).size or 0
+        self.is_small = self.size <= broadcast_limit(table.sparkSession)
 
     def attach(self, rows: DataFrame, how: str = "left") -> DataFrame:
         """Join the table to ``rows``: by broadcast if it is small, with salted keys otherwise."""

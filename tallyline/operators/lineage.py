@@ -3,29 +3,21 @@
 from collections.abc import Iterator
 from contextlib import contextmanager
 
-from pyspark.sql import Column, DataFrame, Observation
-from pyspark.sql import functions as F
+from pyspark.sql import Column, DataFrame, Row
 
 from tallyline.sources.storage import Folder
 from tallyline.sources.workspace import scratch_path, shared_folder
 
 
-def _observe(rows: DataFrame, measures: dict[str, Column]) -> tuple[DataFrame, Observation]:
-    observation = Observation()
-    named = [measure.alias(name) for name, measure in measures.items()]
-    return rows.observe(observation, *named), observation
-
-
 def checkpoint(rows: DataFrame) -> DataFrame:
     """Compute ``rows`` now and keep them in the shared folder."""
     shared_folder(rows.sparkSession)
     return rows.checkpoint()
 
 
-def checkpoint_measured(rows: DataFrame, **measures: Column) -> tuple[DataFrame, dict]:
-    """:func:`checkpoint`, evaluating some aggregates in the same pass."""
-    observed, observation = _observe(rows, measures)
-    return checkpoint(observed), observation.get
+def measure(rows: DataFrame, **aggregates: Column) -> Row:
+    """Evaluate some aggregates over ``rows`` now."""
+    return rows.agg(*(value.alias(name) for name, value in aggregates.items())).collect()[0]
 
 
 @contextmanager
@@ -45,19 +37,17 @@ class LoopTable:
     estimate of its plan, and in a loop of joins that number grows until planning stalls.
     """
 
-    def __init__(self, rows: DataFrame, **measures: Column):
+    def __init__(self, rows: DataFrame):
         self._spark = rows.sparkSession
         self._folder = Folder(self._spark, scratch_path(self._spark, "loop"))
         self._version = 0
-        self.replace(rows, **measures)
+        self.replace(rows)
 
-    def replace(self, rows: DataFrame, **measures: Column) -> None:
-        """Store the next version as ``rows``, with its aggregates in ``measured``."""
+    def replace(self, rows: DataFrame) -> None:
+        """Store the next version, which may be derived from this one, and remove this one."""
         self._version += 1
         path = f"{self._folder.path}/{self._version}"
-        observed, observation = _observe(rows, {"rows": F.count("*"), **measures})
-        observed.write.parquet(path)
-        self.measured = observation.get
+        rows.write.parquet(path)
         self.rows = self._spark.read.schema(rows.schema).parquet(path)
         if self._version > 1:
             self._folder.remove(str(self._version - 1))

@@ -9,7 +9,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tallyline.functions.times import DAY, seconds
-from tallyline.operators.lineage import checkpoint_measured
+from tallyline.operators.lineage import checkpoint, measure
 from tallyline.plans.logs.parsing import parse_strict
 from tallyline.sources.snapshots import SnapshotTable
 from tallyline.sources.tables import read_table
@@ -79,10 +79,11 @@ class DailyTotals:
             & F.to_date("received_at").isin(deliveries)
         )
         month = F.trunc("day", "month").cast("string")
-        change, seen = checkpoint_measured(daily_totals(lines), months=F.collect_set(month))
-        merged = _add_up(self._table.read(seen["months"]).unionByName(change))
+        change = checkpoint(daily_totals(lines))
+        months = measure(change, months=F.collect_set(month)).months
+        merged = _add_up(self._table.read(months).unionByName(change))
         done = [day.isoformat() for day in sorted(self.done().union(deliveries))]
-        self._table.commit(merged, month, seen["months"], {"deliveries": done})
+        self._table.commit(merged, month, months, {"deliveries": done})
         logger.info("Merged the deliveries from %s to %s", deliveries[0], deliveries[-1])
 
 

@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tallyline.functions.times import HOUR, time_of_day
-from tallyline.operators.lineage import checkpoint_measured
+from tallyline.operators.lineage import checkpoint, measure
 from tallyline.plans.traffic.volume import hourly_requests
 from tallyline.sources.tables import read_table
 
@@ -49,9 +49,10 @@ def forecast_hours(history: DataFrame, hours: DataFrame) -> DataFrame:
 
 def traffic_forecast(requests: DataFrame, days: int = 7) -> DataFrame:
     """The true and the forecast load of each hour of the last ``days``, learned from those before."""
-    hourly, seen = checkpoint_measured(hourly_requests(requests), last_day=F.max("day"))
-    first_day = F.date_sub(F.lit(seen["last_day"]).cast("date"), days - 1)
-    hours = requests.sparkSession.range(days * 24 if seen["last_day"] else 0, numPartitions=1).select(
+    hourly = checkpoint(hourly_requests(requests))
+    last_day = measure(hourly, day=F.max("day")).day
+    first_day = F.date_sub(F.lit(last_day).cast("date"), days - 1)
+    hours = requests.sparkSession.range(days * 24 if last_day else 0, numPartitions=1).select(
         F.date_add(first_day, F.expr("int(id div 24)")).alias("day"),
         F.expr("int(id % 24)").alias("hour"),
     )

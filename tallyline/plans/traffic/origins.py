@@ -6,8 +6,8 @@ from pyspark.sql import functions as F
 from tallyline.functions.addresses import address_prefix, ipv4_number, is_cidr
 from tallyline.functions.text import is_absent
 from tallyline.functions.web import SITE_HOST, agent_kind, agent_product, referer_host, url_path
-from tallyline.operators.joins import lookup
-from tallyline.operators.lineage import checkpoint_measured
+from tallyline.operators.joins import LookupTable
+from tallyline.operators.lineage import measure
 from tallyline.operators.summaries import row_count
 from tallyline.sources.tables import read_table
 
@@ -73,22 +73,23 @@ def traffic_by_network(requests: DataFrame, ip_ranges: DataFrame) -> DataFrame:
     cidr = F.col("cidr")
     length = F.substring_index(cidr, "/", -1).try_cast("int")
     prefix = address_prefix(ipv4_number(F.substring_index(cidr, "/", 1)), length)
-    blocks, seen = checkpoint_measured(
+    blocks = LookupTable(
         ip_ranges.where(is_cidr(cidr))
         .groupBy(length.alias("length"), prefix.alias("prefix"))
         .agg(F.min("range_id").alias("range_id")),
-        lengths=F.collect_set("length"),
+        ["length", "prefix"],
     )
+    lengths = measure(blocks.rows, lengths=F.collect_set("length")).lengths
     probes = (
         requests.groupBy("ip")
         .agg(F.count("*").alias("requests"), F.sum("bytes").alias("bytes"))
         .withColumn("number", ipv4_number(F.col("ip")))
-        .withColumn("length", F.explode_outer(F.lit(seen["lengths"]).cast("array<int>")))
+        .withColumn("length", F.explode_outer(F.lit(lengths).cast("array<int>")))
         .withColumn("prefix", address_prefix(F.col("number"), F.col("length")))
     )
     matched_length = F.when(F.col("range_id").isNotNull(), F.col("length"))
     per_block = (
-        lookup(probes, blocks, ["length", "prefix"])
+        blocks.attach(probes)
         .groupBy("ip", "requests", "bytes")
         .agg(F.max_by("range_id", matched_length).alias("range_id"))
         .groupBy("range_id")
