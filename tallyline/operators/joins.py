@@ -11,8 +11,8 @@ from tallyline.operators.lineage import checkpoint, measure
 
 # A key is split into one part for every so many of its rows.
 ROWS_PER_PART = 50_000
-# Only this many keys are split, which bounds their list. Any other key holds less than this
-# fraction of the rows.
+# Only the most frequent keys are split, which bounds their list. Any other key is joined in one
+# piece, and holds less than one in this many rows.
 MAX_HOT_KEYS = 4096
 
 _BYTES_PER_VALUE = 8
@@ -39,53 +39,75 @@ def _value_bytes(value: Column, data_type: DataType) -> Column:
 
 
 class LookupTable:
-    """A table with one row, or a few, per key: computed once, measured, and joined many times."""
+    """A table with one row, or a few, per key: computed once, measured, and joined many times.
 
-    def __init__(self, table: DataFrame, on: str | Sequence[str]):
+    ``count`` may name a column that says how many rows each key is going to meet. That saves the
+    pass over those rows which would otherwise find the frequent keys.
+    """
+
+    def __init__(self, table: DataFrame, on: str | Sequence[str], count: str | None = None):
         self.on = [on] if isinstance(on, str) else list(on)
+        self.rows = checkpoint(table)
+        self._count = count
         sizes = [_value_bytes(F.col(field.name), field.dataType) for field in table.schema]
         row_bytes = sum(sizes, F.lit(_BYTES_PER_ROW).cast("bigint"))
-        self.rows = checkpoint(table)
-        self.size = measure(self.rows, size=F.sum(row_bytes)).size or 0
-        self.is_small = self.size <= broadcast_limit(table.sparkSession)
+        size = measure(self.rows, size=F.sum(row_bytes)).size or 0
+        self.is_small = size <= broadcast_limit(table.sparkSession)
 
     def attach(self, rows: DataFrame, how: str = "left") -> DataFrame:
         """Join the table to ``rows``: by broadcast if it is small, with salted keys otherwise."""
+        if how not in ("inner", "left", "left_semi", "left_anti"):
+            raise ValueError(f"a {how} join would return the repeated rows of the table")
         if self.is_small:
             return rows.join(F.broadcast(self.rows), self.on, how)
-        return salted_join(rows, self.rows, self.on, how)
+        return self._salted_join(rows, how)
+
+    def _key_hash(self) -> Column:
+        """Eight bytes that stand for a key, null included. A collision only splits one too many."""
+        keys = (F.col(name).try_cast(self.rows.schema[name].dataType) for name in self.on)
+        return F.xxhash64(*keys).alias("_key")
+
+    def _hot_keys(self, rows: DataFrame) -> DataFrame:
+        """The most frequent keys, and into how many ``_parts`` each is split."""
+        if self._count:
+            counts = self.rows.select(self._key_hash(), F.col(self._count).alias("count"))
+        else:
+            counts = rows.groupBy(self._key_hash()).count()
+        most_parts = F.lit(4 * shuffle_partitions(rows.sparkSession))
+        parts = F.least(F.ceil(F.max("count") / ROWS_PER_PART), most_parts)
+        return checkpoint(
+            counts.where(F.col("count") > ROWS_PER_PART)
+            .groupBy("_key")
+            .agg(parts.alias("_parts"))
+            .orderBy(F.desc("_parts"), "_key")
+            .limit(MAX_HOT_KEYS)
+        )
+
+    def _salted_join(self, rows: DataFrame, how: str) -> DataFrame:
+        """A shuffle join that spreads each frequent key of ``rows`` over many tasks.
+
+        Only the matching rows of the table are repeated. The salt is a hash of the row and of its
+        partition, which also spreads exact copies. Unlike a random number, it sends every row to
+        the same place again when a task is retried.
+        """
+        hot_keys = self._hot_keys(rows)
+        parts = F.coalesce("_parts", F.lit(1))
+
+        def salted(side: DataFrame, salt: Column) -> DataFrame:
+            split = side.select("*", self._key_hash()).join(F.broadcast(hot_keys), "_key", "left")
+            return split.select(*side.columns, salt.alias("_salt"))
+
+        spread = salted(rows, F.pmod(F.xxhash64(F.spark_partition_id(), *rows.columns), parts))
+        repeated = salted(self.rows, F.explode(F.sequence(F.lit(0), parts - 1)))
+        return spread.join(repeated.hint("merge"), [*self.on, "_salt"], how).drop("_salt")
 
 
 def lookup(
-    rows: DataFrame, table: DataFrame, on: str | Sequence[str], how: str = "left"
+    rows: DataFrame,
+    table: DataFrame,
+    on: str | Sequence[str],
+    how: str = "left",
+    count: str | None = None,
 ) -> DataFrame:
     """Join ``table`` to ``rows`` once; see :class:`LookupTable`."""
-    return LookupTable(table, on).attach(rows, how)
-
-
-def salted_join(rows: DataFrame, table: DataFrame, on: list[str], how: str = "left") -> DataFrame:
-    """A shuffle join that spreads each frequent key of ``rows`` over many tasks.
-
-    Only the matching rows of ``table`` are repeated. The salt is a hash of the row rather than a
-    random number, so a retried task sends every row to the same place again.
-    """
-    if how not in ("inner", "left", "left_semi", "left_anti"):
-        raise ValueError(f"a {how} join would return the repeated rows of the table")
-    most_parts = F.lit(4 * shuffle_partitions(rows.sparkSession))
-    hot_keys = F.broadcast(
-        rows.groupBy(*on)
-        .agg(F.count("*").alias("_rows"))
-        .where(F.col("_rows") > ROWS_PER_PART)
-        .orderBy(F.desc("_rows"), *on)
-        .limit(MAX_HOT_KEYS)
-        .select(*on, F.least(F.ceil(F.col("_rows") / ROWS_PER_PART), most_parts).alias("_parts"))
-    )
-    parts = F.coalesce("_parts", F.lit(1))
-    salted = rows.join(hot_keys, on, "left").withColumn(
-        "_salt", F.pmod(F.xxhash64(*rows.columns), parts)
-    )
-    repeated = table.join(hot_keys, on, "left").withColumn(
-        "_salt", F.explode(F.sequence(F.lit(0), parts - 1))
-    )
-    joined = salted.drop("_parts").join(repeated.drop("_parts").hint("merge"), [*on, "_salt"], how)
-    return joined.drop("_salt")
+    return LookupTable(table, on, count).attach(rows, how)

@@ -56,18 +56,20 @@ def repeated_pairs(contents: DataFrame) -> DataFrame:
     most one basket. Every wanted pair is still found, and one lookup restores its exact count.
     """
     sizes = contents.groupBy("basket").agg(F.count("*").alias("size"))
-    sized = checkpoint(lookup(contents, sizes, "basket"))
+    sized = checkpoint(lookup(contents, sizes, "basket", count="size"))
     items = sized.groupBy("item").agg(
         F.count("*").alias("baskets"), F.max(F.struct("size", "basket")).alias("largest")
     )
+    recurring = items.where(F.col("baskets") > 1)
     kept = checkpoint(
-        lookup(sized.where(F.col("size") > 1), items.where(F.col("baskets") > 1), "item", "inner")
+        lookup(sized.where(F.col("size") > 1), recurring, "item", "inner", count="baskets")
         .where(F.col("basket") != F.col("largest.basket"))
         .select("basket", F.struct("item", "baskets", "largest").alias("member"))
     )
     kept_sizes = kept.groupBy("basket").agg(F.count("*").alias("size")).where(F.col("size") > 1)
-    members = lookup(kept, kept_sizes, "basket", "inner")
-    found = pairs_within(members, ["basket"], F.col("member"), F.col("size")).groupBy("a", "b").count()
+    members = lookup(kept, kept_sizes, "basket", "inner", count="size")
+    pairs = pairs_within(members, ["basket"], F.col("member"), F.col("size"))
+    found = pairs.groupBy("a", "b").count()
 
     a_is_smaller = F.col("a.largest") <= F.col("b.largest")
     probes = checkpoint(

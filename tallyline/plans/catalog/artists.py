@@ -49,10 +49,9 @@ def artist_collaborations(tracks: DataFrame) -> DataFrame:
         F.explode("artists").alias("artist"),
     )
     own_tracks = members.groupBy("artist").agg(F.sum("tracks").alias("own_tracks"))
-    joint = lookup(members.where(F.col("size") > 1), own_tracks, "artist")
-    pairs = pairs_within(
-        joint, ["lineup", "tracks", "total_streams"], F.struct("artist", "own_tracks"), F.col("size")
-    )
+    joint = lookup(members.where(F.col("size") > 1), own_tracks, "artist", count="own_tracks")
+    member = F.struct("artist", "own_tracks")
+    pairs = pairs_within(joint, ["lineup", "tracks", "total_streams"], member, F.col("size"))
     together = F.sum("tracks")
     either = F.max("a.own_tracks") + F.max("b.own_tracks") - together
     return pairs.groupBy(
@@ -71,9 +70,8 @@ def artist_components(tracks: DataFrame) -> DataFrame:
     """
     # Linking a credit's artists to the first of them connects them without forming pairs.
     first = F.col("artists")[0]
-    credits = checkpoint(
-        _lineups(tracks).select(first.alias("first"), "tracks", F.explode("artists").alias("artist"))
-    )
+    artist = F.explode("artists").alias("artist")
+    credits = checkpoint(_lineups(tracks).select(first.alias("first"), "tracks", artist))
     # Counting a track for its first artist only counts it once per circle.
     led = F.sum(F.when(F.col("artist") == F.col("first"), F.col("tracks")).otherwise(0))
     artists = credits.groupBy("artist").agg(led.alias("led_tracks"))
@@ -84,7 +82,7 @@ def artist_components(tracks: DataFrame) -> DataFrame:
     sizes = placed.groupBy("circle").agg(
         F.count("*").alias("circle_artists"), F.sum("led_tracks").alias("circle_tracks")
     )
-    return lookup(placed, sizes, "circle").select(
+    return lookup(placed, sizes, "circle", count="circle_artists").select(
         "artist", "circle", "circle_artists", "circle_tracks"
     )
 
@@ -110,7 +108,7 @@ def track_duplicates(tracks: DataFrame) -> DataFrame:
         )
         .where((F.col("listings") > 1) & (F.col("title") != "") & (F.col("artists") != ""))
     )
-    return lookup(listings, groups, key, "inner").select(
+    return lookup(listings, groups, key, "inner", count="listings").select(
         "track_id", "keep_track_id", "listings", "group_streams"
     )
 

@@ -41,6 +41,7 @@ TRACK_COLUMNS = (*NAME_COLUMNS, *NUMBER_TYPES)
 
 # From the narrowest type to the widest.
 _INFERRED_TYPES = ("int", "bigint", "double", "string")
+_MAX_LOGGED_FILES = 100
 
 
 def prepare_tracks(raw: DataFrame) -> DataFrame:
@@ -86,17 +87,23 @@ def _data_lines(lines: DataFrame, layouts: DataFrame) -> DataFrame:
     )
 
 
-def _refusals(headers: DataFrame) -> DataFrame:
+def _report_refusals(headers: DataFrame) -> None:
+    """Warn of each file with clashing headers. A list too long for the log is stored instead."""
     clashing = F.filter("columns", lambda column: column["clash"])["raw_name"]
-    return headers.select("file_id", clashing.alias("headers")).where(F.size("headers") > 0)
+    refused = headers.select("file_id", clashing.alias("headers")).where(F.size("headers") > 0)
+    first = refused.take(_MAX_LOGGED_FILES + 1)
+    for file_id, names in first[:_MAX_LOGGED_FILES]:
+        logger.warning("Refused file %s: the headers %s clean to the same name", file_id, names)
+    if len(first) > _MAX_LOGGED_FILES:
+        path = scratch_path(headers.sparkSession, "refused-files")
+        refused.write.json(path)
+        logger.warning("More files were refused; all of them are listed in %s", path)
 
 
 def _parse(lines: DataFrame) -> DataFrame:
     """The data lines of all accepted files, with typed columns and the texts these came from."""
     headers = _headers(lines)
-    for file_id, names in _refusals(headers).coalesce(1).toLocalIterator():
-        logger.warning("Refused file %s: the headers %s clean to the same name", file_id, names)
-
+    _report_refusals(headers)
     places = [
         F.nullif(F.array_position("names", name).cast("int"), F.lit(0)).alias(f"{name}_place")
         for name in TRACK_COLUMNS
@@ -157,11 +164,11 @@ def check_tracks(lines: DataFrame) -> DataFrame:
         parsed.groupBy("file_id", "value")
         .agg(F.min("line_id").alias("first_id"), F.count("*").alias("copies"))
         .where(F.col("copies") > 1)
-        .drop("copies")
     )
     repeated = F.col("line_id") > F.col("first_id")
     faults = F.when(repeated, F.array_append("faults", "repeated")).otherwise(F.col("faults"))
-    return lookup(parsed, repeats, ["file_id", "value"]).select(*kept, faults.alias("faults"))
+    checked = lookup(parsed, repeats, ["file_id", "value"], count="copies")
+    return checked.select(*kept, faults.alias("faults"))
 
 
 def _own_faults() -> Column:

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from tallyline.functions.music import TEMPO_EDGES, is_plausible
 from tallyline.functions.numbers import range_label, weighted_mean
-from tallyline.operators.joins import LookupTable
+from tallyline.operators.joins import lookup
 from tallyline.operators.lineage import checkpoint
 from tallyline.operators.ordered import numbered
 from tallyline.operators.quantiles import mean_rank, place_values
@@ -93,17 +93,13 @@ def club_frontier(tracks: DataFrame) -> DataFrame:
 def feature_correlations(tracks: DataFrame) -> DataFrame:
     """Pearson and Spearman correlation for each two of :data:`CORRELATED`, over complete rows."""
     complete = tracks.select("track_id", *CORRELATED).dropna()
-    histogram = complete.unpivot([], list(CORRELATED), "name", "value").groupBy("name", "value").count()
-    ranks = checkpoint(
-        place_values(histogram, ["name"], "value", "count").select(
-            "name", "value", mean_rank().alias("rank")
-        )
-    )
+    values = complete.unpivot([], list(CORRELATED), "name", "value")
+    placed = place_values(values.groupBy("name", "value").count(), ["name"], "value", "count")
+    ranks = checkpoint(placed.select("name", "value", "count", mean_rank().alias("rank")))
     ranked = complete
     for name in CORRELATED:
-        own = ranks.where(F.col("name") == name)
-        own = own.select(F.col("value").alias(name), F.col("rank").alias(f"{name}_rank"))
-        ranked = LookupTable(own, name).attach(ranked)
+        own = ranks.where(F.col("name") == name).drop("name").toDF(name, "count", f"{name}_rank")
+        ranked = lookup(ranked, own, name, count="count").drop("count")
 
     def correlation(a: str, b: str) -> Column:
         return F.try_divide(F.covar_pop(a, b), F.stddev_pop(a) * F.stddev_pop(b))

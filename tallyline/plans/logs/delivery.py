@@ -95,12 +95,12 @@ def _count_arrivals(arrivals: DataFrame, edges: DataFrame) -> DataFrame:
     """Lines per instant in the minutes that hold an edge, and per minute elsewhere."""
     minute = slot_number(F.col("ts"), MINUTE).alias("minute")
     edge_minutes = edges.select(minute, F.lit(True).alias("has_edge")).distinct()
-    lines = arrivals.select("line_id", "ts").distinct().select("ts", minute)
+    lines = arrivals.select("line_id", "ts", minute)
     instant = F.when(F.col("has_edge"), F.col("ts")).otherwise(slot_start(F.col("minute"), MINUTE))
     return (
         lookup(lines, edge_minutes, "minute")
         .groupBy(instant.alias("ts"))
-        .agg(F.count("*").alias("lines"))
+        .agg(F.count_distinct("line_id").alias("lines"))
         .withColumn("step", F.lit(1))
     )
 

@@ -13,6 +13,8 @@ from tallyline.sources.tables import read_table
 
 # The shelf that holds every product. No listing page has this name, as it is no path.
 _WHOLE_SHOP = "*"
+# The candidates of a client who has seen much of the shop are dealt out in runs of this length.
+_PLACES_PER_ROW = 1000
 
 
 def recommend(
@@ -43,13 +45,17 @@ def recommend(
     stock = Ordered.by(
         products.withColumn("shelf", on_shelves), ["shelf"], [F.desc("viewers"), "product"]
     ).scan(running={"place": F.lit(1)}, overall={"shelf_viewers": F.col("viewers")})
-    wanted = (
-        lookup(seen, products.select("product", "shelf"), "product")
+    last_place = F.col("viewed") + k
+    interests = checkpoint(
+        lookup(seen, products, "product", count="viewers")
         .withColumn("shelf", on_shelves)
         .groupBy("ip", "shelf")
         .agg(F.count("*").alias("viewed"))
-        .withColumn("place", F.explode(F.sequence(F.lit(1), F.col("viewed") + k)))
+        .withColumn("start", F.explode(F.sequence(F.lit(1), last_place, F.lit(_PLACES_PER_ROW))))
+        .repartition("ip", "shelf", "start")
     )
+    places = F.sequence("start", F.least(F.col("start") + _PLACES_PER_ROW - 1, last_place))
+    wanted = interests.withColumn("place", F.explode(places))
 
     returns = F.when(F.col("shelf") != _WHOLE_SHOP, F.col("viewed") / F.col("shelf_viewers"))
     score = F.col("viewers") * (F.coalesce(returns, F.lit(0.0)) + 1 / max(seen.count(), 1))

@@ -4,6 +4,8 @@ Requests without a time are left out. Unless a function says that it counts each
 record that was delivered twice counts twice.
 """
 
+from datetime import date
+
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
@@ -24,6 +26,9 @@ from tallyline.sources.workspace import scratch_path
 
 CUBE_DIMENSIONS = ("day", "method", "status_class")
 
+# Before this date, some time zones were a fraction of a minute away from UTC.
+_WHOLE_MINUTE_ZONES_SINCE = date(1973, 1, 1)
+
 
 def _timed(requests: DataFrame) -> DataFrame:
     return requests.where(F.col("ts").isNotNull())
@@ -70,19 +75,23 @@ def daily_traffic(requests: DataFrame) -> DataFrame:
 
 def local_week_heatmap(requests: DataFrame, zone: str = "Europe/Berlin") -> DataFrame:
     """Traffic in each of the 168 hours of the week on the clocks of ``zone``; Monday is day 1."""
-    clock = local_time(F.col("ts"), zone)
-    counted = (
+    ts = F.col("ts")
+    # Converting a time is slow, so it is done once per minute where that cannot change the hour.
+    minute = F.when(ts >= _WHOLE_MINUTE_ZONES_SINCE, slot_start(slot_number(ts, MINUTE), MINUTE))
+    clock = local_time(ts, zone)
+    minutes = (
         _timed(requests)
-        .groupBy((F.weekday(clock) * 24 + F.hour(clock)).alias("id"))
-        .agg(F.count("*").alias("requests"), F.sum("bytes").alias("total_bytes"))
+        .groupBy(F.coalesce(minute, ts).alias("ts"))
+        .agg(F.count("*").alias("requests"), F.sum("bytes").alias("bytes"))
+        .select((F.weekday(clock) + 1).alias("weekday"), F.hour(clock).alias("hour"), "requests", "bytes")
     )
     week = requests.sparkSession.range(7 * 24, numPartitions=1)
-    return week.join(F.broadcast(counted), "id", "left").fillna(0).select(
-        (F.floor(F.col("id") / 24) + 1).cast("int").alias("weekday"),
-        F.pmod("id", F.lit(24)).cast("int").alias("hour"),
-        "requests",
-        "total_bytes",
-        F.try_divide("requests", F.sum("requests").over(Window.partitionBy())).alias("share"),
+    every_hour = week.selectExpr("int(id div 24 + 1)", "int(id % 24)", "0", "0")
+    return (
+        minutes.union(every_hour)
+        .groupBy("weekday", "hour")
+        .agg(F.sum("requests").alias("requests"), F.sum("bytes").alias("total_bytes"))
+        .withColumn("share", F.try_divide("requests", F.sum("requests").over(Window.partitionBy())))
     )
 
 

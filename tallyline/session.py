@@ -11,5 +11,7 @@ def create_session(name: str, settings: dict[str, str] | None = None) -> SparkSe
         "spark.log.level": "WARN",
         "spark.sql.session.timeZone": "UTC",
         "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
+        # Recording the Python call site of every column expression slows down building plans.
+        "spark.python.sql.dataFrameDebugging.enabled": "false",
     }
     return SparkSession.builder.appName(name).config(map=defaults | (settings or {})).getOrCreate()

@@ -20,6 +20,7 @@ from tallyline.functions.times import (
     to_instant,
 )
 from tallyline.functions.web import status_in, succeeded
+from tallyline.operators.copies import thin_out_copies
 from tallyline.operators.ordered import Ordered
 from tallyline.operators.sessions import merge_pieces, session_pieces
 from tallyline.plans.clients.journeys import SESSION_GAP
@@ -56,7 +57,8 @@ def timely_requests(
         .where(F.col("event_time").isNull())
     )
     return (
-        events.withWatermark("event_time", delay)
+        thin_out_copies(events, "request_id")
+        .withWatermark("event_time", delay)
         .unionByName(arrivals, allowMissingColumns=True)
         .dropDuplicates(["request_id", "event_time"])
     )
