@@ -13,6 +13,7 @@ STATIC_PREFIXES = ("/assets/", "/media/")
 # What pages load by themselves, as opposed to what a visitor opens.
 RESOURCE_PREFIXES = (*STATIC_PREFIXES, "/api/")
 
+_CRAWLER_WORDS = "bot|spider|crawl"
 _REPLACEMENT_CHARACTER = "\ufffd"
 
 
@@ -101,7 +102,12 @@ def succeeded(method: str, path: str) -> Column:
 
 
 def is_crawler(user_agent: Column) -> Column:
-    return user_agent.rlike("(?i)bot|spider|crawl")
+    return user_agent.rlike(f"(?i){_CRAWLER_WORDS}")
+
+
+def crawler_name(user_agent: Column) -> Column:
+    """The word by which a crawler declares itself, such as ``ExampleBot-Image``, in lower case."""
+    return F.lower(F.regexp_extract(user_agent, rf"(?i)(?<![\w-])[\w-]*?(?:{_CRAWLER_WORDS})[\w-]*", 0))
 
 
 def agent_kind(user_agent: Column) -> Column:

@@ -161,6 +161,34 @@ def weekly_stream_chart(tracks: DataFrame, updates: DataFrame, k: int = 10) -> D
     )
 
 
+def falling_stream_totals(tracks: DataFrame, updates: DataFrame) -> DataFrame:
+    """Tracks whose running total of streams fell: how often, by how much and when last.
+
+    Plays cannot be undone, so a drop is a correction, such as removed fraud, or a fault of the
+    feed. Of the totals reported for one instant the last counts, and the stored total comes first.
+    """
+    reported = (
+        _dated(updates)
+        .where(F.col("streams").isNotNull())
+        .groupBy("track_id", "updated_at")
+        .agg(F.max_by("streams", "update_id").alias("streams"))
+    )
+    totals = reported.unionByName(tracks.select("track_id", "streams"), allowMissingColumns=True)
+    drop = F.col("before") - F.col("streams")
+    return (
+        Ordered.by(totals, ["track_id"], ["updated_at"])
+        .scan(previous={"before": F.col("streams")})
+        .rows.where(F.col("streams") < F.col("before"))
+        .groupBy("track_id")
+        .agg(
+            F.count("*").alias("drops"),
+            F.sum(drop).alias("streams_lost"),
+            F.max(drop).alias("largest_drop"),
+            F.max("updated_at").alias("last_drop_at"),
+        )
+    )
+
+
 def _inputs(spark: SparkSession, data_dir: str) -> tuple[DataFrame, DataFrame]:
     return read_table(spark, data_dir, "tracks"), read_table(spark, data_dir, "track_updates")
 
@@ -185,3 +213,7 @@ def query_track_history(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def query_weekly_stream_chart(spark: SparkSession, data_dir: str) -> DataFrame:
     return weekly_stream_chart(*_inputs(spark, data_dir))
+
+
+def query_falling_stream_totals(spark: SparkSession, data_dir: str) -> DataFrame:
+    return falling_stream_totals(*_inputs(spark, data_dir))

@@ -8,15 +8,9 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tallyline.functions.text import is_absent
-from tallyline.functions.times import (
-    HOUR,
-    MICROS_PER_SECOND,
-    MINUTE,
-    epoch_micros,
-    seconds,
-    slot_number,
-)
-from tallyline.functions.web import STATIC_PREFIXES, starts_with_any, url_path
+from tallyline.functions.times import MICROS_PER_SECOND, MINUTE, micros_between, seconds
+from tallyline.functions.web import SITE_HOST, STATIC_PREFIXES, is_internal, starts_with_any, url_path
+from tallyline.operators.joins import lookup
 from tallyline.operators.lineage import checkpoint
 from tallyline.operators.ordered import Ordered
 from tallyline.operators.sessions import sessionize
@@ -56,29 +50,33 @@ def client_profiles(requests: DataFrame) -> DataFrame:
         "no_referer": is_absent(F.col("referer")),
         "error": F.col("status").between(400, 599),
     }
-    instants = checkpoint(
-        client_events(requests, *(flag.alias(name) for name, flag in flags.items()))
-        .groupBy("ip", "ts")
-        .agg(F.count("*").alias("requests"), *(F.count_if(name).alias(name) for name in flags))
-    )
-    volume = instants.groupBy("ip").agg(
-        F.sum("requests").alias("requests"),
-        F.count_distinct(F.to_date("ts")).cast("int").alias("active_days"),
-        *((F.sum(name) / F.sum("requests")).alias(f"{name}_share") for name in flags),
+    events = client_events(requests, *(flag.alias(name) for name, flag in flags.items()))
+    ts, before = F.col("ts"), F.col("before")
+    counts = {
+        "requests": F.count("*"),
+        "active_days": F.count_if(~F.to_date(ts).eqNullSafe(F.to_date(before))),
+        **{name: F.count_if(name) for name in flags},
+    }
+    # The median holds one counter per distinct gap. There are few of those however many requests
+    # an address makes, since n different gaps last at least n * n / 2 ticks of the clock.
+    median_gap = F.percentile("gap", 0.5, F.col("requests")) / MICROS_PER_SECOND
+    pace = (
+        Ordered.by(events, ["ip"], ["ts", "request_id"])
+        .scan(previous={"before": ts})
+        .rows.groupBy("ip", micros_between(before, ts).alias("gap"))
+        .agg(*(count.alias(name) for name, count in counts.items()))
+        .groupBy("ip")
+        .agg(*(F.sum(name).alias(name) for name in counts), median_gap.alias("median_gap_seconds"))
     )
-    return (
-        volume.join(_variety(requests), "ip")
-        .join(_median_gaps(instants), "ip", "left")
-        .select(
-            "ip",
-            "requests",
-            "active_days",
-            "paths",
-            "missing_paths",
-            "agents",
-            *(f"{name}_share" for name in flags),
-            "median_gap_seconds",
-        )
+    return pace.join(_variety(requests), "ip").select(
+        "ip",
+        "requests",
+        F.col("active_days").cast("int"),
+        "paths",
+        "missing_paths",
+        "agents",
+        *((F.col(name) / F.col("requests")).alias(f"{name}_share") for name in flags),
+        "median_gap_seconds",
     )
 
 
@@ -97,70 +95,27 @@ def _variety(requests: DataFrame) -> DataFrame:
     )
 
 
-def _median_gaps(instants: DataFrame) -> DataFrame:
-    """The exact median pause between an address's requests, from its ``requests`` per instant.
-
-    Pauses are found within each hour and between the hours. The median holds one counter per
-    distinct pause, and there are few of those: n different pauses last at least n * n / 2 ticks.
-    """
-    timed = instants.select(
-        "ip", "requests", epoch_micros(F.col("ts")).alias("at"), slot_number(F.col("ts"), HOUR).alias("hour")
-    )
-    in_hour = Window.partitionBy("ip", "hour").orderBy("at")
-    over_hours = Window.partitionBy("ip").orderBy("hour")
-    once = F.lit(1).alias("times")
-    within = timed.select("ip", (F.col("at") - F.lag("at").over(in_hour)).alias("gap"), once)
-    between = (
-        timed.groupBy("ip", "hour")
-        .agg(F.min("at").alias("first"), F.max("at").alias("last"))
-        .select("ip", F.col("first") - F.lag("last").over(over_hours), once)
-    )
-    ties = timed.where(F.col("requests") > 1).select("ip", F.lit(0), F.col("requests") - 1)
-    median = F.percentile("gap", 0.5, F.col("times")) / MICROS_PER_SECOND
-    return (
-        within.union(between)
-        .union(ties)
-        .groupBy("ip", "gap")
-        .agg(F.sum("times").alias("times"))
-        .groupBy("ip")
-        .agg(median.alias("median_gap_seconds"))
-    )
-
-
 def client_peak_rates(requests: DataFrame, span: int = MINUTE, rate_limit: int = 30) -> DataFrame:
     """Each address's most requests within a sliding ``span`` of seconds, and those over the limit.
 
-    A request's load counts the address's requests in the span that ends with it. Requests are
-    counted per instant, and time is cut into slices that each borrow the last span before them.
+    A request's load counts the address's requests in the span that ends with it. That is a running
+    total which rises when requests arrive and falls one span later.
     """
-    reach = span * MICROS_PER_SECOND
-    ts = F.col("ts")
-    own_slice = slot_number(ts, 10 * span)
-    instants = (
-        client_events(requests)
-        .groupBy("ip", "ts")
-        .agg(F.count("*").alias("requests"))
-        .withColumns({"at": epoch_micros(ts), "own_slice": own_slice})
-        .withColumn(
-            "slice", F.explode(F.sequence("own_slice", slot_number(ts + seconds(span), 10 * span)))
-        )
-    )
-    # Two growing frames are linear in the slice, where one sliding frame is summed anew per row.
-    in_slice = Window.partitionBy("ip", "slice").orderBy("at")
-    so_far, expired = (
-        F.sum("requests").over(in_slice.rangeBetween(Window.unboundedPreceding, end))
-        for end in (0, -reach)
-    )
-    load = F.col("load")
+    ts, change, load = F.col("ts"), F.col("change"), F.col("load")
+    arrive = F.struct(ts, F.col("count").alias("change"))
+    expire = F.struct((ts + seconds(span)).alias("ts"), (-F.col("count")).alias("change"))
+    instants = client_events(requests).groupBy("ip", "ts").count()
+    steps = instants.select("ip", F.inline(F.array(arrive, expire)))
     return (
-        instants.withColumn("load", so_far - F.coalesce(expired, F.lit(0)))
-        .where(F.col("slice") == F.col("own_slice"))
+        Ordered.by(steps, ["ip"], ["ts", "change"])
+        .scan(running={"load": change})
+        .rows.where(change > 0)
         .groupBy("ip")
         .agg(
-            F.sum("requests").alias("requests"),
+            F.sum(change).alias("requests"),
             F.max(load).alias("peak_load"),
             F.min_by(ts, F.struct(-load, ts)).alias("peak_at"),
-            F.sum(F.when(load > rate_limit, F.col("requests")).otherwise(0)).alias("over_limit"),
+            F.sum(F.when(load > rate_limit, change).otherwise(0)).alias("over_limit"),
         )
     )
 
@@ -202,6 +157,37 @@ def login_guessing(requests: DataFrame, min_failures: int = 5, gap: int = 10 * M
     )
 
 
+def probing_clients(requests: DataFrame, min_paths: int = 3, site_host: str = SITE_HOST) -> DataFrame:
+    """Addresses that ask for ``min_paths`` or more paths which they can only have guessed.
+
+    A path is guessed if it was refused or missing, has never worked for anyone, and no page of the
+    shop ever led to it. ``shared_paths`` were guessed by other addresses too, which points to a
+    common scanning tool.
+    """
+    path = url_path(F.col("url")).alias("path")
+    with_url = requests.where(F.col("url").isNotNull())
+    exists = F.col("status").between(200, 399) | is_internal(F.col("referer"), site_host)
+    known = with_url.where(exists).select(path).distinct()
+    attempts = checkpoint(
+        attributable(with_url)
+        .where(F.col("status").isin(403, 404))
+        .groupBy("ip", path)
+        .agg(F.min("ts").alias("first_at"), F.max("ts").alias("last_at"))
+    )
+    guessed = attempts.groupBy("path").count().join(known, "path", "left_anti")
+    return (
+        lookup(attempts, guessed, "path", "inner", count="count")
+        .groupBy("ip")
+        .agg(
+            F.count("*").alias("guessed_paths"),
+            F.count_if(F.col("count") > 1).alias("shared_paths"),
+            F.min("first_at").alias("first_at"),
+            F.max("last_at").alias("last_at"),
+        )
+        .where(F.col("guessed_paths") >= min_paths)
+    )
+
+
 def client_retention(requests: DataFrame) -> DataFrame:
     """Of the addresses first seen on a day, how many were active each number of days later."""
     active_days = attributable(requests).select("ip", F.to_date("ts").alias("day")).distinct()
@@ -236,5 +222,9 @@ def query_login_guessing(spark: SparkSession, data_dir: str) -> DataFrame:
     return login_guessing(read_table(spark, data_dir, "requests"))
 
 
+def query_probing_clients(spark: SparkSession, data_dir: str) -> DataFrame:
+    return probing_clients(read_table(spark, data_dir, "requests"))
+
+
 def query_client_retention(spark: SparkSession, data_dir: str) -> DataFrame:
     return client_retention(read_table(spark, data_dir, "requests"))

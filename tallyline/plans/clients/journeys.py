@@ -53,6 +53,37 @@ def client_sessions(requests: DataFrame, gap: int = SESSION_GAP) -> DataFrame:
     )
 
 
+def concurrent_sessions(requests: DataFrame, gap: int = SESSION_GAP) -> DataFrame:
+    """Per day: the sessions that start, and the most that are open at the start of one of them.
+
+    A session stays open for ``gap`` seconds after its last request, as it would on a server. The
+    peak is thus the number of sessions that the shop has to keep in memory.
+    """
+    ts, load = F.col("ts"), F.col("load")
+
+    def step(time: Column, change: int) -> Column:
+        return F.struct(time.alias("ts"), F.lit(change).alias("change"))
+
+    ends = F.array(step(F.col("started_at"), 1), step(F.col("ended_at") + seconds(gap), -1))
+    instants = (
+        sessionize(attributable(requests), ["ip"], gap, {})
+        .select(F.inline(ends))
+        .groupBy("ts")
+        .agg(F.sum("change").alias("change"), F.count_if(F.col("change") > 0).alias("started"))
+    )
+    return (
+        Ordered.by(instants, [], ["ts"])
+        .scan(running={"load": F.col("change")})
+        .rows.where(F.col("started") > 0)
+        .groupBy(F.to_date(ts).alias("day"))
+        .agg(
+            F.sum("started").alias("sessions"),
+            F.max(load).alias("peak_sessions"),
+            F.min_by(ts, F.struct(-load, ts)).alias("peak_at"),
+        )
+    )
+
+
 def landing_pages(requests: DataFrame, gap: int = SESSION_GAP) -> DataFrame:
     """Per path: the visits that begin there, end there, or consist of that one page view."""
     views = client_events(requests.where(is_page_view()), url_path(F.col("url")).alias("path"))
@@ -223,6 +254,10 @@ def query_client_sessions(spark: SparkSession, data_dir: str) -> DataFrame:
     return client_sessions(read_table(spark, data_dir, "requests"))
 
 
+def query_concurrent_sessions(spark: SparkSession, data_dir: str) -> DataFrame:
+    return concurrent_sessions(read_table(spark, data_dir, "requests"))
+
+
 def query_landing_pages(spark: SparkSession, data_dir: str) -> DataFrame:
     return landing_pages(read_table(spark, data_dir, "requests"))
 

@@ -1,15 +1,18 @@
-"""What is requested: URLs, routes, directories and search terms. Every delivered record counts."""
+"""What is requested: URLs, routes and directories.
+
+Unless a function says that it counts each request once, every delivered record counts.
+"""
 
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from tallyline.functions.text import normalize_text
-from tallyline.functions.times import DAY, seconds
-from tallyline.functions.web import form_decode, query_parameter, status_in, url_path, url_route
+from tallyline.functions.times import DAY, MINUTE, seconds
+from tallyline.functions.web import status_in, url_path, url_route, url_section
 from tallyline.operators.joins import lookup
 from tallyline.operators.lineage import checkpoint
 from tallyline.operators.quantiles import percentile, place_values
 from tallyline.operators.ranking import chart
+from tallyline.operators.sessions import sessionize
 from tallyline.sources.tables import read_table
 
 _STATUS_COLUMNS = {"ok": 2, "redirects": 3, "client_errors": 4, "server_errors": 5}
@@ -71,30 +74,37 @@ def path_tree_totals(requests: DataFrame) -> DataFrame:
     )
     children = nodes.groupBy(F.col("parent").alias("prefix")).agg(F.count("*").alias("children"))
     parents = checkpoint(nodes.select("prefix", "requests").join(children, "prefix"))
-    above = parents.select(F.col("prefix").alias("parent"), F.col("requests").alias("above"))
+    above = parents.toDF("parent", "above", "siblings")
     return (
-        lookup(nodes.join(parents.drop("requests"), "prefix", "left"), above, "parent")
+        lookup(nodes, above, "parent", count="siblings")
+        .join(parents.drop("requests"), "prefix", "left")
         .fillna({"children": 0})
         .withColumn("parent_share", F.col("requests") / F.col("above"))
         .select("prefix", "depth", "requests", "total_bytes", "children", "parent_share")
     )
 
 
-def search_terms(requests: DataFrame) -> DataFrame:
-    """What visitors search for, merged across case, spacing and ways of encoding.
+def cache_savings(requests: DataFrame, idle_seconds: int = 10 * MINUTE) -> DataFrame:
+    """Per section of the site, the requests and bytes that a shared cache could have served.
 
-    Searches whose encoding is broken are left out.
+    The cache drops a URL once nobody has asked for it for more than ``idle_seconds``, so only the
+    first request of each run reaches a server. Successful GETs count, each request once.
     """
-    searches = (
-        requests.where(F.col("url").startswith("/search?"))
-        .groupBy(query_parameter(F.col("url"), "q").alias("encoded"), "ip")
-        .count()
+    fetches = (
+        requests.where((F.col("method") == "GET") & (F.col("status") == 200))
+        .where(F.col("url").startswith("/") & F.col("ts").isNotNull())
+        .select("request_id", "url", "ts", F.greatest("bytes", F.lit(0)).alias("bytes"))
+        .distinct()
+        .withColumns({"requests": F.lit(1), "miss": F.struct("ts", "request_id", "bytes")})
     )
-    term = normalize_text(form_decode(F.col("encoded")))
-    return (
-        searches.groupBy(term.alias("term"))
-        .agg(F.sum("count").alias("searches"), F.count_distinct("ip").alias("clients"))
-        .where(F.col("term") != "")
+    runs = sessionize(fetches, ["url"], idle_seconds, {"requests": F.sum, "bytes": F.sum, "miss": F.min})
+    hits = F.sum(F.col("requests") - 1)
+    return runs.groupBy(url_section(F.col("url")).alias("section")).agg(
+        F.sum("requests").alias("requests"),
+        hits.alias("hits"),
+        (hits / F.sum("requests")).alias("hit_rate"),
+        F.sum("bytes").alias("total_bytes"),
+        F.sum(F.col("bytes") - F.col("miss.bytes")).alias("saved_bytes"),
     )
 
 
@@ -132,8 +142,8 @@ def query_path_tree_totals(spark: SparkSession, data_dir: str) -> DataFrame:
     return path_tree_totals(read_table(spark, data_dir, "requests"))
 
 
-def query_search_terms(spark: SparkSession, data_dir: str) -> DataFrame:
-    return search_terms(read_table(spark, data_dir, "requests"))
+def query_cache_savings(spark: SparkSession, data_dir: str) -> DataFrame:
+    return cache_savings(read_table(spark, data_dir, "requests"))
 
 
 def query_trending_paths(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -1,13 +1,10 @@
-"""Where traffic comes from: referers, user agents and networks. Every delivered record counts."""
+"""Where traffic comes from: referers and user agents. Every delivered record counts."""
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tallyline.functions.addresses import address_prefix, ipv4_number, is_cidr
 from tallyline.functions.text import is_absent
 from tallyline.functions.web import SITE_HOST, agent_kind, agent_product, referer_host, url_path
-from tallyline.operators.joins import LookupTable
-from tallyline.operators.lineage import measure
 from tallyline.operators.summaries import row_count
 from tallyline.sources.tables import read_table
 
@@ -62,57 +59,9 @@ def agent_traffic(requests: DataFrame) -> DataFrame:
     )
 
 
-def traffic_by_network(requests: DataFrame, ip_ranges: DataFrame) -> DataFrame:
-    """Traffic per address block, each address going to the most specific block that holds it.
-
-    Blocks that are not valid IPv4 are ignored, and of two equal blocks the lower id wins. Requests
-    that no block covers share the row with a null ``range_id``.
-
-    Every client is looked up once per prefix length in use, which makes this an equality join.
-    """
-    cidr = F.col("cidr")
-    length = F.substring_index(cidr, "/", -1).try_cast("int")
-    prefix = address_prefix(ipv4_number(F.substring_index(cidr, "/", 1)), length)
-    blocks = LookupTable(
-        ip_ranges.where(is_cidr(cidr))
-        .groupBy(length.alias("length"), prefix.alias("prefix"))
-        .agg(F.min("range_id").alias("range_id")),
-        ["length", "prefix"],
-    )
-    lengths = measure(blocks.rows, lengths=F.collect_set("length")).lengths
-    probes = (
-        requests.groupBy("ip")
-        .agg(F.count("*").alias("requests"), F.sum("bytes").alias("bytes"))
-        .withColumn("number", ipv4_number(F.col("ip")))
-        .withColumn("length", F.explode_outer(F.lit(lengths).cast("array<int>")))
-        .withColumn("prefix", address_prefix(F.col("number"), F.col("length")))
-    )
-    matched_length = F.when(F.col("range_id").isNotNull(), F.col("length"))
-    per_block = (
-        blocks.attach(probes)
-        .groupBy("ip", "requests", "bytes")
-        .agg(F.max_by("range_id", matched_length).alias("range_id"))
-        .groupBy("range_id")
-        .agg(
-            F.sum("requests").alias("requests"),
-            F.count("ip").alias("clients"),
-            F.sum("bytes").alias("total_bytes"),
-        )
-    )
-    return per_block.join(ip_ranges, "range_id", "left").select(
-        "range_id", "network_name", "network_kind", "country", "requests", "clients", "total_bytes"
-    )
-
-
 def query_referer_hosts(spark: SparkSession, data_dir: str) -> DataFrame:
     return referer_hosts(read_table(spark, data_dir, "requests"))
 
 
 def query_agent_traffic(spark: SparkSession, data_dir: str) -> DataFrame:
     return agent_traffic(read_table(spark, data_dir, "requests"))
-
-
-def query_traffic_by_network(spark: SparkSession, data_dir: str) -> DataFrame:
-    return traffic_by_network(
-        read_table(spark, data_dir, "requests"), read_table(spark, data_dir, "ip_ranges")
-    )
