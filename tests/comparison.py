@@ -9,6 +9,8 @@ from pyspark.sql import DataFrame
 
 from tallyline.sources.tables import SCHEMAS
 
+Rows = Iterable[tuple]
+
 _SPARK_TYPES = {
     "BIGINT": "bigint",
     "BOOLEAN": "boolean",
@@ -30,6 +32,11 @@ def connect(data_dir: str) -> duckdb.DuckDBPyConnection:
     return connection
 
 
+def fetch(data_dir: str, sql: str) -> list[tuple]:
+    with connect(data_dir) as connection:
+        return connection.sql(sql).fetchall()
+
+
 def _sort_key(row: tuple) -> tuple:
     """Exact values first, so that floating-point noise cannot change how rows are paired."""
     exact = [repr(value) for value in row if not isinstance(value, float)]
@@ -42,20 +49,19 @@ def _same(left: object, right: object) -> bool:
     return left == right
 
 
-def assert_same_rows(actual: Iterable[tuple], expected: Iterable[tuple], ordered: bool = False) -> None:
+def assert_same_rows(actual: Rows, expected: Rows, ordered: bool = False) -> None:
     actual, expected = [tuple(row) for row in actual], [tuple(row) for row in expected]
     if not ordered:
         actual.sort(key=_sort_key)
         expected.sort(key=_sort_key)
     for got, wanted in zip(actual, expected):
-        assert all(map(_same, got, wanted)), f"got {got}, expected {wanted}"
+        same = len(got) == len(wanted) and all(map(_same, got, wanted))
+        assert same, f"got {got}, expected {wanted}"
     assert len(actual) == len(expected)
 
 
 def assert_matches_sql(result: DataFrame, data_dir: str, sql: str, ordered: bool = False) -> None:
     """Names, types and rows must agree."""
-    with connect(data_dir) as connection:
-        columns = connection.sql(f"DESCRIBE {sql}").fetchall()
-        expected = connection.sql(sql).fetchall()
+    columns = fetch(data_dir, f"DESCRIBE {sql}")
     assert result.dtypes == [(name, _SPARK_TYPES[kind]) for name, kind, *_ in columns]
-    assert_same_rows(result.collect(), expected, ordered)
+    assert_same_rows(result.collect(), fetch(data_dir, sql), ordered)

@@ -52,6 +52,12 @@ def empty_dir(tmp_path_factory) -> str:
     return odd_tables.write_tables(tmp_path_factory.mktemp("empty"), {})
 
 
+@pytest.fixture(params=["large_dir", "odd_dir", "empty_dir"])
+def any_dir(request) -> str:
+    """Ordinary tables, awkward ones and empty ones in turn."""
+    return request.getfixturevalue(request.param)
+
+
 @pytest.fixture
 def as_if_large(spark, monkeypatch):
     """Send small inputs down the paths of large ones: no broadcast, salted keys, many chunks."""

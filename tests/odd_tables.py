@@ -30,6 +30,7 @@ ODD_URLS = [
     *("/search?q=%FF", "/search?q=%+1", "/search?q=%EF%BF%BD", "/search?q=", "/search?q=a%2Bb?c"),
     *("/search?q=%ED%A0%80", "/search?q=%2520", "/search?x=1", "/search?q=É", "/search"),
 ]
+SEARCHES = [url for url in ODD_URLS if url and url.startswith("/search")]
 ODD_REFERERS = [
     *(None, "", "-", "https://shop.example", "HTTPS://WWW.Shop.Example:443/x", "https:///", "x.example/"),
     *("http://www.www.a.example?q", "https://www./", "h2://a.example/", "https://b.example#f"),
@@ -54,15 +55,22 @@ def _with_copies(draw: random.Random, rows: list[dict]) -> list[dict]:
 
 def _episode(draw: random.Random) -> list[dict]:
     """A few requests that one address makes in a row."""
-    kind = draw.choice(["browse", "browse", "buy", "guess", "odd", "odd", "outage"])
+    kind = draw.choice(["browse", "browse", "buy", "guess", "odd", "odd", "outage", "probe", "search"])
     if kind == "browse":
         return [{"url": url} for url in draw.choices(PAGES, k=draw.randint(1, 8))]
     if kind == "buy":
-        steps = [("GET", draw.choice(PRODUCTS)), ("POST", "/cart"), ("GET", "/checkout"), ("POST", "/order?a")]
+        product = draw.choice(PRODUCTS)
+        steps = [("GET", product), ("POST", "/cart"), ("GET", "/checkout"), ("POST", "/order?a")]
         return [{"method": method, "url": url} for method, url in steps if draw.random() < 0.9]
     if kind == "guess":
         statuses = draw.choices([401, 302, 200], [12, 1, 1], k=draw.randint(3, 12))
         return [{"method": "POST", "url": "/login?next=/", "status": status} for status in statuses]
+    if kind == "probe":
+        paths = draw.choices([*(f"/admin{number}" for number in range(25)), "/cart"], k=3)
+        return [{"url": path, "status": draw.choice([403, 404]), "referer": "-"} for path in paths]
+    if kind == "search":
+        search, opened = draw.choice(SEARCHES), draw.choice(SEARCHES + PAGES)
+        return [{"url": search}, {"url": opened, "referer": f"https://shop.example{search}"}]
     if kind == "outage":
         return [{"status": draw.choice([500, 503, 599, 404])} for _ in range(draw.randint(2, 6))]
     return [
@@ -77,7 +85,7 @@ def _episode(draw: random.Random) -> list[dict]:
 
 def _requests(draw: random.Random) -> list[dict]:
     rows, second = [], -14 * 86400.0
-    for _ in range(260):
+    for _ in range(320):
         ip = "203.0.113.1" if draw.random() < 0.35 else draw.choice(ADDRESSES)
         second += draw.choice([0, 0, 30, 600, 1800, 5000, 40000])
         is_burst = draw.random() < 0.04
@@ -124,7 +132,8 @@ def _access_log(draw: random.Random) -> list[dict]:
     for line_id in range(500):
         second += draw.choice(PAUSES)
         row = {"line_id": line_id, "server_name": draw.choice(["web-1", "web-1", "web-2", "Web-2", ""])}
-        rows.append(row | {"received_at": at(second), "value": _log_line(draw, at(second - draw.choice(DELAYS)))})
+        line = _log_line(draw, at(second - draw.choice(DELAYS)))
+        rows.append(row | {"received_at": at(second), "value": line})
     return _with_copies(draw, rows)
 
 
@@ -198,11 +207,12 @@ def make_tables(seed: int) -> dict[str, list[dict]]:
         *("10.0.0.0/8", "10.1.2.99/24", "10.1.2.0/24", "10.1.2.3/32", "10.1.0.0/016", "128.0.0.0/01"),
         *("10.2.0.0/33", "10.2.0.0", "10.256.0.0/16", "2001:db8::/32", "10.2.0.0/16/1", "", None),
     ]
+    kinds = ["home", "crawler", None]
     return {
         "requests": _requests(draw),
         "access_log": _access_log(draw),
         "ip_ranges": [
-            {"range_id": n, "cidr": cidr, "network_name": f"net {n}", "network_kind": "home"}
+            {"range_id": n, "cidr": cidr, "network_name": f"net {n}", "network_kind": kinds[n % 3]}
             for n, cidr in enumerate(blocks)
         ],
         "client_labels": [
