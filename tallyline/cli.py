@@ -109,12 +109,13 @@ def anonymize(spark: SparkSession, args: Arguments) -> None:
 def train_bots(spark: SparkSession, args: Arguments) -> None:
     """Learn the bot model from client_labels, save it and score every address."""
     requests, labels = (read_table(spark, args.data, name) for name in ("requests", "client_labels"))
-    store_table(run_bot_training(requests, labels, args.model), args.output)
+    store_table(run_bot_training(requests, labels, args.model), f"{args.output}/bot_scores")
 
 
 def score_bots(spark: SparkSession, args: Arguments) -> None:
     """Score every address with a saved bot model."""
-    store_table(run_bot_scoring(read_table(spark, args.data, "requests"), args.model), args.output)
+    scores = run_bot_scoring(read_table(spark, args.data, "requests"), args.model)
+    store_table(scores, f"{args.output}/bot_scores")
 
 
 def stream(spark: SparkSession, args: Arguments) -> None:
@@ -133,7 +134,7 @@ def query(spark: SparkSession, args: Arguments) -> None:
     """Run one analysis on the input tables, and print or store its result."""
     result = named_queries()[args.name](spark, args.data)
     if args.output:
-        store_table(result, args.output)
+        store_table(result, f"{args.output}/{args.name}")
     else:
         _show({args.name: result})
 
@@ -149,7 +150,7 @@ def _parser() -> argparse.ArgumentParser:
             sub.add_argument("files", nargs="+", help="input files, folders or globs")
         elif reads == "tables":
             sub.add_argument("--data", required=True, help="folder of <table>.parquet inputs")
-        sub.add_argument("--output", required=must_write, help="folder to write to")
+        sub.add_argument("--output", required=must_write, help="folder in which to put the output folders")
         return sub.add_argument
 
     command(log_report, "files")("--zone", default="UTC", help="time zone of the hourly report")

@@ -1,10 +1,10 @@
 """Approximate nearest neighbours in a few dimensions, in time linear in the number of points."""
 
-from collections.abc import Callable
+from collections.abc import Callable, Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tallyline.operators.ordered import numbered
@@ -13,6 +13,8 @@ _CODE_BITS = 62
 # Blocks are handed to Python this many at a time, to spread the cost of the call.
 _BLOCKS_PER_GROUP = 8
 
+Batches = Iterator[pa.RecordBatch]
+
 
 def nearest_neighbours(
     points: DataFrame,
@@ -34,12 +36,9 @@ def nearest_neighbours(
     97% of the true neighbours; more curves find more.
     """
     axes = [name for name in points.columns if name != id_column]
-    random = np.random.default_rng(seed)
-    codes = F.array(*(_z_order(axes, radius, random) for _ in range(curves)))
-    on_curves = points.select(
-        F.col(id_column).alias("id"),
-        *(F.col(axis).cast("double") for axis in axes),
-        F.posexplode(codes).alias("curve", "code"),
+    typed = points.select(F.col(id_column).alias("id"), *(F.col(axis).cast("double") for axis in axes))
+    on_curves = typed.mapInArrow(
+        _place_on_curves(axes, radius, curves, seed), f"{typed.schema.toDDL()}, curve int, code bigint"
     )
     # The remainder of a curve joins its last group, so that no group is short of points.
     size = block * _BLOCKS_PER_GROUP
@@ -69,19 +68,27 @@ def nearest_neighbours(
     )
 
 
-def _z_order(axes: list[str], radius: float, random: np.random.Generator) -> Column:
-    """A point's place on a randomly rotated and shifted curve: its cell numbers, bits interleaved."""
-    bits = min(_CODE_BITS // len(axes), 16)
-    cells_per_unit = 2**bits / (4 * radius)
-    rotation, _ = np.linalg.qr(random.normal(size=(len(axes), len(axes))))
-    terms = []
-    for place, weights in enumerate(rotation):
-        turned = " + ".join(f"`{axis}` * {weight:e}" for axis, weight in zip(axes, weights))
-        shift = radius + random.uniform(0, 2 * radius)
-        cell = f"bigint(({turned} + {shift:e}) * {cells_per_unit:e})"
-        # Read in base 2**d, the binary digits of a number lie d bits apart.
-        terms.append(f"shiftleft(bigint(conv(bin({cell}), {2 ** len(axes)}, 10)), {place})")
-    return F.expr(" | ".join(terms))
+def _place_on_curves(axes: list[str], radius: float, curves: int, seed: int) -> Callable[[Batches], Batches]:
+    """Repeat each point per ``curve``, with a ``code`` that interleaves the bits of its grid cell."""
+    dimensions = len(axes)
+    bits = min(_CODE_BITS // dimensions, 16)
+    cell_numbers = np.arange(2**bits)
+    spread_out = sum((cell_numbers >> bit & 1) << (bit * dimensions) for bit in range(bits))
+    random = np.random.default_rng(seed)
+    rotations = np.linalg.qr(random.normal(size=(curves, dimensions, dimensions))).Q
+    shifts = random.uniform(radius, 3 * radius, size=(curves, dimensions))
+
+    def place(batches: Batches) -> Batches:
+        for batch in batches:
+            coordinates = np.column_stack([batch[axis].to_numpy() for axis in axes])
+            for curve in range(curves):
+                moved = np.einsum("pa,ab->pb", coordinates, rotations[curve]) + shifts[curve]
+                cells = (moved * (2**bits / (4 * radius))).astype(np.int64)
+                codes = (spread_out.take(cells, mode="clip") << np.arange(dimensions)).sum(axis=1)
+                numbers = np.full(len(batch), curve, dtype=np.int32)
+                yield batch.append_column("curve", pa.array(numbers)).append_column("code", pa.array(codes))
+
+    return place
 
 
 def _block_search(axes: list[str], k: int, block: int) -> Callable[[pa.Table], pa.Table]:
@@ -94,9 +101,10 @@ def _block_search(axes: list[str], k: int, block: int) -> Callable[[pa.Table], p
         wanted = min(k, len(ids) - 1)
         nearest = []
         for rows in np.array_split(np.arange(len(ids)), max(1, len(ids) // max(block, k + 1))):
-            near = coordinates[rows]
+            near = (coordinates[rows] - coordinates[rows[0]]).astype(np.float32)
             # The squared distance, less a term that is the same along each row.
-            closeness = np.einsum("id,jd->ij", near * -2, near) + (near**2).sum(axis=1)
+            closeness = (near * -2) @ near.T
+            closeness += (near**2).sum(axis=1)
             np.fill_diagonal(closeness, np.inf)
             nearest.append(rows[np.argpartition(closeness, wanted, axis=1)[:, :wanted]])
         others = np.concatenate(nearest)

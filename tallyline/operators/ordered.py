@@ -19,28 +19,35 @@ _START, _END = Window.unboundedPreceding, Window.unboundedFollowing
 Expressions = Mapping[str, Column]
 
 
+def _sort_into_chunks(rows: DataFrame, order: Sequence[Column | str]) -> DataFrame:
+    """Spark draws the borders of the chunks anew for every job, so a checkpoint fixes them."""
+    places = {_CHUNK: F.spark_partition_id(), _PLACE: F.monotonically_increasing_id()}
+    return checkpoint(rows.orderBy(*order).withColumns(places))
+
+
 class Ordered:
     """Rows in order within each key. ``order`` must tell the rows of a key apart."""
 
-    def __init__(self, chunked: DataFrame, keys: Sequence[str]):
+    def __init__(self, chunked: DataFrame, chunks: int, keys: Sequence[str]):
         self._chunked = chunked
+        self._chunks = chunks
         self._keys = list(keys)
 
     @classmethod
     def by(cls, rows: DataFrame, keys: Sequence[str], order: Sequence[Column | str]) -> "Ordered":
-        """Sort ``rows`` now. Chunk borders come from a sample, so the checkpoint fixes them."""
-        places = {_CHUNK: F.spark_partition_id(), _PLACE: F.monotonically_increasing_id()}
-        return cls(checkpoint(rows.orderBy(*keys, *order).withColumns(places)), keys)
+        """Sort ``rows`` now."""
+        chunked = _sort_into_chunks(rows, [*keys, *order])
+        return cls(chunked, max(chunked.rdd.getNumPartitions(), 1), keys)
 
     @property
     def rows(self) -> DataFrame:
         return self._chunked.drop(_CHUNK, _PLACE)
 
     def where(self, condition: Column) -> "Ordered":
-        return Ordered(self._chunked.where(condition), self._keys)
+        return Ordered(self._chunked.where(condition), self._chunks, self._keys)
 
     def with_columns(self, columns: Expressions) -> "Ordered":
-        return Ordered(self._chunked.withColumns(dict(columns)), self._keys)
+        return Ordered(self._chunked.withColumns(dict(columns)), self._chunks, self._keys)
 
     def scan(
         self,
@@ -100,17 +107,19 @@ class Ordered:
             )
             .where(F.col("_chunks") > 1)
         )
+        # Left to itself, the window would hash the chunks and give several to the same task.
         scanned = (
-            self._chunked.select("*", piece)
+            self._chunked.repartitionById(self._chunks, _CHUNK)
+            .select("*", piece)
             .join(F.broadcast(borders), "_piece", "left")
             .select(*self._chunked.columns, *(value.alias(name) for name, value in result.items()))
         )
-        return Ordered(scanned, self._keys)
+        return Ordered(scanned, self._chunks, self._keys)
 
 
 def numbered(rows: DataFrame, order: Sequence[Column | str]) -> DataFrame:
     """Add each row's ``position`` in ``order``, from 1, and the number of ``positions``."""
-    chunked = Ordered.by(rows, [], order)._chunked
+    chunked = _sort_into_chunks(rows, order)
     over_chunks = Window.orderBy(_CHUNK)
     rows_before = F.sum("_rows").over(over_chunks) - F.col("_rows")
     # One row per chunk. Places are consecutive within a chunk, so no second shuffle is needed.

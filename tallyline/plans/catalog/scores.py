@@ -21,9 +21,9 @@ def score_tracks(tracks: DataFrame) -> DataFrame:
     )
 
 
-def export_track_scores(tracks: DataFrame, path: str) -> DataFrame:
-    """Replace ``path`` with the scored catalogue as CSV files, and return it as read from them."""
-    scored = score_tracks(tracks)
+def export_track_scores(tracks: DataFrame, output_dir: str) -> DataFrame:
+    """Replace the CSV files ``track_scores`` in ``output_dir``, and return what they then hold."""
+    scored, path = score_tracks(tracks), f"{output_dir}/track_scores"
     write_exact_csv(scored, path)
     return read_exact_csv(tracks.sparkSession, path, scored.schema)
 

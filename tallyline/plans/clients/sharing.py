@@ -2,6 +2,7 @@
 
 import hashlib
 
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -25,7 +26,7 @@ def keyed_hash(spark: SparkSession, text: Column, secret: str) -> Column:
         key = hashlib.sha256(key).digest()
     key = key.ljust(_BLOCK_BYTES, b"\0")
     pads = bytes(byte ^ pad for pad in (_INNER_PAD, _OUTER_PAD) for byte in key)
-    both = spark.createDataFrame([(pads,)], "pads binary").scalar()
+    both = spark.createDataFrame(pa.table({"pads": [pads]})).scalar()
     inner_key, outer_key = (F.substring(both, start, _BLOCK_BYTES) for start in (1, _BLOCK_BYTES + 1))
     inner = F.unhex(F.sha2(F.concat(inner_key, text.cast("binary")), 256))
     return F.sha2(F.concat(outer_key, inner), 256)
@@ -55,9 +56,9 @@ def anonymize_requests(requests: DataFrame, secret: str) -> DataFrame:
     )
 
 
-def export_anonymized(requests: DataFrame, path: str, secret: str) -> DataFrame:
-    """Replace the export at ``path`` with :func:`anonymize_requests`, and return it as stored."""
-    return store_table(anonymize_requests(requests, secret), path)
+def export_anonymized(requests: DataFrame, output_dir: str, secret: str) -> DataFrame:
+    """Replace the table ``anonymized_requests`` in ``output_dir``, and return it as stored."""
+    return store_table(anonymize_requests(requests, secret), f"{output_dir}/anonymized_requests")
 
 
 def client_sample(requests: DataFrame, fraction: float = 0.1, seed: int = 0) -> DataFrame:

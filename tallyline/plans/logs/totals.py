@@ -1,14 +1,13 @@
 """Daily traffic totals that are kept current delivery by delivery."""
 
 import logging
-from collections.abc import Sequence
+from collections.abc import Collection
 from datetime import date
 from math import ceil
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tallyline.functions.times import DAY, seconds
 from tallyline.operators.lineage import checkpoint, measure
 from tallyline.plans.logs.parsing import parse_strict
 from tallyline.sources.snapshots import SnapshotTable
@@ -17,6 +16,9 @@ from tallyline.sources.workspace import scratch_path
 
 logger = logging.getLogger(__name__)
 
+# The optional partition column of the log: the UTC date of ``received_at``.
+DELIVERY = "delivery"
+
 _KEY = ("day", "method", "status")
 _SCHEMA = (
     "day date, method string, status int, requests bigint, total_bytes bigint, "
@@ -45,11 +47,26 @@ def daily_totals(access_log: DataFrame) -> DataFrame:
     return _add_up(lines.distinct())
 
 
+def _delivery(access_log: DataFrame) -> Column:
+    return F.col(DELIVERY) if DELIVERY in access_log.columns else F.to_date("received_at")
+
+
+def delivered_on(access_log: DataFrame, days: Collection[date]) -> DataFrame:
+    """The lines that arrived on one of ``days``, read without the text of the others."""
+    lines = access_log.where(_delivery(access_log).isin(list(days)))
+    if DELIVERY in access_log.columns:
+        return lines
+    # Spark skips parts of Parquet files by a range of numbers, but not by one of zoneless times.
+    ids = measure(lines, lowest=F.min("line_id"), highest=F.max("line_id"))
+    return lines.where(F.col("line_id").between(ids.lowest, ids.highest))
+
+
 class DailyTotals:
     """The stored result of :func:`daily_totals`, with the delivery dates that it covers.
 
     A delivery date is a UTC date of ``received_at``. Copies of a line share it, so a run never
-    has to look at the input of earlier ones.
+    needs the lines of earlier ones. If the log is laid out in ``delivery=<date>`` folders, a run
+    does not open theirs. Otherwise it reads their ids and arrival times, to find the new lines.
     """
 
     def __init__(self, spark: SparkSession, path: str):
@@ -62,24 +79,19 @@ class DailyTotals:
         return {date.fromisoformat(day) for day in self._table.progress.get("deliveries", [])}
 
     def pending(self, access_log: DataFrame, before: date | None = None) -> list[date]:
-        """The delivery dates still to merge, oldest first. Only ``received_at`` is read."""
-        delivered = access_log.agg(F.collect_set(F.to_date("received_at"))).first()[0]
-        return sorted(day for day in set(delivered) - self.done() if not before or day < before)
+        """The delivery dates still to merge, oldest first."""
+        delivery = _delivery(access_log)
+        new_lines = access_log.where(~delivery.isin(list(self.done())))
+        delivered = measure(new_lines, days=F.collect_set(delivery)).days
+        return sorted(day for day in delivered if not before or day < before)
 
-    def merge(self, access_log: DataFrame, deliveries: Sequence[date]) -> None:
+    def merge(self, access_log: DataFrame, deliveries: Collection[date]) -> None:
         """Add the lines of these delivery dates, rewriting only the months that they change."""
         deliveries = sorted(set(deliveries) - self.done())
         if not deliveries:
             return
-        # The range reaches the Parquet scan, which then skips the files of other deliveries.
-        first, last = (F.lit(day).cast("timestamp_ntz") for day in (deliveries[0], deliveries[-1]))
-        lines = access_log.where(
-            (F.col("received_at") >= first)
-            & (F.col("received_at") < last + seconds(DAY))
-            & F.to_date("received_at").isin(deliveries)
-        )
         month = F.trunc("day", "month").cast("string")
-        change = checkpoint(daily_totals(lines))
+        change = checkpoint(daily_totals(delivered_on(access_log, deliveries)))
         months = measure(change, months=F.collect_set(month)).months
         merged = _add_up(self._table.read(months).unionByName(change))
         done = [day.isoformat() for day in sorted(self.done().union(deliveries))]

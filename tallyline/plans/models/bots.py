@@ -40,6 +40,7 @@ TRAITS = (
 # One in this many verdicts is kept out of training, to measure the model on.
 HOLD_OUT_EVERY = 5
 
+_MODEL_NAME = "bot_model"
 _SHARE_BINS = 5
 
 
@@ -123,23 +124,23 @@ def area_under_curve(scored: DataFrame) -> float | None:
     return ranked.agg(F.try_divide(wins, bots * others)).first()[0]
 
 
-def run_bot_training(requests: DataFrame, labels: DataFrame, model_path: str) -> DataFrame:
-    """Train and save the model, report its quality on the held-out verdicts, and score everyone."""
+def run_bot_training(requests: DataFrame, labels: DataFrame, model_dir: str) -> DataFrame:
+    """Train the model, save it in ``model_dir``, report its held-out quality and score everyone."""
     clients = checkpoint(
         client_features(requests).join(verdicts(labels), "ip", "left").fillna({"split": "unlabelled"})
     )
     model = train_bot_model(clients.where(F.col("split") == "train"))
-    model.write().overwrite().save(model_path)
+    model.write().overwrite().save(f"{model_dir}/{_MODEL_NAME}")
     scored = score_clients(clients, model)
     quality = area_under_curve(scored.where(F.col("split") == "test"))
-    logger.info("Saved the model in %s; its held-out area under the curve is %s", model_path, quality)
+    logger.info("Saved the model in %s; its held-out area under the curve is %s", model_dir, quality)
     return scored.select("ip", "split", "bot_score")
 
 
-def run_bot_scoring(requests: DataFrame, model_path: str) -> DataFrame:
+def run_bot_scoring(requests: DataFrame, model_dir: str) -> DataFrame:
     """Score every address with a model saved by :func:`run_bot_training`."""
-    scored = score_clients(client_features(requests), PipelineModel.load(model_path))
-    return scored.select("ip", "bot_score")
+    model = PipelineModel.load(f"{model_dir}/{_MODEL_NAME}")
+    return score_clients(client_features(requests), model).select("ip", "bot_score")
 
 
 def client_anomaly_scores(requests: DataFrame) -> DataFrame:

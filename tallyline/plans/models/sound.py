@@ -4,6 +4,7 @@ from itertools import combinations_with_replacement
 from math import hypot
 
 import numpy as np
+import pyarrow as pa
 from pyspark.ml.clustering import KMeans
 from pyspark.ml.functions import array_to_vector
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -129,9 +130,10 @@ def streams_model(tracks: DataFrame) -> DataFrame:
         upper = np.triu_indices(len(names))
         covariance[upper] = covariance.T[upper] = products
         coefficients, r_squared = _least_squares(np.array(means), covariance)
-    rows = [(term, value, count, r_squared) for term, value in zip(["intercept", *terms], coefficients)]
-    schema = "term string, coefficient double, tracks bigint, r_squared double"
-    return tracks.sparkSession.createDataFrame(rows, schema)
+    fit = pa.table({"term": ["intercept", *terms], "coefficient": pa.array(coefficients, pa.float64())})
+    return tracks.sparkSession.createDataFrame(fit).withColumns(
+        {"tracks": F.lit(count).cast("bigint"), "r_squared": F.lit(r_squared).cast("double")}
+    )
 
 
 def _least_squares(means: np.ndarray, covariance: np.ndarray) -> tuple[list[float], float | None]:

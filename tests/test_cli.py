@@ -47,9 +47,12 @@ def test_anonymize_keeps_the_secret_out_of_the_log(run, odd_dir, tmp_path, caplo
     assert "not-a-real-secret" not in caplog.text
 
 
-def test_any_analysis_can_be_run_by_name(spark, run, odd_dir, tmp_path):
+def test_an_analysis_is_stored_by_name_beside_what_is_there(spark, run, odd_dir, tmp_path):
+    (tmp_path / "out").mkdir()
+    (tmp_path / "out" / "notes.txt").write_text("not ours")
     assert run("query", "top_ips", "--data", odd_dir) == 0
-    assert spark.read.parquet(str(tmp_path / "out")).columns == ["ip", "requests", "total_bytes"]
+    assert spark.read.parquet(str(tmp_path / "out" / "top_ips")).count() == 10
+    assert (tmp_path / "out" / "notes.txt").exists()
 
 
 def test_a_stream_catches_up_and_ends(run, odd_dir, tmp_path):

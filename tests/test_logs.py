@@ -138,3 +138,14 @@ def test_totals_resume_with_the_first_unfinished_delivery(spark, odd_dir, tmp_pa
     run_daily_totals(later_lines, path, runs=2)
     result = run_daily_totals(access_log, path)
     assert_matches_sql(result, odd_dir, sql_definition("log_report_incremental"))
+
+
+def test_totals_do_not_open_the_folders_of_finished_deliveries(spark, odd_dir, tmp_path):
+    landing, path = tmp_path / "access_log.parquet", str(tmp_path / "totals")
+    by_day = read_table(spark, odd_dir, "access_log").withColumn("delivery", F.to_date("received_at"))
+    by_day.write.partitionBy("delivery").parquet(str(landing))
+    run_daily_totals(read_table(spark, str(tmp_path), "access_log"), path, before=date(2024, 3, 31))
+    for finished in landing.glob("delivery=2024-03-30/*.parquet"):
+        finished.write_text("no longer readable")
+    result = run_daily_totals(read_table(spark, str(tmp_path), "access_log"), path)
+    assert_matches_sql(result, odd_dir, sql_definition("log_report_incremental"))

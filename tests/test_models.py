@@ -140,7 +140,7 @@ def test_bot_scores_without_any_verdict(spark, odd_dir, empty_dir, tmp_path):
     assert all(split == "unlabelled" and 0 <= score <= 1 for _, split, score in scored)
 
 
-def test_anomaly_scores_find_reviewed_bots_without_their_labels(spark, large_dir):
+def test_anomaly_scores_find_known_bots_without_their_labels(spark, large_dir):
     labels = bots.verdicts(read_table(spark, large_dir, "client_labels"))
     scored = bots.query_client_anomaly_scores(spark, large_dir).join(labels, "ip")
     assert bots.area_under_curve(scored.withColumnRenamed("anomaly_score", "bot_score")) > 0.8
