@@ -95,7 +95,7 @@ class DailyTotals:
         months = measure(change, months=F.collect_set(month)).months
         merged = _add_up(self._table.read(months).unionByName(change))
         done = [day.isoformat() for day in sorted(self.done().union(deliveries))]
-        self._table.commit(merged, month, months, {"deliveries": done})
+        self._table.replace_partitions(merged, month, {"deliveries": done})
         logger.info("Merged the deliveries from %s to %s", deliveries[0], deliveries[-1])
 
 

@@ -9,6 +9,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from tallyline.sources.tables import store_table
+from tallyline.sources.workspace import scratch_path
+
 Paths = str | Sequence[str]
 
 # RFC 4180 quoting. With a fixed line separator, line breaks inside values are left as they are.
@@ -28,12 +31,14 @@ def read_file_lines(spark: SparkSession, paths: Paths) -> DataFrame:
     """Lines with their ``file_id`` (the path) and a ``line_id`` that rises along each file.
 
     A large file is read in several splits, so its lines are ordered by the offset of their split
-    and then by their place in it.
+    and then by their place in it. Splits change when executors come and go, so the files are read
+    once, now, and the numbered lines are kept in the shared folder.
     """
     place = F.struct("_metadata.file_block_start", F.monotonically_increasing_id().alias("place"))
-    return read_lines(spark, paths).select(
+    lines = read_lines(spark, paths).select(
         place.alias("line_id"), F.col("_metadata.file_path").alias("file_id"), "value"
     )
+    return store_table(lines, scratch_path(spark, "file-lines"))
 
 
 def read_csv(

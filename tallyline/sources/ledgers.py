@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tallyline.sources.storage import Folder
+from tallyline.sources.tables import empty_table
 
 
 class Ledger:
@@ -19,13 +20,9 @@ class Ledger:
     def __init__(self, spark: SparkSession, path: str, schema: str, id_column: str):
         self._spark = spark
         self._folder = Folder(spark, path)
-        self._empty = spark.createDataFrame([], f"{schema}, day date").limit(0)
+        self._empty = empty_table(spark, f"{schema}, day date")
         self._id = id_column
 
-    def _days(self) -> list[str]:
-        names = self._folder.names()
-        return [name.removeprefix("day=") for name in names if name.startswith("day=")]
-
     def _read(self, days: list[str]) -> DataFrame:
         if not days:
             return self._empty
@@ -34,12 +31,12 @@ class Ledger:
         return stored.select(*self._empty.columns)
 
     def read(self) -> DataFrame:
-        return self._read(self._days())
+        return self._read(self._folder.partitions("day"))
 
     def add(self, records: DataFrame) -> None:
         """Store the records that the table lacks. ``records`` may hold copies and is read twice."""
         fresh = records.select(*self._empty.columns).distinct()
-        if stored_days := set(self._days()):
+        if stored_days := set(self._folder.partitions("day")):
             fresh = fresh.join(self._possible_copies(records, stored_days), self._id, "left_anti")
         # A dynamic overwrite stages files in a folder of its own, so the leftovers of a killed
         # load are never committed by the next one. The new load id means it replaces nothing.

@@ -9,6 +9,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tallyline.sources.storage import Folder
+from tallyline.sources.tables import empty_table
 
 _MANIFESTS = "_manifests"
 _PARTITION = "part"
@@ -17,35 +18,44 @@ _WHOLE_TABLE = "all"
 
 @dataclass(frozen=True)
 class _Manifest:
+    """One version of a table. ``folders`` says where each partition was last written."""
+
     version: int = 0
-    folders: dict[str, list[str]] = field(default_factory=dict)
+    folders: dict[str, str] = field(default_factory=dict)
     progress: dict = field(default_factory=dict)
 
-    def all_folders(self) -> set[str]:
-        return {folder for folders in self.folders.values() for folder in folders}
+    @property
+    def file(self) -> str:
+        return f"{_MANIFESTS}/{self.version:012d}.json"
+
+    @property
+    def files_in_use(self) -> set[str]:
+        return {self.file, *self.folders.values()}
 
 
 class SnapshotTable:
     """A table that readers see either before or after a change, never halfway.
 
-    A change writes new folders and then one small manifest that lists the current folders of
+    A change writes a new folder and then one small manifest that names the current folder of
     each partition. Partitions that it does not touch are not rewritten. The manifest also holds
     the job's ``progress``, so data and bookkeeping cannot disagree after a stop.
 
-    There must be one writer at a time. It removes the folders that it wrote itself once two
-    newer versions exist, and leaves those of earlier runs alone.
+    There must be one writer at a time. It removes what it wrote itself once the two latest
+    versions no longer use it, and leaves the files of earlier runs alone.
     """
 
     def __init__(self, spark: SparkSession, path: str, schema: str):
         self._spark = spark
         self._folder = Folder(spark, path)
-        self._empty = spark.createDataFrame([], schema).limit(0)
+        self._empty = empty_table(spark, schema)
         self._written: set[str] = set()
+        self._manifest = self._latest_manifest()
+
+    def _latest_manifest(self) -> _Manifest:
         names = self._folder.names(_MANIFESTS)
-        self._manifest = _Manifest()
-        if names:
-            text = self._folder.read_text(f"{_MANIFESTS}/{names[-1]}")
-            self._manifest = _Manifest(**json.loads(text))
+        if not names:
+            return _Manifest()
+        return _Manifest(**json.loads(self._folder.read_text(f"{_MANIFESTS}/{names[-1]}")))
 
     @property
     def exists(self) -> bool:
@@ -59,10 +69,9 @@ class SnapshotTable:
     def read(self, partitions: Collection[str] | None = None) -> DataFrame:
         """The rows of the given partitions, or all rows."""
         paths = [
-            f"{self._folder.path}/{folder}"
-            for partition, folders in self._manifest.folders.items()
+            f"{self._folder.path}/{folder}/{_PARTITION}={partition}"
+            for partition, folder in self._manifest.folders.items()
             if partitions is None or partition in partitions
-            for folder in folders
         ]
         if not paths:
             return self._empty
@@ -71,34 +80,26 @@ class SnapshotTable:
 
     def overwrite(self, rows: DataFrame, progress: dict | None = None) -> None:
         """Replace all rows. ``rows`` may be derived from this table."""
-        self.commit(rows, F.lit(_WHOLE_TABLE), set(self._manifest.folders), progress)
-
-    def commit(
-        self,
-        rows: DataFrame,
-        partition: Column,
-        replace: Collection[str] = (),
-        progress: dict | None = None,
-    ) -> None:
-        """Empty the partitions in ``replace`` and add ``rows``, each to its ``partition``.
-
-        Partition values are dates or plain words, as text.
-        """
+        self._commit(rows, F.lit(_WHOLE_TABLE), {}, progress)
+
+    def replace_partitions(self, rows: DataFrame, partition: Column, progress: dict | None = None) -> None:
+        """Replace the partitions that ``rows`` fall in. Their values are dates or plain words."""
+        self._commit(rows, partition, self._manifest.folders, progress)
+
+    def _commit(self, rows: DataFrame, partition: Column, kept: dict, progress: dict | None) -> None:
         before = self._manifest
-        change = f"{before.version + 1:012d}-{uuid.uuid4().hex}"
+        folder = f"{before.version + 1:012d}-{uuid.uuid4().hex}"
         labelled = rows.select(*self._empty.columns, partition.cast("string").alias(_PARTITION))
-        labelled.write.partitionBy(_PARTITION).parquet(f"{self._folder.path}/{change}")
-
-        folders = {name: kept for name, kept in before.folders.items() if name not in replace}
-        for entry in self._folder.names(change):
-            if entry.startswith(f"{_PARTITION}="):
-                name = entry.removeprefix(f"{_PARTITION}=")
-                folders[name] = [*folders.get(name, []), f"{change}/{entry}"]
-        after = _Manifest(before.version + 1, folders, {**before.progress, **(progress or {})})
-        self._folder.create_text(f"{_MANIFESTS}/{after.version:012d}.json", json.dumps(asdict(after)))
+        labelled.write.partitionBy(_PARTITION).parquet(f"{self._folder.path}/{folder}")
+        written = dict.fromkeys(self._folder.partitions(_PARTITION, folder), folder)
+
+        after = _Manifest(before.version + 1, kept | written, before.progress | (progress or {}))
+        if self._latest_manifest() != before:
+            raise FileExistsError(f"{self._folder.path} was changed by another writer")
+        self._folder.create_text(after.file, json.dumps(asdict(after)))
         self._manifest = after
-        self._written |= after.all_folders() - before.all_folders()
 
-        for folder in self._written - after.all_folders() - before.all_folders():
-            self._folder.remove(folder)
-            self._written.remove(folder)
+        self._written |= {folder, after.file}
+        for name in self._written - after.files_in_use - before.files_in_use:
+            self._folder.remove(name)
+            self._written.remove(name)

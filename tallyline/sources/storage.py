@@ -25,6 +25,11 @@ class Folder:
         entries = self._files.listStatus(self._child(subfolder))
         return sorted(entry.getPath().getName() for entry in entries)
 
+    def partitions(self, column: str, subfolder: str = "") -> list[str]:
+        """The values of the ``<column>=<value>`` folders among :meth:`names`."""
+        prefix = f"{column}="
+        return [name.removeprefix(prefix) for name in self.names(subfolder) if name.startswith(prefix)]
+
     def read_text(self, name: str) -> str:
         stream = self._files.open(self._child(name))
         try:

@@ -164,7 +164,7 @@ class LiveSessions:
         return [follow(events, self._extend, self._checkpoint, interval)]
 
     def _extend(self, batch: DataFrame, batch_id: int) -> None:
-        if self._sessions.includes(batch_id):
+        if batch_id <= self._sessions.last_batch:
             return
         measures = {"requests": F.sum, "total_bytes": F.sum}
         events = batch.withColumns({"requests": F.lit(1), "total_bytes": F.col("bytes")})
@@ -205,7 +205,7 @@ class AbandonedCarts:
         return [follow(events, self._match, self._checkpoint, interval)]
 
     def _match(self, batch: DataFrame, batch_id: int) -> None:
-        if self._events.includes(batch_id):
+        if batch_id <= self._events.last_batch:
             return
         ts, is_order, patience = F.col("ts"), F.col("is_order"), seconds(self._patience)
         recent = self._events.open_rows().drop("ordered_at")

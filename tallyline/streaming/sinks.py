@@ -5,9 +5,9 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tallyline.operators.lineage import cached
 from tallyline.sources.snapshots import SnapshotTable
-
-_OPEN = "open"
+from tallyline.sources.storage import Folder
 
 
 class WindowTable:
@@ -25,30 +25,48 @@ class WindowTable:
         day = F.to_date("window_start").cast("string")
         days = changed.agg(F.collect_set(day)).first()[0]
         kept = self._table.read(days).join(changed, self._key, "left_anti")
-        self._table.commit(kept.unionByName(changed).hint("rebalance"), day, replace=days)
+        self._table.replace_partitions(kept.unionByName(changed).hint("rebalance"), day)
 
 
 class SettlingTable:
     """Rows that later input may still change, next to those that are final.
 
-    The open rows are the job's state and are rewritten by every batch. A final row is appended to
-    its day once. Both happen in one commit, together with the batch's number.
+    The open rows are the job's state and are rewritten by every batch, together with its number.
+    Final rows are plain Parquet under ``final/day=<date>/batch=<number>``. They are written first,
+    and a batch that is repeated after a stop writes the same folders again.
     """
 
     def __init__(self, spark: SparkSession, path: str, schema: str):
-        self._table = SnapshotTable(spark, path, schema)
+        self._spark = spark
+        self._open = SnapshotTable(spark, f"{path}/open", schema)
+        self._final = Folder(spark, f"{path}/final")
+        self._columns = self._open.read().columns
 
-    def read(self) -> DataFrame:
-        """All rows, the open ones as they stand now."""
-        return self._table.read()
+    @property
+    def last_batch(self) -> int:
+        return self._open.progress.get("batch", -1)
 
     def open_rows(self) -> DataFrame:
-        return self._table.read([_OPEN])
+        return self._open.read()
 
-    def includes(self, batch_id: int) -> bool:
-        return batch_id <= self._table.progress.get("batch", -1)
+    def read(self) -> DataFrame:
+        """All rows as of the last complete batch, the open ones as they stand now."""
+        rows = self.open_rows()
+        if not self._final.partitions("day"):
+            return rows
+        final = self._spark.read.schema(rows.schema).parquet(self._final.path)
+        return rows.unionByName(final.where(F.col("batch") <= self.last_batch).select(*self._columns))
 
     def advance(self, rows: DataFrame, is_open: Column, time: str, batch_id: int) -> None:
         """Replace the open rows by ``rows``, filing the final ones under the date of ``time``."""
-        partition = F.when(is_open, _OPEN).otherwise(F.to_date(time).cast("string"))
-        self._table.commit(rows, partition, replace=[_OPEN], progress={"batch": batch_id})
+        folders = (F.to_date(time).alias("day"), F.lit(batch_id).alias("batch"))
+        with cached(rows):
+            (
+                rows.where(~is_open)
+                .select(*self._columns, *folders)
+                .hint("rebalance", "day")
+                .write.option("partitionOverwriteMode", "dynamic")
+                .partitionBy("day", "batch")
+                .parquet(self._final.path, mode="overwrite")
+            )
+            self._open.overwrite(rows.where(is_open), {"batch": batch_id})

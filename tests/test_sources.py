@@ -29,12 +29,13 @@ def test_lines_include_blank_ones(spark, tmp_path):
     assert sorted(rows_of(lines)) == [("",), ("  ",), ("five",), ("four",), ("one",)]
 
 
-def test_a_file_read_in_many_splits_has_one_header(spark, tmp_path):
+def test_a_file_has_one_header_however_its_splits_change(spark, tmp_path):
     body = "".join(f"{number},song {number}\n" for number in range(500))
     (tmp_path / "export.csv").write_text(f"Streams,Track Name\n{body}")
+    (tmp_path / "empty.csv").write_text("Streams,Track Name\n")
     with settings(spark, {"spark.sql.files.maxPartitionBytes": "700"}):
         tracks = load_tracks(files.read_file_lines(spark, str(tmp_path)))
-        found = rows_of(tracks, "streams", "track_name")
+    found = rows_of(tracks, "streams", "track_name")
     assert sorted(found) == [(number, f"song {number}") for number in range(500)]
 
 
@@ -86,11 +87,11 @@ def test_a_snapshot_changes_in_one_step_or_not_at_all(spark, tmp_path):
         return SnapshotTable(spark, str(tmp_path / "table"), "id bigint")
 
     parity = F.when(F.col("id") % 2 == 0, "even").otherwise("odd")
-    open_table().commit(spark.range(4), parity, progress={"step": 1})
+    open_table().replace_partitions(spark.range(4), parity, {"step": 1})
     with pytest.raises(Exception, match="is not true"):
-        open_table().commit(failing(spark.range(9)), parity, ["even", "odd"], {"step": 2})
+        open_table().replace_partitions(failing(spark.range(9)), parity, {"step": 2})
     assert open_table().progress == {"step": 1}
-    open_table().commit(spark.range(10, 11), parity, replace=["even"])
+    open_table().replace_partitions(spark.range(10, 11), parity)
     assert sorted(rows_of(open_table().read())) == [(1,), (3,), (10,)]
     assert rows_of(open_table().read(["even"])) == [(10,)]
 
@@ -108,8 +109,8 @@ def test_a_writer_removes_only_old_versions_of_its_own(spark, tmp_path):
     table = SnapshotTable(spark, str(tmp_path), "id bigint")
     for _ in range(3):
         table.overwrite(table.read().withColumn("id", F.col("id") + 1))
-    kept = sorted(int(path.parent.name.split("-")[0]) for path in tmp_path.glob("*/part=*"))
-    assert kept == [1, 3, 4]
+    for kept in (tmp_path.glob("[0-9]*"), tmp_path.glob("_manifests/*.json")):
+        assert sorted(int(path.name[:12]) for path in kept) == [1, 3, 4]
     assert rows_of(table.read()) == [(3,)]
 
 

@@ -8,7 +8,7 @@ import pyarrow.parquet as pq
 import pytest
 from pyspark.errors import StreamingQueryException
 
-from tallyline.sources.snapshots import SnapshotTable
+from tallyline.sources.storage import Folder
 from tallyline.sources.tables import stream_table
 from tallyline.streaming.chart import TrackChart
 from tallyline.streaming.logs import LiveLogReports, LogIngest
@@ -44,18 +44,19 @@ def feed_for(spark, tmp_path):
     return partial(Feed, spark, tmp_path)
 
 
-@pytest.fixture
-def crash(monkeypatch):
-    """Deliver rows and fail just after the job's first write, before Spark records the batch."""
-    commit = SnapshotTable.commit
+@pytest.fixture(params=["before", "after"])
+def crash(request, monkeypatch):
+    """Deliver rows, and fail just before or just after the job publishes its first new version."""
+    create_text = Folder.create_text
 
-    def commit_then_fail(*args, **kwargs):
-        commit(*args, **kwargs)
+    def fail(*args):
+        if request.param == "after":
+            create_text(*args)
         raise OSError("lost the connection")
 
     def deliver(feed: Feed, *rows: dict) -> None:
         with monkeypatch.context() as patch, pytest.raises(StreamingQueryException):
-            patch.setattr(SnapshotTable, "commit", commit_then_fail)
+            patch.setattr(Folder, "create_text", fail)
             feed.deliver(*rows)
 
     return deliver
@@ -119,8 +120,9 @@ def test_an_alert_is_raised_at_once_and_stays_one_row(spark, feed_for):
 def test_a_delayed_request_joins_two_sessions(spark, feed_for, crash):
     feed = feed_for("requests", partial(LiveSessions, spark))
     assert feed.deliver(request(1, 0), request(2, 3600)).result().count() == 2
-    crash(feed, request(3, 1800, received_at=at(5400)), request(4, 1, received_at=at(5400)))
-    job = feed.deliver(request(5, 90000))
+    feed.deliver(request(3, 1800, received_at=at(5400)), request(4, 1, received_at=at(5400)))
+    crash(feed, request(5, 90000))
+    job = feed.deliver()
     assert_same_rows(
         rows_of(job.result(), "started_at", "ended_at", "requests"),
         [(at(0), at(3600), 3), (at(90000), at(90000), 1)],
@@ -134,8 +136,8 @@ def test_a_cart_counts_as_abandoned_until_its_order_arrives(spark, feed_for, cra
     feed = feed_for("requests", partial(AbandonedCarts, spark))
     job = feed.deliver(post(1, -1, "/cart"), post(2, 0, "/cart?x"), post(3, 9, "/cart", ip="other"))
     assert rows_of(job.result(), "abandoned") == [(True,)] * 3
-    crash(feed, post(4, 1800, "/order"), post(5, 1800, "/cart"))
-    job = feed.deliver(post(6, 90000, "/cart"))
+    crash(feed, post(4, 1800, "/order"), post(5, 1800, "/cart"), post(6, 90000, "/cart"))
+    job = feed.deliver()
     assert_same_rows(
         rows_of(job.result(), "request_id", "ordered_at"),
         [(1, None), (2, at(1800)), (3, None), (5, at(1800)), (6, None)],
