@@ -5,23 +5,17 @@ from math import hypot
 
 import numpy as np
 import pyarrow as pa
-from pyspark.ml.clustering import KMeans
-from pyspark.ml.functions import array_to_vector
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tallyline.functions.music import is_plausible
+from tallyline.operators.clusters import assign_clusters, learn_centers
 from tallyline.operators.lineage import checkpoint
 from tallyline.operators.neighbours import nearest_neighbours
 from tallyline.sources.tables import read_table
 
 SOUND = ("bpm", "danceability_percent", "energy_percent", "valence_percent")
 
-# Clustering ends when no center is further than this from the mean of its tracks, on any axis.
-_CENTER_TOLERANCE = 0.005
-
-Centers = list[list[float]]
-
 
 def similar_tracks(tracks: DataFrame, k: int = 5) -> DataFrame:
     """For every track with plausible features, the ``k`` others that sound most alike.
@@ -50,59 +44,13 @@ def track_clusters(tracks: DataFrame, k: int = 6, seed: int = 0) -> DataFrame:
     points = checkpoint(
         counted.groupBy(*SOUND).count().select(F.array(*axes).alias("point"), "count")
     )
-    centers = _learn_centers(points, min(k, points.count()), seed)
+    centers = learn_centers(points, len(axes), k, seed)
     center_list = F.lit(centers).cast("array<array<double>>")
-    return _assign(counted.withColumn("point", F.array(*axes)), centers).select(
+    return assign_clusters(counted.withColumn("point", F.array(*axes)), centers).select(
         "track_id", "cluster", F.get(center_list, "cluster").alias("center"), "distance"
     )
 
 
-def _assign(points: DataFrame, centers: Centers) -> DataFrame:
-    """Add the nearest center's number as ``cluster``, and the ``distance`` to it."""
-
-    def distance_to(center: list[float]) -> Column:
-        offsets = [F.col("point")[axis] - value for axis, value in enumerate(center)]
-        return F.sqrt(sum(offset * offset for offset in offsets))
-
-    distances = F.array(*map(distance_to, centers)).cast("array<double>")
-    return (
-        points.withColumn("distances", distances)
-        .withColumn("distance", F.array_min("distances"))
-        .withColumn("cluster", (F.array_position("distances", F.col("distance")) - 1).cast("int"))
-    )
-
-
-def _learn_centers(points: DataFrame, k: int, seed: int) -> Centers:
-    """Exactly ``k`` centers, each the mean of the points nearest to it."""
-    centers = [[0.0] * len(SOUND)]
-    if k > 1:
-        kmeans = KMeans(k=k, seed=seed, weightCol="count", tol=_CENTER_TOLERANCE)
-        fitted = kmeans.fit(points.withColumn("features", array_to_vector("point")))
-        centers = [center.tolist() for center in fitted.clusterCenters()]
-
-    # MLlib may stop early or leave a cluster empty. One more pass confirms or repairs its result.
-    weight = F.col("count")
-    mean = F.array(*(F.sum(F.col("point")[axis] * weight) / F.sum(weight) for axis in range(len(SOUND))))
-    while k:
-        clusters = (
-            _assign(points, centers)
-            .groupBy("cluster")
-            .agg(
-                mean.alias("mean"),
-                F.count("*").alias("points"),
-                F.max(F.struct("distance", "point")).alias("farthest"),
-            )
-            .collect()
-        )
-        means = [cluster["mean"] for cluster in sorted(clusters)]
-        if len(means) < k:
-            means.append(max(row["farthest"] for row in clusters if row["points"] > 1)["point"])
-        elif np.allclose(means, centers, rtol=0, atol=_CENTER_TOLERANCE):
-            break
-        centers = means
-    return sorted(centers)
-
-
 def streams_model(tracks: DataFrame) -> DataFrame:
     """The least-squares fit of ln(1 + streams) on playlists, release year and audio features.
 
