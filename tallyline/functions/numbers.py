@@ -27,6 +27,11 @@ def weighted_mean(value: Column, weight: Column) -> Column:
     return F.try_divide(F.sum(value * counted), F.sum(counted))
 
 
+def correlation(a: str, b: str) -> Column:
+    """Aggregate: Pearson's correlation of two columns without nulls; null if either is constant."""
+    return F.try_divide(F.covar_pop(a, b), F.stddev_pop(a) * F.stddev_pop(b))
+
+
 def row_mean(*columns: Column) -> Column:
     """The mean of several columns of one row; null if any of them is."""
     return sum((column.cast("double") for column in columns), F.lit(0.0)) / len(columns)

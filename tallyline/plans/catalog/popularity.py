@@ -2,11 +2,12 @@
 
 from itertools import combinations
 
-from pyspark.sql import Column, DataFrame, SparkSession, Window
+import pyarrow as pa
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tallyline.functions.music import TEMPO_EDGES, is_plausible
-from tallyline.functions.numbers import range_label, weighted_mean
+from tallyline.functions.numbers import correlation, range_label, weighted_mean
 from tallyline.operators.joins import lookup
 from tallyline.operators.lineage import checkpoint
 from tallyline.operators.ordered import numbered
@@ -101,20 +102,32 @@ def feature_correlations(tracks: DataFrame) -> DataFrame:
         own = ranks.where(F.col("name") == name).drop("name").toDF(name, "count", f"{name}_rank")
         ranked = lookup(ranked, own, name, count="count").drop("count")
 
-    def correlation(a: str, b: str) -> Column:
-        return F.try_divide(F.covar_pop(a, b), F.stddev_pop(a) * F.stddev_pop(b))
-
-    results = [
+    # One group per pair keeps the aggregation narrow enough for Spark to compile it.
+    pairs = list(combinations(CORRELATED, 2))
+    observations = [
         F.struct(
-            F.lit(a).alias("column_a"),
-            F.lit(b).alias("column_b"),
-            F.count("*").alias("tracks"),
-            correlation(a, b).alias("pearson"),
-            correlation(f"{a}_rank", f"{b}_rank").alias("spearman"),
+            F.lit(number).alias("pair"),
+            F.col(a).cast("double").alias("a"),
+            F.col(b).cast("double").alias("b"),
+            F.col(f"{a}_rank").alias("rank_a"),
+            F.col(f"{b}_rank").alias("rank_b"),
         )
-        for a, b in combinations(CORRELATED, 2)
+        for number, (a, b) in enumerate(pairs)
     ]
-    return ranked.agg(F.array(*results).alias("results")).select(F.inline("results"))
+    results = (
+        ranked.select(F.inline(F.array(*observations)))
+        .groupBy("pair")
+        .agg(
+            F.count("*").alias("tracks"),
+            correlation("a", "b").alias("pearson"),
+            correlation("rank_a", "rank_b").alias("spearman"),
+        )
+    )
+    names = pa.Table.from_pylist(
+        [{"pair": number, "column_a": a, "column_b": b} for number, (a, b) in enumerate(pairs)]
+    )
+    named = tracks.sparkSession.createDataFrame(names).join(results, "pair", "left")
+    return named.fillna({"tracks": 0}).drop("pair")
 
 
 def query_yearly_top_tracks(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -12,12 +12,12 @@ from pyspark.sql import functions as F
 
 from tallyline.functions.music import club_score, tempo_range
 from tallyline.functions.numbers import rounded_mean
-from tallyline.operators.lineage import checkpoint
 from tallyline.operators.ranking import highest_first, top_rows
 from tallyline.operators.summaries import frequency, long_form
 from tallyline.plans.catalog.csv_files import load_tracks
 from tallyline.sources.files import Paths, export_reports, read_file_lines
-from tallyline.sources.tables import read_table
+from tallyline.sources.tables import read_table, store_table
+from tallyline.sources.workspace import scratch_path
 
 logger = logging.getLogger(__name__)
 
@@ -105,7 +105,8 @@ def run_track_report(
     export: Collection[str] = ("top_tracks",),
 ) -> dict[str, DataFrame]:
     """Parse catalogue CSV files once, write the reports named in ``export`` and return all six."""
-    tracks = checkpoint(load_tracks(read_file_lines(spark, csv_paths)).drop("line_id"))
+    parsed = load_tracks(read_file_lines(spark, csv_paths)).drop("line_id")
+    tracks = store_table(parsed, scratch_path(spark, "parsed-tracks"))
     logger.info("Read %d tracks with the schema\n%s", tracks.count(), tracks.schema.treeString())
     reports = track_reports(tracks)
     folders = export_reports(reports, output_dir, only=export)

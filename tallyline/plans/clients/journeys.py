@@ -161,8 +161,9 @@ def funnel(requests: DataFrame, steps: Mapping[str, Column], gap: int = SESSION_
     )
 
     takes_later_step = reduce(or_, (F.col(name) for name in later_steps), F.lit(False))
+    later_events = checkpoint(events.where(takes_later_step).distinct())
     remaining = lookup(
-        events.where(takes_later_step).withColumn("slot", slot_number(F.col("ts"), gap)),
+        later_events.withColumn("slot", slot_number(F.col("ts"), gap)),
         pieces.where(F.col("passed").isNotNull()),
         ["ip", "slot"],
         "inner",

@@ -10,6 +10,16 @@ from tallyline.sources.tables import SCHEMAS, read_table
 from tallyline.sources.workspace import scratch_path
 
 
+def file_by_day(access_log: DataFrame) -> DataFrame:
+    """Check the lines and give each its ``day``. Only rejected lines keep their text."""
+    return check_lines(access_log).withColumns(
+        {
+            "day": F.to_date(F.coalesce("timestamp", "received_at")),
+            "value": F.when(F.col("reason").isNotNull(), F.col("value")),
+        }
+    )
+
+
 class LogStore:
     """The tables ``requests`` and ``quarantine`` under one folder, both partitioned by day.
 
@@ -25,14 +35,13 @@ class LogStore:
 
     def load(self, access_log: DataFrame) -> None:
         """Add the lines not stored yet. Safe to repeat, also after a stop halfway."""
-        accepted = F.col("reason").isNull()
-        day = F.to_date(F.coalesce("timestamp", "received_at"))
-        checked = check_lines(access_log).withColumns(
-            {"day": day, "value": F.when(~accepted, F.col("value"))}
-        )
-        with cached(checked):
-            self.requests.add(checked.where(accepted))
-            self.quarantine.add(checked.where(~accepted))
+        with cached(file_by_day(access_log)) as lines:
+            self.add(lines)
+
+    def add(self, lines: DataFrame) -> None:
+        """:meth:`load` for rows of :func:`file_by_day`, which are read several times."""
+        self.requests.add(lines.where(F.col("reason").isNull()))
+        self.quarantine.add(lines.where(F.col("reason").isNotNull()))
 
     def outcomes(self) -> DataFrame:
         """Lines and bytes per day and outcome: ``stored``, or the reason for the quarantine."""

@@ -51,9 +51,14 @@ def _delivery(access_log: DataFrame) -> Column:
     return F.col(DELIVERY) if DELIVERY in access_log.columns else F.to_date("received_at")
 
 
+def _is_one_of(day: Column, days: Collection[date]) -> Column:
+    """Dates go to the JVM as text, since a ``date`` from a badly set clock may not convert."""
+    return day.cast("string").isin([wanted.isoformat() for wanted in days])
+
+
 def delivered_on(access_log: DataFrame, days: Collection[date]) -> DataFrame:
     """The lines that arrived on one of ``days``, read without the text of the others."""
-    lines = access_log.where(_delivery(access_log).isin(list(days)))
+    lines = access_log.where(_is_one_of(_delivery(access_log), days))
     if DELIVERY in access_log.columns:
         return lines
     # Spark skips parts of Parquet files by a range of numbers, but not by one of zoneless times.
@@ -81,7 +86,7 @@ class DailyTotals:
     def pending(self, access_log: DataFrame, before: date | None = None) -> list[date]:
         """The delivery dates still to merge, oldest first."""
         delivery = _delivery(access_log)
-        new_lines = access_log.where(~delivery.isin(list(self.done())))
+        new_lines = access_log.where(~_is_one_of(delivery, self.done()))
         delivered = measure(new_lines, days=F.collect_set(delivery)).days
         return sorted(day for day in delivered if not before or day < before)
 

@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from tallyline.plans.logs.ingest import LogStore
+from tallyline.plans.logs.ingest import LogStore, file_by_day
 from tallyline.plans.logs.parsing import parse_lenient
 from tallyline.plans.logs.reports import export_log_reports, rank_reports, tally_reports
 from tallyline.sources.snapshots import SnapshotTable
@@ -23,7 +23,8 @@ class LogIngest:
         self._checkpoint = f"{output_dir}/_checkpoint"
 
     def start(self, access_log: DataFrame, interval: str | None = None) -> list[StreamingQuery]:
-        return [follow(access_log, lambda batch, _: self.store.load(batch), self._checkpoint, interval)]
+        lines = file_by_day(access_log)
+        return [follow(lines, lambda batch, _: self.store.add(batch), self._checkpoint, interval)]
 
     def result(self) -> DataFrame:
         """The well-formed lines stored so far."""

@@ -45,6 +45,8 @@ PERCENTS = [0, 1, 50, 50, 51, 99, 100, 100, 101, -1, None]
 # Pauses in seconds, many of them at or next to a limit that some analysis has.
 PAUSES = [0, 0, 0, 0, 0.25, 1, 1, 2, 20, 59, 60, 61, 599, 600, 600.000001, 1800, 1801, 3600, 3601]
 DELAYS = [0, 0.5, 1, 1, 1, 1, 2, 600, 600.001, 3600, 3601, 90000, -5, -40000000]
+# What badly set clocks report.
+STRAY_TIMES = [datetime(1, 1, 8), datetime(1582, 10, 10), datetime(1969, 12, 31, 23, 59, 59, 500000)]
 
 
 def _with_copies(draw: random.Random, rows: list[dict]) -> list[dict]:
@@ -109,6 +111,8 @@ def _requests(draw: random.Random) -> list[dict]:
     # Ids are only roughly in the order of time, so they matter where times are equal.
     for number, row in enumerate(rows):
         row["request_id"] = (number ^ 1) - 100
+    for row, time in zip(draw.sample(rows, len(STRAY_TIMES)), STRAY_TIMES):
+        row["ts"] = time
     return _with_copies(draw, rows)
 
 
@@ -134,6 +138,8 @@ def _access_log(draw: random.Random) -> list[dict]:
         row = {"line_id": line_id, "server_name": draw.choice(["web-1", "web-1", "web-2", "Web-2", ""])}
         line = _log_line(draw, at(second - draw.choice(DELAYS)))
         rows.append(row | {"received_at": at(second), "value": line})
+    for row, time in zip(draw.sample(rows, len(STRAY_TIMES)), STRAY_TIMES):
+        row["received_at"] = time
     return _with_copies(draw, rows)
 
 

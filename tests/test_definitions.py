@@ -1,11 +1,13 @@
 """Every analysis that has a SQL definition returns exactly what that definition says."""
 
+import re
+
 import pytest
 
 from tallyline.cli import named_queries
 from tallyline.definitions import sql_definition
 from tests.comparison import assert_matches_sql
-from tests.helpers import settings
+from tests.helpers import plan_of, settings
 
 QUERIES = named_queries()
 # Estimates, samples and models have no single right answer, and have tests of their own.
@@ -43,7 +45,9 @@ DEFINED = sorted(QUERIES.keys() - WITHOUT_DEFINITION)
 
 def check(spark, name, data_dir):
     sql = sql_definition("top_tracks" if name == "csv_sink" else name)
-    assert_matches_sql(QUERIES[name](spark, data_dir), data_dir, sql, ordered=name in IN_ORDER)
+    result = QUERIES[name](spark, data_dir)
+    assert not re.search("CartesianProduct|NestedLoopJoin|BatchEvalPython", plan_of(result))
+    assert_matches_sql(result, data_dir, sql, ordered=name in IN_ORDER)
 
 
 @pytest.mark.parametrize("name", DEFINED)

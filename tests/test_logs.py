@@ -17,6 +17,7 @@ from tallyline.sources.ledgers import Ledger
 from tallyline.sources.tables import read_table
 from tests.comparison import assert_matches_sql
 from tests.helpers import csv_text, plan_of, rows_of
+from tests.odd_tables import STRAY_TIMES
 
 TIME = "12/Mar/2024:05:03:07 +0330"
 
@@ -130,7 +131,7 @@ def test_totals_resume_with_the_first_unfinished_delivery(spark, odd_dir, tmp_pa
     access_log, path = read_table(spark, odd_dir, "access_log"), str(tmp_path)
     run_daily_totals(access_log, path, before=date(2024, 3, 31))
     totals = DailyTotals(spark, path)
-    assert totals.done() == {date(2024, 3, 30)}
+    assert totals.done() == {date(2024, 3, 30), *(time.date() for time in STRAY_TIMES)}
     assert totals.pending(access_log)[0] == date(2024, 3, 31)
 
     totals.merge(access_log, [date(2024, 3, 30), date(2024, 3, 31)])
