@@ -1,22 +1,32 @@
 """Results whose rows are pairs: members of one group, and items that share several baskets."""
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import ArrayType
 
 from tallyline.operators.joins import lookup, shuffle_partitions
 from tallyline.operators.lineage import checkpoint
 
+# The bits of a positive bigint. Baskets beyond the largest this many are paired and counted directly.
+_MASK_BITS = 63
+
 
 def pairs_within(
-    members: DataFrame, group: Sequence[str], member: Column, size: Column, block: int = 256
+    members: DataFrame,
+    group: Sequence[str],
+    member: Column,
+    size: Column,
+    wanted: Callable[[Column, Column], Column] | None = None,
+    block: int = 256,
 ) -> DataFrame:
     """The ``group`` columns with every two of the group's distinct members, as ``a`` < ``b``.
 
     Use this only where the pairs are the result. A group of ``size`` members is hashed into
     blocks of about ``block``, and every two blocks form a tile of their own. No row ever holds a
-    large group, and such a group's pairs are spread over all tasks.
+    large group, and such a group's pairs are spread over all tasks. ``wanted`` is a symmetric test
+    of two members, which discards a pair on the spot.
     """
     blocks = F.ceil(size / block).cast("int")
     placed = members.select(
@@ -40,6 +50,7 @@ def pairs_within(
     return (
         tiles.withColumn("_x", F.explode("_left"))
         .withColumn("_y", F.explode("_right"))
+        .where(wanted(F.col("_x"), F.col("_y")) if wanted else F.lit(True))
         .where((F.col("_low") < F.col("_high")) | (F.col("_x") < F.col("_y")))
         .select(*group, F.least("_x", "_y").alias("a"), F.greatest("_x", "_y").alias("b"))
     )
@@ -50,43 +61,42 @@ def repeated_pairs(contents: DataFrame) -> DataFrame:
 
     ``contents`` has one row per ``basket`` and ``item`` and is read several times.
 
-    This is prefix filtering (Chaudhuri, Ganti and Kaushik, 2006). Each item is taken out of its
-    largest basket before pairs are formed, which empties the basket of a crawler that has seen
-    everything. Of two items' largest baskets only the smaller can hold both, so a pair loses at
-    most one basket. Every wanted pair is still found, and one lookup restores its exact count.
+    Nearly all pairs in a scraper's basket occur nowhere else, and must not reach a shuffle. So each
+    of the largest baskets is a bit, and every item carries a ``mask`` of those that hold it. What
+    two items share of them then follows from their masks, wherever they meet. A large basket has
+    to yield only the pairs that also share a larger one, and the largest yields none at all.
     """
-    sizes = contents.groupBy("basket").agg(F.count("*").alias("size"))
-    sized = checkpoint(lookup(contents, sizes, "basket", count="size"))
-    items = sized.groupBy("item").agg(
-        F.count("*").alias("baskets"), F.max(F.struct("size", "basket")).alias("largest")
-    )
-    recurring = items.where(F.col("baskets") > 1)
+    sizes = checkpoint(contents.groupBy("basket").agg(F.count("*").alias("size")))
+    largest = sizes.orderBy(F.desc("size"), "basket").take(_MASK_BITS)
+    baskets = F.lit([row.basket for row in largest]).cast(ArrayType(sizes.schema["basket"].dataType))
+    rank = F.nullif(F.array_position(baskets, F.col("basket")), F.lit(0))
+    own_bit = F.call_function("shiftleft", F.lit(1).cast("bigint"), (rank - 1).cast("int"))
+    placed = checkpoint(lookup(contents, sizes.withColumn("bit", own_bit), "basket", count="size"))
+
+    bit = F.col("bit")
+    mask = F.coalesce(F.bit_or(bit), F.lit(0)).alias("mask")
+    items = placed.groupBy("item").agg(F.count("*").alias("baskets"), mask).where(F.col("baskets") > 1)
     kept = checkpoint(
-        lookup(sized.where(F.col("size") > 1), recurring, "item", "inner", count="baskets")
-        .where(F.col("basket") != F.col("largest.basket"))
-        .select("basket", F.struct("item", "baskets", "largest").alias("member"))
+        lookup(placed.where(F.col("size") > 1), items, "item", "inner", count="baskets")
+        .where(bit.isNull() | (F.col("mask").bitwiseAND(bit - 1) > 0))
+        .select("basket", bit, F.struct("item", "baskets", "mask").alias("member"))
     )
     kept_sizes = kept.groupBy("basket").agg(F.count("*").alias("size")).where(F.col("size") > 1)
     members = lookup(kept, kept_sizes, "basket", "inner", count="size")
-    pairs = pairs_within(members, ["basket"], F.col("member"), F.col("size"))
-    found = pairs.groupBy("a", "b").count()
 
-    a_is_smaller = F.col("a.largest") <= F.col("b.largest")
-    probes = checkpoint(
-        found.select(
-            F.col("a.item").alias("a"),
-            F.col("b.item").alias("b"),
-            "count",
-            F.col("a.baskets").alias("baskets_a"),
-            F.col("b.baskets").alias("baskets_b"),
-            F.least("a.largest", "b.largest")["basket"].alias("basket"),
-            F.when(a_is_smaller, F.col("b.item")).otherwise(F.col("a.item")).alias("item"),
-        )
-    )
-    held = contents.withColumn("also_shared", F.lit(1))
-    baskets = F.col("count") + F.coalesce("also_shared", F.lit(0))
+    def is_wanted(one: Column, other: Column) -> Column:
+        """In a large basket: whether it is the last of two or more that the items share."""
+        shared = one["mask"].bitwiseAND(other["mask"])
+        return bit.isNull() | ((shared > bit) & (shared - bit < bit))
+
+    pairs = pairs_within(members, ["basket", "bit"], F.col("member"), F.col("size"), is_wanted)
+    large_baskets = F.bit_count(F.col("a.mask").bitwiseAND(F.col("b.mask")))
     return (
-        lookup(probes, held, ["basket", "item"])
-        .select("a", "b", baskets.alias("baskets"), "baskets_a", "baskets_b")
+        pairs.groupBy(F.col("a.item").alias("a"), F.col("b.item").alias("b"))
+        .agg(
+            (F.count_if(bit.isNull()) + F.max(large_baskets)).alias("baskets"),
+            F.max("a.baskets").alias("baskets_a"),
+            F.max("b.baskets").alias("baskets_b"),
+        )
         .where(F.col("baskets") > 1)
     )

@@ -139,7 +139,7 @@ def test_pairs_of_a_group_that_spans_many_tiles(spark):
 
 def test_repeated_pairs_with_baskets_that_hold_nearly_everything(spark):
     draw = random.Random(3)
-    baskets = [range(40), range(5, 30), *(draw.sample(range(45), 3) for _ in range(40))]
+    baskets = [range(40), range(5, 30), *(draw.sample(range(45), 3) for _ in range(90))]
     rows = [(basket, item) for basket, items in enumerate(baskets) for item in items]
     own = Counter(item for _, item in rows)
     shared = Counter(pair for items in baskets for pair in combinations(sorted(items), 2))
