@@ -62,7 +62,8 @@ def _first_centers(points: DataFrame, axes: int, k: int, seed: int) -> Centers:
     Asked for just ``k``, it often ends with two centers in one group and none in another.
     """
     vectors = points.withColumn("features", array_to_vector("point"))
-    model = KMeans(k=_SURPLUS * k, seed=seed, weightCol="count", maxIter=2).fit(vectors)
+    # The default solver fails if there are fewer points than clusters.
+    model = KMeans(k=_SURPLUS * k, seed=seed, weightCol="count", maxIter=2, solver="row").fit(vectors)
     found = model.transform(vectors).groupBy("prediction").agg(F.sum("count").alias("weight"), _mean(axes))
     clusters = {number: (weight, np.array(mean)) for number, weight, mean in sorted(found.collect())}
 

@@ -35,7 +35,10 @@ ORDER_SLACK = HOUR
 
 
 def _is_timely(max_delay: int) -> Column:
-    return F.coalesce(F.col("received_at") - F.col("ts") <= seconds(max_delay), F.lit(False))
+    """Spark's first watermark is the start of 1970, so nothing up to then can be on time."""
+    ts = F.col("ts")
+    in_time = (F.col("received_at") - ts <= seconds(max_delay)) & (ts > from_epoch_micros(F.lit(0)))
+    return F.coalesce(in_time, F.lit(False))
 
 
 def timely_requests(

@@ -9,6 +9,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from tallyline.operators import graphs
+from tallyline.operators.clusters import assign_clusters, learn_centers
 from tallyline.operators.joins import LookupTable, broadcast_limit, lookup
 from tallyline.operators.neighbours import nearest_neighbours
 from tallyline.operators.ordered import Ordered, numbered
@@ -175,6 +176,15 @@ def test_neighbours_among_a_heap_of_identical_points(spark):
     assert all(distance == 0 for point, *_, distance in found if point < 300)
 
 
+@pytest.mark.parametrize("distinct_points", [1, 3, 4, 11])
+def test_clusters_of_very_few_points(spark, distinct_points):
+    rows = [([float(n * n), 0.0], n + 1) for n in range(distinct_points)]
+    points = spark.createDataFrame(rows, "point array<double>, count bigint")
+    centers = learn_centers(points, axes=2, k=3, seed=0)
+    clusters = {cluster for (cluster,) in rows_of(assign_clusters(points, centers), "cluster")}
+    assert clusters == set(range(len(centers))) and len(centers) == min(distinct_points, 3)
+
+
 def test_headers_are_cleaned_and_clashes_are_refused(spark):
     raw = spark.range(1).select("id", "id", "id")
     cleaned = normalize_columns(raw.toDF("artist(s)_name", "Energy %", "v1.2"))

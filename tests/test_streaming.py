@@ -1,6 +1,7 @@
 """The streaming jobs, stopped after every delivery and also in the middle of a batch."""
 
 from collections.abc import Callable
+from datetime import datetime
 from functools import partial
 from pathlib import Path
 
@@ -96,7 +97,8 @@ def test_a_url_that_leads_no_batch_can_lead_the_report(spark, feed_for, crash):
 def test_error_windows_count_once_and_set_late_requests_aside(spark, feed_for, crash):
     feed = feed_for("requests", partial(ErrorWindows, spark))
     error, from_the_future = request(1, 299, status=503), request(2, YEAR, received_at=at(300))
-    feed.deliver(error, error, from_the_future, request(3, 300, ts=None))
+    unset_clock = request(5, 0, ts=datetime(1970, 1, 1), received_at=datetime(1970, 1, 1))
+    feed.deliver(unset_clock, error, error, from_the_future, request(3, 300, ts=None))
     just_in_time, late = (request(n, 0, received_at=at(n)) for n in (600, 601))
     crash(feed, error, just_in_time, late, request(4, 602, bytes=None))
     job = feed.deliver()
@@ -104,7 +106,7 @@ def test_error_windows_count_once_and_set_late_requests_aside(spark, feed_for, c
         job.result().collect(),
         [(at(0), 2, 1, 2, 0.5), (at(600), 1, 0, None, 0.0), (at(YEAR), 1, 0, 1, 0.0)],
     )
-    assert_same_rows(rows_of(job.set_aside.read(), "request_id"), [(3,), (601,)])
+    assert_same_rows(rows_of(job.set_aside.read(), "request_id"), [(3,), (5,), (601,)])
 
 
 def test_an_alert_is_raised_at_once_and_stays_one_row(spark, feed_for):
