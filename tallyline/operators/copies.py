@@ -1,10 +1,24 @@
-"""Reducing the copies of a record before they are shuffled."""
+"""Dealing with records that were delivered more than once, at less cost than ``distinct``."""
 
 from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+
+def cancel_copies(rows: DataFrame, *identity: str) -> DataFrame:
+    """Add a ``weight`` with which sums count each record once. ``rows`` are read twice.
+
+    ``identity`` is the record's id and the columns that are going to be grouped by or summed.
+
+    ``distinct`` would shuffle whole rows and scatter those that the next aggregation could have
+    combined. Here they stay in place with a weight of 1, and only the ``identity`` is shuffled. Each
+    repeated record gets one more row, with a negative weight and nulls in all other columns.
+    """
+    surplus = rows.groupBy(*identity).agg((1 - F.count("*")).alias("weight")).where(F.col("weight") < 0)
+    return rows.withColumn("weight", F.lit(1)).unionByName(surplus, allowMissingColumns=True)
 
 
 def thin_out_copies(rows: DataFrame, id_column: str) -> DataFrame:

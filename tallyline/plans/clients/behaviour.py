@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 from tallyline.functions.text import is_absent
 from tallyline.functions.times import MICROS_PER_SECOND, MINUTE, micros_between, seconds
 from tallyline.functions.web import SITE_HOST, STATIC_PREFIXES, is_internal, starts_with_any, url_path
+from tallyline.operators.copies import cancel_copies
 from tallyline.operators.joins import lookup
 from tallyline.operators.lineage import checkpoint
 from tallyline.operators.ordered import Ordered
@@ -20,13 +21,11 @@ from tallyline.sources.tables import read_table
 
 def bandwidth_concentration(requests: DataFrame, heavy_percent: int = 80) -> DataFrame:
     """All clients ranked by bytes received; the ``heavy`` ones take ``heavy_percent`` of them."""
-    size = F.greatest("bytes", F.lit(0)).alias("bytes")
+    size = F.greatest("bytes", F.lit(0))
     clients = (
-        requests.where(F.col("ip").isNotNull())
-        .select("request_id", "ip", size)
-        .distinct()
+        cancel_copies(requests.where(F.col("ip").isNotNull()), "request_id", "ip", "bytes")
         .groupBy("ip")
-        .agg(F.count("*").alias("requests"), F.sum("bytes").alias("total_bytes"))
+        .agg(F.sum("weight").alias("requests"), F.sum(F.col("weight") * size).alias("total_bytes"))
     )
     own = F.col("total_bytes")
     ranked = Ordered.by(clients, [], [own.desc(), "ip"]).scan(

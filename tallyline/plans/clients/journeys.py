@@ -28,6 +28,7 @@ from tallyline.functions.web import (
     url_path,
     url_route,
 )
+from tallyline.operators.copies import cancel_copies
 from tallyline.operators.joins import LookupTable, lookup
 from tallyline.operators.lineage import checkpoint
 from tallyline.operators.ordered import Ordered
@@ -42,8 +43,9 @@ SESSION_GAP = 30 * MINUTE
 
 def client_sessions(requests: DataFrame, gap: int = SESSION_GAP) -> DataFrame:
     """Each address's requests cut into sessions, with their size and their first and last URL."""
-    events = client_events(requests, "url", F.col("bytes").alias("total_bytes")).withColumns(
-        {"requests": F.lit(1), "entry": moment("url"), "exit": moment("url")}
+    ends = attributable(requests).withColumns({"entry": moment("url"), "exit": moment("url")})
+    events = cancel_copies(ends, "request_id", "ip", "ts", "bytes").withColumns(
+        {"requests": F.col("weight"), "total_bytes": F.col("weight") * F.col("bytes")}
     )
     measures = {"requests": F.sum, "total_bytes": F.sum, "entry": F.min, "exit": F.max}
     return (
@@ -86,9 +88,10 @@ def concurrent_sessions(requests: DataFrame, gap: int = SESSION_GAP) -> DataFram
 
 def landing_pages(requests: DataFrame, gap: int = SESSION_GAP) -> DataFrame:
     """Per path: the visits that begin there, end there, or consist of that one page view."""
-    views = client_events(requests.where(is_page_view()), url_path(F.col("url")).alias("path"))
+    view = moment(url_path(F.col("url")).alias("path"))
+    views = attributable(requests).where(is_page_view()).withColumns({"entry": view, "exit": view})
     visits = sessionize(
-        views.withColumns({"pages": F.lit(1), "entry": moment("path"), "exit": moment("path")}),
+        cancel_copies(views, "request_id", "ip", "ts").withColumnRenamed("weight", "pages"),
         ["ip"],
         gap,
         {"pages": F.sum, "entry": F.min, "exit": F.max},

@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 
 from tallyline.functions.times import DAY, MINUTE, seconds
 from tallyline.functions.web import status_in, url_path, url_route, url_section
+from tallyline.operators.copies import cancel_copies
 from tallyline.operators.joins import lookup
 from tallyline.operators.lineage import checkpoint
 from tallyline.operators.quantiles import percentile, place_values
@@ -93,11 +94,13 @@ def cache_savings(requests: DataFrame, idle_seconds: int = 10 * MINUTE) -> DataF
     fetches = (
         requests.where((F.col("method") == "GET") & (F.col("status") == 200))
         .where(F.col("url").startswith("/") & F.col("ts").isNotNull())
-        .select("request_id", "url", "ts", F.greatest("bytes", F.lit(0)).alias("bytes"))
-        .distinct()
-        .withColumns({"requests": F.lit(1), "miss": F.struct("ts", "request_id", "bytes")})
+        .withColumn("bytes", F.greatest("bytes", F.lit(0)))
+        .withColumn("miss", F.struct("ts", "request_id", "bytes"))
     )
-    runs = sessionize(fetches, ["url"], idle_seconds, {"requests": F.sum, "bytes": F.sum, "miss": F.min})
+    counted = cancel_copies(fetches, "request_id", "url", "ts", "bytes").withColumns(
+        {"requests": F.col("weight"), "bytes": F.col("weight") * F.col("bytes")}
+    )
+    runs = sessionize(counted, ["url"], idle_seconds, {"requests": F.sum, "bytes": F.sum, "miss": F.min})
     hits = F.sum(F.col("requests") - 1)
     return runs.groupBy(url_section(F.col("url")).alias("section")).agg(
         F.sum("requests").alias("requests"),

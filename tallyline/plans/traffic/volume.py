@@ -19,6 +19,7 @@ from tallyline.functions.times import (
     time_of_day,
 )
 from tallyline.functions.web import status_class, status_in
+from tallyline.operators.copies import cancel_copies
 from tallyline.operators.joins import lookup
 from tallyline.operators.ordered import numbered
 from tallyline.sources.tables import read_table, store_table
@@ -130,11 +131,9 @@ def daily_peak_load(requests: DataFrame) -> DataFrame:
     slots_per_day = DAY // width
     ignored_slots = slots_per_day * 5 // 100
     slots = (
-        _timed(requests)
-        .select("request_id", slot_number(F.col("ts"), 1).alias("second"), "bytes")
-        .distinct()
-        .groupBy("second")
-        .agg(F.count("*").alias("requests"), F.sum("bytes").alias("bytes"))
+        cancel_copies(_timed(requests), "request_id", "ts", "bytes")
+        .groupBy(slot_number(F.col("ts"), 1).alias("second"))
+        .agg(F.sum("weight").alias("requests"), F.sum(F.col("weight") * F.col("bytes")).alias("bytes"))
         .groupBy(slot_start(F.expr(f"second div {width}"), width).alias("slot"))
         .agg(
             F.sum("requests").alias("requests"),

@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 
 from tallyline.operators import graphs
 from tallyline.operators.clusters import assign_clusters, learn_centers
+from tallyline.operators.copies import cancel_copies, thin_out_copies
 from tallyline.operators.joins import LookupTable, broadcast_limit, lookup
 from tallyline.operators.neighbours import nearest_neighbours
 from tallyline.operators.ordered import Ordered, numbered
@@ -71,6 +72,19 @@ def test_lookup_refuses_joins_that_keep_the_rows_of_the_table(spark):
         lookup(spark.range(1), spark.range(1), "id", "full")
 
 
+def test_cancelled_copies_count_once_in_sums_and_leave_minima_alone(spark):
+    rows = [("a", 1, 5, "x")] * 3 + [("a", 2, None, "y")] * 2 + [(None, 3, 7, "z")]
+    weighted = cancel_copies(spark.createDataFrame(rows, f"{KEYED}, text string"), "id", "key", "value")
+    totals = weighted.groupBy("key").agg(F.sum("weight"), F.sum(F.expr("weight * value")), F.min("text"))
+    assert_same_rows(totals.collect(), [("a", 2, 5, "x"), (None, 1, 7, "z")])
+
+
+def test_thinning_out_keeps_every_record_but_few_of_its_copies(spark):
+    rows = spark.range(30_000, numPartitions=2).select(F.greatest("id", F.lit(29_990)).alias("id"))
+    kept = Counter(number for (number,) in rows_of(thin_out_copies(rows, "id")))
+    assert kept.keys() == set(range(29_990, 30_000)) and kept[29_990] < 10
+
+
 def test_scan_carries_its_state_across_chunks(spark, as_if_large, keyed_rows):
     value = F.col("value")
     ordered = Ordered.by(spark.createDataFrame(keyed_rows, KEYED), ["key"], ["id"])
