@@ -54,7 +54,9 @@ def empty_dir(tmp_path_factory) -> str:
 
 @pytest.fixture(params=["large_dir", "odd_dir", "empty_dir"])
 def any_dir(request) -> str:
-    """Ordinary tables, awkward ones and empty ones in turn."""
+    """Ordinary tables, awkward ones on the paths for large data, and empty ones in turn."""
+    if request.param == "odd_dir":
+        request.getfixturevalue("as_if_large")
     return request.getfixturevalue(request.param)
 
 

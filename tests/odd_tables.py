@@ -126,7 +126,7 @@ def _log_line(draw: random.Random, time: datetime) -> str:
     size = draw.choice(["0", "512", "007", "3000000000", "9" * 25, "-"])
     tail = draw.choice([' "-" "UA"'] * 6 + ["", ' "" ""', ' "r" "a \\"b\\" c"', ' "-" "U A" "more" $1'])
     ip = draw.choice(ADDRESSES[:9])
-    line = f'{ip} - - [{stamp}] "{target}" {draw.choice(["200", "200", "404", "099"])} {size}{tail}'
+    line = f'{ip} - - [{stamp}] "{target}" {draw.choice(["200", "200", "404", "503", "099"])} {size}{tail}'
     damaged = ["", "  ", "\t", " " + line, line[: draw.randrange(len(line))], "stray message"]
     return draw.choice(damaged) if draw.random() < 0.12 else line
 
