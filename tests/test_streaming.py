@@ -30,13 +30,15 @@ class Feed:
         self._stream = stream_table(spark, str(self.input), table)
         self._table = table
         self._make_job = make_job
+        self.queries = []
 
     def deliver(self, *rows: dict):
         if rows:
             number = len(list(self.input.iterdir()))
             pq.write_table(arrow_table(self._table, list(rows)), self.input / f"{number}.parquet")
         job = self._make_job(str(self.output))
-        await_all(job.start(self._stream))
+        self.queries = job.start(self._stream)
+        await_all(self.queries)
         return job
 
 
@@ -119,6 +121,14 @@ def test_an_alert_is_raised_at_once_and_stays_one_row(spark, feed_for):
     )
 
 
+def test_state_is_let_go_as_time_passes(spark, feed_for):
+    feed = feed_for("requests", partial(RateAlerts, spark))
+    feed.deliver(*(request(n, n * 60) for n in range(50)), request(50, 86400))
+    operators = feed.queries[0].lastProgress.stateOperators
+    # The last request remains: once as an id, and in each of its three windows.
+    assert sorted(operator.numRowsTotal for operator in operators) == [1, 3]
+
+
 def test_a_delayed_request_joins_two_sessions(spark, feed_for, crash):
     feed = feed_for("requests", partial(LiveSessions, spark))
     assert feed.deliver(request(1, 0), request(2, 3600)).result().count() == 2
