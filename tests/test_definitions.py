@@ -64,3 +64,14 @@ def test_odd_rows_on_the_paths_for_large_data(spark, odd_dir, as_if_large, name)
 @pytest.mark.parametrize("name", DEFINED)
 def test_empty_tables(spark, empty_dir, name):
     check(spark, name, empty_dir)
+
+
+@pytest.mark.parametrize("name", ["client_peak_rates", "products_viewed_together", "track_history"])
+def test_results_survive_the_loss_of_all_shuffled_and_cached_data(spark, odd_dir, as_if_large, name):
+    result = QUERIES[name](spark, odd_dir)
+    result.collect()
+    environment = spark._jvm.org.apache.spark.SparkEnv.get()
+    environment.mapOutputTracker().removeOutputsOnExecutor(environment.executorId())
+    for stored in list(spark.sparkContext._jsc.getPersistentRDDs()):
+        environment.blockManager().master().removeRdd(stored, True)
+    assert_matches_sql(result, odd_dir, sql_definition(name))
