@@ -6,8 +6,9 @@ on the sequence length and not on the corpus. Pieces then find their slots by ra
 """
 
 import heapq
+import string
+import struct
 from collections.abc import Iterator, Mapping
-from itertools import islice
 from typing import NamedTuple
 
 import numpy as np
@@ -26,23 +27,61 @@ END_ID = 2
 WORD_TOKENIZER = "word_bpe_49k.json"
 
 _ID = np.dtype("<u4")
-# Words whose ids a Python worker remembers.
-_REMEMBERED_WORDS = 1_000_000
+# Words whose ids a task remembers.
+_REMEMBERED_WORDS = 400_000
+_LETTERS = string.ascii_letters + "".join(filter(str.isalpha, map(chr, range(0xC0, 0x100))))
+_PUNCTUATION = ".,;:!?"
 # Pieces meet the plan's runs in blocks of this many ranks.
 _RANKS_PER_BLOCK = 64
 
 
-def _word_ids(tokenizer: Tokenizer, remembered: dict[bytes, bytes], words: list[bytes]) -> list[bytes]:
-    """The ids of each word, as bytes. When memory is full, the words met last are forgotten."""
-    if len(remembered) > _REMEMBERED_WORDS:
-        for word in list(islice(reversed(remembered), _REMEMBERED_WORDS // 4)):
-            del remembered[word]
-    new = [word for word in words if word not in remembered]
-    encoded = tokenizer.encode_batch_fast(
-        [word.decode(errors="replace") for word in new], add_special_tokens=False
-    )
-    remembered.update(zip(new, (np.array(each.ids, _ID).tobytes() for each in encoded)))
-    return [remembered[word] for word in words]
+class _WordEncoder:
+    """Gives the ids of single words, as bytes, and remembers them.
+
+    Most of a tokenizer's time goes into normalising and splitting. For a plain word, which is
+    Latin letters and then perhaps punctuation, that is known character by character, so its parts
+    go straight to the model. A tokenizer that disagrees on some trial words gets no such shortcut.
+    """
+
+    def __init__(self, definition: str):
+        self._tokenizer = tokenizer = Tokenizer.from_str(definition)
+        self._model = tokenizer.model
+        self._remembered: dict[bytes, bytes] = {}
+        if self._in_full("a\n\nb  c\t") != self._in_full("a b c"):
+            raise ValueError("the tokenizer must discard white space")
+        self._spelling = {ord(each): self._spelled(each) for each in _LETTERS + _PUNCTUATION}
+        trials = [_LETTERS + _PUNCTUATION, *(f"Word{each}" for each in _LETTERS + _PUNCTUATION)]
+        self._has_shortcut = all(self._plain(word) == self._in_full(word) for word in trials)
+
+    def _spelled(self, character: str) -> str:
+        normalizer, splitter = self._tokenizer.normalizer, self._tokenizer.pre_tokenizer
+        normal = normalizer.normalize_str(character) if normalizer else character
+        return "".join(part for part, _ in splitter.pre_tokenize_str(normal)) if splitter else normal
+
+    def _in_full(self, word: str) -> bytes:
+        ids = self._tokenizer.encode(word, add_special_tokens=False).ids
+        return struct.pack(f"<{len(ids)}I", *ids)
+
+    def _plain(self, word: str) -> bytes | None:
+        letters = word.rstrip(_PUNCTUATION)
+        if letters.strip(_LETTERS):
+            return None
+        tokens = self._model.tokenize(letters.translate(self._spelling))
+        if len(letters) < len(word):
+            tokens += self._model.tokenize(word[len(letters) :].translate(self._spelling))
+        return struct.pack(f"<{len(tokens)}I", *[token.id for token in tokens])
+
+    def _new(self, word: bytes) -> bytes:
+        text = word.decode(errors="replace")
+        ids = self._remembered[word] = self._has_shortcut and self._plain(text) or self._in_full(text)
+        return ids
+
+    def encode(self, words: list[bytes]) -> list[bytes]:
+        """When memory is full, the words met last are forgotten; the first are the common ones."""
+        while len(self._remembered) > _REMEMBERED_WORDS:
+            self._remembered.popitem()
+        known = self._remembered.get
+        return [known(word) or self._new(word) for word in words]
 
 
 def _cut(words: Words, word_ids: list[bytes], length: int, end_id: int) -> tuple[np.ndarray, Columns]:
@@ -72,21 +111,15 @@ def cut_pieces(
     id are left out, repeated ids count once, and other columns are ignored.
 
     ``tokenizer`` is a file for the ``tokenizers`` library. It must be one that discards white
-    space, so that a word has the same ids wherever it stands and is encoded once per worker.
+    space, so that a word has the same ids wherever it stands and is encoded once per task.
     """
-    definition = read_vocabulary(tokenizer)
-    spaced, plain = Tokenizer.from_str(definition).encode_batch(["a\n\nb  c\t", "a b c"])
-    if spaced.ids != plain.ids:
-        raise ValueError(f"{tokenizer} gives ids to white space")
-    # A broadcast value lives as long as its worker, and so carries the words from task to task.
-    shared = docs.sparkSession.sparkContext.broadcast((definition, {}))
+    shared = docs.sparkSession.sparkContext.broadcast(read_vocabulary(tokenizer))
 
     def cut(chunks: Iterator[tuple[Texts, pa.RecordBatch]]) -> Iterator[Columns]:
-        encoder, remembered = Tokenizer.from_str(shared.value[0]), shared.value[1]
+        encoder = _WordEncoder(shared.value)
         for texts, rows in chunks:
             words = Words(texts)
-            word_ids = _word_ids(encoder, remembered, words.vocabulary.to_pylist())
-            owners, pieces = _cut(words, word_ids, length, end_id)
+            owners, pieces = _cut(words, encoder.encode(words.vocabulary.to_pylist()), length, end_id)
             yield {"doc_id": rows["doc_id"].take(owners), **pieces}
 
     schema = "doc_id bigint, start bigint, length bigint, doc_tokens bigint, ids binary"
