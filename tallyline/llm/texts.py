@@ -144,8 +144,10 @@ def chunk_slices(values: pa.Array) -> Iterator[slice]:
 
 
 def _as_struct(columns: Columns, kind: pa.StructType) -> pa.StructArray:
-    arrays = [pa.array(columns[field.name], field.type) for field in kind]
-    return pa.StructArray.from_arrays(arrays, fields=list(kind))
+    def typed(values: np.ndarray | pa.Array | list, wanted: pa.DataType) -> pa.Array:
+        return values.cast(wanted) if isinstance(values, pa.Array) else pa.array(values, wanted)
+
+    return pa.StructArray.from_arrays([typed(columns[f.name], f.type) for f in kind], fields=list(kind))
 
 
 def with_text_columns(docs: DataFrame, schema: str, compute: Callable[[Texts], Columns]) -> DataFrame:
