@@ -5,7 +5,7 @@ from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import ArrayType, BinaryType, DataType, StringType, StructType
+from pyspark.sql.types import ArrayType, BinaryType, DataType, NumericType, StringType, StructType
 
 from tallyline.operators.lineage import checkpoint, measure
 
@@ -31,6 +31,8 @@ def broadcast_limit(spark: SparkSession) -> int:
 
 
 def _value_bytes(value: Column, data_type: DataType) -> Column:
+    if isinstance(data_type, ArrayType) and isinstance(data_type.elementType, NumericType):
+        return (F.coalesce(F.array_size(value), F.lit(0)).cast("bigint") + 2) * _BYTES_PER_VALUE
     if isinstance(data_type, (ArrayType, StructType)):
         value = F.to_json(value)
     elif not isinstance(data_type, (StringType, BinaryType)):

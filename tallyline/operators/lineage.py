@@ -6,6 +6,7 @@ from contextlib import contextmanager
 from pyspark.sql import Column, DataFrame, Row
 
 from tallyline.sources.storage import Folder
+from tallyline.sources.tables import store_table
 from tallyline.sources.workspace import scratch_path, shared_folder
 
 
@@ -30,6 +31,16 @@ def cached(rows: DataFrame) -> Iterator[DataFrame]:
         rows.unpersist()
 
 
+@contextmanager
+def scratch_table(rows: DataFrame) -> Iterator[DataFrame]:
+    """Keep ``rows`` as Parquet in the shared folder for the actions in a block, and no longer."""
+    folder = Folder(rows.sparkSession, scratch_path(rows.sparkSession, "scratch"))
+    try:
+        yield store_table(rows, f"{folder.path}/rows")
+    finally:
+        folder.remove("rows")
+
+
 class LoopTable:
     """The table that an iterative algorithm replaces at every step.
 
