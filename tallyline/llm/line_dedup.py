@@ -4,9 +4,15 @@ This is an exact set-similarity join (Xiao et al., "Efficient similarity joins f
 detection", 2008) in built-in functions only. A line is the set of its word shingles, ordered from
 rare to common. Two similar lines share one of their first few tokens, so only those prefixes are
 joined, and length and position rule out most pairs before their Jaccard similarity is computed.
+
+A shingle is at most as common as its first word, so words are what is counted. That also shows
+where a line's prefix lies before any shingle is formed, and only the few lines that share a prefix
+token with another are ever turned into whole sets.
 """
 
 from fractions import Fraction
+from functools import reduce
+from operator import or_
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -14,14 +20,13 @@ from pyspark.sql import functions as F
 from tallyline.llm.corpus import identified, read_corpus, stored
 from tallyline.llm.sieves import might_be_in
 from tallyline.operators.joins import LookupTable, lookup
-from tallyline.sources.storage import Folder
-from tallyline.sources.tables import store_table
-from tallyline.sources.workspace import scratch_path
+from tallyline.operators.lineage import scratch_table
 
 _PLACE = ("doc_id", "line_no")
 _EARLIER = ("earlier_doc_id", "earlier_line_no")
-# Tokens are counted by this many low bits of their hash. Any fixed order keeps the join exact.
+# Words are counted by this many low bits of their hash. Any fixed order keeps the join exact.
 _COUNTED_BITS = 16
+_CELLS = 1 << _COUNTED_BITS
 # The lines that share a token are tried in waves: this many first, then so many times more.
 _FIRST_WAVE, _WAVE_GROWTH = 4, 16
 # Within a wave, about this many of them share a join key.
@@ -37,48 +42,62 @@ def _lines(docs: DataFrame) -> DataFrame:
     return lines.where(_has_word(F.col("line")))
 
 
-def _with_tokens(lines: DataFrame, shingle_words: int) -> DataFrame:
-    """Add the hash of each shingle as ``tokens``, and a 128-bit ``digest`` of the line's words."""
-    line = F.lower("line")
-    for space in "\t\v\f\r":
-        line = F.replace(line, F.lit(space), F.lit(" "))
-    lines = lines.withColumn("words", F.array_remove(F.split(line, " "), ""))
-    lines = lines.withColumn("hashes", F.transform("words", lambda word: F.xxhash64(word)))
+def _normalised(line: Column) -> Column:
+    """In lower case and with single spaces. Few lines need the regular expression."""
+    is_irregular = reduce(or_, (line.contains(space) for space in ("  ", *"\t\v\f\r")))
+    return F.lower(F.trim(F.when(is_irregular, F.regexp_replace(line, r"\s+", " ")).otherwise(line)))
 
-    def shingle(first: Column, at: Column) -> Column:
-        return F.xxhash64(first, *(F.get("hashes", at + step) for step in range(1, shingle_words)))
 
-    shingles = F.greatest(F.size("hashes") - (shingle_words - 1), F.lit(1))
-    return lines.select(
-        *_PLACE,
-        F.unhex(F.md5(F.array_join("words", " "))).alias("digest"),
-        F.transform(F.slice("hashes", 1, shingles), shingle).alias("tokens"),
-    )
+def _may_lack(size: Column, least: Fraction) -> Column:
+    """How many of a line's tokens a match may lack. Its prefix is one token longer."""
+    return F.floor(size.cast("bigint") * (least.denominator - least.numerator) / least.denominator).cast("int")
+
+
+class _Tokens:
+    """Turns lines into tokens: 64-bit hashes of their shingles, whose ascending order is rarest first."""
+
+    def __init__(self, lines: DataFrame, shingle_words: int):
+        self._width = shingle_words
+        words = lines.select(F.explode(F.split(_normalised(F.col("line")), " ")).alias("word"))
+        counts = dict(words.groupBy(F.xxhash64("word").bitwiseAND(_CELLS - 1)).count().collect())
+        rarest_first = sorted(range(_CELLS), key=lambda cell: counts.get(cell, 0))
+        rank_of = {cell: rank - _CELLS // 2 for rank, cell in enumerate(rarest_first)}
+        self._ranks = F.split(F.lit(",".join(str(rank_of[cell]) for cell in range(_CELLS))), ",").cast("array<int>")
 
+    def _ranked(self, lines: DataFrame) -> DataFrame:
+        """Add the ``hashes`` of all words, and the ``ranks`` of those that begin a shingle."""
+        lines = lines.withColumn("line", _normalised(F.col("line")))
+        lines = lines.withColumn("hashes", F.transform(F.split("line", " "), lambda word: F.xxhash64(word)))
+        firsts = F.slice("hashes", 1, F.greatest(F.size("hashes") - (self._width - 1), F.lit(1)))
+        ranks = F.transform(firsts, lambda word: F.get(self._ranks, word.bitwiseAND(_CELLS - 1).cast("int")))
+        digest = F.unhex(F.md5("line"))
+        return lines.select(*_PLACE, digest.alias("digest"), "hashes", ranks.alias("ranks"))
 
-def _by_rarity(lines: DataFrame) -> Column:
-    """A line's distinct ``tokens``, recoded one to one so that ascending order is rarest first."""
-    cells = 1 << _COUNTED_BITS
-    tokens = lines.select(F.explode_outer("tokens").alias("token"))
-    counts = dict(tokens.groupBy(F.col("token").bitwiseAND(cells - 1)).count().collect())
-    rarest_first = sorted(range(cells), key=lambda cell: counts.get(cell, 0))
-    rank_of = {cell: rank - cells // 2 for rank, cell in enumerate(rarest_first)}
-    ranks = F.split(F.lit(",".join(str(rank_of[cell]) for cell in range(cells))), ",").cast("array<bigint>")
+    def _at(self, starts: Column) -> Column:
+        def token(start: Column) -> Column:
+            shingle = F.xxhash64(*(F.get("hashes", start + step) for step in range(self._width)))
+            rank = F.shiftleft(F.get("ranks", start).cast("bigint"), 64 - _COUNTED_BITS)
+            return rank.bitwiseOR(F.shiftrightunsigned(shingle, _COUNTED_BITS))
 
-    def recode(token: Column) -> Column:
-        rank = F.get(ranks, token.bitwiseAND(cells - 1).cast("int"))
-        return F.shiftleft(rank, 64 - _COUNTED_BITS).bitwiseOR(F.shiftrightunsigned(token, _COUNTED_BITS))
+        return F.array_distinct(F.transform(starts, token))
 
-    return F.sort_array(F.array_distinct(F.transform("tokens", recode)))
+    def _starts(self) -> Column:
+        return F.sequence(F.lit(0), F.size("ranks") - 1)
 
+    def sets(self, lines: DataFrame) -> DataFrame:
+        """All ``tokens`` of each line, in order."""
+        return self._ranked(lines).select(*_PLACE, F.sort_array(self._at(self._starts())).alias("tokens"))
 
-def _prefixes(lines: DataFrame, least: Fraction) -> DataFrame:
-    """Each line's ``size``, and a ``prefix`` one token longer than what a match may lack."""
-    ordered = lines.select(*_PLACE, "digest", _by_rarity(lines).alias("tokens"))
-    size = F.size("tokens").cast("bigint")
-    may_lack = F.floor(size * (least.denominator - least.numerator) / least.denominator)
-    prefix = F.slice("tokens", 1, may_lack.cast("int") + 1)
-    return ordered.select(*_PLACE, "digest", size.alias("size"), prefix.alias("prefix"))
+    def prefixes(self, lines: DataFrame, least: Fraction) -> DataFrame:
+        """A 128-bit ``digest`` of each line, and at least the tokens of its ``prefix``.
+
+        They are all tokens of the lowest ranks, of as many ranks as the prefix can have tokens.
+        """
+        last = F.get(F.sort_array(F.array_distinct("ranks")), _may_lack(F.size("ranks"), least))
+        lines = self._ranked(lines).withColumn("last_rank", last)
+        in_prefix = F.filter(self._starts(), lambda start: F.get("ranks", start) <= F.col("last_rank"))
+        starts = F.when(F.col("last_rank").isNull(), self._starts()).otherwise(in_prefix)
+        return lines.select(*_PLACE, "digest", self._at(starts).alias("prefix"))
 
 
 def _split_off_copies(prefixes: DataFrame) -> tuple[DataFrame, DataFrame]:
@@ -89,19 +108,33 @@ def _split_off_copies(prefixes: DataFrame) -> tuple[DataFrame, DataFrame]:
     doubtful = might_be_in(repeated.rows, "digest")
     is_first = F.col("first").isNull() | (F.col("first") == F.struct(*_PLACE))
     checked = repeated.attach(prefixes.where(doubtful))
-    checked = stored(checked.select(*_PLACE, "size", F.when(is_first, F.col("prefix")).alias("prefix")), "copies")
+    checked = stored(checked.select(*_PLACE, F.when(is_first, F.col("prefix")).alias("prefix")), "copies")
     firsts = prefixes.where(~doubtful).drop("digest").union(checked.where(F.col("prefix").isNotNull()))
     return firsts, checked.where(F.col("prefix").isNull()).select(*_PLACE)
 
 
-def _shared_tokens(firsts: DataFrame) -> DataFrame:
-    """A row per line and prefix token that other ``lines`` have too, with the tokens ``left`` there."""
-    tokens = firsts.select(*_PLACE, "size", F.posexplode_outer("prefix").alias("position", "token"))
+def _at_places(rows: DataFrame, places: DataFrame) -> DataFrame:
+    """The rows at the given places, and by chance a few others."""
+    return rows.where(might_be_in(places.select(*_PLACE), *_PLACE))
+
+
+def _shared_tokens(firsts: DataFrame) -> tuple[LookupTable, DataFrame]:
+    """The prefix tokens that several ``lines`` have, and the places of those lines."""
+    tokens = firsts.select(*_PLACE, F.explode_outer("prefix").alias("token"))
     shared = tokens.groupBy("token").agg(F.count("*").alias("lines")).where(F.col("lines") > 1)
     shared = LookupTable(shared, "token", count="lines")
-    members = shared.attach(tokens.where(might_be_in(shared.rows, "token")), "inner")
+    sharing = shared.attach(tokens.where(might_be_in(shared.rows, "token")), "left_semi")
+    return shared, stored(sharing.select(*_PLACE).distinct(), "sharing-lines")
+
+
+def _members(sets: DataFrame, shared: LookupTable, least: Fraction) -> DataFrame:
+    """A row per line and shared prefix token, with the line's ``size`` and the tokens ``left`` there."""
+    prefix = F.slice("tokens", 1, _may_lack(F.size("tokens"), least) + 1)
+    size = F.size("tokens").cast("bigint").alias("size")
+    tokens = sets.select(*_PLACE, size, prefix.alias("prefix"))
+    tokens = tokens.select(*_PLACE, "size", F.posexplode("prefix").alias("position", "token"))
     left = (F.col("size") - F.col("position")).alias("left")
-    return stored(members.select(*_PLACE, "size", "token", "lines", left), "shared-tokens")
+    return stored(shared.attach(tokens, "inner").select(*_PLACE, "size", "token", "lines", left), "members")
 
 
 def _reaches(overlap: Column, least: Fraction) -> Column:
@@ -128,8 +161,9 @@ def _candidates(members: DataFrame, undecided: DataFrame, wave: range, least: Fr
     return passing.select(*_PLACE, *_EARLIER, "size", "earlier_size").distinct()
 
 
-def _verified(pairs: DataFrame, sets: LookupTable, least: Fraction) -> DataFrame:
+def _verified(pairs: DataFrame, sets: DataFrame, least: Fraction) -> DataFrame:
     """The places of the later lines of those pairs that are similar enough."""
+    sets = LookupTable(_at_places(sets, pairs.select(*_PLACE).union(pairs.select(*_EARLIER))), _PLACE)
     pairs = sets.attach(pairs, "inner").select(
         F.struct(*_PLACE).alias("later"),
         F.col("tokens").alias("later_tokens"),
@@ -141,19 +175,18 @@ def _verified(pairs: DataFrame, sets: LookupTable, least: Fraction) -> DataFrame
     return sets.attach(pairs, "inner").where(_reaches(overlap, least)).select("later.*").distinct()
 
 
-def _similar_lines(lines: DataFrame, members: DataFrame, shingle_words: int, least: Fraction) -> DataFrame:
+def _similar_lines(members: DataFrame, sets: DataFrame, least: Fraction) -> DataFrame:
     """The places of the ``members`` that match an earlier one.
 
     One match settles a line, so it meets the lines that share its tokens in growing waves and drops
     out at the first success. A large group of near copies thus never forms its pairs, while a line
     without a match has met every candidate after the last wave.
     """
-    involved = lines.where(might_be_in(members.select(*_PLACE).distinct(), *_PLACE))
-    sets = LookupTable(_with_tokens(involved, shingle_words).drop("digest"), _PLACE)
-    matched, undecided, wave = members.select(*_PLACE).limit(0), members, range(_FIRST_WAVE)
+    matched = nothing = members.select(*_PLACE).limit(0)
+    undecided, wave = members, range(_FIRST_WAVE)
     while not undecided.isEmpty():
         pairs = stored(_candidates(members, undecided, wave, least), "line-pairs")
-        found = stored(_verified(pairs, sets, least), "similar-lines")
+        found = nothing if pairs.isEmpty() else stored(_verified(pairs, sets, least), "similar-lines")
         matched = matched.union(found)
         waiting = undecided.where(F.col("lines") > wave.stop).join(found, list(_PLACE), "left_anti")
         undecided, wave = stored(waiting, "undecided-lines"), range(wave.stop, wave.stop * _WAVE_GROWTH)
@@ -171,12 +204,13 @@ def repeated_lines(docs: DataFrame, threshold: float = 0.8, shingle_words: int =
     if not 0 < threshold <= 1:
         raise ValueError("threshold must be above 0 and at most 1")
     least, lines = Fraction(threshold).limit_denominator(10_000), _lines(docs)
-    work = Folder(docs.sparkSession, scratch_path(docs.sparkSession, "lines"))
-    prefixes = store_table(_prefixes(_with_tokens(lines, shingle_words), least), f"{work.path}/prefixes")
-    firsts, copies = _split_off_copies(prefixes)
-    members = _shared_tokens(firsts)
-    work.remove("prefixes")
-    return copies.union(_similar_lines(lines, members, shingle_words, least))
+    tokens = _Tokens(lines, shingle_words)
+    with scratch_table(tokens.prefixes(lines, least)) as prefixes:
+        firsts, copies = _split_off_copies(prefixes)
+        shared, sharing = _shared_tokens(firsts)
+    sets = tokens.sets(_at_places(lines, sharing))
+    sets = stored(sets.join(sharing.hint("shuffle_hash"), list(_PLACE), "left_semi"), "token-sets")
+    return copies.union(_similar_lines(_members(sets, shared, least), sets, least))
 
 
 def dedup_lines(docs: DataFrame, threshold: float = 0.8, shingle_words: int = 5) -> DataFrame:
@@ -188,8 +222,10 @@ def dedup_lines(docs: DataFrame, threshold: float = 0.8, shingle_words: int = 5)
     """
     docs = identified(docs.drop("n_lines", "n_removed_lines"))
     places = repeated_lines(docs.select("doc_id", "text"), threshold, shingle_words)
-    removals = stored(places.groupBy("doc_id").agg(F.collect_list("line_no").alias("removed")), "removals")
-    joined = docs.select("doc_id", F.struct("*").alias("document")).join(removals, "doc_id", "left")
+    removals = places.groupBy("doc_id").agg(F.collect_list("line_no").alias("removed"))
+    # Most documents lose some boilerplate, so this list grows with the corpus and is not broadcast.
+    joined = docs.select("doc_id", F.struct("*").alias("document"))
+    joined = joined.join(removals.hint("shuffle_hash"), "doc_id", "left")
     joined = joined.withColumn("lines", F.split("document.text", "\n"))
     kept = F.array_except(F.sequence(F.lit(0), F.size("lines") - 1), "removed")
     rest = F.array_join(F.transform(kept, lambda line_no: F.get("lines", line_no)), "\n")
