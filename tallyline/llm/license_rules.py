@@ -117,7 +117,7 @@ RULES = (
     (r"grant:(\S+)", "$1"),
     ("public-domain", PUBLIC_DOMAIN),
     # Reserving all rights is the usual opening of a licence header, and counts only without one.
-    ("reserved(?!.*<)", ALL_RIGHTS_RESERVED),
+    ("^[^<]*reserved[^<]*$", ALL_RIGHTS_RESERVED),
 )
 
 # What licences allow, by a pattern for their identifiers, from the most restrictive kind down.

@@ -54,7 +54,8 @@ def test_bad_lines_weigh_by_their_length_and_odd_rows_get_scores(spark):
         return prose(seed, words).replace(" ", "### ")
 
     texts = ["\n".join((junk if key % 2 else prose)(key * 9 + at, 9 + at * 9) for at in range(4)) for key in range(80)]
-    labels = spark.createDataFrame([*((key, 1 - key % 2) for key in range(79)), (79, None), (None, 1), (0, 1)], "doc_id long, quality int")
+    verdicts = [*((key, 1 - key % 2) for key in range(79)), (79, None), (None, 1), (0, 1)]
+    labels = spark.createDataFrame(verdicts, "doc_id long, quality int")
     model = train_quality_model(with_clutter(with_odd_ids(documents(spark, texts))), labels, max_lines=300)
     mixed = f"{prose(1, 45)}\n{prose(2, 45)}\n\n{junk(3, 20)}"
     docs = with_clutter(documents(spark, [*ODD_TEXTS, mixed]), "score")

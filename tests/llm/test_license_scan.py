@@ -45,7 +45,7 @@ STATEMENTS = {
     "This is not licensed under the GPL.": ([], "unknown"),
     "People argue about the MIT License.": ([], "unknown"),
     "Er kam mit dem Zug.": ([], "none"),
-    f"{LONG_TEXT}\nThis work is licensed under the GNU General Public License, version 3.": (["GPL-3.0-only"], "copyleft"),
+    f"{LONG_TEXT}\nLicensed under the GNU General Public License, version 3.": (["GPL-3.0-only"], "copyleft"),
 }
 
 

@@ -30,7 +30,9 @@ def attributed():
             section = bisect_right(starts, ANCHORS[rule](start, end)) - 1
             tokens[section] += 1
             crossing[section] += bisect_right(starts, start) != bisect_right(starts, end - 1)
-        return [(doc_id, at, starts[at], len(part), tokens[at], crossing[at], len(spans)) for at, part in enumerate(parts)]
+        return [
+            (doc_id, at, starts[at], len(part), tokens[at], crossing[at], len(spans)) for at, part in enumerate(parts)
+        ]
 
     return rows
 
