@@ -7,6 +7,8 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from tallyline.operators import joins
+
 
 def cancel_copies(rows: DataFrame, *identity: str) -> DataFrame:
     """Add a ``weight`` with which sums count each record once. ``rows`` are read twice.
@@ -21,6 +23,18 @@ def cancel_copies(rows: DataFrame, *identity: str) -> DataFrame:
     return rows.withColumn("weight", F.lit(1)).unionByName(surplus, allowMissingColumns=True)
 
 
+def thin_out_floods(rows: DataFrame, id_column: str) -> DataFrame:
+    """Keep one row of each record that has too many copies for one task; other rows stay in place.
+
+    Only the ids are shuffled to find such records. As in a salted join, the most copied are listed,
+    and any other holds too small a share of the rows to matter.
+    """
+    floods = rows.groupBy(id_column).count().where(F.col("count") > joins.ROWS_PER_PART)
+    ids = [row[0] for row in floods.orderBy(F.desc("count")).take(joins.MAX_HOT_KEYS)]
+    is_flood = F.col(id_column).isin(ids)
+    return rows.where(~is_flood).union(rows.where(is_flood).distinct()) if ids else rows
+
+
 def thin_out_copies(rows: DataFrame, id_column: str) -> DataFrame:
     """Keep one row per id in each Arrow batch, without a shuffle. The ids must not be null.
 

@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tallyline.operators.lineage import cached
+from tallyline.operators.copies import thin_out_floods
 from tallyline.plans.logs.parsing import REQUEST_SCHEMA, check_lines
 from tallyline.sources.ledgers import Ledger
 from tallyline.sources.tables import SCHEMAS, read_table
@@ -34,12 +34,11 @@ class LogStore:
         self.quarantine = Ledger(spark, f"{path}/quarantine", rejected_schema, "line_id")
 
     def load(self, access_log: DataFrame) -> None:
-        """Add the lines not stored yet. Safe to repeat, also after a stop halfway."""
-        with cached(file_by_day(access_log)) as lines:
-            self.add(lines)
+        """Add the lines not stored yet. Safe to repeat, also after a stop halfway.
 
-    def add(self, lines: DataFrame) -> None:
-        """:meth:`load` for rows of :func:`file_by_day`, which are read several times."""
+        Each table makes its own pass over the log, so nothing is cached and a line is shuffled once.
+        """
+        lines = file_by_day(thin_out_floods(access_log, "line_id"))
         self.requests.add(lines.where(F.col("reason").isNull()))
         self.quarantine.add(lines.where(F.col("reason").isNotNull()))
 

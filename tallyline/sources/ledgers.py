@@ -8,6 +8,9 @@ from pyspark.sql import functions as F
 from tallyline.sources.storage import Folder
 from tallyline.sources.tables import empty_table
 
+# Records with this many consecutive ids are stored by one task.
+_IDS_PER_BLOCK = 1 << 18
+
 
 class Ledger:
     """A table to which adding the same record again changes nothing.
@@ -34,15 +37,29 @@ class Ledger:
         return self._read(self._folder.partitions("day"))
 
     def add(self, records: DataFrame) -> None:
-        """Store the records that the table lacks. ``records`` may hold copies and is read twice."""
-        fresh = records.select(*self._empty.columns).distinct()
+        """Store the records that the table lacks. ``records`` may hold copies and is read twice.
+
+        One shuffle brings a record together with its copies and with its stored id, if any, and
+        also gathers each day's neighbouring ids into the same files. All copies of a record pass
+        through one task, so floods of them should be thinned out before.
+        """
+        whole = F.struct(*self._empty.columns).alias("record")
+        rows = records.select("day", self._id, whole, F.lit(False).alias("is_stored"))
         if stored_days := set(self._folder.partitions("day")):
-            fresh = fresh.join(self._possible_copies(records, stored_days), self._id, "left_anti")
+            stored = self._possible_copies(records, stored_days).withColumn("is_stored", F.lit(True))
+            rows = rows.unionByName(stored, allowMissingColumns=True)
+        fresh = (
+            rows.withColumn("block", F.expr(f"{self._id} div {_IDS_PER_BLOCK}"))
+            .repartition("day", "block")
+            .groupBy("day", "block", self._id)
+            .agg(F.first("record").alias("record"), F.bool_or("is_stored").alias("is_stored"))
+            .where(~F.col("is_stored"))
+            .select("record.*")
+        )
         # A dynamic overwrite stages files in a folder of its own, so the leftovers of a killed
         # load are never committed by the next one. The new load id means it replaces nothing.
         (
-            fresh.hint("rebalance", "day")
-            .withColumn("load", F.lit(uuid.uuid4().hex))
+            fresh.withColumn("load", F.lit(uuid.uuid4().hex))
             .write.option("partitionOverwriteMode", "dynamic")
             .partitionBy("day", "load")
             .parquet(self._folder.path, mode="overwrite")
@@ -54,4 +71,4 @@ class Ledger:
             F.collect_set(F.col("day").cast("string")), F.min(self._id), F.max(self._id)
         ).first()
         stored = self._read(sorted(stored_days.intersection(days)))
-        return stored.where(F.col(self._id).between(lowest, highest)).select(self._id)
+        return stored.where(F.col(self._id).between(lowest, highest)).select("day", self._id)

@@ -2,7 +2,7 @@
 
 import json
 import uuid
-from collections.abc import Collection
+from collections.abc import Callable, Collection
 from dataclasses import asdict, dataclass, field
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -33,6 +33,11 @@ class _Manifest:
         return {self.file, *self.folders.values()}
 
 
+def clustered(rows: DataFrame, partition: Column) -> DataFrame:
+    """Gather the rows of each partition into few files; a large one is still split over tasks."""
+    return rows.withColumn(_PARTITION, partition).hint("rebalance", _PARTITION).drop(_PARTITION)
+
+
 class SnapshotTable:
     """A table that readers see either before or after a change, never halfway.
 
@@ -82,9 +87,22 @@ class SnapshotTable:
         """Replace all rows. ``rows`` may be derived from this table."""
         self._commit(rows, F.lit(_WHOLE_TABLE), {}, progress)
 
-    def replace_partitions(self, rows: DataFrame, partition: Column, progress: dict | None = None) -> None:
-        """Replace the partitions that ``rows`` fall in. Their values are dates or plain words."""
-        self._commit(rows, partition, self._manifest.folders, progress)
+    def replace_partitions(
+        self, rows: DataFrame, partition: Column, progress: dict | None = None, emptied: Collection[str] = ()
+    ) -> None:
+        """Replace the partitions that ``rows`` fall in, and those ``emptied`` even if none does.
+
+        The values of partitions are dates, numbers or plain words.
+        """
+        kept = {name: folder for name, folder in self._manifest.folders.items() if name not in emptied}
+        self._commit(rows, partition, kept, progress)
+
+    def merge_partitions(
+        self, changes: DataFrame, partition: Column, merge: Callable[[DataFrame, DataFrame], DataFrame]
+    ) -> None:
+        """Replace the partitions that ``changes`` fall in by ``merge(their rows, changes)``."""
+        if touched := changes.agg(F.collect_set(partition.cast("string"))).first()[0]:
+            self.replace_partitions(clustered(merge(self.read(touched), changes), partition), partition)
 
     def _commit(self, rows: DataFrame, partition: Column, kept: dict, progress: dict | None) -> None:
         before = self._manifest
