@@ -1,147 +1,182 @@
 """Following the request stream: server health, rate alerts, sessions and abandoned carts.
 
-Records are expected in the order of ``received_at``, give or take :data:`ORDER_SLACK`. Whether a
-record is too late is decided by its own delay and not by the batch it happens to be in, so the
-results do not depend on batch boundaries. They are complete at any moment: windows and sessions
-that are still open are included as they stand.
+Whether a record is too late is decided by its own delay and not by the batch it happens to be in,
+so the results do not depend on batch boundaries. They are complete at any moment: windows and
+sessions that are still open are included as they stand.
+
+Files are expected in the order of ``received_at``, give or take ``order_slack``. A record in a file
+that is read later than that may find its window closed. It is then listed in ``out_of_order``, so
+every record that is on time is either counted or accounted for.
 """
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from tallyline.functions.times import (
-    HOUR,
-    MINUTE,
-    epoch_micros,
-    from_epoch_micros,
-    from_instant,
-    seconds,
-    to_instant,
-)
+from tallyline.functions.times import DAY, HOUR, MINUTE, from_instant, seconds, to_instant
 from tallyline.functions.web import status_in, succeeded
-from tallyline.operators.copies import thin_out_copies
+from tallyline.operators.copies import thin_out_copies, thin_out_floods
 from tallyline.operators.ordered import Ordered
 from tallyline.operators.sessions import merge_pieces, session_pieces
 from tallyline.plans.clients.journeys import SESSION_GAP
 from tallyline.plans.clients.records import attributable
 from tallyline.sources.ledgers import Ledger
 from tallyline.sources.tables import SCHEMAS
-from tallyline.streaming.runner import follow
-from tallyline.streaming.sinks import SettlingTable, WindowTable
+from tallyline.streaming.runner import BatchHandler, follow, watermark_millis
+from tallyline.streaming.sinks import SettlingTable
 
-# By how many seconds of ``received_at`` a record may trail those of earlier batches.
-ORDER_SLACK = HOUR
+# Watermarks start at 1970 and drop everything up to then, which is just where an unset clock
+# stands. Event times are therefore moved on by these whole days, which lifts even the year 1 above it.
+_LIFT = 719_163 * DAY
+_RECORD_SCHEMA = "request_id bigint, ts timestamp_ntz, received_at timestamp_ntz"
 
 
-def _is_timely(max_delay: int) -> Column:
-    """Spark's first watermark is the start of 1970, so nothing up to then can be on time."""
-    ts = F.col("ts")
-    in_time = (F.col("received_at") - ts <= seconds(max_delay)) & (ts > from_epoch_micros(F.lit(0)))
-    return F.coalesce(in_time, F.lit(False))
+def _to_event_time(time: str) -> Column:
+    return to_instant(F.col(time) + seconds(_LIFT))
 
 
-def timely_requests(
-    requests: DataFrame, wanted: DataFrame, max_delay: int, *columns: Column | str
-) -> DataFrame:
-    """The ``columns`` of each ``wanted`` request that arrived within ``max_delay`` seconds, once.
+def _from_event_time(event_time: Column) -> Column:
+    return from_instant(event_time) - seconds(_LIFT)
 
-    ``wanted`` is a filter of the stream ``requests``. The result has a watermark on ``event_time``.
-    """
-    delay = f"{max_delay + ORDER_SLACK} seconds"
-    events = wanted.where(_is_timely(max_delay)).select(
-        "request_id", to_instant(F.col("ts")).alias("event_time"), *columns
-    )
-    # One record from a clock set to next year would move the watermark past all others. Spark
-    # follows the slowest watermark of a query, so a branch without rows ties it to arrival time.
-    arrivals = (
-        requests.select(to_instant(F.col("received_at")).alias("event_time"))
-        .withWatermark("event_time", delay)
-        .where(F.col("event_time").isNull())
-    )
-    return (
-        thin_out_copies(events, "request_id")
-        .withWatermark("event_time", delay)
-        .unionByName(arrivals, allowMissingColumns=True)
-        .dropDuplicates(["request_id", "event_time"])
-    )
-
-
-def _horizon(batch: DataFrame, max_delay: int) -> Column:
-    """The earliest ``ts`` that a request of a later batch can have."""
-    latest = batch.agg(F.max(epoch_micros(F.col("received_at")))).first()[0]
-    return from_epoch_micros(F.lit(latest)) - seconds(max_delay + ORDER_SLACK)
-
-
-def _window_start() -> Column:
-    return from_instant(F.col("window.start")).alias("window_start")
-
-
-class ErrorWindows:
+
+def _add_by_arrival(ledger: Ledger, records: DataFrame) -> None:
+    ledger.add(thin_out_floods(records, "request_id").withColumn("day", F.to_date("received_at")))
+
+
+class _RequestJob:
+    """Counts each request once if it arrived within ``max_delay`` seconds, into a stored table."""
+
+    def __init__(self, spark: SparkSession, output_dir: str, table: str, schema: str, max_delay: int, order_slack: int):
+        self._spark = spark
+        self._table = SettlingTable(spark, f"{output_dir}/{table}", schema)
+        self.out_of_order = Ledger(spark, f"{output_dir}/out_of_order", _RECORD_SCHEMA, "request_id")
+        self._checkpoint = f"{output_dir}/_checkpoint/{table}"
+        self._is_timely = (F.col("received_at") - F.col("ts") <= seconds(max_delay)).eqNullSafe(True)
+        self._delay = f"{max_delay + order_slack} seconds"
+
+    def result(self) -> DataFrame:
+        return self._table.read()
+
+    def _events(self, requests: DataFrame, wanted: DataFrame, *columns: Column | str) -> DataFrame:
+        """The ``columns`` of each timely request in ``wanted``, once, with a watermark on ``event_time``."""
+        events = wanted.where(self._is_timely).select("request_id", _to_event_time("ts").alias("event_time"), *columns)
+        # One record from a clock set to next year would move the watermark past all others. Spark
+        # follows the slowest watermark of a query, so a branch without rows ties it to arrival time.
+        arrivals = (
+            requests.select(_to_event_time("received_at").alias("event_time"))
+            .withWatermark("event_time", self._delay)
+            .where(F.col("event_time").isNull())
+        )
+        return (
+            thin_out_copies(events, "request_id")
+            .withWatermark("event_time", self._delay)
+            .unionByName(arrivals, allowMissingColumns=True)
+            .dropDuplicates(["request_id", "event_time"])
+        )
+
+    def _horizon(self, batch_id: int) -> Column:
+        """No request up to this ``ts`` is counted after the given batch."""
+        millis = watermark_millis(self._spark, self._checkpoint, batch_id)
+        return _from_event_time(F.timestamp_millis(F.lit(millis)))
+
+    def _follow(
+        self, rows: DataFrame, wanted: DataFrame, merge: BatchHandler, interval: str | None, mode: str = "append"
+    ) -> StreamingQuery:
+        """Call ``merge`` once with each batch of ``rows``, and list what their watermark dropped.
+
+        The ``wanted`` records also pass by the stateful steps, so that both share their batches.
+        """
+        record = F.col("record")
+        records = wanted.where(self._is_timely).select(F.struct("request_id", "ts", "received_at").alias("record"))
+
+        def keep(batch_id: int) -> Column:
+            return record.isNull() | (record["ts"] <= self._horizon(batch_id - 1))
+
+        def handle(batch: DataFrame, batch_id: int) -> None:
+            dropped, counted = batch.agg(F.count(record), F.count_if(record.isNull())).first()
+            if dropped:
+                _add_by_arrival(self.out_of_order, batch.where(record.isNotNull()).select("record.*"))
+            if counted and batch_id > self._table.last_batch:
+                merge(batch.where(record.isNull()).drop("record"), batch_id)
+
+        both = rows.unionByName(records, allowMissingColumns=True)
+        return follow(both, handle, self._checkpoint, interval, mode, keep)
+
+    def _follow_windows(
+        self, windows: DataFrame, wanted: DataFrame, key: list[str], width: int, interval: str | None
+    ) -> StreamingQuery:
+        """Keep the latest totals of each window. Only the open ones are ever rewritten."""
+
+        def replace(changed: DataFrame, batch_id: int) -> None:
+            rows = self._table.open_rows().join(changed, key, "left_anti").unionByName(changed)
+            is_open = F.col("window_start") + seconds(width) > self._horizon(batch_id)
+            self._table.advance(rows, is_open, "window_start", batch_id)
+
+        started = windows.withColumn("window_start", _from_event_time(F.col("window.start"))).drop("window")
+        return self._follow(started, wanted, replace, interval, "update")
+
+
+class ErrorWindows(_RequestJob):
     """Load and server errors per five minutes. Undated and late requests go to ``set_aside``."""
 
-    def __init__(self, spark: SparkSession, output_dir: str, max_delay: int = 10 * MINUTE):
+    def __init__(self, spark: SparkSession, output_dir: str, max_delay: int = 10 * MINUTE, order_slack: int = HOUR):
         schema = (
             "window_start timestamp_ntz, requests bigint, server_errors bigint, "
             "total_bytes bigint, error_rate double"
         )
-        self._windows = WindowTable(spark, f"{output_dir}/windows", schema, ["window_start"])
+        super().__init__(spark, output_dir, "windows", schema, max_delay, order_slack)
         self.set_aside = Ledger(spark, f"{output_dir}/set_aside", SCHEMAS["requests"], "request_id")
-        self._checkpoints = f"{output_dir}/_checkpoint"
-        self._max_delay = max_delay
+        self._late_checkpoint = f"{output_dir}/_checkpoint/late"
 
     def start(self, requests: DataFrame, interval: str | None = None) -> list[StreamingQuery]:
+        width = 5 * MINUTE
         windows = (
-            timely_requests(requests, requests, self._max_delay, "status", "bytes")
-            .groupBy(F.window("event_time", "5 minutes"))
+            self._events(requests, requests, "status", "bytes")
+            .groupBy(F.window("event_time", f"{width} seconds"))
             .agg(
                 F.count("*").alias("requests"),
                 F.count_if(status_in(5)).alias("server_errors"),
                 F.sum("bytes").alias("total_bytes"),
             )
-            .select("*", _window_start(), (F.col("server_errors") / F.col("requests")).alias("error_rate"))
-            .drop("window")
+            .withColumn("error_rate", F.col("server_errors") / F.col("requests"))
         )
-        late = requests.where(~_is_timely(self._max_delay)).withColumn("day", F.to_date("received_at"))
+        late = requests.where(~self._is_timely)
         return [
-            follow(windows, self._windows.upsert, f"{self._checkpoints}/windows", interval, "update"),
-            follow(late, lambda batch, _: self.set_aside.add(batch), f"{self._checkpoints}/late", interval),
+            self._follow_windows(windows, requests, ["window_start"], width, interval),
+            follow(late, lambda batch, _: _add_by_arrival(self.set_aside, batch), self._late_checkpoint, interval),
         ]
 
-    def result(self) -> DataFrame:
-        return self._windows.read()
-
 
-class RateAlerts:
+class RateAlerts(_RequestJob):
     """Addresses with more than ``rate_limit`` requests in a minute; a window starts every 20 s.
 
     An alert is stored as soon as the limit is passed, and its counts follow until the window ends.
     """
 
     def __init__(
-        self, spark: SparkSession, output_dir: str, rate_limit: int = 30, max_delay: int = 10 * MINUTE
+        self,
+        spark: SparkSession,
+        output_dir: str,
+        rate_limit: int = 30,
+        max_delay: int = 10 * MINUTE,
+        order_slack: int = HOUR,
     ):
         schema = "ip string, window_start timestamp_ntz, requests bigint, client_errors bigint"
-        self._alerts = WindowTable(spark, f"{output_dir}/alerts", schema, ["ip", "window_start"])
-        self._checkpoint = f"{output_dir}/_checkpoint"
+        super().__init__(spark, output_dir, "alerts", schema, max_delay, order_slack)
         self._rate_limit = rate_limit
-        self._max_delay = max_delay
 
     def start(self, requests: DataFrame, interval: str | None = None) -> list[StreamingQuery]:
+        wanted = attributable(requests)
         alerts = (
-            timely_requests(requests, attributable(requests), self._max_delay, "ip", "status")
-            .groupBy("ip", F.window("event_time", "60 seconds", "20 seconds"))
+            self._events(requests, wanted, "ip", "status")
+            .groupBy("ip", F.window("event_time", f"{MINUTE} seconds", "20 seconds"))
             .agg(F.count("*").alias("requests"), F.count_if(status_in(4)).alias("client_errors"))
             .where(F.col("requests") > self._rate_limit)
-            .select("ip", _window_start(), "requests", "client_errors")
         )
-        return [follow(alerts, self._alerts.upsert, self._checkpoint, interval, "update")]
-
-    def result(self) -> DataFrame:
-        return self._alerts.read()
+        return [self._follow_windows(alerts, wanted, ["ip", "window_start"], MINUTE, interval)]
 
 
-class LiveSessions:
+class LiveSessions(_RequestJob):
     """Each address's sessions, which a delayed request may still extend or join.
 
     Spark's ``session_window`` would send all requests of an address to one task, and would show
@@ -150,37 +185,35 @@ class LiveSessions:
     """
 
     def __init__(
-        self, spark: SparkSession, output_dir: str, gap: int = SESSION_GAP, max_delay: int = HOUR
+        self,
+        spark: SparkSession,
+        output_dir: str,
+        gap: int = SESSION_GAP,
+        max_delay: int = HOUR,
+        order_slack: int = HOUR,
     ):
         schema = (
             "ip string, started_at timestamp_ntz, ended_at timestamp_ntz, requests bigint, "
             "total_bytes bigint"
         )
-        self._sessions = SettlingTable(spark, f"{output_dir}/sessions", schema)
-        self._checkpoint = f"{output_dir}/_checkpoint"
+        super().__init__(spark, output_dir, "sessions", schema, max_delay, order_slack)
         self._gap = gap
-        self._max_delay = max_delay
 
     def start(self, requests: DataFrame, interval: str | None = None) -> list[StreamingQuery]:
-        carried = ("ip", "ts", "bytes", "received_at")
-        events = timely_requests(requests, attributable(requests), self._max_delay, *carried)
-        return [follow(events, self._extend, self._checkpoint, interval)]
+        wanted = attributable(requests)
+        events = self._events(requests, wanted, "ip", "ts", "bytes")
+        return [self._follow(events, wanted, self._extend, interval)]
 
     def _extend(self, batch: DataFrame, batch_id: int) -> None:
-        if batch_id <= self._sessions.last_batch:
-            return
         measures = {"requests": F.sum, "total_bytes": F.sum}
         events = batch.withColumns({"requests": F.lit(1), "total_bytes": F.col("bytes")})
         pieces = session_pieces(events, ["ip"], self._gap, measures).drop("slot")
-        sessions = merge_pieces(self._sessions.open_rows().unionByName(pieces), ["ip"], self._gap, measures)
-        is_open = F.col("ended_at") + seconds(self._gap) >= _horizon(batch, self._max_delay)
-        self._sessions.advance(sessions, is_open, "started_at", batch_id)
-
-    def result(self) -> DataFrame:
-        return self._sessions.read()
+        sessions = merge_pieces(self._table.open_rows().unionByName(pieces), ["ip"], self._gap, measures)
+        is_open = F.col("ended_at") + seconds(self._gap) > self._horizon(batch_id)
+        self._table.advance(sessions, is_open, "started_at", batch_id)
 
 
-class AbandonedCarts:
+class AbandonedCarts(_RequestJob):
     """Each cart addition with the address's first order in the ``patience`` seconds from it.
 
     A stream-stream join would pair every addition of a busy address with every one of its
@@ -189,40 +222,40 @@ class AbandonedCarts:
     """
 
     def __init__(
-        self, spark: SparkSession, output_dir: str, patience: int = 30 * MINUTE, max_delay: int = HOUR
+        self,
+        spark: SparkSession,
+        output_dir: str,
+        patience: int = 30 * MINUTE,
+        max_delay: int = HOUR,
+        order_slack: int = HOUR,
     ):
         schema = (
             "request_id bigint, ip string, ts timestamp_ntz, is_order boolean, "
             "ordered_at timestamp_ntz"
         )
-        self._events = SettlingTable(spark, f"{output_dir}/carts", schema)
-        self._checkpoint = f"{output_dir}/_checkpoint"
+        super().__init__(spark, output_dir, "carts", schema, max_delay, order_slack)
         self._patience = patience
-        self._max_delay = max_delay
 
     def start(self, requests: DataFrame, interval: str | None = None) -> list[StreamingQuery]:
         is_order = succeeded("POST", "/order")
         wanted = attributable(requests).where(succeeded("POST", "/cart") | is_order)
-        carried = ("ip", "ts", is_order.alias("is_order"), "received_at")
-        events = timely_requests(requests, wanted, self._max_delay, *carried)
-        return [follow(events, self._match, self._checkpoint, interval)]
+        events = self._events(requests, wanted, "ip", "ts", is_order.alias("is_order"))
+        return [self._follow(events, wanted, self._match, interval)]
 
     def _match(self, batch: DataFrame, batch_id: int) -> None:
-        if batch_id <= self._events.last_batch:
-            return
         ts, is_order, patience = F.col("ts"), F.col("is_order"), seconds(self._patience)
-        recent = self._events.open_rows().drop("ordered_at")
+        recent = self._table.open_rows().drop("ordered_at")
         latest_first = [ts.desc(), is_order.desc(), "request_id"]
         timeline = Ordered.by(recent.unionByName(batch.select(*recent.columns)), ["ip"], latest_first)
         next_order = F.col("next_order")
         matched = timeline.scan(previous={"next_order": F.when(is_order, ts)}).rows.withColumn(
             "ordered_at", F.when(next_order - ts <= patience, next_order)
         )
-        is_open = ts + patience >= _horizon(batch, self._max_delay)
-        self._events.advance(matched.where(is_open | ~is_order), is_open, "ts", batch_id)
+        is_open = ts + patience > self._horizon(batch_id)
+        self._table.advance(matched.where(is_open | ~is_order), is_open, "ts", batch_id)
 
     def result(self) -> DataFrame:
-        additions = self._events.read().where(~F.col("is_order"))
+        additions = self._table.read().where(~F.col("is_order"))
         return additions.select(
             "request_id",
             "ip",

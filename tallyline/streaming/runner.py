@@ -1,11 +1,13 @@
 """Starting streaming queries and waiting for them."""
 
+import json
 from collections.abc import Callable, Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
 from tallyline.operators.lineage import cached
+from tallyline.sources.storage import Folder
 
 BatchHandler = Callable[[DataFrame, int], None]
 
@@ -18,15 +20,17 @@ def follow(
     checkpoint_path: str,
     interval: str | None,
     output_mode: str = "append",
+    keep: Callable[[int], Column] | None = None,
 ) -> StreamingQuery:
     """Call ``handle`` with each non-empty batch of ``stream`` and its number.
 
     With an ``interval`` such as ``"1 minute"`` the query runs until it is stopped. Without one it
     works off what has arrived and ends. After a failure the last batch is handled again, so
-    ``handle`` must leave the same result when it is.
+    ``handle`` must leave the same result when it is. ``keep`` gives a filter for a batch's number.
     """
 
     def on_batch(batch: DataFrame, batch_id: int) -> None:
+        batch = batch.where(keep(batch_id)) if keep else batch
         # Counting runs the batch to its end, which stateful operators need to save their state.
         with cached(batch):
             if batch.count():
@@ -42,6 +46,17 @@ def follow(
     )
 
 
+def watermark_millis(spark: SparkSession, checkpoint_path: str, batch_id: int) -> int:
+    """The watermark with which a batch ends. The next batch drops all rows up to that time.
+
+    Spark logs it before the batch starts, so it is the same when a batch is repeated.
+    """
+    if batch_id < 0:
+        return 0
+    _version, metadata, *_offsets = Folder(spark, checkpoint_path).read_text(f"offsets/{batch_id}").splitlines()
+    return json.loads(metadata)["batchWatermarkMs"]
+
+
 def await_all(queries: Sequence[StreamingQuery]) -> None:
     """Wait until all queries have ended. If one fails, stop the others and raise its error."""
     try:

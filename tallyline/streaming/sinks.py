@@ -1,7 +1,5 @@
 """Stored tables that a streaming query keeps current, at a cost that does not grow with their age."""
 
-from collections.abc import Sequence
-
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -10,24 +8,6 @@ from tallyline.sources.snapshots import SnapshotTable
 from tallyline.sources.storage import Folder
 
 
-class WindowTable:
-    """The latest version of each row of a windowed aggregation, partitioned by day."""
-
-    def __init__(self, spark: SparkSession, path: str, schema: str, key: Sequence[str]):
-        self._table = SnapshotTable(spark, path, schema)
-        self._key = list(key)
-
-    def read(self) -> DataFrame:
-        return self._table.read()
-
-    def upsert(self, changed: DataFrame, _batch_id: int) -> None:
-        """Insert or replace rows. They hold totals, not increments, so a repeat changes nothing."""
-        day = F.to_date("window_start").cast("string")
-        days = changed.agg(F.collect_set(day)).first()[0]
-        kept = self._table.read(days).join(changed, self._key, "left_anti")
-        self._table.replace_partitions(kept.unionByName(changed).hint("rebalance"), day)
-
-
 class SettlingTable:
     """Rows that later input may still change, next to those that are final.
 
