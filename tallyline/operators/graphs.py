@@ -6,17 +6,23 @@ and never sends all edges of a hub to one task.
 
 from collections.abc import Callable, Iterator
 from contextlib import contextmanager
+from functools import reduce
 from math import log
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Observation
 from pyspark.sql import functions as F
 
 from tallyline.operators import joins
-from tallyline.operators.joins import lookup, shuffle_partitions
+from tallyline.operators.joins import broadcast_limit, lookup, shuffle_partitions
 from tallyline.operators.lineage import LoopTable, cached, checkpoint, measure
+from tallyline.sources.tables import store_table
+from tallyline.sources.workspace import scratch_path
 
 # Steps that are planned and run together before the state is stored again.
 _STEPS_PER_WRITE = 6
+# Levels of a search are merged in groups of this many, so that few tables are read at any depth.
+_LEVELS_PER_MERGE = 4
+_BYTES_PER_NODE = 48
 
 
 def connected_components(edges: DataFrame, one_end: str, other_end: str) -> DataFrame:
@@ -90,13 +96,11 @@ class _Graph:
             .sortWithinPartitions("node", "shard")
         )
 
-    def step(self, nodes: DataFrame, sends: Column, **state: Column) -> DataFrame:
-        """Aggregate a new ``state`` per node from its own row and its in-neighbours that send."""
+    def step(self, nodes: DataFrame, **state: Column) -> DataFrame:
+        """Aggregate a new ``state`` per node from its own row and those of its in-neighbours."""
         copies = nodes.withColumn("shard", F.explode(F.sequence(F.lit(0), F.col("shards") - 1)))
         return (
             copies.join(self.edges, ["node", "shard"])
-            .where(sends | F.col("share").isNull())
-            .withColumnRenamed("node", "src")
             .groupBy(F.col("dst").alias("node"))
             .agg(
                 _own("shards").alias("shards"),
@@ -144,7 +148,6 @@ def page_rank(edges: DataFrame, damping: float = 0.85, tolerance: float = 1e-3)
                 inflow = F.coalesce(F.sum(score * F.col("share")), F.lit(0.0))
                 nodes = graph.step(
                     nodes,
-                    F.lit(True),
                     passes_on=_own("passes_on"),
                     before=_own("score"),
                     score=1 + damping * inflow,
@@ -155,34 +158,55 @@ def page_rank(edges: DataFrame, damping: float = 0.85, tolerance: float = 1e-3)
     return scores.rows.select("node", (score / state.total).alias("score"))
 
 
+class _Nodes:
+    """A stored set of distinct nodes, measured while it was written."""
+
+    def __init__(self, rows: DataFrame):
+        spark, seen = rows.sparkSession, Observation()
+        size = F.coalesce(F.sum(F.octet_length("node") + _BYTES_PER_NODE), F.lit(0))
+        self.rows = store_table(rows.observe(seen, size.alias("bytes")), scratch_path(spark, "nodes"))
+        self.bytes = seen.get["bytes"]
+        self._is_small = self.bytes <= broadcast_limit(spark)
+
+    def among(self, rows: DataFrame) -> DataFrame:
+        """The ``rows`` whose ``node`` is one of these. A small set shuffles none of the others."""
+        nodes = self.rows.select("node")
+        if self._is_small:
+            return rows.join(F.broadcast(nodes), "node", "left_semi")
+        return lookup(rows, nodes, "node", "left_semi")
+
+    def without(self, others: DataFrame) -> DataFrame:
+        """These nodes, less the ``others``, which are distinct too."""
+        if self._is_small:
+            others = F.broadcast(self.among(others.select("node")))
+        return self.rows.join(others, "node", "left_anti")
+
+
+def _union(tables: list[DataFrame]) -> DataFrame:
+    return reduce(lambda rows, more: rows.union(more), tables)
+
+
 def shortest_paths(edges: DataFrame, start: str) -> DataFrame:
     """Each ``node`` with the fewest edges from ``start`` to it; a null ``depth`` if there is no way.
 
     ``via`` is the lowest of the nodes that a shortest path can come from. The search is breadth
-    first and ends when a step reaches nothing new.
+    first. A level follows only the edges of the last one and is appended to the result, so what it
+    shuffles and writes depends on those nodes and not on the size of the graph.
     """
-    with _cached_graph(edges.withColumn("weight", F.lit(1))) as graph:
-        is_start = F.col("node") == start
-        nodes = graph.nodes.select(
-            "node",
-            "shards",
-            F.when(is_start, 0).alias("depth"),
-            F.lit(None).cast("string").alias("via"),
-            is_start.alias("is_new"),
-        )
-        reached = LoopTable(nodes)
-        arrives = F.col("share").isNotNull()
-        unreached = _own("depth").isNull()
-        depth = F.min(F.when(arrives, F.col("depth") + 1))
-        while not reached.rows.where("is_new").isEmpty():
-            nodes = reached.rows
-            for _ in range(_STEPS_PER_WRITE):
-                nodes = graph.step(
-                    nodes,
-                    F.col("is_new"),
-                    depth=F.coalesce(_own("depth"), depth),
-                    via=F.when(unreached, F.min(F.when(arrives, F.col("src")))).otherwise(_own("via")),
-                    is_new=unreached & depth.isNotNull(),
-                )
-            reached.replace(nodes)
-    return reached.rows.select("node", "depth", "via")
+    spark = edges.sparkSession
+    edges = store_table(edges.select(F.col("src").alias("node"), "dst"), scratch_path(spark, "edges"))
+    nodes = edges.select(F.explode(F.array("node", "dst")).alias("node")).distinct()
+    origin = nodes.where(F.col("node") == start).withColumns({"depth": F.lit(0), "via": F.lit(None).cast("string")})
+    frontier, reached, depth = _Nodes(origin), [], 0
+    while frontier.bytes:
+        reached.append(frontier.rows)
+        depth += 1
+        group = _LEVELS_PER_MERGE
+        while depth % group == 0:
+            merged = _union(reached[-_LEVELS_PER_MERGE:]).hint("rebalance")
+            reached[-_LEVELS_PER_MERGE:] = [store_table(merged, scratch_path(spark, "nodes"))]
+            group *= _LEVELS_PER_MERGE
+        targets = frontier.among(edges).groupBy("dst").agg(F.min("node").alias("via"))
+        targets = _Nodes(targets.select(F.col("dst").alias("node"), F.lit(depth).alias("depth"), "via"))
+        frontier = _Nodes(targets.without(_union(reached)))
+    return nodes.join(_union([*reached, frontier.rows]), "node", "left")

@@ -28,8 +28,9 @@ def _sort_into_chunks(rows: DataFrame, order: Sequence[Column | str]) -> DataFra
 class Ordered:
     """Rows in order within each key. ``order`` must tell the rows of a key apart."""
 
-    def __init__(self, chunked: DataFrame, chunks: int, keys: Sequence[str]):
+    def __init__(self, chunked: DataFrame, chunks: int, keys: Sequence[str], ends: DataFrame):
         self._chunked = chunked
+        self._ends = ends
         self._chunks = chunks
         self._keys = list(keys)
 
@@ -37,17 +38,20 @@ class Ordered:
     def by(cls, rows: DataFrame, keys: Sequence[str], order: Sequence[Column | str]) -> "Ordered":
         """Sort ``rows`` now."""
         chunked = _sort_into_chunks(rows, [*keys, *order])
-        return cls(chunked, max(chunked.rdd.getNumPartitions(), 1), keys)
+        piece = F.struct(_CHUNK, *keys)
+        outermost = F.array(F.min_by(piece, _PLACE), F.max_by(piece, _PLACE))
+        ends = chunked.groupBy(_CHUNK).agg(outermost.alias("ends")).select(F.explode("ends").alias("_piece"))
+        return cls(chunked, max(chunked.rdd.getNumPartitions(), 1), keys, ends)
 
     @property
     def rows(self) -> DataFrame:
         return self._chunked.drop(_CHUNK, _PLACE)
 
     def where(self, condition: Column) -> "Ordered":
-        return Ordered(self._chunked.where(condition), self._chunks, self._keys)
+        return Ordered(self._chunked.where(condition), self._chunks, self._keys, self._ends)
 
     def with_columns(self, columns: Expressions) -> "Ordered":
-        return Ordered(self._chunked.withColumns(dict(columns)), self._chunks, self._keys)
+        return Ordered(self._chunked.withColumns(dict(columns)), self._chunks, self._keys, self._ends)
 
     def scan(
         self,
@@ -95,10 +99,13 @@ class Ordered:
             own = F.lead(value).over(in_chunk)
             result[name] = F.when(has_next, own).otherwise(F.col(f"_carried_{name}"))
 
-        # Only a chunk's first and last key can cross a border: at most two rows per chunk.
+        # Only a chunk's first and last key can cross a border, so all others are left out before
+        # anything is shuffled, and both broadcasts have at most two rows per chunk.
         piece = F.struct(_CHUNK, *self._keys).alias("_piece")
         borders = (
-            self._chunked.groupBy(_CHUNK, *self._keys)
+            self._chunked.select("*", piece)
+            .join(F.broadcast(self._ends), "_piece", "left_semi")
+            .groupBy(_CHUNK, *self._keys)
             .agg(*(value.alias(name) for name, value in per_chunk.items()))
             .select(
                 piece,
@@ -114,7 +121,7 @@ class Ordered:
             .join(F.broadcast(borders), "_piece", "left")
             .select(*self._chunked.columns, *(value.alias(name) for name, value in result.items()))
         )
-        return Ordered(scanned, self._chunks, self._keys)
+        return Ordered(scanned, self._chunks, self._keys, self._ends)
 
 
 def numbered(rows: DataFrame, order: Sequence[Column | str]) -> DataFrame:

@@ -1,16 +1,19 @@
 """Results whose rows are pairs: members of one group, and items that share several baskets."""
 
 from collections.abc import Callable, Sequence
+from math import ceil
+from operator import add, and_
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
-from pyspark.sql.types import ArrayType
 
 from tallyline.operators.joins import lookup, shuffle_partitions
 from tallyline.operators.lineage import checkpoint
 
-# The bits of a positive bigint. Baskets beyond the largest this many are paired and counted directly.
-_MASK_BITS = 63
+_BITS_PER_WORD = 64
+# A basket gets a bit if fewer than this many baskets per item of it are as large. Its items' masks
+# then have far fewer words than the pairs that each of them would form in it.
+_BITS_PER_ITEM = 8
 
 
 def pairs_within(
@@ -56,47 +59,93 @@ def pairs_within(
     )
 
 
+def _rank_large_baskets(contents: DataFrame) -> tuple[DataFrame, int]:
+    """Each basket's ``size``, with a ``rank`` from 0 for the large ones, and the number of those.
+
+    Both that number and the number of different sizes are within a few square roots of the rows.
+    """
+    size = F.col("size")
+    sizes = checkpoint(contents.groupBy("basket").agg(F.count("*").alias("size")))
+    large, is_large = 0, F.lit(False)
+    for items, baskets in sorted(sizes.groupBy("size").count().collect(), reverse=True):
+        if large + baskets > _BITS_PER_ITEM * items:
+            break
+        large, is_large = large + baskets, size >= items
+    rank = F.row_number().over(Window.orderBy(size.desc(), "basket")) - 1
+    ranked = sizes.where(is_large).withColumn("rank", rank)
+    return ranked.unionByName(sizes.where(~is_large), allowMissingColumns=True), large
+
+
 def repeated_pairs(contents: DataFrame) -> DataFrame:
     """Items that share two or more baskets: ``a`` < ``b``, ``baskets``, ``baskets_a``, ``baskets_b``.
 
     ``contents`` has one row per ``basket`` and ``item`` and is read several times.
 
     Nearly all pairs in a scraper's basket occur nowhere else, and must not reach a shuffle. So each
-    of the largest baskets is a bit, and every item carries a ``mask`` of those that hold it. What
-    two items share of them then follows from their masks, wherever they meet. A large basket has
-    to yield only the pairs that also share a larger one, and the largest yields none at all.
+    large basket is a bit, and every item carries a ``mask`` of those that hold it, of as many words
+    as that takes. What two items share of them then follows from their masks, wherever they meet.
+    Of all large baskets, only the last that two items share yields their pair, and only if they
+    share an earlier one too.
     """
-    sizes = checkpoint(contents.groupBy("basket").agg(F.count("*").alias("size")))
-    largest = sizes.orderBy(F.desc("size"), "basket").take(_MASK_BITS)
-    baskets = F.lit([row.basket for row in largest]).cast(ArrayType(sizes.schema["basket"].dataType))
-    rank = F.nullif(F.array_position(baskets, F.col("basket")), F.lit(0))
-    own_bit = F.call_function("shiftleft", F.lit(1).cast("bigint"), (rank - 1).cast("int"))
-    placed = checkpoint(lookup(contents, sizes.withColumn("bit", own_bit), "basket", count="size"))
-
-    bit = F.col("bit")
-    mask = F.coalesce(F.bit_or(bit), F.lit(0)).alias("mask")
-    items = placed.groupBy("item").agg(F.count("*").alias("baskets"), mask).where(F.col("baskets") > 1)
+    return (
+        candidate_pairs(contents)
+        .groupBy("a", "b")
+        .agg(
+            (F.count_if("in_small_basket") + F.max("large_baskets")).alias("baskets"),
+            F.max("baskets_a").alias("baskets_a"),
+            F.max("baskets_b").alias("baskets_b"),
+        )
+        .where(F.col("baskets") > 1)
+    )
+
+
+def candidate_pairs(contents: DataFrame) -> DataFrame:
+    """The pairs that :func:`repeated_pairs` shuffles, with the number of ``large_baskets`` shared."""
+    baskets, large = _rank_large_baskets(contents)
+    placed = checkpoint(lookup(contents, baskets, "basket", count="size"))
+    words, rank = range(max(1, ceil(large / _BITS_PER_WORD))), F.col("rank")
+    own_word = F.floor(rank / _BITS_PER_WORD)
+
+    def shifted(bits: int) -> Column:
+        return F.call_function("shiftleft", F.lit(bits).cast("bigint"), rank % _BITS_PER_WORD)
+
+    def later_bits(word: int) -> Column:
+        later = F.when(own_word < word, -1).when(own_word == word, shifted(-2)).otherwise(0)
+        return F.col("mask")[word].bitwiseAND(later)
+
+    mask = F.array(*(F.bit_or(F.when(own_word == word, shifted(1)).otherwise(0)) for word in words))
+    items = placed.groupBy("item").agg(F.count("*").alias("baskets"), mask.alias("mask"), F.min(rank).alias("first"))
+    member = F.struct("item", "baskets", "mask", F.array(*map(later_bits, words)).alias("later"))
     kept = checkpoint(
-        lookup(placed.where(F.col("size") > 1), items, "item", "inner", count="baskets")
-        .where(bit.isNull() | (F.col("mask").bitwiseAND(bit - 1) > 0))
-        .select("basket", bit, F.struct("item", "baskets", "mask").alias("member"))
+        lookup(placed.where(F.col("size") > 1), items.where(F.col("baskets") > 1), "item", "inner", count="baskets")
+        .where(rank.isNull() | (F.col("first") < rank))
+        .select("basket", rank.isNull().alias("in_small_basket"), member.alias("member"))
     )
     kept_sizes = kept.groupBy("basket").agg(F.count("*").alias("size")).where(F.col("size") > 1)
     members = lookup(kept, kept_sizes, "basket", "inner", count="size")
 
+    def common(one: Column, other: Column, field: str) -> list[Column]:
+        return [one[field][word].bitwiseAND(other[field][word]) for word in words]
+
+    def large_baskets(one: Column, other: Column) -> Column:
+        return _balanced(add, [F.bit_count(bits) for bits in common(one, other, "mask")])
+
     def is_wanted(one: Column, other: Column) -> Column:
-        """In a large basket: whether it is the last of two or more that the items share."""
-        shared = one["mask"].bitwiseAND(other["mask"])
-        return bit.isNull() | ((shared > bit) & (shared - bit < bit))
+        is_last = _balanced(and_, [bits == 0 for bits in common(one, other, "later")])
+        return F.col("in_small_basket") | (is_last & (large_baskets(one, other) > 1))
 
-    pairs = pairs_within(members, ["basket", "bit"], F.col("member"), F.col("size"), is_wanted)
-    large_baskets = F.bit_count(F.col("a.mask").bitwiseAND(F.col("b.mask")))
-    return (
-        pairs.groupBy(F.col("a.item").alias("a"), F.col("b.item").alias("b"))
-        .agg(
-            (F.count_if(bit.isNull()) + F.max(large_baskets)).alias("baskets"),
-            F.max("a.baskets").alias("baskets_a"),
-            F.max("b.baskets").alias("baskets_b"),
-        )
-        .where(F.col("baskets") > 1)
+    pairs = pairs_within(members, ["basket", "in_small_basket"], F.col("member"), F.col("size"), is_wanted)
+    return pairs.select(
+        F.col("a.item").alias("a"),
+        F.col("b.item").alias("b"),
+        "in_small_basket",
+        large_baskets(F.col("a"), F.col("b")).alias("large_baskets"),
+        F.col("a.baskets").alias("baskets_a"),
+        F.col("b.baskets").alias("baskets_b"),
     )
+
+
+def _balanced(combine: Callable[[Column, Column], Column], terms: list[Column]) -> Column:
+    """Combine terms in a tree of logarithmic depth; a long chain would overflow the planner's stack."""
+    half = len(terms) // 2
+    return combine(_balanced(combine, terms[:half]), _balanced(combine, terms[half:])) if half else terms[0]

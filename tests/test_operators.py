@@ -10,11 +10,11 @@ from pyspark.sql import functions as F
 
 from tallyline.operators import graphs
 from tallyline.operators.clusters import assign_clusters, learn_centers
-from tallyline.operators.copies import cancel_copies, thin_out_copies
+from tallyline.operators.copies import cancel_copies, thin_out_copies, thin_out_floods
 from tallyline.operators.joins import LookupTable, broadcast_limit, lookup
 from tallyline.operators.neighbours import nearest_neighbours
 from tallyline.operators.ordered import Ordered, numbered
-from tallyline.operators.pairs import pairs_within, repeated_pairs
+from tallyline.operators.pairs import candidate_pairs, pairs_within, repeated_pairs
 from tallyline.operators.quantiles import median, percentile, place_values
 from tallyline.operators.ranking import MAX_PER_GROUP, top_per_group
 from tallyline.operators.sessions import sessionize
@@ -164,6 +164,45 @@ def test_repeated_pairs_with_baskets_that_hold_nearly_everything(spark):
     )
 
 
+def test_hundreds_of_large_baskets_shuffle_no_more_pairs_than_the_result_has(spark):
+    draw = random.Random(5)
+    baskets = [draw.sample(range(2000), draw.randint(40, 90)) for _ in range(260)]
+    rows = [(basket, item) for basket, items in enumerate(baskets) for item in items]
+    own = Counter(item for _, item in rows)
+    shared = Counter(pair for items in baskets for pair in combinations(sorted(items), 2))
+    expected = [(a, b, count, own[a], own[b]) for (a, b), count in shared.items() if count > 1]
+    contents = spark.createDataFrame(rows, "basket int, item int")
+    assert_same_rows(repeated_pairs(contents).collect(), expected)
+    assert candidate_pairs(contents).count() == len(expected) < shared.total() / 5
+
+
+def test_only_floods_of_copies_are_thinned_out_of_a_table(spark, as_if_large):
+    rows = spark.createDataFrame([(1,)] * 50 + [(2,)] * 2 + [(3,)], "id bigint")
+    assert sorted(rows_of(thin_out_floods(rows, "id"))) == [(1,), (2,), (2,), (3,)]
+
+
+def shuffled_records(spark, group: str) -> int:
+    """What all stages of the jobs in a job group wrote to shuffles."""
+    context = spark.sparkContext._jsc.sc()
+    context.listenerBus().waitUntilEmpty()
+    tracker = spark.sparkContext.statusTracker()
+    stages = {stage for job in tracker.getJobIdsForGroup(group) for stage in tracker.getJobInfo(job).stageIds}
+    return sum(context.statusStore().lastStageAttempt(stage).shuffleWriteRecords() for stage in stages)
+
+
+def test_a_deep_search_does_not_shuffle_the_graph_that_it_never_reaches(spark):
+    chain = spark.range(40).selectExpr("concat('p', id) AS src", "concat('p', id + 1) AS dst")
+    island = spark.range(50_000).selectExpr("concat('x', id) AS src", "concat('x', id * 7 % 50000) AS dst")
+    spark.sparkContext.setJobGroup("deep search", "")
+    found = graphs.shortest_paths(chain.union(island), "p0")
+    spark.sparkContext.setLocalProperty("spark.jobGroup.id", None)
+    # Finding the start may pass over the edges once; the forty levels add next to nothing.
+    assert shuffled_records(spark, "deep search") < 110_000
+    expected = [(f"p{depth}", depth, f"p{depth - 1}" if depth else None) for depth in range(41)]
+    assert_same_rows(found.dropna(subset="depth").collect(), expected)
+    assert found.count() == 50_041
+
+
 def test_components_of_a_long_chain_a_star_and_a_loop(spark):
     chain = random.Random(4).sample(range(100), 100)
     edges = [*zip(chain, chain[1:]), *((999, leaf) for leaf in range(200, 230)), (500, 500)]
