@@ -15,7 +15,7 @@ from tallyline.operators.joins import lookup
 from tallyline.operators.lineage import checkpoint
 from tallyline.operators.ordered import Ordered
 from tallyline.operators.ranking import chart
-from tallyline.sources.snapshots import SnapshotTable
+from tallyline.sources.snapshots import SnapshotTable, clustered
 from tallyline.sources.tables import SCHEMAS, read_table, store_table
 from tallyline.sources.workspace import scratch_path
 
@@ -75,22 +75,36 @@ def apply_updates(catalog: DataFrame, updates: DataFrame) -> DataFrame:
     return catalog.join(news, "track_id", "full").withColumns(merged).select(*catalog.columns)
 
 
+def track_bucket(buckets: int) -> Column:
+    """The partition in which a track is stored."""
+    return F.pmod(F.xxhash64("track_id"), F.lit(buckets))
+
+
 class StoredCatalog:
-    """The merged catalogue and the rejected updates, under one folder."""
+    """The merged catalogue and the rejected updates, under one folder.
+
+    Both are stored in ``buckets`` by the hash of ``track_id``, and a merge reads and rewrites only
+    the buckets that its updates fall in. The first merge fixes their number.
+    """
 
-    def __init__(self, spark: SparkSession, path: str):
+    def __init__(self, spark: SparkSession, path: str, buckets: int = 32):
         self._table = SnapshotTable(spark, f"{path}/catalog", CATALOG_SCHEMA)
         self.rejected = SnapshotTable(spark, f"{path}/quarantine", SCHEMAS["track_updates"])
+        self._buckets = self._table.progress.get("buckets", buckets)
 
     def merge(self, tracks: DataFrame, updates: DataFrame) -> None:
         """Apply ``updates``. ``tracks`` is the starting point and is used by the first merge only.
 
         Until the merge is complete, readers see the catalogue as it was.
         """
+        bucket = track_bucket(self._buckets)
+        if self._table.exists:
+            self._table.merge_partitions(_dated(updates), bucket, apply_updates)
+        else:
+            catalog = clustered(apply_updates(start_catalog(tracks), updates), bucket)
+            self._table.replace_partitions(catalog, bucket, {"buckets": self._buckets})
         undated = updates.where(F.col("updated_at").isNull())
-        self.rejected.overwrite(self.rejected.read().unionByName(undated).distinct())
-        catalog = self._table.read() if self._table.exists else start_catalog(tracks)
-        self._table.overwrite(apply_updates(catalog, updates))
+        self.rejected.merge_partitions(undated, bucket, lambda old, new: old.unionByName(new).distinct())
 
     def read(self) -> DataFrame:
         return listed_tracks(self._table.read())

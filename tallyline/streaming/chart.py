@@ -5,15 +5,14 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from tallyline.operators.joins import LookupTable
-from tallyline.operators.lineage import checkpoint
 from tallyline.plans.catalog.updates import (
     CATALOG_SCHEMA,
     apply_updates,
     listed_tracks,
     start_catalog,
+    track_bucket,
 )
-from tallyline.sources.ledgers import Ledger
-from tallyline.sources.snapshots import SnapshotTable
+from tallyline.sources.snapshots import SnapshotTable, clustered
 from tallyline.sources.tables import SCHEMAS
 from tallyline.streaming.runner import follow
 
@@ -28,12 +27,26 @@ class TrackChart:
     current: the tracks that have reached a floor, which the top ``reserve`` tracks stood above when
     it was set. While ``k`` listed contenders stay above it, no other track can be in the chart.
     When fewer do, or the contenders have doubled, the floor is set anew from the whole catalogue.
+
+    The log is folded into a stored catalogue of ``buckets`` after every ``batches_per_log`` batches.
+    A track that reaches the floor is therefore looked up in one bucket and in a short log.
     """
 
-    def __init__(self, tracks: DataFrame, output_dir: str, k: int = 10, reserve: int = 1000):
+    def __init__(
+        self,
+        tracks: DataFrame,
+        output_dir: str,
+        k: int = 10,
+        reserve: int = 1000,
+        buckets: int = 32,
+        batches_per_log: int = 100,
+    ):
         spark = tracks.sparkSession
-        self._start = start_catalog(tracks)
-        self._log = Ledger(spark, f"{output_dir}/updates", SCHEMAS["track_updates"], "update_id")
+        self._tracks = tracks
+        self._catalog = SnapshotTable(spark, f"{output_dir}/catalog", CATALOG_SCHEMA)
+        self._log = SnapshotTable(spark, f"{output_dir}/updates", SCHEMAS["track_updates"])
+        self._buckets = self._catalog.progress.get("buckets", buckets)
+        self._batches_per_log = batches_per_log
         self._contenders = SnapshotTable(spark, f"{output_dir}/contenders", CATALOG_SCHEMA)
         self._chart = SnapshotTable(spark, f"{output_dir}/chart", _CHART_SCHEMA)
         self._checkpoint = f"{output_dir}/_checkpoint"
@@ -41,6 +54,10 @@ class TrackChart:
         self._reserve = max(reserve, k)
 
     def start(self, updates: DataFrame, interval: str | None = None) -> list[StreamingQuery]:
+        if not self._catalog.exists:
+            bucket = track_bucket(self._buckets)
+            catalog = clustered(start_catalog(self._tracks), bucket)
+            self._catalog.replace_partitions(catalog, bucket, {"buckets": self._buckets})
         if not self._chart.exists:
             self._choose_contenders()
             self._publish()
@@ -50,17 +67,24 @@ class TrackChart:
     def result(self) -> DataFrame:
         return self._chart.read()
 
+    def _fold_log(self) -> None:
+        if self._log.progress.get("batches"):
+            self._catalog.merge_partitions(self._log.read(), track_bucket(self._buckets), apply_updates)
+            self._log.overwrite(self._log.read().limit(0), {"batches": 0})
+
     def _choose_contenders(self) -> None:
-        catalog = checkpoint(apply_updates(self._start, self._log.read()))
+        self._fold_log()
+        catalog = self._catalog.read()
         leaders = listed_tracks(catalog).orderBy(F.desc("streams")).limit(self._reserve)
         count, lowest = leaders.agg(F.count("streams"), F.min("streams")).first()
         floor = lowest if count == self._reserve else None
         contenders = catalog.where(_reaches(floor))
         self._contenders.overwrite(contenders, {"floor": floor, "chosen": contenders.count()})
 
-    def _apply(self, batch: DataFrame, _batch_id: int) -> None:
+    def _apply(self, batch: DataFrame, batch_id: int) -> None:
         """Every step is indifferent to repeated updates, so a batch can be applied twice."""
-        self._log.add(batch.withColumn("day", F.to_date("updated_at")))
+        logged = self._log.progress.get("batches", 0) + 1
+        self._log.replace_partitions(batch, F.lit(batch_id), {"batches": logged})
         floor = self._contenders.progress["floor"]
         known = self._contenders.read()
         members = LookupTable(known.select("track_id"), "track_id")
@@ -68,8 +92,8 @@ class TrackChart:
 
         risen = batch.where(_reaches(floor)).select("track_id").distinct()
         entrants = LookupTable(members.attach(risen, "left_anti"), "track_id")
-        if not entrants.rows.isEmpty():
-            history = (entrants.attach(rows, "left_semi") for rows in (self._start, self._log.read()))
+        if buckets := entrants.rows.agg(F.collect_set(track_bucket(self._buckets).cast("string"))).first()[0]:
+            history = (entrants.attach(rows, "left_semi") for rows in (self._catalog.read(buckets), self._log.read()))
             contenders = contenders.unionByName(apply_updates(*history))
         self._contenders.overwrite(contenders)
 
@@ -78,6 +102,8 @@ class TrackChart:
         too_many = count > 2 * max(self._contenders.progress["chosen"], self._reserve)
         if too_many or (above < self._k and floor is not None):
             self._choose_contenders()
+        elif logged >= self._batches_per_log:
+            self._fold_log()
         self._publish()
 
     def _publish(self) -> None:

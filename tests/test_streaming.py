@@ -19,6 +19,7 @@ from tests.comparison import assert_same_rows
 from tests.helpers import arrow_table, at, csv_text, request, rows_of, tracks
 
 YEAR = 365 * 86400
+EPOCH = datetime(1970, 1, 1)
 
 
 class Feed:
@@ -99,16 +100,50 @@ def test_a_url_that_leads_no_batch_can_lead_the_report(spark, feed_for, crash):
 def test_error_windows_count_once_and_set_late_requests_aside(spark, feed_for, crash):
     feed = feed_for("requests", partial(ErrorWindows, spark))
     error, from_the_future = request(1, 299, status=503), request(2, YEAR, received_at=at(300))
-    unset_clock = request(5, 0, ts=datetime(1970, 1, 1), received_at=datetime(1970, 1, 1))
+    unset_clock = request(5, 0, ts=EPOCH, received_at=EPOCH)
     feed.deliver(unset_clock, error, error, from_the_future, request(3, 300, ts=None))
     just_in_time, late = (request(n, 0, received_at=at(n)) for n in (600, 601))
     crash(feed, error, just_in_time, late, request(4, 602, bytes=None))
     job = feed.deliver()
     assert_same_rows(
         job.result().collect(),
-        [(at(0), 2, 1, 2, 0.5), (at(600), 1, 0, None, 0.0), (at(YEAR), 1, 0, 1, 0.0)],
+        [(EPOCH, 1, 0, 1, 0.0), (at(0), 2, 1, 2, 0.5), (at(600), 1, 0, None, 0.0), (at(YEAR), 1, 0, 1, 0.0)],
     )
-    assert_same_rows(rows_of(job.set_aside.read(), "request_id"), [(3,), (5,), (601,)])
+    assert_same_rows(rows_of(job.set_aside.read(), "request_id"), [(3,), (601,)])
+
+
+@pytest.mark.parametrize(
+    ("job_class", "time", "rows_per_request"),
+    [
+        (ErrorWindows, "window_start", 1),
+        (partial(RateAlerts, rate_limit=0), "window_start", 3),
+        (LiveSessions, "started_at", 1),
+        (AbandonedCarts, "added_at", 1),
+    ],
+    ids=["windows", "alerts", "sessions", "carts"],
+)
+def test_a_timely_request_is_counted_or_listed_as_out_of_order(spark, feed_for, job_class, time, rows_per_request):
+    def addition(request_id, ts):
+        return request(request_id, 0, method="POST", url="/cart", ts=ts, received_at=ts)
+
+    counted = [datetime(1, 1, 1, 0, 5), datetime(1969, 12, 31, 12), EPOCH, at(86400)]
+    feed = feed_for("requests", partial(job_class, spark))
+    feed.deliver(*(addition(number, ts) for number, ts in enumerate(counted)))
+    counted.append(at(86400 - 3000))
+    job = feed.deliver(addition(4, counted[-1]), addition(5, at(0)), addition(5, at(0)))
+    found = [row[0] for row in job.result().selectExpr(f"cast({time} AS string)").collect()]
+    assert len(found) == rows_per_request * len(counted) and set(map(str, counted)) <= set(found)
+    assert rows_of(job.out_of_order.read(), "request_id", "ts") == [(5, at(0))]
+
+
+def test_closed_windows_are_never_written_again(spark, feed_for):
+    feed = feed_for("requests", partial(RateAlerts, spark, rate_limit=0))
+    feed.deliver(request(1, 30), request(2, 20000))
+    feed.deliver(request(3, 20100))
+    closed = set(feed.output.glob("alerts/final/**/*.parquet"))
+    assert spark.read.parquet(*map(str, closed)).count() == 3
+    assert feed.deliver(request(4, 20200)).result().count() == 12
+    assert set(feed.output.glob("alerts/final/**/*.parquet")) == closed
 
 
 def test_an_alert_is_raised_at_once_and_stays_one_row(spark, feed_for):
@@ -171,3 +206,18 @@ def test_the_chart_follows_late_falling_and_removed_entries(spark, feed_for, cra
     assert chart(feed.deliver()) == [(9, "new", 99), (2, None, 40)]
     job = feed.deliver(*(update(10 + track, track, 9, removed=True) for track in (2, 9)))
     assert chart(job) == [(3, None, 30), (4, None, 20)]
+
+
+def test_a_new_contender_is_looked_up_in_its_own_bucket_only(spark, feed_for):
+    def update(update_id, **values):
+        return {"update_id": update_id, "track_id": 7, "updated_at": at(update_id), **values}
+
+    catalog = tracks(spark, *({"streams": streams} for streams in range(200)))
+    feed = feed_for("track_updates", partial(TrackChart, catalog, k=1, reserve=3, buckets=8, batches_per_log=2))
+    feed.deliver(update(1, track_name="renamed"))
+    feed.deliver(update(2, artists_name="credited"))
+    first, folded = sorted(feed.output.glob("catalog/0*"))
+    assert len(list(folded.glob("part=*"))) == 1
+    for file in first.glob("part=*/*.parquet"):
+        file.write_text("no longer readable")
+    assert rows_of(feed.deliver(update(3, streams=999)).result()) == [(1, 7, "renamed", "credited", 999)]
