@@ -3,22 +3,19 @@
 import logging
 from collections.abc import Collection
 from datetime import date
-from math import ceil
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tallyline.operators.lineage import checkpoint, measure
 from tallyline.plans.logs.parsing import parse_strict
+from tallyline.sources.deliveries import complete, delivered_on, deliveries_besides, in_runs
 from tallyline.sources.snapshots import SnapshotTable
-from tallyline.sources.tables import read_table
-from tallyline.sources.workspace import scratch_path
 
 logger = logging.getLogger(__name__)
 
-# The optional partition column of the log: the UTC date of ``received_at``.
-DELIVERY = "delivery"
-
+# The partition with the totals of deliveries that may still grow. All others are months.
+_PROVISIONAL = "provisional"
 _KEY = ("day", "method", "status")
 _SCHEMA = (
     "day date, method string, status int, requests bigint, total_bytes bigint, "
@@ -47,48 +44,25 @@ def daily_totals(access_log: DataFrame) -> DataFrame:
     return _add_up(lines.distinct())
 
 
-def _delivery(access_log: DataFrame) -> Column:
-    return F.col(DELIVERY) if DELIVERY in access_log.columns else F.to_date("received_at")
-
-
-def _is_one_of(day: Column, days: Collection[date]) -> Column:
-    """Dates go to the JVM as text, since a ``date`` from a badly set clock may not convert."""
-    return day.cast("string").isin([wanted.isoformat() for wanted in days])
-
-
-def delivered_on(access_log: DataFrame, days: Collection[date]) -> DataFrame:
-    """The lines that arrived on one of ``days``, read without the text of the others."""
-    lines = access_log.where(_is_one_of(_delivery(access_log), days))
-    if DELIVERY in access_log.columns:
-        return lines
-    # Spark skips parts of Parquet files by a range of numbers, but not by one of zoneless times.
-    ids = measure(lines, lowest=F.min("line_id"), highest=F.max("line_id"))
-    return lines.where(F.col("line_id").between(ids.lowest, ids.highest))
-
-
 class DailyTotals:
     """The stored result of :func:`daily_totals`, with the delivery dates that it covers.
 
-    A delivery date is a UTC date of ``received_at``. Copies of a line share it, so a run never
-    needs the lines of earlier ones. If the log is laid out in ``delivery=<date>`` folders, a run
-    does not open theirs. Otherwise it reads their ids and arrival times, to find the new lines.
+    A complete delivery is merged once and never read again. One that may still get lines is counted
+    provisionally: its totals are kept apart, and every run counts it anew.
     """
 
     def __init__(self, spark: SparkSession, path: str):
         self._table = SnapshotTable(spark, path, _SCHEMA)
 
     def read(self) -> DataFrame:
-        return self._table.read()
+        return _add_up(self._table.read())
 
     def done(self) -> set[date]:
         return {date.fromisoformat(day) for day in self._table.progress.get("deliveries", [])}
 
-    def pending(self, access_log: DataFrame, before: date | None = None) -> list[date]:
+    def pending(self, access_log: DataFrame) -> list[date]:
         """The delivery dates still to merge, oldest first."""
-        delivery = _delivery(access_log)
-        new_lines = access_log.where(~_is_one_of(delivery, self.done()))
-        delivered = measure(new_lines, days=F.collect_set(delivery)).days
-        return sorted(day for day in delivered if not before or day < before)
+        return deliveries_besides(access_log, self.done())
 
     def merge(self, access_log: DataFrame, deliveries: Collection[date]) -> None:
         """Add the lines of these delivery dates, rewriting only the months that they change."""
@@ -100,26 +74,27 @@ class DailyTotals:
         months = measure(change, months=F.collect_set(month)).months
         merged = _add_up(self._table.read(months).unionByName(change))
         done = [day.isoformat() for day in sorted(self.done().union(deliveries))]
-        self._table.replace_partitions(merged, month, {"deliveries": done})
+        self._table.replace_partitions(merged, month, {"deliveries": done}, emptied=[_PROVISIONAL])
         logger.info("Merged the deliveries from %s to %s", deliveries[0], deliveries[-1])
 
+    def count_provisionally(self, access_log: DataFrame, deliveries: Collection[date]) -> None:
+        """Show the lines that these dates have so far, in place of what was shown before."""
+        so_far = daily_totals(delivered_on(access_log, set(deliveries) - self.done()))
+        self._table.replace_partitions(so_far, F.lit(_PROVISIONAL), emptied=[_PROVISIONAL])
+
 
 def run_daily_totals(
     access_log: DataFrame, path: str, runs: int = 1, before: date | None = None
 ) -> DataFrame:
     """Bring the totals at ``path`` up to date and return them.
 
-    A backlog is merged in up to ``runs`` steps, each of which survives a later failure. A date is
-    merged only once, so pass today's date as ``before`` while today's lines are still arriving.
+    A backlog is merged in up to ``runs`` steps, each of which survives a later failure. The dates
+    ``before`` the given one are complete; by default, all but the latest.
     """
     totals = DailyTotals(access_log.sparkSession, path)
-    pending = totals.pending(access_log, before)
-    step = max(1, ceil(len(pending) / runs))
-    for start in range(0, len(pending), step):
-        totals.merge(access_log, pending[start : start + step])
+    pending = totals.pending(access_log)
+    for deliveries in in_runs(complete(pending, before), runs):
+        totals.merge(access_log, deliveries)
+    if growing := set(pending) - totals.done():
+        totals.count_provisionally(access_log, growing)
     return totals.read()
-
-
-def query_log_report_incremental(spark: SparkSession, data_dir: str) -> DataFrame:
-    access_log = read_table(spark, data_dir, "access_log")
-    return run_daily_totals(access_log, scratch_path(spark, "daily-totals"), runs=3)

@@ -16,7 +16,7 @@ from tallyline.plans.logs.totals import DailyTotals, run_daily_totals
 from tallyline.sources.ledgers import Ledger
 from tallyline.sources.tables import read_table
 from tests.comparison import assert_matches_sql
-from tests.helpers import csv_text, plan_of, rows_of
+from tests.helpers import at, csv_text, plan_of, rows_of, table
 from tests.odd_tables import STRAY_TIMES
 
 TIME = "12/Mar/2024:05:03:07 +0330"
@@ -150,3 +150,17 @@ def test_totals_do_not_open_the_folders_of_finished_deliveries(spark, odd_dir, t
         finished.write_text("no longer readable")
     result = run_daily_totals(read_table(spark, str(tmp_path), "access_log"), path)
     assert_matches_sql(result, odd_dir, sql_definition("log_report_incremental"))
+
+
+def test_a_date_that_may_still_get_lines_is_not_closed(spark, tmp_path):
+    def load(*arrivals):
+        # A made-up log line.
+        value = '192.0.2.1 - - [31/Mar/2024:02:30:00 +0000] "GET / HTTP/1.1" 200 5 "-" "-"'
+        rows = [{"line_id": n, "received_at": at(second), "value": value} for n, second in enumerate(arrivals)]
+        totals = run_daily_totals(table(spark, "access_log", rows), str(tmp_path))
+        return rows_of(totals, "requests", "late_requests"), DailyTotals(spark, str(tmp_path)).done()
+
+    assert load(10) == ([(1, 0)], set())
+    assert load(10, 20, 30) == ([(3, 0)], set())
+    assert load(10, 20, 30, 40, 86400) == ([(5, 1)], {date(2024, 3, 31)})
+    assert load(10, 20, 30, 40, 86400, 86401) == ([(6, 2)], {date(2024, 3, 31)})
