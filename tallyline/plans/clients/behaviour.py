@@ -156,26 +156,35 @@ def login_guessing(requests: DataFrame, min_failures: int = 5, gap: int = 10 * M
     )
 
 
-def probing_clients(requests: DataFrame, min_paths: int = 3, site_host: str = SITE_HOST) -> DataFrame:
+def probing_clients(
+    requests: DataFrame, min_paths: int = 3, min_witnesses: int = 3, site_host: str = SITE_HOST
+) -> DataFrame:
     """Addresses that ask for ``min_paths`` or more paths which they can only have guessed.
 
     A path is guessed if it was refused or missing, has never worked for anyone, and no page of the
-    shop ever led to it. ``shared_paths`` were guessed by other addresses too, which points to a
-    common scanning tool.
+    shop leads to it. A scanner can forge its referer, so it takes ``min_witnesses`` addresses to
+    show such a link. ``shared_paths`` were guessed by other addresses too, which points to a common
+    scanning tool.
     """
     path = url_path(F.col("url")).alias("path")
     with_url = requests.where(F.col("url").isNotNull())
-    exists = F.col("status").between(200, 399) | is_internal(F.col("referer"), site_host)
-    known = with_url.where(exists).select(path).distinct()
+    worked = F.col("status").between(200, 399).eqNullSafe(True)
+    known = (
+        with_url.where(worked | is_internal(F.col("referer"), site_host))
+        .groupBy(path)
+        .agg((F.bool_or(worked) | (F.count_distinct(F.when(~worked, F.col("ip"))) >= min_witnesses)).alias("is_known"))
+    )
     attempts = checkpoint(
         attributable(with_url)
         .where(F.col("status").isin(403, 404))
         .groupBy("ip", path)
         .agg(F.min("ts").alias("first_at"), F.max("ts").alias("last_at"))
     )
-    guessed = attempts.groupBy("path").count().join(known, "path", "left_anti")
+    # Known paths stay in the table, because a much linked dead page is the likeliest hot key.
+    paths = attempts.groupBy("path").count().join(known, "path", "left")
     return (
-        lookup(attempts, guessed, "path", "inner", count="count")
+        lookup(attempts, paths, "path", "inner", count="count")
+        .where(~F.col("is_known").eqNullSafe(True))
         .groupBy("ip")
         .agg(
             F.count("*").alias("guessed_paths"),

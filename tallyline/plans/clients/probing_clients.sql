@@ -1,6 +1,8 @@
 WITH known AS (
   SELECT path FROM ${located_requests}
-  WHERE status BETWEEN 200 AND 399 OR starts_with(referer, 'https://shop.example/')
+  GROUP BY path
+  HAVING bool_or(status BETWEEN 200 AND 399)
+    OR count(DISTINCT ip) FILTER (starts_with(referer, 'https://shop.example/')) >= 3
 ),
 guesses AS (
   SELECT *, count(DISTINCT ip) OVER (PARTITION BY path) AS guessers

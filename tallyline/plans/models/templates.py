@@ -1,6 +1,6 @@
 """Learning URL templates, such as ``/media/{number}/card.jpg?w={number}``, from the traffic."""
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tallyline.functions.web import query_string, url_path
@@ -68,22 +68,33 @@ def _tokens(urls: DataFrame) -> DataFrame:
 
 
 def url_templates(
-    urls: DataFrame, max_names: int = 8, min_repeats: int = 3, min_section_share: float = 0.001
+    urls: DataFrame,
+    min_share: float = 0.03,
+    min_cover: float = 0.8,
+    min_repeats: int = 3,
+    min_section_share: float = 0.001,
 ) -> DataFrame:
     """Add a ``template`` to each ``url``, given with its ``requests`` and ``total_bytes``.
 
-    Within a section, a path segment or parameter is a fixed name if it takes at most
-    ``max_names`` values there, each seen ``min_repeats`` times on average. Otherwise it is a
-    variable, as numbers always are. Parameters are sorted, since their order means nothing.
+    Within a section, the values of a path segment or parameter are judged by their requests. One
+    is common if it has ``min_share`` of them and ``min_repeats`` or more. Common values are fixed
+    names if together they have ``min_cover``; otherwise they are just the hits among many. The rare
+    rest is a variable, as numbers always are. Parameters are sorted, as their order means nothing.
     """
     tokens = checkpoint(_tokens(_with_sections(urls, min_section_share)))
-    role = ["section", "slot", "placeholder"]
-    fixed = (
+    role, uses, all_uses = ["section", "slot", "placeholder"], F.col("uses"), F.col("all_uses")
+    values = checkpoint(
         tokens.where((F.col("value") != "") & F.col("placeholder").startswith("{text}"))
-        .groupBy(*role)
-        .agg(F.count_distinct("value").alias("names"), F.sum("requests").alias("uses"))
-        .where((F.col("names") <= max_names) & (F.col("uses") >= min_repeats * F.col("names")))
-        .select(*role, F.lit(True).alias("is_fixed"))
+        .groupBy(*role, "value")
+        .agg(F.sum("requests").alias("uses"))
+    )
+    totals = values.groupBy(*role).agg(F.sum(uses).alias("all_uses"), F.count("*").alias("names"))
+    common = lookup(values, totals, role, count="names").where((uses >= min_repeats) & (uses >= min_share * all_uses))
+    # A role has at most 1 / min_share common values.
+    fixed = (
+        common.withColumn("is_fixed", F.sum(uses).over(Window.partitionBy(*role)) >= min_cover * all_uses)
+        .where("is_fixed")
+        .select(*role, "value", "is_fixed")
     )
     in_path = F.col("order").isNotNull()
     stays = F.col("is_fixed") | (in_path & (F.col("value") == ""))
@@ -92,7 +103,7 @@ def url_templates(
     query = F.array_join(F.sort_array(F.collect_set(F.when(~in_path, text))), "&")
     template = F.concat_ws("?", F.array_join(path, ""), F.nullif(query, F.lit("")))
     return (
-        lookup(tokens, fixed, role)
+        lookup(tokens, fixed, [*role, "value"])
         .groupBy("url", "requests", "total_bytes")
         .agg(template.alias("template"))
     )

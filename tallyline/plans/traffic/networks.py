@@ -64,7 +64,8 @@ def crawler_verification(requests: DataFrame, ip_ranges: DataFrame) -> DataFrame
     """Per crawler named in user agents, how much of its traffic comes from outside crawler networks.
 
     Anyone can send a search engine's agent to get past rate limits. The address cannot be chosen
-    so freely, so a claim counts as verified only from a block of the kind ``crawler``.
+    so freely, so a claim counts as verified only from a block of the kind ``crawler``. Blocks are
+    IPv4, so claims from any other address cannot be checked, and are counted apart as ``unchecked``.
     """
     agent = F.col("user_agent")
     claims = (
@@ -72,7 +73,8 @@ def crawler_verification(requests: DataFrame, ip_ranges: DataFrame) -> DataFrame
         .agg(F.count("*").alias("requests"), F.sum("bytes").alias("bytes"))
         .where(is_crawler(agent))
     )
-    is_verified = F.col("network.network_kind").eqNullSafe("crawler")
+    can_be_checked = ipv4_number(F.col("ip")).isNotNull()
+    is_verified = F.when(can_be_checked, F.col("network.network_kind").eqNullSafe("crawler"))
 
     def unverified(name: str) -> Column:
         return F.when(~F.col("is_verified"), F.col(name))
@@ -88,6 +90,7 @@ def crawler_verification(requests: DataFrame, ip_ranges: DataFrame) -> DataFrame
             F.coalesce(F.sum(unverified("requests")), F.lit(0)).alias("unverified_requests"),
             F.count(unverified("ip")).alias("unverified_clients"),
             F.sum(unverified("bytes")).alias("unverified_bytes"),
+            F.sum(F.when(F.col("is_verified").isNull(), F.col("requests")).otherwise(0)).alias("unchecked_requests"),
         )
     )
 

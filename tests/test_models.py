@@ -224,6 +224,15 @@ def test_templates_tell_names_from_variables(spark):
     )
 
 
+def test_typos_do_not_turn_frequent_names_into_a_variable(spark):
+    urls = [f"/help/{name}" for name in ("returns", "shipping", "contact")] * 100
+    urls += [f"/help/retrun{letter}" for letter in "abcdefghijkl"]
+    urls += [*["/blog/popular"] * 10, *(f"/blog/post{a}{b}" for a in "abcdef" for b in "abcdef")]
+    learned = templates.url_template_mining(table(spark, "requests", [request(0, 0, url=url) for url in urls]))
+    names = {f"/help/{name}": 100 for name in ("returns", "shipping", "contact")}
+    assert dict(rows_of(learned, "template", "requests")) == names | {"/help/{text}": 12, "/blog/{text}": 46}
+
+
 def test_templates_account_for_every_request(spark, any_dir):
     found = rows_of(templates.query_url_template_mining(spark, any_dir), "requests", "urls")
     totals = (sum(row[0] for row in found), sum(row[1] for row in found))
