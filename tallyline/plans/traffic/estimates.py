@@ -9,7 +9,8 @@ from tallyline.functions.times import week_start
 from tallyline.functions.web import url_section
 from tallyline.operators.lineage import checkpoint
 from tallyline.operators.pairs import pairs_within
-from tallyline.sources.tables import read_table, store_table
+from tallyline.sources.snapshots import SnapshotTable
+from tallyline.sources.tables import read_table
 from tallyline.sources.workspace import scratch_path
 
 # 2**14 registers give a standard error of 0.8% in at most 8 KiB.
@@ -26,7 +27,12 @@ def _sketch_clients(requests: DataFrame, key: Column, name: str) -> DataFrame:
     """A HyperLogLog ``sketch`` of the addresses for each value of ``key``."""
     # Addresses are hashed because the sketch would ignore the empty one.
     sketch = F.hll_sketch_agg(F.xxhash64("ip"), _REGISTER_BITS)
-    return requests.where(F.col("ip").isNotNull()).groupBy(key.alias(name)).agg(sketch.alias("sketch"))
+    partial = requests.where(F.col("ip").isNotNull()).groupBy(key.alias(name), _merge_group())
+    return _united(partial.agg(sketch.alias("sketch")), name)
+
+
+def _united(sketches: DataFrame, key: str) -> DataFrame:
+    return sketches.groupBy(key).agg(F.hll_union_agg("sketch").alias("sketch"))
 
 
 def daily_client_sketches(requests: DataFrame) -> DataFrame:
@@ -43,6 +49,18 @@ def unique_clients(sketches: DataFrame) -> DataFrame:
     return days.agg(clients).union(weeks.agg(clients)).union(overall)
 
 
+def run_unique_clients(requests: DataFrame, path: str) -> DataFrame:
+    """Merge ``requests`` into the daily summaries stored at ``path``, and estimate from all of them.
+
+    Only the months that get requests are rewritten. A summary ignores an address that it has seen,
+    so late requests and repeated runs do no harm.
+    """
+    stored = SnapshotTable(requests.sparkSession, path, "day date, sketch binary")
+    new, month = checkpoint(daily_client_sketches(requests)), F.trunc("day", "month")
+    stored.merge_partitions(new, month, lambda old, added: _united(old.union(added), "day"))
+    return unique_clients(stored.read())
+
+
 def section_overlap(requests: DataFrame) -> DataFrame:
     """For each two top-level sections, the estimated clients that used either and that used both."""
     served = requests.where((F.col("status") == 200) & F.col("url").startswith("/"))
@@ -93,22 +111,33 @@ def size_quantiles(
 ) -> DataFrame:
     """Response-size percentiles per day and overall (null ``day``).
 
-    The rank of each estimate is off by at most 1/``accuracy`` of the responses.
+    The rank of each estimate is off by at most 1/``accuracy`` of the responses. Each merge group of
+    a day is reduced to that many evenly spaced sizes, which stand for its responses from then on.
     """
-    estimates = F.percentile_approx("bytes", [percent / 100 for percent in percentiles], accuracy)
-    groups = (
+    ranks = F.expr(f"array({', '.join(f'{(step + 0.5) / accuracy}D' for step in range(accuracy))})")
+    summaries = (
         requests.dropna(subset=["ts", "bytes"])
-        .select(F.to_date("ts").alias("day"), "bytes")
-        .rollup("day")
+        .groupBy(F.to_date("ts").alias("day"), _merge_group())
         .agg(
             F.count("*").alias("responses"),
             F.min("bytes").alias("smallest"),
             F.max("bytes").alias("largest"),
+            F.percentile_approx("bytes", ranks, 2 * accuracy).alias("sizes"),
+        )
+    )
+    estimates = F.percentile("size", [percent / 100 for percent in percentiles], F.col("responses"))
+    groups = (
+        summaries.select("*", F.posexplode("sizes").alias("step", "size"))
+        .rollup("day")
+        .agg(
+            F.sum(F.when(F.col("step") == 0, F.col("responses"))).alias("responses"),
+            F.min("smallest").alias("smallest"),
+            F.max("largest").alias("largest"),
             estimates.alias("estimates"),
         )
     )
     # The sketch works in doubles, which can step over the extremes of very large sizes.
-    estimate = F.greatest("smallest", F.least("largest", "col"))
+    estimate = F.greatest("smallest", F.least("largest", F.col("col").try_cast("bigint")))
     return groups.select("*", F.posexplode("estimates")).select(
         "day",
         F.get(F.lit(list(percentiles)), "pos").alias("percentile"),
@@ -118,8 +147,7 @@ def size_quantiles(
 
 
 def query_approx_unique_clients(spark: SparkSession, data_dir: str) -> DataFrame:
-    sketches = daily_client_sketches(read_table(spark, data_dir, "requests"))
-    return unique_clients(store_table(sketches, scratch_path(spark, "client-sketches")))
+    return run_unique_clients(read_table(spark, data_dir, "requests"), scratch_path(spark, "client-sketches"))
 
 
 def query_approx_section_overlap(spark: SparkSession, data_dir: str) -> DataFrame:

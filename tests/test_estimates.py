@@ -24,6 +24,17 @@ def close(estimate: int, truth: int, scale: int) -> bool:
     return abs(estimate - truth) <= max(0.05 * scale, 2)
 
 
+def test_stored_summaries_take_in_new_days_late_requests_and_repeats(spark, tmp_path):
+    def merge(*visits):
+        rows = table(spark, "requests", [request(0, second, ip=ip) for second, ip in visits])
+        found = estimates.run_unique_clients(rows, str(tmp_path)).where("period != 'week'")
+        return [clients for (clients,) in rows_of(found.orderBy("period_start"), "clients")]
+
+    assert merge((0, "a"), (1, "b")) == [2, 2]
+    assert merge((86400, "a"), (86400, "c")) == [3, 2, 2]
+    assert merge((2, "b"), (3, "d")) == [4, 3, 2]
+
+
 def test_unique_clients_per_day_week_and_overall(spark, any_dir):
     seen = defaultdict(set, {("all", None): set()})
     visits = "SELECT ip, ts::DATE FROM requests WHERE ip IS NOT NULL AND ts IS NOT NULL"
