@@ -11,6 +11,7 @@ from pathlib import Path
 from pyspark.sql import DataFrame, SparkSession
 
 from tallyline import plans
+from tallyline.operators.lineage import checkpoint
 from tallyline.plans.catalog.csv_files import publish_tracks
 from tallyline.plans.catalog.reports import run_track_report
 from tallyline.plans.catalog.scores import export_track_scores
@@ -20,8 +21,10 @@ from tallyline.plans.logs.ingest import run_log_ingest
 from tallyline.plans.logs.reports import report_tables, run_log_report
 from tallyline.plans.logs.totals import run_daily_totals
 from tallyline.plans.models.bots import run_bot_scoring, run_bot_training
+from tallyline.plans.traffic.estimates import run_unique_clients
+from tallyline.plans.traffic.warehouse import run_warehouse_load
 from tallyline.session import create_session
-from tallyline.sources.files import read_file_lines
+from tallyline.sources.files import file_lines
 from tallyline.sources.tables import read_table, store_table, stream_table
 from tallyline.streaming.chart import TrackChart
 from tallyline.streaming.logs import LiveLogReports, LogIngest
@@ -43,7 +46,8 @@ _STREAMS = {
     "abandoned-carts": (AbandonedCarts, "requests"),
     "track-chart": (TrackChart, "track_updates"),
 }
-_SHOWN_ROWS = 30
+# Printing is for reports. An analysis with more rows than this is to be stored with --output.
+_PRINTED_ROWS = 10_000
 
 
 def named_queries() -> dict[str, Query]:
@@ -57,9 +61,10 @@ def named_queries() -> dict[str, Query]:
 
 
 def _show(results: dict[str, DataFrame]) -> None:
+    """Print reports whole."""
     for title, result in results.items():
         print(f"\n{title}")
-        result.show(_SHOWN_ROWS, truncate=False)
+        result.show(2**31 - 1, truncate=False)
 
 
 def log_report(spark: SparkSession, args: Arguments) -> None:
@@ -74,7 +79,8 @@ def track_report(spark: SparkSession, args: Arguments) -> None:
 
 def validate_tracks(spark: SparkSession, args: Arguments) -> None:
     """Store the good lines of catalogue CSV exports and quarantine the others."""
-    faults = publish_tracks(read_file_lines(spark, args.files), args.output)
+    with file_lines(spark, args.files) as lines:
+        faults = publish_tracks(lines, args.output)
     _show({"Faults": faults.groupBy("fault").count()})
 
 
@@ -89,6 +95,17 @@ def daily_totals(spark: SparkSession, args: Arguments) -> None:
     run_daily_totals(read_table(spark, args.data, "access_log"), args.output, args.runs, args.before)
 
 
+def load_warehouse(spark: SparkSession, args: Arguments) -> None:
+    """Load the complete deliveries of requests that are new into a star schema."""
+    run_warehouse_load(read_table(spark, args.data, "requests"), args.output, args.runs, args.before)
+
+
+def unique_clients(spark: SparkSession, args: Arguments) -> None:
+    """Merge requests into stored daily summaries, and estimate the distinct clients from those."""
+    estimates = run_unique_clients(read_table(spark, args.data, "requests"), args.output)
+    _show({"Distinct clients": estimates.orderBy("period", "period_start")})
+
+
 def catalog_upsert(spark: SparkSession, args: Arguments) -> None:
     """Merge track_updates into the stored catalogue, which starts out as tracks."""
     tracks, updates = (read_table(spark, args.data, name) for name in ("tracks", "track_updates"))
@@ -135,8 +152,11 @@ def query(spark: SparkSession, args: Arguments) -> None:
     result = named_queries()[args.name](spark, args.data)
     if args.output:
         store_table(result, f"{args.output}/{args.name}")
-    else:
-        _show({args.name: result})
+        return
+    result = checkpoint(result)
+    if (rows := result.count()) > _PRINTED_ROWS:
+        raise ValueError(f"{args.name} has {rows} rows, too many to print; pass --output")
+    _show({args.name: result})
 
 
 def _parser() -> argparse.ArgumentParser:
@@ -156,15 +176,16 @@ def _parser() -> argparse.ArgumentParser:
     command(log_report, "files")("--zone", default="UTC", help="time zone of the hourly report")
     command(track_report, "files")("--export", nargs="+", default=["top_tracks"], help="reports to write")
     command(validate_tracks, "files")
-    for run in (log_ingest, catalog_upsert, export_scores):
+    for run in (log_ingest, unique_clients, catalog_upsert, export_scores):
         command(run, "tables")
     for run in (train_bots, score_bots):
         command(run, "tables")("--model", required=True, help="folder of the saved model")
     command(anonymize, "tables")("--secret-file", required=True, type=Path, help="local file with the secret")
 
-    option = command(daily_totals, "tables")
-    option("--runs", type=int, default=1, help="number of steps in which to merge a backlog")
-    option("--before", type=date.fromisoformat, help="first delivery date that is not complete yet")
+    for run in (daily_totals, load_warehouse):
+        option = command(run, "tables")
+        option("--runs", type=int, default=1, help="number of steps in which to merge a backlog")
+        option("--before", type=date.fromisoformat, help="first incomplete delivery date; by default the latest")
 
     option = command(stream, None)
     option("job", choices=_STREAMS)

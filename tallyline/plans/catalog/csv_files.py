@@ -9,7 +9,7 @@ import logging
 from functools import reduce
 from operator import or_
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 from tallyline.functions.csv_fields import clean_header, split_fields, unquote
@@ -41,7 +41,6 @@ TRACK_COLUMNS = (*NAME_COLUMNS, *NUMBER_TYPES)
 
 # From the narrowest type to the widest.
 _INFERRED_TYPES = ("int", "bigint", "double", "string")
-_MAX_LOGGED_FILES = 100
 
 
 def prepare_tracks(raw: DataFrame) -> DataFrame:
@@ -87,23 +86,21 @@ def _data_lines(lines: DataFrame, layouts: DataFrame) -> DataFrame:
     )
 
 
-def _report_refusals(headers: DataFrame) -> None:
-    """Warn of each file with clashing headers. A list too long for the log is stored instead."""
+def _store_refusals(headers: DataFrame, path: str | None) -> None:
+    """Replace the table at ``path`` by the files with clashing ``headers``, and warn if there are any."""
+    path = path or scratch_path(headers.sparkSession, "refused")
     clashing = F.filter("columns", lambda column: column["clash"])["raw_name"]
     refused = headers.select("file_id", clashing.alias("headers")).where(F.size("headers") > 0)
-    first = refused.take(_MAX_LOGGED_FILES + 1)
-    for file_id, names in first[:_MAX_LOGGED_FILES]:
-        logger.warning("Refused file %s: the headers %s clean to the same name", file_id, names)
-    if len(first) > _MAX_LOGGED_FILES:
-        path = scratch_path(headers.sparkSession, "refused-files")
-        refused.write.json(path)
-        logger.warning("More files were refused; all of them are listed in %s", path)
+    seen = Observation()
+    store_table(refused.observe(seen, F.count("*").alias("files")), path)
+    if files := seen.get["files"]:
+        logger.warning("Refused %d files whose headers clean to the same name; see %s", files, path)
 
 
-def _parse(lines: DataFrame) -> DataFrame:
+def _parse(lines: DataFrame, refused_path: str | None) -> DataFrame:
     """The data lines of all accepted files, with typed columns and the texts these came from."""
     headers = _headers(lines)
-    _report_refusals(headers)
+    _store_refusals(headers, refused_path)
     places = [
         F.nullif(F.array_position("names", name).cast("int"), F.lit(0)).alias(f"{name}_place")
         for name in TRACK_COLUMNS
@@ -120,13 +117,13 @@ def _parse(lines: DataFrame) -> DataFrame:
     return _data_lines(lines, layouts).withColumns(texts).withColumns(names | numbers)
 
 
-def load_tracks(lines: DataFrame) -> DataFrame:
+def load_tracks(lines: DataFrame, refused_path: str | None = None) -> DataFrame:
     """One typed row per data line. Empty, missing and non-numeric values become null.
 
-    A file in which two headers clean to the same name is ambiguous. It gives no rows, and a
-    warning names the headers.
+    A file in which two headers clean to the same name is ambiguous. It gives no rows, and is
+    listed with those headers in the table at ``refused_path``, by default in the shared folder.
     """
-    return _parse(lines).select("line_id", *TRACK_COLUMNS)
+    return _parse(lines, refused_path).select("line_id", *TRACK_COLUMNS)
 
 
 def infer_schemas(lines: DataFrame) -> DataFrame:
@@ -156,10 +153,10 @@ def infer_schemas(lines: DataFrame) -> DataFrame:
     )
 
 
-def check_tracks(lines: DataFrame) -> DataFrame:
+def check_tracks(lines: DataFrame, refused_path: str | None = None) -> DataFrame:
     """The rows of :func:`load_tracks` with their file, their text and a list of their ``faults``."""
     kept = ("line_id", "file_id", "value", *TRACK_COLUMNS)
-    parsed = checkpoint(_parse(lines).select(*kept, _own_faults().alias("faults")))
+    parsed = checkpoint(_parse(lines, refused_path).select(*kept, _own_faults().alias("faults")))
     repeats = (
         parsed.groupBy("file_id", "value")
         .agg(F.min("line_id").alias("first_id"), F.count("*").alias("copies"))
@@ -191,8 +188,8 @@ def _own_faults() -> Column:
 
 
 def publish_tracks(lines: DataFrame, output_dir: str) -> DataFrame:
-    """Replace ``tracks`` and ``quarantine`` in ``output_dir``, and list each line's faults."""
-    checked = check_tracks(lines)
+    """Replace ``tracks``, ``quarantine`` and ``refused`` in ``output_dir``, and list each line's faults."""
+    checked = check_tracks(lines, f"{output_dir}/refused")
     is_good = F.size("faults") == 0
     store_table(checked.where(is_good).select("line_id", *TRACK_COLUMNS), f"{output_dir}/tracks")
     quarantine = store_table(

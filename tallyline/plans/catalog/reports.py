@@ -5,24 +5,27 @@ Every row counts, also a track that is listed twice, and names are compared verb
 
 import logging
 from collections.abc import Collection
+from concurrent.futures import ThreadPoolExecutor
 from functools import reduce
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark import inheritable_thread_target
+from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 from tallyline.functions.music import club_score, tempo_range
 from tallyline.functions.numbers import rounded_mean
+from tallyline.operators.lineage import checkpoint, scratch_table
 from tallyline.operators.ranking import highest_first, top_rows
 from tallyline.operators.summaries import frequency, long_form
-from tallyline.plans.catalog.csv_files import load_tracks
-from tallyline.sources.files import Paths, export_reports, read_file_lines
-from tallyline.sources.tables import read_table, store_table
-from tallyline.sources.workspace import scratch_path
+from tallyline.plans.catalog.csv_files import TRACK_COLUMNS, load_tracks
+from tallyline.sources.files import Paths, export_reports, file_lines
+from tallyline.sources.tables import read_table
 
 logger = logging.getLogger(__name__)
 
 # The column that each top list is ranked by. The other reports are ordered by their first column.
 _RANKED_BY = {"top_tracks": "streams", "top_artists": "song_count", "top_club_tracks": "club_score"}
+_REPORTED = [name for name in TRACK_COLUMNS if name not in ("in_playlists", "acousticness_percent")]
 
 
 def track_features(tracks: DataFrame) -> DataFrame:
@@ -104,11 +107,18 @@ def run_track_report(
     output_dir: str,
     export: Collection[str] = ("top_tracks",),
 ) -> dict[str, DataFrame]:
-    """Parse catalogue CSV files once, write the reports named in ``export`` and return all six."""
-    parsed = load_tracks(read_file_lines(spark, csv_paths)).drop("line_id")
-    tracks = store_table(parsed, scratch_path(spark, "parsed-tracks"))
-    logger.info("Read %d tracks with the schema\n%s", tracks.count(), tracks.schema.treeString())
-    reports = track_reports(tracks)
+    """Parse catalogue CSV files once, write the reports named in ``export`` and return all six.
+
+    Only the six results outlast the call. Files that were refused are listed in ``refused``.
+    """
+    with file_lines(spark, csv_paths) as lines:
+        parsed, seen = load_tracks(lines, f"{output_dir}/refused"), Observation()
+        read = parsed.select(*_REPORTED).observe(seen, F.count("*").alias("tracks"))
+        with scratch_table(read) as tracks, ThreadPoolExecutor() as pool:
+            reports = track_reports(tracks)
+            keep = inheritable_thread_target(spark)(checkpoint)
+            reports = dict(zip(reports, pool.map(keep, [report.coalesce(1) for report in reports.values()])))
+    logger.info("Read %d tracks with the schema\n%s", seen.get["tracks"], read.schema.treeString())
     folders = export_reports(reports, output_dir, only=export)
     logger.info("Wrote %s", ", ".join(folders.values()))
     return reports

@@ -1,16 +1,16 @@
 """Text and CSV files."""
 
 import uuid
-from collections.abc import Collection, Mapping, Sequence
+from collections.abc import Collection, Iterator, Mapping, Sequence
 from concurrent.futures import ThreadPoolExecutor
+from contextlib import contextmanager
 
 from pyspark import inheritable_thread_target
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from tallyline.sources.tables import store_table
-from tallyline.sources.workspace import scratch_path
+from tallyline.operators.lineage import scratch_table
 
 Paths = str | Sequence[str]
 
@@ -27,18 +27,20 @@ def read_lines(spark: SparkSession, paths: Paths) -> DataFrame:
     return spark.read.text(_as_list(paths))
 
 
-def read_file_lines(spark: SparkSession, paths: Paths) -> DataFrame:
+@contextmanager
+def file_lines(spark: SparkSession, paths: Paths) -> Iterator[DataFrame]:
     """Lines with their ``file_id`` (the path) and a ``line_id`` that rises along each file.
 
     A large file is read in several splits, so its lines are ordered by the offset of their split
     and then by their place in it. Splits change when executors come and go, so the files are read
-    once, now, and the numbered lines are kept in the shared folder.
+    once, now, and the numbered lines are kept in the shared folder until the block ends.
     """
     place = F.struct("_metadata.file_block_start", F.monotonically_increasing_id().alias("place"))
     lines = read_lines(spark, paths).select(
         place.alias("line_id"), F.col("_metadata.file_path").alias("file_id"), "value"
     )
-    return store_table(lines, scratch_path(spark, "file-lines"))
+    with scratch_table(lines) as numbered:
+        yield numbered
 
 
 def read_csv(

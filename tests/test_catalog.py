@@ -1,5 +1,7 @@
 """The catalogue's reports, and the jobs that load, check and update it."""
 
+from pathlib import Path
+
 import pytest
 from pyspark.sql import functions as F
 
@@ -9,8 +11,9 @@ from tallyline.plans.catalog.csv_files import load_tracks, publish_tracks
 from tallyline.plans.catalog.scores import export_track_scores
 from tallyline.plans.catalog.updates import StoredCatalog
 from tallyline.sources.tables import read_table
+from tallyline.sources.workspace import shared_folder
 from tests.comparison import assert_matches_sql, assert_same_rows
-from tests.helpers import csv_text, plan_of, rows_of, table, tracks
+from tests.helpers import at, csv_text, plan_of, rows_of, table, tracks
 
 
 def test_tempo_edges_belong_to_the_faster_range(spark):
@@ -52,7 +55,7 @@ def test_the_report_job_reads_each_file_by_its_own_header(spark, tmp_path, caplo
     with caplog.at_level("INFO", "tallyline"):
         results = reports.run_track_report(spark, str(source), str(out))
 
-    assert [folder.name for folder in out.iterdir()] == ["top_tracks"]
+    assert {folder.name for folder in out.iterdir()} == {"top_tracks", "refused"}
     assert csv_text(out / "top_tracks").splitlines() == [
         "track_name,artists_name,streams,danceability_percent,energy_percent,valence_percent",
         "C,,1000,,55,",
@@ -61,13 +64,28 @@ def test_the_report_job_reads_each_file_by_its_own_header(spark, tmp_path, caplo
     ]
     assert rows_of(results["average_streams"]) == [(950.0,)]
     assert "Read 3 tracks" in caplog.text and "streams: long" in caplog.text
-    assert "c.csv" in caplog.text and "['Track Name', 'track_name']" in caplog.text
+    ((file_id, headers),) = spark.read.parquet(str(out / "refused")).collect()
+    assert file_id.endswith("c.csv") and headers == ["Track Name", "track_name"]
+    assert not list(Path(shared_folder(spark).removeprefix("file:")).glob("scratch-*/*"))
+
+
+def test_report_cells_number_the_rows_in_the_order_of_each_report(spark):
+    catalog = tracks(
+        spark,
+        {"track_name": "low", "artists_name": "X", "streams": 1, "released_year": 2001, "bpm": 80},
+        {"track_name": "high", "artists_name": "X", "streams": 4, "bpm": 100},
+    )
+    cells = {row[:3]: row[3:] for row in rows_of(reports.report_cells(reports.track_reports(catalog)))}
+    assert len(cells) == 2 * 6 + 2 * 5 + 3 + 2 * 2 + 2 * 5 + 1
+    assert [cells["top_tracks", place, "track_name"] for place in (1, 2)] == [("high", None), ("low", None)]
+    assert [cells["yearly_trends", place, "released_year"] for place in (1, 2)] == [(None, None), (None, 2001)]
+    assert cells["average_streams", 1, "average_streams"] == (None, 2.5)
 
 
 def test_a_long_list_of_refused_files_is_stored_whole(spark, caplog):
     rows = [{"line_id": n, "file_id": n, "value": "BPM,bpm"} for n in range(150)]
     assert load_tracks(table(spark, "track_csv", rows)).isEmpty()
-    listed = spark.read.json(caplog.text.split()[-1])
+    listed = spark.read.parquet(caplog.text.split()[-1])
     assert_same_rows(rows_of(listed, "file_id", "headers"), [(n, ["BPM", "bpm"]) for n in range(150)])
 
 
@@ -116,3 +134,15 @@ def test_updates_may_come_twice_in_any_order_and_across_a_failure(spark, odd_dir
     assert_matches_sql(shown, odd_dir, sql_definition("track_catalog_upsert"))
     undated = updates.where(F.col("updated_at").isNull()).distinct()
     assert_same_rows(catalog.rejected.read().collect(), undated.collect())
+
+
+def test_a_small_merge_rewrites_only_its_own_bucket(spark, tmp_path):
+    def merge(*rows):
+        StoredCatalog(spark, str(tmp_path)).merge(start, table(spark, "track_updates", list(rows)))
+        return {file.parent for file in tmp_path.glob("*/*/part=*/*.parquet")}
+
+    start = tracks(spark, *[{"streams": 1}] * 500)
+    before = merge()
+    added = merge({"update_id": 1, "track_id": 7, "updated_at": at(0), "streams": 99}) - before
+    assert len(before) == 32 and len(added) == 1
+    assert rows_of(StoredCatalog(spark, str(tmp_path)).read().groupBy().sum("streams")) == [(598,)]

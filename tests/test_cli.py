@@ -25,7 +25,15 @@ def test_log_report_prints_and_writes_its_reports(run, tmp_path, capsys):
 def test_track_report_exports_the_chosen_reports(run, tmp_path):
     (tmp_path / "tracks.csv").write_text("track_name,streams\nA,1\n")
     assert run("track-report", tmp_path / "tracks.csv", "--export", "average_streams") == 0
-    assert [folder.name for folder in (tmp_path / "out").iterdir()] == ["average_streams"]
+    assert {folder.name for folder in (tmp_path / "out").iterdir()} == {"average_streams", "refused"}
+
+
+def test_printed_reports_are_whole(run, tmp_path, capsys):
+    years = range(1901, 1961)
+    (tmp_path / "tracks.csv").write_text("released_year\n" + "".join(f"{year}\n" for year in years))
+    assert run("track-report", tmp_path / "tracks.csv") == 0
+    printed = capsys.readouterr().out
+    assert all(f"|{year} " in printed for year in years) and "only showing" not in printed
 
 
 @pytest.mark.parametrize("command", ["log-report", "track-report", "validate-tracks"])
@@ -34,7 +42,7 @@ def test_a_failure_is_logged_and_gives_status_one(run, tmp_path, caplog, command
     assert "failed" in caplog.text and "PATH_NOT_FOUND" in caplog.text
 
 
-@pytest.mark.parametrize("command", ["log-ingest", "daily-totals", "catalog-upsert", "export-scores"])
+@pytest.mark.parametrize("command", ["log-ingest", "daily-totals", "unique-clients", "catalog-upsert", "export-scores"])
 def test_jobs_on_tables_write_their_output(run, odd_dir, tmp_path, command):
     assert run(command, "--data", odd_dir) == 0
     assert any((tmp_path / "out").rglob("part-*"))

@@ -34,8 +34,10 @@ def test_a_file_has_one_header_however_its_splits_change(spark, tmp_path):
     (tmp_path / "export.csv").write_text(f"Streams,Track Name\n{body}")
     (tmp_path / "empty.csv").write_text("Streams,Track Name\n")
     with settings(spark, {"spark.sql.files.maxPartitionBytes": "700"}):
-        tracks = load_tracks(files.read_file_lines(spark, str(tmp_path)))
-    found = rows_of(tracks, "streams", "track_name")
+        with files.file_lines(spark, str(tmp_path)) as lines:
+            tracks = load_tracks(lines)
+            with settings(spark, {"spark.sql.files.maxPartitionBytes": "128m"}):
+                found = rows_of(tracks, "streams", "track_name")
     assert sorted(found) == [(number, f"song {number}") for number in range(500)]
 
 
