@@ -27,8 +27,8 @@ END_ID = 2
 WORD_TOKENIZER = "word_bpe_49k.json"
 
 _ID = np.dtype("<u4")
-# Words whose ids a task remembers.
-_REMEMBERED_WORDS = 400_000
+# Words and parts of words whose ids a task remembers.
+_REMEMBERED_WORDS = 800_000
 _LETTERS = string.ascii_letters + "".join(filter(str.isalpha, map(chr, range(0xC0, 0x100))))
 _PUNCTUATION = ".,;:!?"
 # Pieces meet the plan's runs in blocks of this many ranks.
@@ -46,7 +46,7 @@ class _WordEncoder:
     def __init__(self, definition: str):
         self._tokenizer = tokenizer = Tokenizer.from_str(definition)
         self._model = tokenizer.model
-        self._remembered: dict[bytes, bytes] = {}
+        self._remembered: dict[bytes | str, bytes] = {}
         if self._in_full("a\n\nb  c\t") != self._in_full("a b c"):
             raise ValueError("the tokenizer must discard white space")
         self._spelling = {ord(each): self._spelled(each) for each in _LETTERS + _PUNCTUATION}
@@ -62,14 +62,20 @@ class _WordEncoder:
         ids = self._tokenizer.encode(word, add_special_tokens=False).ids
         return struct.pack(f"<{len(ids)}I", *ids)
 
+    def _part(self, part: str) -> bytes:
+        """Remembered by its spelling for the model, which ``Word`` and ``word,`` have in common."""
+        spelled = part.translate(self._spelling)
+        ids = self._remembered.get(spelled)
+        if ids is None:
+            tokens = [token.id for token in self._model.tokenize(spelled)]
+            ids = self._remembered[spelled] = struct.pack(f"<{len(tokens)}I", *tokens)
+        return ids
+
     def _plain(self, word: str) -> bytes | None:
         letters = word.rstrip(_PUNCTUATION)
         if letters.strip(_LETTERS):
             return None
-        tokens = self._model.tokenize(letters.translate(self._spelling))
-        if len(letters) < len(word):
-            tokens += self._model.tokenize(word[len(letters) :].translate(self._spelling))
-        return struct.pack(f"<{len(tokens)}I", *[token.id for token in tokens])
+        return self._part(word) if letters == word else self._part(letters) + self._part(word[len(letters) :])
 
     def _new(self, word: bytes) -> bytes:
         text = word.decode(errors="replace")
@@ -119,7 +125,7 @@ def cut_pieces(
         encoder = _WordEncoder(shared.value)
         for texts, rows in chunks:
             words = Words(texts)
-            owners, pieces = _cut(words, encoder.encode(words.vocabulary.to_pylist()), length, end_id)
+            owners, pieces = _cut(words, encoder.encode(words.vocabulary.to_numpy(zero_copy_only=False).tolist()), length, end_id)
             yield {"doc_id": rows["doc_id"].take(owners), **pieces}
 
     schema = "doc_id bigint, start bigint, length bigint, doc_tokens bigint, ids binary"
