@@ -4,10 +4,6 @@ This is an exact set-similarity join (Xiao et al., "Efficient similarity joins f
 detection", 2008) in built-in functions only. A line is the set of its word shingles, ordered from
 rare to common. Two similar lines share one of their first few tokens, so only those prefixes are
 joined, and length and position rule out most pairs before their Jaccard similarity is computed.
-
-A shingle is at most as common as its first word, so words are what is counted. That also shows
-where a line's prefix lies before any shingle is formed, and only the few lines that share a prefix
-token with another are ever turned into whole sets.
 """
 
 from fractions import Fraction
@@ -24,7 +20,7 @@ from tallyline.operators.lineage import scratch_table
 
 _PLACE = ("doc_id", "line_no")
 _EARLIER = ("earlier_doc_id", "earlier_line_no")
-# Words are counted by this many low bits of their hash. Any fixed order keeps the join exact.
+# Tokens are counted by this many low bits of their hash. Any fixed order keeps the join exact.
 _COUNTED_BITS = 16
 _CELLS = 1 << _COUNTED_BITS
 # The lines that share a token are tried in waves: this many first, then so many times more.
@@ -48,56 +44,50 @@ def _normalised(line: Column) -> Column:
     return F.lower(F.trim(F.when(is_irregular, F.regexp_replace(line, r"\s+", " ")).otherwise(line)))
 
 
-def _may_lack(size: Column, least: Fraction) -> Column:
-    """How many of a line's tokens a match may lack. Its prefix is one token longer."""
-    return F.floor(size.cast("bigint") * (least.denominator - least.numerator) / least.denominator).cast("int")
+def _with_words(lines: DataFrame, shingle_words: int) -> DataFrame:
+    """A 128-bit ``digest`` of each line, the ``hashes`` of its words, and those that begin a shingle."""
+    lines = lines.withColumn("line", _normalised(F.col("line")))
+    lines = lines.withColumn("hashes", F.transform(F.split("line", " "), lambda word: F.xxhash64(word)))
+    firsts = F.slice("hashes", 1, F.greatest(F.size("hashes") - (shingle_words - 1), F.lit(1)))
+    return lines.select(*_PLACE, F.unhex(F.md5("line")).alias("digest"), "hashes", firsts.alias("firsts"))
+
 
+def _token(first: Column, at: Column, shingle_words: int) -> Column:
+    """The hash of the shingle that begins with word ``at``."""
+    return F.xxhash64(first, *(F.get("hashes", at + step) for step in range(1, shingle_words)))
 
-class _Tokens:
-    """Turns lines into tokens: 64-bit hashes of their shingles, whose ascending order is rarest first."""
 
-    def __init__(self, lines: DataFrame, shingle_words: int):
-        self._width = shingle_words
-        words = lines.select(F.explode(F.split(_normalised(F.col("line")), " ")).alias("word"))
-        counts = dict(words.groupBy(F.xxhash64("word").bitwiseAND(_CELLS - 1)).count().collect())
-        rarest_first = sorted(range(_CELLS), key=lambda cell: counts.get(cell, 0))
-        rank_of = {cell: rank - _CELLS // 2 for rank, cell in enumerate(rarest_first)}
-        self._ranks = F.split(F.lit(",".join(str(rank_of[cell]) for cell in range(_CELLS))), ",").cast("array<int>")
+def _with_tokens(lines: DataFrame, shingle_words: int) -> DataFrame:
+    tokens = F.transform("firsts", lambda first, at: _token(first, at, shingle_words))
+    return _with_words(lines, shingle_words).select(*_PLACE, "digest", tokens.alias("tokens"))
 
-    def _ranked(self, lines: DataFrame) -> DataFrame:
-        """Add the ``hashes`` of all words, and the ``ranks`` of those that begin a shingle."""
-        lines = lines.withColumn("line", _normalised(F.col("line")))
-        lines = lines.withColumn("hashes", F.transform(F.split("line", " "), lambda word: F.xxhash64(word)))
-        firsts = F.slice("hashes", 1, F.greatest(F.size("hashes") - (self._width - 1), F.lit(1)))
-        ranks = F.transform(firsts, lambda word: F.get(self._ranks, word.bitwiseAND(_CELLS - 1).cast("int")))
-        digest = F.unhex(F.md5("line"))
-        return lines.select(*_PLACE, digest.alias("digest"), "hashes", ranks.alias("ranks"))
 
-    def _at(self, starts: Column) -> Column:
-        def token(start: Column) -> Column:
-            shingle = F.xxhash64(*(F.get("hashes", start + step) for step in range(self._width)))
-            rank = F.shiftleft(F.get("ranks", start).cast("bigint"), 64 - _COUNTED_BITS)
-            return rank.bitwiseOR(F.shiftrightunsigned(shingle, _COUNTED_BITS))
+def _by_rarity(lines: DataFrame, shingle_words: int) -> Column:
+    """A line's distinct ``tokens``, recoded one to one so that ascending order is rarest first.
 
-        return F.array_distinct(F.transform(starts, token))
+    For counting, the shingles are exploded, because Spark compiles no code for a lambda function.
+    """
+    starts = _with_words(lines, shingle_words).select("hashes", F.posexplode_outer("firsts").alias("at", "first"))
+    cells = _token(F.col("first"), F.col("at"), shingle_words).bitwiseAND(_CELLS - 1)
+    counts = dict(starts.groupBy(cells).count().collect())
+    rarest_first = sorted(range(_CELLS), key=lambda cell: counts.get(cell, 0))
+    rank_of = {cell: rank - _CELLS // 2 for rank, cell in enumerate(rarest_first)}
+    ranks = F.split(F.lit(",".join(str(rank_of[cell]) for cell in range(_CELLS))), ",").cast("array<bigint>")
 
-    def _starts(self) -> Column:
-        return F.sequence(F.lit(0), F.size("ranks") - 1)
+    def recode(token: Column) -> Column:
+        rank = F.get(ranks, token.bitwiseAND(_CELLS - 1).cast("int"))
+        return F.shiftleft(rank, 64 - _COUNTED_BITS).bitwiseOR(F.shiftrightunsigned(token, _COUNTED_BITS))
 
-    def sets(self, lines: DataFrame) -> DataFrame:
-        """All ``tokens`` of each line, in order."""
-        return self._ranked(lines).select(*_PLACE, F.sort_array(self._at(self._starts())).alias("tokens"))
+    return F.sort_array(F.array_distinct(F.transform("tokens", recode)))
 
-    def prefixes(self, lines: DataFrame, least: Fraction) -> DataFrame:
-        """A 128-bit ``digest`` of each line, and at least the tokens of its ``prefix``.
 
-        They are all tokens of the lowest ranks, of as many ranks as the prefix can have tokens.
-        """
-        last = F.get(F.sort_array(F.array_distinct("ranks")), _may_lack(F.size("ranks"), least))
-        lines = self._ranked(lines).withColumn("last_rank", last)
-        in_prefix = F.filter(self._starts(), lambda start: F.get("ranks", start) <= F.col("last_rank"))
-        starts = F.when(F.col("last_rank").isNull(), self._starts()).otherwise(in_prefix)
-        return lines.select(*_PLACE, "digest", self._at(starts).alias("prefix"))
+def _prefixes(lines: DataFrame, shingle_words: int, least: Fraction) -> DataFrame:
+    """Each line's ``size``, and a ``prefix`` one token longer than what a match may lack."""
+    ordered = _with_tokens(lines, shingle_words).withColumn("tokens", _by_rarity(lines, shingle_words))
+    size = F.size("tokens").cast("bigint")
+    may_lack = F.floor(size * (least.denominator - least.numerator) / least.denominator)
+    prefix = F.slice("tokens", 1, may_lack.cast("int") + 1)
+    return ordered.select(*_PLACE, "digest", size.alias("size"), prefix.alias("prefix"))
 
 
 def _split_off_copies(prefixes: DataFrame) -> tuple[DataFrame, DataFrame]:
@@ -108,7 +98,7 @@ def _split_off_copies(prefixes: DataFrame) -> tuple[DataFrame, DataFrame]:
     doubtful = might_be_in(repeated.rows, "digest")
     is_first = F.col("first").isNull() | (F.col("first") == F.struct(*_PLACE))
     checked = repeated.attach(prefixes.where(doubtful))
-    checked = stored(checked.select(*_PLACE, F.when(is_first, F.col("prefix")).alias("prefix")), "copies")
+    checked = stored(checked.select(*_PLACE, "size", F.when(is_first, F.col("prefix")).alias("prefix")), "copies")
     firsts = prefixes.where(~doubtful).drop("digest").union(checked.where(F.col("prefix").isNotNull()))
     return firsts, checked.where(F.col("prefix").isNull()).select(*_PLACE)
 
@@ -118,23 +108,14 @@ def _at_places(rows: DataFrame, places: DataFrame) -> DataFrame:
     return rows.where(might_be_in(places.select(*_PLACE), *_PLACE))
 
 
-def _shared_tokens(firsts: DataFrame) -> tuple[LookupTable, DataFrame]:
-    """The prefix tokens that several ``lines`` have, and the places of those lines."""
-    tokens = firsts.select(*_PLACE, F.explode_outer("prefix").alias("token"))
+def _shared_tokens(firsts: DataFrame) -> DataFrame:
+    """A row per line and prefix token that other ``lines`` have too, with the tokens ``left`` there."""
+    tokens = firsts.select(*_PLACE, "size", F.posexplode_outer("prefix").alias("position", "token"))
     shared = tokens.groupBy("token").agg(F.count("*").alias("lines")).where(F.col("lines") > 1)
     shared = LookupTable(shared, "token", count="lines")
-    sharing = shared.attach(tokens.where(might_be_in(shared.rows, "token")), "left_semi")
-    return shared, stored(sharing.select(*_PLACE).distinct(), "sharing-lines")
-
-
-def _members(sets: DataFrame, shared: LookupTable, least: Fraction) -> DataFrame:
-    """A row per line and shared prefix token, with the line's ``size`` and the tokens ``left`` there."""
-    prefix = F.slice("tokens", 1, _may_lack(F.size("tokens"), least) + 1)
-    size = F.size("tokens").cast("bigint").alias("size")
-    tokens = sets.select(*_PLACE, size, prefix.alias("prefix"))
-    tokens = tokens.select(*_PLACE, "size", F.posexplode("prefix").alias("position", "token"))
+    members = shared.attach(tokens.where(might_be_in(shared.rows, "token")), "inner")
     left = (F.col("size") - F.col("position")).alias("left")
-    return stored(shared.attach(tokens, "inner").select(*_PLACE, "size", "token", "lines", left), "members")
+    return stored(members.select(*_PLACE, "size", "token", "lines", left), "shared-tokens")
 
 
 def _reaches(overlap: Column, least: Fraction) -> Column:
@@ -204,13 +185,12 @@ def repeated_lines(docs: DataFrame, threshold: float = 0.8, shingle_words: int =
     if not 0 < threshold <= 1:
         raise ValueError("threshold must be above 0 and at most 1")
     least, lines = Fraction(threshold).limit_denominator(10_000), _lines(docs)
-    tokens = _Tokens(lines, shingle_words)
-    with scratch_table(tokens.prefixes(lines, least)) as prefixes:
+    with scratch_table(_prefixes(lines, shingle_words, least)) as prefixes:
         firsts, copies = _split_off_copies(prefixes)
-        shared, sharing = _shared_tokens(firsts)
-    sets = tokens.sets(_at_places(lines, sharing))
-    sets = stored(sets.join(sharing.hint("shuffle_hash"), list(_PLACE), "left_semi"), "token-sets")
-    return copies.union(_similar_lines(_members(sets, shared, least), sets, least))
+        members = _shared_tokens(firsts)
+    involved = _at_places(lines, members.select(*_PLACE).distinct())
+    sets = stored(_with_tokens(involved, shingle_words).drop("digest"), "token-sets")
+    return copies.union(_similar_lines(members, sets, least))
 
 
 def dedup_lines(docs: DataFrame, threshold: float = 0.8, shingle_words: int = 5) -> DataFrame:
