@@ -12,6 +12,8 @@ from pyspark.sql import functions as F
 from tallyline.llm.corpus import read_corpus
 from tallyline.llm.license_rules import CATEGORIES, KEYWORDS, NAMES, RULES, SENTENCES, SPELLINGS
 
+# The words of a key phrase may stand on two lines of a comment.
+_KEYWORD = KEYWORDS.replace(" ", r"\W+")
 # A line break alone ends no sentence, because licence headers are wrapped. A tag's line is one.
 _TAG_LINE = r"(?im)^[^\w\n]{0,12}(?:spdx-license-identifier:|licen[cs]e:|copyright (?:\(c\)|©|\d)).*$"
 _SENTENCE_END = r"[.!?]\s+(?!\d+\.\d)|:(?<=(?i:met|conditions|restrictions):)\s|\n[^\w\n]{0,12}\n"
@@ -46,9 +48,9 @@ def _identifiers(sentence: Column) -> Column:
 def license_sentences(text: Column) -> Column:
     """The identifiers of a text's legal sentences, in order. Most texts take one search."""
     sentences = F.split(F.regexp_replace(text, _TAG_LINE, "\n\n$0\n\n"), _SENTENCE_END)
-    legal = F.filter(sentences, lambda sentence: sentence.rlike(KEYWORDS.replace(" ", r"\W+")))
+    legal = F.filter(sentences, lambda sentence: sentence.rlike(_KEYWORD))
     identifiers = F.flatten(F.transform(F.transform(legal, _normalised), _identifiers))
-    return F.when(text.rlike(KEYWORDS), identifiers).otherwise(F.array().cast("array<string>"))
+    return F.when(text.rlike(_KEYWORD), identifiers).otherwise(F.array().cast("array<string>"))
 
 
 def licenses_of(identifiers: Column) -> Column:

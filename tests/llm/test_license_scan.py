@@ -41,7 +41,7 @@ STATEMENTS = {
     "Attribution-NonCommercial-ShareAlike 4.0.": (["CC-BY-NC-SA-4.0", "MIT"], "non-commercial"),
     "© 2020 Example. All rights reserved.": (["LicenseRef-All-Rights-Reserved"], "proprietary"),
     "Released under the MIT License. All rights reserved.": (["MIT"], "permissive"),
-    "This text is in the public domain.": (["LicenseRef-Public-Domain"], "public-domain"),
+    "# This text is in the public\n# domain.": (["LicenseRef-Public-Domain"], "public-domain"),
     "This is not licensed under the GPL.": ([], "unknown"),
     "People argue about the MIT License.": ([], "unknown"),
     "Er kam mit dem Zug.": ([], "none"),
