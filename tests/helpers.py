@@ -1,6 +1,7 @@
 """Building small tables and inspecting results."""
 
-from collections.abc import Iterator
+import uuid
+from collections.abc import Callable, Iterator
 from contextlib import contextmanager, redirect_stdout
 from datetime import datetime, timedelta
 from io import StringIO
@@ -75,3 +76,21 @@ def settings(spark: SparkSession, values: dict[str, str]) -> Iterator[None]:
     finally:
         for key, value in before.items():
             spark.conf.set(key, value)
+
+
+@contextmanager
+def counting_shuffled_records(spark: SparkSession) -> Iterator[Callable[[], int]]:
+    """Gives a function that tells how many records the jobs in the block wrote to shuffles."""
+    context, group = spark.sparkContext, uuid.uuid4().hex
+
+    def count() -> int:
+        context._jsc.sc().listenerBus().waitUntilEmpty()
+        tracker, store = context.statusTracker(), context._jsc.sc().statusStore()
+        stages = {stage for job in tracker.getJobIdsForGroup(group) for stage in tracker.getJobInfo(job).stageIds}
+        return sum(store.lastStageAttempt(stage).shuffleWriteRecords() for stage in stages)
+
+    context.setJobGroup(group, "counting shuffled records")
+    try:
+        yield count
+    finally:
+        context.setLocalProperty("spark.jobGroup.id", None)

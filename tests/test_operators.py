@@ -20,7 +20,7 @@ from tallyline.operators.ranking import MAX_PER_GROUP, top_per_group
 from tallyline.operators.sessions import sessionize
 from tallyline.operators.summaries import normalize_columns
 from tests.comparison import assert_same_rows
-from tests.helpers import at, plan_of, rows_of, settings
+from tests.helpers import at, counting_shuffled_records, plan_of, rows_of, settings
 
 KEYED = "key string, id int, value int"
 
@@ -104,6 +104,13 @@ def test_scan_carries_its_state_across_chunks(spark, as_if_large, keyed_rows):
     assert_same_rows(scanned.rows.collect(), expected)
 
 
+def test_scanning_shuffles_the_rows_once_and_only_border_keys_besides(spark, as_if_large):
+    timeline = Ordered.by(spark.range(20_000).selectExpr("id AS key", "id"), ["key"], ["id"])
+    with counting_shuffled_records(spark) as shuffled:
+        timeline.scan(previous={"before": F.col("id")}).rows.write.format("noop").mode("overwrite").save()
+    assert 20_000 <= shuffled() < 20_100
+
+
 def test_numbered_counts_through_all_chunks(spark, as_if_large):
     result = numbered(spark.range(100, numPartitions=7), [F.desc("id")])
     assert_same_rows(result.collect(), [(n, 100 - n, 100) for n in range(100)])
@@ -181,23 +188,13 @@ def test_only_floods_of_copies_are_thinned_out_of_a_table(spark, as_if_large):
     assert sorted(rows_of(thin_out_floods(rows, "id"))) == [(1,), (2,), (2,), (3,)]
 
 
-def shuffled_records(spark, group: str) -> int:
-    """What all stages of the jobs in a job group wrote to shuffles."""
-    context = spark.sparkContext._jsc.sc()
-    context.listenerBus().waitUntilEmpty()
-    tracker = spark.sparkContext.statusTracker()
-    stages = {stage for job in tracker.getJobIdsForGroup(group) for stage in tracker.getJobInfo(job).stageIds}
-    return sum(context.statusStore().lastStageAttempt(stage).shuffleWriteRecords() for stage in stages)
-
-
 def test_a_deep_search_does_not_shuffle_the_graph_that_it_never_reaches(spark):
     chain = spark.range(40).selectExpr("concat('p', id) AS src", "concat('p', id + 1) AS dst")
     island = spark.range(50_000).selectExpr("concat('x', id) AS src", "concat('x', id * 7 % 50000) AS dst")
-    spark.sparkContext.setJobGroup("deep search", "")
-    found = graphs.shortest_paths(chain.union(island), "p0")
-    spark.sparkContext.setLocalProperty("spark.jobGroup.id", None)
+    with counting_shuffled_records(spark) as shuffled:
+        found = graphs.shortest_paths(chain.union(island), "p0")
     # Finding the start may pass over the edges once; the forty levels add next to nothing.
-    assert shuffled_records(spark, "deep search") < 110_000
+    assert shuffled() < 110_000
     expected = [(f"p{depth}", depth, f"p{depth - 1}" if depth else None) for depth in range(41)]
     assert_same_rows(found.dropna(subset="depth").collect(), expected)
     assert found.count() == 50_041
