@@ -6,12 +6,13 @@ import pytest
 from pyspark.sql import functions as F
 
 from tallyline.operators import joins
+from tallyline.plans.catalog import artists, popularity
 from tallyline.plans.catalog.profile import column_profile
-from tallyline.plans.catalog.updates import falling_stream_totals
+from tallyline.plans.catalog.updates import falling_stream_totals, track_history, weekly_stream_chart
 from tallyline.plans.clients import behaviour, journeys
-from tallyline.plans.logs.delivery import server_silences
+from tallyline.plans.logs.delivery import log_delivery_health, server_silences
 from tallyline.plans.logs.servers import server_error_outliers
-from tallyline.plans.traffic import content, networks, searches, volume
+from tallyline.plans.traffic import content, links, networks, origins, searches, volume
 from tallyline.plans.traffic.crawls import crawl_coverage
 from tests.comparison import assert_same_rows
 from tests.helpers import at, request, rows_of, table, tracks
@@ -159,6 +160,136 @@ def test_crawl_coverage(requests):
     ]
 
 
+def test_a_top_url_knows_its_place_far_down_the_day_before(requests):
+    rows = requests(*((0, {"url": url}) for url in ("/a", "/a", "/b", "/c")), (86400, {"url": "/c"}))
+    assert_same_rows(
+        content.daily_top_urls(rows, k=1).collect(),
+        [(DAY, 1, "/a", 2, 0.5, None), (date(2024, 4, 1), 1, "/c", 1, 1.0, 3)],
+    )
+
+
+def test_routes_fold_only_whole_numbers(requests):
+    sized = [(0, {"url": f"/p/{size}?x", "bytes": size}) for size in range(1, 21)]
+    rows = requests(*sized, (0, {"url": "/p/7", "bytes": None, "status": 599}), (0, {"url": "/p/7a", "status": 600}))
+    assert sorted(rows_of(content.route_health(rows))) == [
+        ("/p/7a", 1, 0, 0, 0, 0, 1, 1, 1),
+        ("/p/{id}", 21, 20, 0, 0, 1, 10, 19, 20),
+    ]
+
+
+def test_the_path_tree_ignores_doubled_slashes(requests):
+    rows = requests(*((0, {"url": url}) for url in ("//a//b/", "/a?/c", "/..", "/", "no-slash")))
+    assert sorted(rows_of(content.path_tree_totals(rows))) == [
+        ("/", 0, 4, 4, 2, None),
+        ("/..", 1, 1, 1, 0, 0.25),
+        ("/a", 1, 2, 2, 1, 0.5),
+        ("/a/b", 2, 1, 1, 0, 0.5),
+    ]
+
+
+def test_referers_and_agents_are_sorted_into_kinds(requests):
+    referers = ("HTTPS://WWW.Shop.Example:443/", "http://www.www.a#b", "shop.example/", "http:///", "-", None)
+    agents = ("Robot/1 Mobile", "X (mobile; TABLET)", "X/2 desktop", "curl/8", "-", None)
+    rows = requests(*((0, {"referer": referer, "user_agent": agent}) for referer, agent in zip(referers, agents)))
+    assert_same_rows(
+        rows_of(origins.referer_hosts(rows), "source", "host", "requests"),
+        [("internal", "shop.example", 1), ("external", "www.a", 1), ("invalid", None, 2), ("direct", None, 2)],
+    )
+    assert_same_rows(
+        rows_of(origins.agent_traffic(rows), "kind", "product", "requests"),
+        [("crawler", "Robot", 1), ("tablet", "X", 1), ("desktop", "X", 1), ("other", "curl", 1), ("none", None, 2)],
+    )
+
+
+def test_a_week_of_clients_and_their_cohorts(requests):
+    rows = requests(*((86400 * day, {"ip": ip}) for day, ip in [(0, "a"), (0, "b"), (6, "c"), (7, "b")]))
+    assert sorted(rows_of(volume.daily_traffic(rows), "day", "clients", "new_clients", "clients_7d")) == [
+        (DAY, 2, 2, 2),
+        (date(2024, 4, 6), 1, 1, 3),
+        (date(2024, 4, 7), 1, 0, 2),
+    ]
+    assert sorted(rows_of(behaviour.client_retention(rows))) == [
+        (DAY, 0, 2, 2, 1.0),
+        (DAY, 7, 2, 1, 0.5),
+        (date(2024, 4, 6), 0, 1, 1, 1.0),
+    ]
+
+
+def test_an_incident_crosses_midnight_and_needs_a_fifth_of_errors(requests):
+    def slot(second: int, status: int, others: int) -> list[tuple[int, dict]]:
+        return [(second, {"status": status})] * 2 + [(second, {})] * others
+
+    rows = requests(*slot(-1, 503, 8), *slot(0, 500, 0), *slot(600, 500, 9))
+    assert rows_of(volume.error_incidents(rows)) == [(at(-600), at(600), 12, 4, 1, 500)]
+
+
+def test_heavy_users_end_once_80_percent_is_reached(requests):
+    rows = requests(*((0, {"ip": ip, "bytes": size}) for ip, size in zip("abcd", (40, 40, 20, -5))))
+    result = rows_of(behaviour.bandwidth_concentration(rows), "position", "ip", "cumulative_share", "heavy")
+    assert sorted(result) == [(1, "a", 0.4, True), (2, "b", 0.8, True), (3, "c", 1.0, False), (4, "d", 1.0, False)]
+
+
+def test_visits_begin_move_and_end(requests):
+    views = [(0, "/"), (5, "/api/x"), (1800, "/p/1"), (3601, "/")]
+    rows = requests(*((second, {"url": url}) for second, url in views))
+    assert sorted(rows_of(journeys.landing_pages(rows))) == [("/", 2, 1, 1, 1.5), ("/p/1", 0, 1, 0, None)]
+    assert_same_rows(
+        journeys.page_transitions(rows).collect(),
+        [("/", "/p/{id}", 1, 0.5, 1800.0), ("/", None, 1, 0.5, None), ("/p/{id}", None, 1, 1.0, None)],
+    )
+
+
+def test_a_broken_link_knows_when_its_target_last_worked(requests):
+    broken = {"url": "/old?x", "status": 404}
+    rows = requests((1, {"url": "/old"}), (2, broken | {"referer": f"{SHOP}/a?y"}), (3, broken))
+    assert rows_of(links.broken_links(rows)) == [("/a", "/old", 1, 1, at(2), at(1))]
+
+
+def test_credits_are_split_into_artists(spark):
+    catalog = tracks(
+        spark,
+        {"track_name": "Song  One", "artists_name": " A,B ,A,", "streams": 10},
+        {"track_name": "Other", "artists_name": "A", "streams": 10},
+        {"track_name": " song one", "artists_name": "b, a"},
+    )
+    assert sorted(rows_of(artists.artist_totals(catalog))) == [
+        ("A", 2, 1, 20, 15.0, 1),
+        ("B", 1, 0, 10, 5.0, 1),
+        ("a", 1, 0, None, None, 3),
+        ("b", 1, 0, None, None, 3),
+    ]
+    assert sorted(rows_of(artists.artist_collaborations(catalog))) == [("A", "B", 1, 10, 0.5), ("a", "b", 1, None, 1.0)]
+    assert sorted(rows_of(artists.track_duplicates(catalog))) == [(1, 1, 2, 10), (3, 1, 2, 10)]
+
+
+def test_equal_tracks_share_the_frontier_but_not_a_decile(spark):
+    values = [(50, 50, 5), (50, 50, 5), (50, 49, 5), (0, 100, 0), (101, 100, 9)]
+    catalog = tracks(spark, *(dict(zip(("danceability_percent", "energy_percent", "streams"), v)) for v in values))
+    assert sorted(rows_of(popularity.club_frontier(catalog), "track_id")) == [(1,), (2,), (4,)]
+    deciles = rows_of(popularity.stream_deciles(catalog), "decile", "max_streams")
+    assert sorted(deciles) == [(1, 9), (3, 5), (5, 5), (7, 5), (9, 0)]
+
+
+def test_versions_and_weekly_gains_follow_the_time_of_each_update(spark):
+    changes = [
+        (86400, {"in_playlists": 2, "streams": 12}),
+        (1, {"track_name": "brief", "streams": 15}),
+        (1, {"track_name": "first"}),
+        (90000, {"removed": True}),
+    ]
+    rows = [{"update_id": n, "track_id": 1, "updated_at": at(time), **new} for n, (time, new) in enumerate(changes)]
+    catalog, updates = tracks(spark, {"track_name": "first", "streams": 10}), table(spark, "track_updates", rows)
+    assert sorted(rows_of(track_history(catalog, updates))) == [
+        (1, 1, None, at(86400), "first", None, False),
+        (1, 2, at(86400), at(90000), "first", 2, False),
+        (1, 3, at(90000), None, "first", 2, True),
+    ]
+    assert sorted(rows_of(weekly_stream_chart(catalog, updates))) == [
+        (date(2024, 3, 25), 1, 1, "first", 5, None),
+        (date(2024, 4, 1), 1, 1, "first", -3, 1),
+    ]
+
+
 def log(spark, *lines: tuple[str, float, int]):
     """Made-up lines from a server, the second of their arrival and a status."""
     text = '192.0.2.1 - - [31/Mar/2024:02:30:00 +0000] "GET / HTTP/1.1" {} 5 "-" "-"'
@@ -175,6 +306,12 @@ def test_a_silence_is_longer_than_an_hour_and_excludes_its_ends(spark):
     assert rows_of(server_silences(lines)) == [("a", at(3600), at(7201), 1)]
 
 
+def test_a_lag_of_exactly_600_seconds_is_not_late(spark):
+    written = 9000
+    lines = log(spark, ("a", written + 600, 200), ("a", written + 601, 200), ("a", written, 99))
+    assert rows_of(log_delivery_health(lines.union(lines))) == [("a", DAY, 3, 3, 1, 1, 600.5, 601.0)]
+
+
 def test_one_failing_server_stands_out(spark):
     lines = log(spark, *[("bad", 0, 503)] * 10, *[("good", 0, 200)] * 10)
     result = server_error_outliers(lines).drop("day", "requests", "errors").collect()
