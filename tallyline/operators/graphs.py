@@ -9,7 +9,7 @@ from contextlib import contextmanager
 from functools import reduce
 from math import log
 
-from pyspark.sql import Column, DataFrame, Observation
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tallyline.operators import joins
@@ -159,13 +159,12 @@ def page_rank(edges: DataFrame, damping: float = 0.85, tolerance: float = 1e-3)
 
 
 class _Nodes:
-    """A stored set of distinct nodes, measured while it was written."""
+    """A stored and measured set of distinct nodes."""
 
     def __init__(self, rows: DataFrame):
-        spark, seen = rows.sparkSession, Observation()
-        size = F.coalesce(F.sum(F.octet_length("node") + _BYTES_PER_NODE), F.lit(0))
-        self.rows = store_table(rows.observe(seen, size.alias("bytes")), scratch_path(spark, "nodes"))
-        self.bytes = seen.get["bytes"]
+        spark = rows.sparkSession
+        self.rows = store_table(rows, scratch_path(spark, "nodes"))
+        self.bytes = measure(self.rows, size=F.sum(F.octet_length("node") + _BYTES_PER_NODE)).size or 0
         self._is_small = self.bytes <= broadcast_limit(spark)
 
     def among(self, rows: DataFrame) -> DataFrame:

@@ -9,7 +9,7 @@ import logging
 from functools import reduce
 from operator import or_
 
-from pyspark.sql import Column, DataFrame, Observation, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tallyline.functions.csv_fields import clean_header, split_fields, unquote
@@ -91,9 +91,7 @@ def _store_refusals(headers: DataFrame, path: str | None) -> None:
     path = path or scratch_path(headers.sparkSession, "refused")
     clashing = F.filter("columns", lambda column: column["clash"])["raw_name"]
     refused = headers.select("file_id", clashing.alias("headers")).where(F.size("headers") > 0)
-    seen = Observation()
-    store_table(refused.observe(seen, F.count("*").alias("files")), path)
-    if files := seen.get["files"]:
+    if files := store_table(refused, path).count():
         logger.warning("Refused %d files whose headers clean to the same name; see %s", files, path)
 
 

@@ -9,7 +9,7 @@ from concurrent.futures import ThreadPoolExecutor
 from functools import reduce
 
 from pyspark import inheritable_thread_target
-from pyspark.sql import DataFrame, Observation, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tallyline.functions.music import club_score, tempo_range
@@ -112,13 +112,12 @@ def run_track_report(
     Only the six results outlast the call. Files that were refused are listed in ``refused``.
     """
     with file_lines(spark, csv_paths) as lines:
-        parsed, seen = load_tracks(lines, f"{output_dir}/refused"), Observation()
-        read = parsed.select(*_REPORTED).observe(seen, F.count("*").alias("tracks"))
-        with scratch_table(read) as tracks, ThreadPoolExecutor() as pool:
+        parsed = load_tracks(lines, f"{output_dir}/refused").select(*_REPORTED)
+        with scratch_table(parsed) as tracks, ThreadPoolExecutor() as pool:
+            logger.info("Read %d tracks with the schema\n%s", tracks.count(), tracks.schema.treeString())
             reports = track_reports(tracks)
             keep = inheritable_thread_target(spark)(checkpoint)
             reports = dict(zip(reports, pool.map(keep, [report.coalesce(1) for report in reports.values()])))
-    logger.info("Read %d tracks with the schema\n%s", seen.get["tracks"], read.schema.treeString())
     folders = export_reports(reports, output_dir, only=export)
     logger.info("Wrote %s", ", ".join(folders.values()))
     return reports
