@@ -4,6 +4,9 @@ This is an exact set-similarity join (Xiao et al., "Efficient similarity joins f
 detection", 2008) in built-in functions only. A line is the set of its word shingles, ordered from
 rare to common. Two similar lines share one of their first few tokens, so only those prefixes are
 joined, and length and position rule out most pairs before their Jaccard similarity is computed.
+
+With ``use_arrow``, the shingles are hashed and ordered by :mod:`tallyline.llm.line_shingles` instead.
+That gives the same result for less CPU time, but needs Python on the executors.
 """
 
 from fractions import Fraction
@@ -13,16 +16,15 @@ from operator import or_
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tallyline.llm import line_shingles
 from tallyline.llm.corpus import identified, read_corpus, stored
+from tallyline.llm.line_shingles import CELLS, COUNTED_BITS
 from tallyline.llm.sieves import might_be_in
 from tallyline.operators.joins import LookupTable, lookup
 from tallyline.operators.lineage import scratch_table
 
 _PLACE = ("doc_id", "line_no")
 _EARLIER = ("earlier_doc_id", "earlier_line_no")
-# Tokens are counted by this many low bits of their hash. Any fixed order keeps the join exact.
-_COUNTED_BITS = 16
-_CELLS = 1 << _COUNTED_BITS
 # The lines that share a token are tried in waves: this many first, then so many times more.
 _FIRST_WAVE, _WAVE_GROWTH = 4, 16
 # Within a wave, about this many of them share a join key.
@@ -68,21 +70,26 @@ def _by_rarity(lines: DataFrame, shingle_words: int) -> Column:
     For counting, the shingles are exploded, because Spark compiles no code for a lambda function.
     """
     starts = _with_words(lines, shingle_words).select("hashes", F.posexplode_outer("firsts").alias("at", "first"))
-    cells = _token(F.col("first"), F.col("at"), shingle_words).bitwiseAND(_CELLS - 1)
+    cells = _token(F.col("first"), F.col("at"), shingle_words).bitwiseAND(CELLS - 1)
     counts = dict(starts.groupBy(cells).count().collect())
-    rarest_first = sorted(range(_CELLS), key=lambda cell: counts.get(cell, 0))
-    rank_of = {cell: rank - _CELLS // 2 for rank, cell in enumerate(rarest_first)}
-    ranks = F.split(F.lit(",".join(str(rank_of[cell]) for cell in range(_CELLS))), ",").cast("array<bigint>")
+    rarest_first = sorted(range(CELLS), key=lambda cell: counts.get(cell, 0))
+    rank_of = {cell: rank - CELLS // 2 for rank, cell in enumerate(rarest_first)}
+    ranks = F.split(F.lit(",".join(str(rank_of[cell]) for cell in range(CELLS))), ",").cast("array<bigint>")
 
     def recode(token: Column) -> Column:
-        rank = F.get(ranks, token.bitwiseAND(_CELLS - 1).cast("int"))
-        return F.shiftleft(rank, 64 - _COUNTED_BITS).bitwiseOR(F.shiftrightunsigned(token, _COUNTED_BITS))
+        rank = F.get(ranks, token.bitwiseAND(CELLS - 1).cast("int"))
+        return F.shiftleft(rank, 64 - COUNTED_BITS).bitwiseOR(F.shiftrightunsigned(token, COUNTED_BITS))
 
     return F.sort_array(F.array_distinct(F.transform("tokens", recode)))
 
 
-def _prefixes(lines: DataFrame, shingle_words: int, least: Fraction) -> DataFrame:
+def _token_sets(lines: DataFrame, shingle_words: int) -> DataFrame:
+    return _with_tokens(lines, shingle_words).drop("digest")
+
+
+def _prefixes(docs: DataFrame, shingle_words: int, least: Fraction) -> DataFrame:
     """Each line's ``size``, and a ``prefix`` one token longer than what a match may lack."""
+    lines = _lines(docs)
     ordered = _with_tokens(lines, shingle_words).withColumn("tokens", _by_rarity(lines, shingle_words))
     size = F.size("tokens").cast("bigint")
     may_lack = F.floor(size * (least.denominator - least.numerator) / least.denominator)
@@ -174,7 +181,9 @@ def _similar_lines(members: DataFrame, sets: DataFrame, least: Fraction) -> Data
     return matched
 
 
-def repeated_lines(docs: DataFrame, threshold: float = 0.8, shingle_words: int = 5) -> DataFrame:
+def repeated_lines(
+    docs: DataFrame, threshold: float = 0.8, shingle_words: int = 5, use_arrow: bool = False
+) -> DataFrame:
     """``doc_id`` and ``line_no``, from 0, of each line that matches an earlier one.
 
     ``docs`` must have unique ids. Lines are ordered by ``doc_id`` and then by position, and the
@@ -184,16 +193,17 @@ def repeated_lines(docs: DataFrame, threshold: float = 0.8, shingle_words: int =
     """
     if not 0 < threshold <= 1:
         raise ValueError("threshold must be above 0 and at most 1")
-    least, lines = Fraction(threshold).limit_denominator(10_000), _lines(docs)
-    with scratch_table(_prefixes(lines, shingle_words, least)) as prefixes:
+    least = Fraction(threshold).limit_denominator(10_000)
+    prefixes_of, sets_of = (line_shingles.prefixes, line_shingles.token_sets) if use_arrow else (_prefixes, _token_sets)
+    with scratch_table(prefixes_of(docs, shingle_words, least)) as prefixes:
         firsts, copies = _split_off_copies(prefixes)
         members = _shared_tokens(firsts)
-    involved = _at_places(lines, members.select(*_PLACE).distinct())
-    sets = stored(_with_tokens(involved, shingle_words).drop("digest"), "token-sets")
+    involved = _at_places(_lines(docs), members.select(*_PLACE).distinct())
+    sets = stored(sets_of(involved, shingle_words), "token-sets")
     return copies.union(_similar_lines(members, sets, least))
 
 
-def dedup_lines(docs: DataFrame, threshold: float = 0.8, shingle_words: int = 5) -> DataFrame:
+def dedup_lines(docs: DataFrame, threshold: float = 0.8, shingle_words: int = 5, use_arrow: bool = False) -> DataFrame:
     """Take the :func:`repeated_lines` out of ``text``, and add ``n_lines`` and ``n_removed_lines``.
 
     Blank lines are neither counted nor removed. A null text stays null, and a document that loses
@@ -201,7 +211,7 @@ def dedup_lines(docs: DataFrame, threshold: float = 0.8, shingle_words: int = 5)
     once. Columns named like the two counts are replaced, and all others kept.
     """
     docs = identified(docs.drop("n_lines", "n_removed_lines"))
-    places = repeated_lines(docs.select("doc_id", "text"), threshold, shingle_words)
+    places = repeated_lines(docs.select("doc_id", "text"), threshold, shingle_words, use_arrow)
     removals = places.groupBy("doc_id").agg(F.collect_list("line_no").alias("removed"))
     # Most documents lose some boilerplate, so this list grows with the corpus and is not broadcast.
     joined = docs.select("doc_id", F.struct("*").alias("document"))
@@ -223,4 +233,4 @@ def dedup_lines(docs: DataFrame, threshold: float = 0.8, shingle_words: int = 5)
 
 def query_line_dedup(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every document without the lines that repeat earlier ones."""
-    return dedup_lines(read_corpus(spark, data_dir).select("doc_id", "text"))
+    return dedup_lines(read_corpus(spark, data_dir).select("doc_id", "text"), use_arrow=True)

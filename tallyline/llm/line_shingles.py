@@ -1,0 +1,150 @@
+"""The shingle sets and prefixes of lines, computed with NumPy inside tasks.
+
+Spark interprets lambda functions, which makes hashing and ordering the shingles the dearest step of
+:mod:`tallyline.llm.line_dedup`. This module does that step alone, on Arrow batches.
+"""
+
+from collections.abc import Iterator
+from fractions import Fraction
+
+import numpy as np
+import pyarrow as pa
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+from tallyline.llm.texts import Columns, Texts, Words, binary_array, map_texts, offsets_of, ranges
+
+# Tokens are counted by this many low bits of their hash. Any fixed order keeps the join exact.
+COUNTED_BITS = 16
+CELLS = 1 << COUNTED_BITS
+
+# The increment and the two multipliers of the SplitMix64 generator.
+_STEP = np.uint64(0x9E3779B97F4A7C15)
+_MULTIPLIERS = np.uint64(0xBF58476D1CE4E5B9), np.uint64(0x94D049BB133111EB)
+_LOW_BYTES = np.array([(1 << 8 * count) - 1 for count in range(9)], np.uint64)
+
+_Chunks = Iterator[tuple[Texts, pa.RecordBatch]]
+
+
+def _mixed(values: np.ndarray) -> np.ndarray:
+    """Scramble 64-bit values one to one."""
+    values = values ^ (values >> np.uint64(30))
+    for multiplier, shift in zip(_MULTIPLIERS, (27, 31)):
+        values *= multiplier
+        values ^= values >> np.uint64(shift)
+    return values
+
+
+def _word_hashes(texts: Texts, words: Words) -> np.ndarray:
+    """Hash every word whole, eight bytes at a time."""
+    eights = np.ndarray(len(texts.data), "<u8", np.append(texts.data, np.zeros(8, np.uint8)), strides=(1,))
+    lengths = words.ends - words.starts
+    hashes = _mixed(eights[words.starts] & _LOW_BYTES.take(lengths, mode="clip"))
+    hashes += lengths.view(np.uint64) * _STEP
+
+    long = np.flatnonzero(lengths > 8)
+    n_pieces = (lengths[long] - 1) >> 3
+    skipped = ranges(np.ones_like(long), n_pieces) << 3
+    owners = np.repeat(long, n_pieces)
+    pieces = eights[words.starts[owners] + skipped] & _LOW_BYTES.take(lengths[owners] - skipped, mode="clip")
+    placed = _mixed(_mixed(pieces) + skipped.view(np.uint64) * _STEP)
+    hashes[long] += np.add.reduceat(placed, offsets_of(n_pieces)[:-1])
+    return hashes
+
+
+def _shingles(lines: Texts, width: int) -> tuple[np.ndarray, np.ndarray]:
+    """The hashes of all lines' shingles, and how many each line has. A short line is one shingle."""
+    words = Words(lines)
+    # Zeros after each line keep its shingles from reaching into the next.
+    starts = words.offsets + np.arange(len(lines) + 1) * (width - 1)
+    padded = np.zeros(starts[-1] + width - 1, np.uint64)
+    padded[ranges(starts[:-1], words.counts)] = _word_hashes(lines, words)
+    folded = padded[: starts[-1]].copy()
+    for step in range(1, width):
+        folded *= _STEP
+        folded += padded[step : starts[-1] + step]
+    counts = np.maximum(words.counts - (width - 1), words.counts > 0)
+    return _mixed(folded[ranges(starts[:-1], counts)]), counts
+
+
+def _cells(tokens: np.ndarray) -> np.ndarray:
+    return tokens.view(np.int64) & (CELLS - 1)
+
+
+def _sorted_sets(tokens: np.ndarray, counts: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Sort each run of ``counts`` tokens and drop its repeats. No run may be empty."""
+    offsets = offsets_of(counts)
+    for start, end in zip(offsets[:-1].tolist(), offsets[1:].tolist()):
+        tokens[start:end].sort()
+    is_new = np.ones(len(tokens), bool)
+    is_new[1:] = tokens[1:] != tokens[:-1]
+    is_new[offsets[:-1]] = True
+    return tokens[is_new], np.add.reduceat(is_new, offsets[:-1], dtype=np.int64)
+
+
+def _digests(tokens: np.ndarray, starts: np.ndarray) -> pa.Array:
+    """Sixteen bytes for each set of tokens."""
+    sums = np.column_stack([np.add.reduceat(part, starts) for part in (tokens, _mixed(tokens))])
+    return binary_array(sums.ravel().view(np.uint8), np.arange(len(starts) + 1) * 16)
+
+
+def _lists(tokens: np.ndarray, counts: np.ndarray) -> pa.Array:
+    return pa.ListArray.from_arrays(offsets_of(counts).astype(np.int32), tokens.view(np.int64))
+
+
+def _place_schema(rows: DataFrame) -> str:
+    return f"doc_id {rows.schema['doc_id'].dataType.simpleString()}, line_no int"
+
+
+def _rarity_ranks(docs: DataFrame, shingle_words: int) -> np.ndarray:
+    """The rank of each cell, from the one with the fewest shingles in all of ``docs``."""
+
+    def count(chunks: _Chunks) -> Iterator[Columns]:
+        counts = np.zeros(CELLS, np.int64)
+        for texts, _ in chunks:
+            counts += np.bincount(_cells(_shingles(texts.lines()[0], shingle_words)[0]), minlength=CELLS)
+        yield {"cell": np.arange(CELLS, dtype=np.int32), "shingles": counts}
+
+    parts = map_texts(docs, "cell int, shingles bigint", count).where(F.col("shingles") > 0)
+    totals = np.zeros(CELLS, np.int64)
+    for cell, shingles in parts.groupBy("cell").sum("shingles").collect():
+        totals[cell] = shingles
+    return np.argsort(np.argsort(totals, kind="stable")).astype(np.uint16)
+
+
+def prefixes(docs: DataFrame, shingle_words: int, least: Fraction) -> DataFrame:
+    """The ``digest``, ``size`` and rarest-first ``prefix`` of the shingle set of each line with a word."""
+    docs = docs.select("doc_id", F.lower("text").alias("text"))
+    ranks = _rarity_ranks(docs, shingle_words)
+
+    def order(chunks: _Chunks) -> Iterator[Columns]:
+        high_bits = ranks.astype(np.uint64) << np.uint64(64 - COUNTED_BITS)
+        for texts, batch in chunks:
+            lines, owners = texts.lines()
+            tokens, counts = _shingles(lines, shingle_words)
+            filled = np.flatnonzero(counts)
+            recoded = high_bits[_cells(tokens)] | (tokens >> np.uint64(COUNTED_BITS))
+            tokens, sizes = _sorted_sets(recoded, counts[filled])
+            starts = offsets_of(sizes)[:-1]
+            lengths = sizes * (least.denominator - least.numerator) // least.denominator + 1
+            yield {
+                "doc_id": batch["doc_id"].take(owners[filled]),
+                "line_no": filled - np.searchsorted(owners, owners[filled]),
+                "digest": _digests(tokens, starts),
+                "size": sizes,
+                "prefix": _lists(tokens[ranges(starts, lengths)], lengths),
+            }
+
+    return map_texts(docs, f"{_place_schema(docs)}, digest binary, size bigint, prefix array<bigint>", order, "doc_id")
+
+
+def token_sets(lines: DataFrame, shingle_words: int) -> DataFrame:
+    """The ``tokens`` of each ``line``, repeats included."""
+
+    def shingle(chunks: _Chunks) -> Iterator[Columns]:
+        for texts, batch in chunks:
+            tokens = _lists(*_shingles(texts, shingle_words))
+            yield {"doc_id": batch["doc_id"], "line_no": batch["line_no"], "tokens": tokens}
+
+    lines = lines.select("doc_id", "line_no", F.lower("line").alias("text"))
+    return map_texts(lines, f"{_place_schema(lines)}, tokens array<bigint>", shingle, "doc_id", "line_no")

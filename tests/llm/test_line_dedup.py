@@ -26,8 +26,13 @@ def repeats(texts: list[str | None], percent: int = 80, width: int = 5) -> set[t
     return found
 
 
+@pytest.fixture(params=[False, True], ids=["built_in", "arrow"])
+def use_arrow(request) -> bool:
+    return request.param
+
+
 @pytest.mark.parametrize(("percent", "width"), [(80, 5), (60, 1)])
-def test_families_of_edited_lines_match_brute_force(spark, percent, width):
+def test_families_of_edited_lines_match_brute_force(spark, percent, width, use_arrow):
     draw, lines = random.Random(5), []
     for _ in range(500):
         size = draw.choice([3, 8, 13, 30, 49, 100])
@@ -37,15 +42,16 @@ def test_families_of_edited_lines_match_brute_force(spark, percent, width):
         lines.append(line)
     texts = ["\n".join(lines[at : at + 5]) for at in range(0, len(lines), 5)]
     expected = repeats(texts, percent, width)
-    assert sorted(rows_of(repeated_lines(documents(spark, texts), percent / 100, width))) == sorted(expected)
+    found = repeated_lines(documents(spark, texts), percent / 100, width, use_arrow)
+    assert sorted(rows_of(found)) == sorted(expected)
     assert 100 < len(expected) < 480
 
 
-def test_odd_rows_and_a_similarity_exactly_at_the_threshold(spark, as_if_large):
+def test_odd_rows_and_a_similarity_exactly_at_the_threshold(spark, as_if_large, use_arrow):
     line = prose(9, 14)
     texts = [*ODD_TEXTS, line, f"new\n{line.rsplit(' ', 2)[0]}\n\n{line.rsplit(' ', 5)[0]}", "TWO\twords\r"]
     docs = with_clutter(with_odd_ids(documents(spark, texts)), "n_lines", "tokens")
-    result, removed = dedup_lines(docs), repeats(texts)
+    result, removed = dedup_lines(docs, use_arrow=use_arrow), repeats(texts)
     assert {(13, 1), (14, 0)} <= removed and (13, 3) not in removed
     expected = {}
     for doc_id, text in enumerate(texts):
@@ -77,5 +83,14 @@ def test_a_sieve_passes_all_keys_and_few_others(spark):
     assert passed >= set(range(0, 50_000, 50)) and len(passed) < 1500
 
 
-def test_an_empty_table(spark):
-    assert dedup_lines(documents(spark, [])).isEmpty()
+def test_every_byte_of_a_word_counts_and_case_does_not(spark):
+    word = "abcdefgh" * 3 + "ij"
+    changed = [f"{word[:at]}z{word[at + 1 :]}" for at in range(len(word))]
+    others = [word[:8], word[:9], f"{word}\x00", "aaaaaaaabbbbbbbbcccccccc", "aaaaaaaaccccccccbbbbbbbb", "école"]
+    texts = [word, *changed, *others, word.upper(), " ÉCOLE\r"]
+    found = repeated_lines(documents(spark, texts), use_arrow=True)
+    assert sorted(rows_of(found)) == [(len(texts) - 2, 0), (len(texts) - 1, 0)]
+
+
+def test_an_empty_table(spark, use_arrow):
+    assert dedup_lines(documents(spark, []), use_arrow=use_arrow).isEmpty()
