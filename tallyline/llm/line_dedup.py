@@ -5,8 +5,9 @@ detection", 2008) in built-in functions only. A line is the set of its word shin
 rare to common. Two similar lines share one of their first few tokens, so only those prefixes are
 joined, and length and position rule out most pairs before their Jaccard similarity is computed.
 
-With ``use_arrow``, the shingles are hashed and ordered by :mod:`tallyline.llm.line_shingles` instead.
-That gives the same result for less CPU time, but needs Python on the executors.
+Hashing and ranking every shingle is dear, and most lines resemble no other. The prefix filter is
+exact under any fixed order of the tokens, so it is first applied in an order that needs only a
+fifth of the shingles. The lines that it cannot clear are those that enter the join.
 """
 
 from fractions import Fraction
@@ -16,15 +17,19 @@ from operator import or_
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tallyline.llm import line_shingles
 from tallyline.llm.corpus import identified, read_corpus, stored
-from tallyline.llm.line_shingles import CELLS, COUNTED_BITS
 from tallyline.llm.sieves import might_be_in
 from tallyline.operators.joins import LookupTable, lookup
 from tallyline.operators.lineage import scratch_table
 
 _PLACE = ("doc_id", "line_no")
 _EARLIER = ("earlier_doc_id", "earlier_line_no")
+_DIGEST = ("digest_high", "digest_low")
+# Tokens are counted by this many low bits of their hash. Any fixed order keeps the join exact.
+_COUNTED_BITS = 16
+_CELLS = 1 << _COUNTED_BITS
+# Probes are so long that similar lines share this many. One common phrase then makes no suspect.
+_SHARED_PROBES = 3
 # The lines that share a token are tried in waves: this many first, then so many times more.
 _FIRST_WAVE, _WAVE_GROWTH = 4, 16
 # Within a wave, about this many of them share a join key.
@@ -32,7 +37,8 @@ _LINES_PER_TILE = 64
 
 
 def _has_word(line: Column) -> Column:
-    return line.rlike(r"\S")
+    """Most lines show it by their first character, which saves decoding them."""
+    return (F.ascii(line) > ord(" ")) | line.rlike(r"\S")
 
 
 def _lines(docs: DataFrame) -> DataFrame:
@@ -47,11 +53,12 @@ def _normalised(line: Column) -> Column:
 
 
 def _with_words(lines: DataFrame, shingle_words: int) -> DataFrame:
-    """A 128-bit ``digest`` of each line, the ``hashes`` of its words, and those that begin a shingle."""
+    """A 128-bit digest of each line, the ``hashes`` of its words, and those that begin a shingle."""
     lines = lines.withColumn("line", _normalised(F.col("line")))
     lines = lines.withColumn("hashes", F.transform(F.split("line", " "), lambda word: F.xxhash64(word)))
     firsts = F.slice("hashes", 1, F.greatest(F.size("hashes") - (shingle_words - 1), F.lit(1)))
-    return lines.select(*_PLACE, F.unhex(F.md5("line")).alias("digest"), "hashes", firsts.alias("firsts"))
+    digest = (F.xxhash64(F.lit(name), "line").alias(name) for name in _DIGEST)
+    return lines.select(*_PLACE, *digest, "hashes", firsts.alias("firsts"))
 
 
 def _token(first: Column, at: Column, shingle_words: int) -> Column:
@@ -59,55 +66,67 @@ def _token(first: Column, at: Column, shingle_words: int) -> Column:
     return F.xxhash64(first, *(F.get("hashes", at + step) for step in range(1, shingle_words)))
 
 
-def _with_tokens(lines: DataFrame, shingle_words: int) -> DataFrame:
-    tokens = F.transform("firsts", lambda first, at: _token(first, at, shingle_words))
-    return _with_words(lines, shingle_words).select(*_PLACE, "digest", tokens.alias("tokens"))
+def _computed_first(value: Column) -> Column:
+    """``value`` as a generator, which keeps Spark from moving it into an interpreted lambda function."""
+    return F.explode_outer(F.array(value))
 
 
-def _by_rarity(lines: DataFrame, shingle_words: int) -> Column:
-    """A line's distinct ``tokens``, recoded one to one so that ascending order is rarest first.
+def _may_lack(size: Column, least: Fraction) -> Column:
+    """How many of a line's tokens a match can be without."""
+    return F.floor(size.cast("bigint") * (least.denominator - least.numerator) / least.denominator).cast("int")
 
-    For counting, the shingles are exploded, because Spark compiles no code for a lambda function.
-    """
-    starts = _with_words(lines, shingle_words).select("hashes", F.posexplode_outer("firsts").alias("at", "first"))
-    cells = _token(F.col("first"), F.col("at"), shingle_words).bitwiseAND(CELLS - 1)
-    counts = dict(starts.groupBy(cells).count().collect())
-    rarest_first = sorted(range(CELLS), key=lambda cell: counts.get(cell, 0))
-    rank_of = {cell: rank - CELLS // 2 for rank, cell in enumerate(rarest_first)}
-    ranks = F.split(F.lit(",".join(str(rank_of[cell]) for cell in range(CELLS))), ",").cast("array<bigint>")
 
-    def recode(token: Column) -> Column:
-        rank = F.get(ranks, token.bitwiseAND(CELLS - 1).cast("int"))
-        return F.shiftleft(rank, 64 - COUNTED_BITS).bitwiseOR(F.shiftrightunsigned(token, COUNTED_BITS))
+def _with_probes(lines: DataFrame, shingle_words: int, least: Fraction) -> DataFrame:
+    """Each line's ``probes``: a prefix of its tokens, with shingles ordered by their first word's hash.
 
-    return F.sort_array(F.array_distinct(F.transform("tokens", recode)))
+    Only the shingles up to a ``cut`` in that order are hashed. Where repeats leave too few of them,
+    all of the line's tokens are taken.
+    """
+    needed = F.least(_may_lack(F.size("firsts"), least) + _SHARED_PROBES, F.size("firsts"))
+    cut = _computed_first(F.get(F.sort_array("firsts"), needed - 1))
+    lines = _with_words(lines, shingle_words).withColumn("cut", cut)
+    leading = F.transform("firsts", lambda first, at: F.when(first <= F.col("cut"), _token(first, at, shingle_words)))
+    lines = lines.withColumn("leading", F.array_except(leading, F.array(F.lit(None).cast("bigint"))))
+    every = F.array_distinct(F.transform("firsts", lambda first, at: _token(first, at, shingle_words)))
+    probes = F.when(F.size("leading") >= needed, F.col("leading")).otherwise(every)
+    return lines.select(*_PLACE, *_DIGEST, probes.alias("probes"))
+
+
+def _by_rarity(sets: DataFrame) -> Column:
+    """A line's ``tokens``, recoded one to one so that ascending order is rarest first."""
+    cells = sets.select(F.explode("tokens").alias("token")).groupBy(F.col("token").bitwiseAND(_CELLS - 1))
+    counts = dict(cells.count().collect())
+    rarest_first = sorted(range(_CELLS), key=lambda cell: counts.get(cell, 0))
+    rank_of = {cell: rank - _CELLS // 2 for rank, cell in enumerate(rarest_first)}
+    ranks = F.split(F.lit(",".join(str(rank_of[cell]) for cell in range(_CELLS))), ",").cast("array<bigint>")
 
+    def recode(token: Column) -> Column:
+        rank = F.get(ranks, token.bitwiseAND(_CELLS - 1).cast("int"))
+        code = F.shiftleft(rank, 64 - _COUNTED_BITS).bitwiseOR(F.shiftrightunsigned(token, _COUNTED_BITS))
+        # An array that cannot hold nulls is sorted without boxing.
+        return F.coalesce(code, F.lit(0))
 
-def _token_sets(lines: DataFrame, shingle_words: int) -> DataFrame:
-    return _with_tokens(lines, shingle_words).drop("digest")
+    return F.sort_array(F.transform("tokens", recode))
 
 
-def _prefixes(docs: DataFrame, shingle_words: int, least: Fraction) -> DataFrame:
+def _prefixes(sets: DataFrame, least: Fraction) -> DataFrame:
     """Each line's ``size``, and a ``prefix`` one token longer than what a match may lack."""
-    lines = _lines(docs)
-    ordered = _with_tokens(lines, shingle_words).withColumn("tokens", _by_rarity(lines, shingle_words))
     size = F.size("tokens").cast("bigint")
-    may_lack = F.floor(size * (least.denominator - least.numerator) / least.denominator)
-    prefix = F.slice("tokens", 1, may_lack.cast("int") + 1)
-    return ordered.select(*_PLACE, "digest", size.alias("size"), prefix.alias("prefix"))
+    prefix = F.slice(_by_rarity(sets), 1, _may_lack(size, least) + 1)
+    return sets.select(*_PLACE, size.alias("size"), prefix.alias("prefix"))
 
 
-def _split_off_copies(prefixes: DataFrame) -> tuple[DataFrame, DataFrame]:
+def _split_off_copies(lines: DataFrame) -> tuple[DataFrame, DataFrame]:
     """The first of every group of equal lines, and the places of all the others."""
     totals = F.min(F.struct(*_PLACE)).alias("first"), F.count("*").alias("copies")
-    repeated = prefixes.groupBy("digest").agg(*totals).where(F.col("copies") > 1)
-    repeated = LookupTable(repeated, "digest", count="copies")
-    doubtful = might_be_in(repeated.rows, "digest")
+    repeated = lines.groupBy(*_DIGEST).agg(*totals).where(F.col("copies") > 1)
+    repeated = LookupTable(repeated, _DIGEST, count="copies")
+    doubtful = might_be_in(repeated.rows, *_DIGEST)
     is_first = F.col("first").isNull() | (F.col("first") == F.struct(*_PLACE))
-    checked = repeated.attach(prefixes.where(doubtful))
-    checked = stored(checked.select(*_PLACE, "size", F.when(is_first, F.col("prefix")).alias("prefix")), "copies")
-    firsts = prefixes.where(~doubtful).drop("digest").union(checked.where(F.col("prefix").isNotNull()))
-    return firsts, checked.where(F.col("prefix").isNull()).select(*_PLACE)
+    checked = repeated.attach(lines.where(doubtful))
+    checked = stored(checked.select(*_PLACE, F.when(is_first, F.col("probes")).alias("probes")), "copies")
+    firsts = lines.where(~doubtful).drop(*_DIGEST).union(checked.where(F.col("probes").isNotNull()))
+    return firsts, checked.where(F.col("probes").isNull()).select(*_PLACE)
 
 
 def _at_places(rows: DataFrame, places: DataFrame) -> DataFrame:
@@ -115,14 +134,35 @@ def _at_places(rows: DataFrame, places: DataFrame) -> DataFrame:
     return rows.where(might_be_in(places.select(*_PLACE), *_PLACE))
 
 
-def _shared_tokens(firsts: DataFrame) -> DataFrame:
-    """A row per line and prefix token that other ``lines`` have too, with the tokens ``left`` there."""
-    tokens = firsts.select(*_PLACE, "size", F.posexplode_outer("prefix").alias("position", "token"))
+def _shared(tokens: DataFrame) -> DataFrame:
+    """The rows whose ``token`` other lines have too, with the number of such ``lines``."""
     shared = tokens.groupBy("token").agg(F.count("*").alias("lines")).where(F.col("lines") > 1)
     shared = LookupTable(shared, "token", count="lines")
-    members = shared.attach(tokens.where(might_be_in(shared.rows, "token")), "inner")
+    return shared.attach(tokens.where(might_be_in(shared.rows, "token")), "inner")
+
+
+def _suspects(firsts: DataFrame, least: Fraction) -> DataFrame:
+    """The places of the lines that share enough probes. No other line has a match, or is one."""
+    needed = F.least(F.size("probes") - _may_lack(F.size("probes"), least), F.lit(_SHARED_PROBES))
+    probes = firsts.withColumn("needed", needed).select(*_PLACE, "needed", F.explode_outer("probes").alias("token"))
+    counts = _shared(probes).groupBy(*_PLACE, "needed").count()
+    return stored(counts.where(F.col("count") >= F.col("needed")).select(*_PLACE), "suspect-lines")
+
+
+def _token_sets(lines: DataFrame, places: DataFrame, shingle_words: int) -> DataFrame:
+    """The distinct ``tokens`` of the lines at the given places."""
+    chosen = _at_places(lines, places).join(places, list(_PLACE), "left_semi")
+    shifted = (F.slice("hashes", step + 1, F.size("firsts")) for step in range(shingle_words))
+    shingles = _computed_first(F.arrays_zip(*shifted)).alias("shingles")
+    tokens = F.array_distinct(F.transform("shingles", lambda shingle: F.xxhash64(shingle)))
+    return _with_words(chosen, shingle_words).select(*_PLACE, shingles).select(*_PLACE, tokens.alias("tokens"))
+
+
+def _shared_tokens(prefixes: DataFrame) -> DataFrame:
+    """A row per line and prefix token that other ``lines`` have too, with the tokens ``left`` there."""
+    tokens = prefixes.select(*_PLACE, "size", F.posexplode_outer("prefix").alias("position", "token"))
     left = (F.col("size") - F.col("position")).alias("left")
-    return stored(members.select(*_PLACE, "size", "token", "lines", left), "shared-tokens")
+    return stored(_shared(tokens).select(*_PLACE, "size", "token", "lines", left), "shared-tokens")
 
 
 def _reaches(overlap: Column, least: Fraction) -> Column:
@@ -181,9 +221,7 @@ def _similar_lines(members: DataFrame, sets: DataFrame, least: Fraction) -> Data
     return matched
 
 
-def repeated_lines(
-    docs: DataFrame, threshold: float = 0.8, shingle_words: int = 5, use_arrow: bool = False
-) -> DataFrame:
+def repeated_lines(docs: DataFrame, threshold: float = 0.8, shingle_words: int = 5) -> DataFrame:
     """``doc_id`` and ``line_no``, from 0, of each line that matches an earlier one.
 
     ``docs`` must have unique ids. Lines are ordered by ``doc_id`` and then by position, and the
@@ -194,16 +232,16 @@ def repeated_lines(
     if not 0 < threshold <= 1:
         raise ValueError("threshold must be above 0 and at most 1")
     least = Fraction(threshold).limit_denominator(10_000)
-    prefixes_of, sets_of = (line_shingles.prefixes, line_shingles.token_sets) if use_arrow else (_prefixes, _token_sets)
-    with scratch_table(prefixes_of(docs, shingle_words, least)) as prefixes:
-        firsts, copies = _split_off_copies(prefixes)
-        members = _shared_tokens(firsts)
-    involved = _at_places(_lines(docs), members.select(*_PLACE).distinct())
-    sets = stored(sets_of(involved, shingle_words), "token-sets")
-    return copies.union(_similar_lines(members, sets, least))
+    with scratch_table(_with_probes(_lines(docs), shingle_words, least)) as lines:
+        firsts, copies = _split_off_copies(lines)
+        suspects = _suspects(firsts, least)
+    with scratch_table(_token_sets(_lines(docs), suspects, shingle_words)) as sets:
+        with scratch_table(_prefixes(sets, least)) as prefixes:
+            members = _shared_tokens(prefixes)
+        return copies.union(_similar_lines(members, sets, least))
 
 
-def dedup_lines(docs: DataFrame, threshold: float = 0.8, shingle_words: int = 5, use_arrow: bool = False) -> DataFrame:
+def dedup_lines(docs: DataFrame, threshold: float = 0.8, shingle_words: int = 5) -> DataFrame:
     """Take the :func:`repeated_lines` out of ``text``, and add ``n_lines`` and ``n_removed_lines``.
 
     Blank lines are neither counted nor removed. A null text stays null, and a document that loses
@@ -211,7 +249,7 @@ def dedup_lines(docs: DataFrame, threshold: float = 0.8, shingle_words: int = 5,
     once. Columns named like the two counts are replaced, and all others kept.
     """
     docs = identified(docs.drop("n_lines", "n_removed_lines"))
-    places = repeated_lines(docs.select("doc_id", "text"), threshold, shingle_words, use_arrow)
+    places = repeated_lines(docs.select("doc_id", "text"), threshold, shingle_words)
     removals = places.groupBy("doc_id").agg(F.collect_list("line_no").alias("removed"))
     # Most documents lose some boilerplate, so this list grows with the corpus and is not broadcast.
     joined = docs.select("doc_id", F.struct("*").alias("document"))
@@ -233,4 +271,4 @@ def dedup_lines(docs: DataFrame, threshold: float = 0.8, shingle_words: int = 5,
 
 def query_line_dedup(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every document without the lines that repeat earlier ones."""
-    return dedup_lines(read_corpus(spark, data_dir).select("doc_id", "text"), use_arrow=True)
+    return dedup_lines(read_corpus(spark, data_dir).select("doc_id", "text"))

@@ -26,13 +26,8 @@ def repeats(texts: list[str | None], percent: int = 80, width: int = 5) -> set[t
     return found
 
 
-@pytest.fixture(params=[False, True], ids=["built_in", "arrow"])
-def use_arrow(request) -> bool:
-    return request.param
-
-
 @pytest.mark.parametrize(("percent", "width"), [(80, 5), (60, 1)])
-def test_families_of_edited_lines_match_brute_force(spark, percent, width, use_arrow):
+def test_families_of_edited_lines_match_brute_force(spark, percent, width):
     draw, lines = random.Random(5), []
     for _ in range(500):
         size = draw.choice([3, 8, 13, 30, 49, 100])
@@ -42,16 +37,16 @@ def test_families_of_edited_lines_match_brute_force(spark, percent, width, use_a
         lines.append(line)
     texts = ["\n".join(lines[at : at + 5]) for at in range(0, len(lines), 5)]
     expected = repeats(texts, percent, width)
-    found = repeated_lines(documents(spark, texts), percent / 100, width, use_arrow)
+    found = repeated_lines(documents(spark, texts), percent / 100, width)
     assert sorted(rows_of(found)) == sorted(expected)
     assert 100 < len(expected) < 480
 
 
-def test_odd_rows_and_a_similarity_exactly_at_the_threshold(spark, as_if_large, use_arrow):
+def test_odd_rows_and_a_similarity_exactly_at_the_threshold(spark, as_if_large):
     line = prose(9, 14)
     texts = [*ODD_TEXTS, line, f"new\n{line.rsplit(' ', 2)[0]}\n\n{line.rsplit(' ', 5)[0]}", "TWO\twords\r"]
     docs = with_clutter(with_odd_ids(documents(spark, texts)), "n_lines", "tokens")
-    result, removed = dedup_lines(docs, use_arrow=use_arrow), repeats(texts)
+    result, removed = dedup_lines(docs), repeats(texts)
     assert {(13, 1), (14, 0)} <= removed and (13, 3) not in removed
     expected = {}
     for doc_id, text in enumerate(texts):
@@ -88,9 +83,34 @@ def test_every_byte_of_a_word_counts_and_case_does_not(spark):
     changed = [f"{word[:at]}z{word[at + 1 :]}" for at in range(len(word))]
     others = [word[:8], word[:9], f"{word}\x00", "aaaaaaaabbbbbbbbcccccccc", "aaaaaaaaccccccccbbbbbbbb", "école"]
     texts = [word, *changed, *others, word.upper(), " ÉCOLE\r"]
-    found = repeated_lines(documents(spark, texts), use_arrow=True)
+    found = repeated_lines(documents(spark, texts))
     assert sorted(rows_of(found)) == [(len(texts) - 2, 0), (len(texts) - 1, 0)]
 
 
-def test_an_empty_table(spark, use_arrow):
-    assert dedup_lines(documents(spark, []), use_arrow=use_arrow).isEmpty()
+def test_lines_that_repeat_their_own_shingles_match_brute_force(spark):
+    draw, lines = random.Random(11), []
+    for number in range(150):
+        chorus = f"{prose(1000 + number, draw.randint(1, 8))} " * draw.randint(5, 40)
+        verse = prose(2000 + number, draw.randint(20, 40)).split(" ")
+        lines += [chorus + " ".join(verse), chorus + " ".join(verse[: -draw.randint(1, 12)])]
+    expected = repeats(lines)
+    assert sorted(rows_of(repeated_lines(documents(spark, lines)))) == sorted(expected)
+    assert 30 < len(expected) < 140
+
+
+def test_lines_that_resemble_no_other_do_not_enter_the_join(spark, monkeypatch):
+    entered, token_sets = [], line_dedup._token_sets
+
+    def recording(lines, places, *rest):
+        entered.extend(rows_of(places))
+        return token_sets(lines, places, *rest)
+
+    monkeypatch.setattr(line_dedup, "_token_sets", recording)
+    texts = [prose(number, 60) for number in range(200)]
+    texts += [texts[3], edited(texts[7], 59, "edit")]
+    assert sorted(rows_of(repeated_lines(documents(spark, texts)))) == [(200, 0), (201, 0)]
+    assert sorted(entered) == [(7, 0), (201, 0)]
+
+
+def test_an_empty_table(spark):
+    assert dedup_lines(documents(spark, [])).isEmpty()
