@@ -14,6 +14,7 @@ from tallyline.operators.copies import cancel_copies
 from tallyline.operators.joins import lookup
 from tallyline.operators.lineage import checkpoint
 from tallyline.operators.ordered import Ordered
+from tallyline.operators.quantiles import median, place_values
 from tallyline.operators.sessions import sessionize
 from tallyline.plans.clients.records import attributable, client_events, moment
 from tallyline.sources.tables import read_table
@@ -56,14 +57,15 @@ def client_profiles(requests: DataFrame) -> DataFrame:
         "active_days": F.count_if(~F.to_date(ts).eqNullSafe(F.to_date(before))),
         **{name: F.count_if(name) for name in flags},
     }
-    # The median holds one counter per distinct gap. There are few of those however many requests
-    # an address makes, since n different gaps last at least n * n / 2 ticks of the clock.
-    median_gap = F.percentile("gap", 0.5, F.col("requests")) / MICROS_PER_SECOND
-    pace = (
+    gaps = (
         Ordered.by(events, ["ip"], ["ts", "request_id"])
         .scan(previous={"before": ts})
         .rows.groupBy("ip", micros_between(before, ts).alias("gap"))
         .agg(*(count.alias(name) for name, count in counts.items()))
+    )
+    median_gap = median("gap") / MICROS_PER_SECOND
+    pace = (
+        place_values(gaps, ["ip"], "gap", "requests")
         .groupBy("ip")
         .agg(*(F.sum(name).alias(name) for name in counts), median_gap.alias("median_gap_seconds"))
     )

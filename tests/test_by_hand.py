@@ -340,3 +340,29 @@ def test_a_column_profile(spark):
     )
     edge = column_profile(spark.createDataFrame([(n,) for n in (-5, 2, 3, 4, 5, 6, 12)], "number int"))
     assert rows_of(edge, "q1", "q3", "outliers") == [(2, 6, 1)]
+
+
+def test_the_median_gap_lies_between_the_middle_gaps_and_needs_two_requests(requests, as_if_large):
+    even = [(second, {"ip": "even"}) for second in (0, 1, 3, 10, 86_400)]
+    tied = [(second, {"ip": "tied"}) for second in (0, 0, 0, 9)]
+    profiles = behaviour.client_profiles(requests(*even, *tied, (5, {"ip": "once"})))
+    found = rows_of(profiles, "ip", "requests", "active_days", "median_gap_seconds")
+    assert sorted(found) == [("even", 5, 2, 4.5), ("once", 1, 1, None), ("tied", 4, 1, 0.0)]
+
+
+def test_the_local_week_skips_the_hour_at_which_clocks_go_forward(requests):
+    week = volume.local_week_heatmap(requests((3599, {}), (3600, {}), (22 * 3600, {}), (22 * 3600 + 1, {})))
+    busy = rows_of(week.where("requests > 0"), "weekday", "hour", "requests", "share")
+    assert sorted(busy) == [(1, 0, 2, 0.5), (7, 1, 1, 0.25), (7, 3, 1, 0.25)]
+    assert week.count() == 7 * 24
+
+
+def test_the_cube_tells_a_missing_method_from_a_subtotal_and_counts_a_client_once(requests):
+    rows = requests((0, {}), (1, post("/cart", bytes=4)), (2, {"method": None, "ip": "192.0.2.2"}))
+    cube = volume.traffic_cube(rows).where(F.col("grouped_by").isin("all", "method"))
+    assert set(rows_of(cube, "grouped_by", "method", "requests", "clients", "total_bytes")) == {
+        ("all", None, 3, 2, 6),
+        ("method", None, 1, 1, 1),
+        ("method", "GET", 1, 1, 1),
+        ("method", "POST", 1, 1, 4),
+    }
