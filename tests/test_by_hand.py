@@ -366,3 +366,29 @@ def test_the_cube_tells_a_missing_method_from_a_subtotal_and_counts_a_client_onc
         ("method", "GET", 1, 1, 1),
         ("method", "POST", 1, 1, 4),
     }
+
+
+def test_a_trend_compares_seven_whole_days_with_the_seven_before(requests):
+    day, rising = 86_400, {"url": "/rising?from=mail"}
+    edges = [(second, rising) for second in (-13 * day - 1, -13 * day, -6 * day - 1, -6 * day, -1, 0)]
+    rows = requests(*edges, (1, {"url": "/new"}), (2, {"url": "/gone", "status": 404}), (-7 * day, {"url": "/old"}))
+    assert rows_of(content.trending_paths(rows)) == [(1, "/new", 1, 0, 11 / 10), (2, "/rising", 3, 2, 13 / 12)]
+
+
+def test_yearly_leaders_share_all_streams_of_their_year_and_ties_go_by_id(spark):
+    years = [(2020, 30), (2020, 30), (2020, 40), (2020, -1), (2021, 0), (None, 99)]
+    catalogue = tracks(spark, *({"released_year": year, "streams": streams} for year, streams in years))
+    leaders = popularity.yearly_top_tracks(catalogue, k=2)
+    found = rows_of(leaders, "released_year", "position", "track_id", "year_share")
+    assert sorted(found) == [(2020, 1, 3, 0.4), (2020, 2, 1, 0.3), (2021, 1, 5, None)]
+
+
+def test_a_decade_weighs_energy_by_streams_and_counts_missing_tempos(spark):
+    catalogue = tracks(
+        spark,
+        {"released_year": 1990, "bpm": 60, "streams": 3, "energy_percent": 20},
+        {"released_year": 1999, "streams": 1, "energy_percent": 60},
+        {"released_year": 2000, "bpm": 200, "streams": 5},
+    )
+    found = rows_of(popularity.tempo_by_decade(catalogue), "decade", "slow", "very_fast", "no_tempo", "weighted_energy")
+    assert sorted(found) == [(1990, 1, 0, 1, 30.0), (2000, 0, 1, 0, None)]

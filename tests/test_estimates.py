@@ -1,6 +1,7 @@
 """Estimates, samples and pseudonyms, against exact answers worked out in plain Python."""
 
 import hmac
+import re
 from bisect import bisect_left, bisect_right
 from collections import Counter, defaultdict
 from datetime import timedelta
@@ -131,3 +132,12 @@ def test_the_secret_reaches_neither_the_plan_nor_the_export(spark, odd_dir, tmp_
     assert not {"ip", "url", "user_agent"} & set(exported.columns)
     with pytest.raises(ValueError):
         anonymize_requests(requests, "")
+
+
+@pytest.mark.parametrize("summary", [estimates.daily_client_sketches, estimates.size_quantiles])
+def test_partial_sketches_are_merged_in_groups_before_they_meet_in_one_task(spark, sample_dir, summary):
+    plan = plan_of(summary(read_table(spark, sample_dir, "requests")))
+    (group,) = re.findall(r"pmod\(\S+, \d+\) AS (\w+#\d+)", plan)
+    first, second = re.findall(r"hashpartitioning\((.*)\)", plan)
+    assert "SPARK_PARTITION_ID" in plan
+    assert group in first and group not in second
