@@ -21,6 +21,12 @@ def spark(tmp_path_factory):
             "spark.checkpoint.dir": str(tmp_path_factory.mktemp("shared")),
             "spark.sql.shuffle.partitions": "4",
             "spark.sql.session.timeZone": "Europe/Berlin",
+            # Some tests add up the records of their stages, which a long session would otherwise forget.
+            "spark.ui.retainedJobs": "1000000",
+            "spark.ui.retainedStages": "1000000",
+            "spark.ui.dagGraph.retainedRootRDDs": "0",
+            "spark.sql.ui.retainedExecutions": "10",
+            "spark.sql.ui.explainMode": "simple",
         },
     )
     yield session

@@ -1,8 +1,9 @@
 """Building small tables and inspecting results."""
 
 import uuid
-from collections.abc import Callable, Iterator
+from collections.abc import Iterator
 from contextlib import contextmanager, redirect_stdout
+from dataclasses import dataclass
 from datetime import datetime, timedelta
 from io import StringIO
 from pathlib import Path
@@ -78,19 +79,28 @@ def settings(spark: SparkSession, values: dict[str, str]) -> Iterator[None]:
             spark.conf.set(key, value)
 
 
-@contextmanager
-def counting_shuffled_records(spark: SparkSession) -> Iterator[Callable[[], int]]:
-    """Gives a function that tells how many records the jobs in the block wrote to shuffles."""
-    context, group = spark.sparkContext, uuid.uuid4().hex
+@dataclass
+class Work:
+    """The records that some jobs read from files, wrote to shuffles and wrote to files."""
+
+    read_records: int = 0
+    shuffled_records: int = 0
+    written_records: int = 0
 
-    def count() -> int:
-        context._jsc.sc().listenerBus().waitUntilEmpty()
-        tracker, store = context.statusTracker(), context._jsc.sc().statusStore()
-        stages = {stage for job in tracker.getJobIdsForGroup(group) for stage in tracker.getJobInfo(job).stageIds}
-        return sum(store.lastStageAttempt(stage).shuffleWriteRecords() for stage in stages)
 
-    context.setJobGroup(group, "counting shuffled records")
+@contextmanager
+def counting_work(spark: SparkSession) -> Iterator[Work]:
+    """The work of all jobs in the block, filled in when it ends. The session must retain their stages."""
+    context, group, work = spark.sparkContext, uuid.uuid4().hex, Work()
+    context.setJobGroup(group, "counting records")
     try:
-        yield count
+        yield work
     finally:
         context.setLocalProperty("spark.jobGroup.id", None)
+    context._jsc.sc().listenerBus().waitUntilEmpty()
+    tracker, store = context.statusTracker(), context._jsc.sc().statusStore()
+    for number in {stage for job in tracker.getJobIdsForGroup(group) for stage in tracker.getJobInfo(job).stageIds}:
+        stage = store.lastStageAttempt(number)
+        work.read_records += stage.inputRecords()
+        work.shuffled_records += stage.shuffleWriteRecords()
+        work.written_records += stage.outputRecords()

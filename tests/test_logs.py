@@ -16,7 +16,7 @@ from tallyline.plans.logs.totals import DailyTotals, run_daily_totals
 from tallyline.sources.ledgers import Ledger
 from tallyline.sources.tables import read_table
 from tests.comparison import assert_matches_sql
-from tests.helpers import at, counting_shuffled_records, csv_text, plan_of, rows_of, table
+from tests.helpers import at, counting_work, csv_text, plan_of, rows_of, table
 from tests.odd_tables import STRAY_TIMES
 
 TIME = "12/Mar/2024:05:03:07 +0330"
@@ -169,7 +169,7 @@ def test_a_date_that_may_still_get_lines_is_not_closed(spark, tmp_path):
 def test_loading_shuffles_each_line_once_and_caches_nothing(spark, sample_dir, tmp_path, monkeypatch):
     access_log = read_table(spark, sample_dir, "access_log")
     monkeypatch.setattr(type(access_log), "persist", None)
-    with counting_shuffled_records(spark) as shuffled:
+    with counting_work(spark) as work:
         LogStore(spark, str(tmp_path)).load(access_log)
     # One record for its id, in the search for floods of copies, and one for the whole line.
-    assert access_log.count() < shuffled() <= 2 * access_log.count()
+    assert access_log.count() < work.shuffled_records <= 2 * access_log.count()

@@ -20,7 +20,7 @@ from tallyline.operators.ranking import MAX_PER_GROUP, top_per_group
 from tallyline.operators.sessions import sessionize
 from tallyline.operators.summaries import normalize_columns
 from tests.comparison import assert_same_rows
-from tests.helpers import at, counting_shuffled_records, plan_of, rows_of, settings
+from tests.helpers import at, counting_work, plan_of, rows_of, settings
 
 KEYED = "key string, id int, value int"
 
@@ -106,9 +106,9 @@ def test_scan_carries_its_state_across_chunks(spark, as_if_large, keyed_rows):
 
 def test_scanning_shuffles_the_rows_once_and_only_border_keys_besides(spark, as_if_large):
     timeline = Ordered.by(spark.range(20_000).selectExpr("id AS key", "id"), ["key"], ["id"])
-    with counting_shuffled_records(spark) as shuffled:
+    with counting_work(spark) as work:
         timeline.scan(previous={"before": F.col("id")}).rows.write.format("noop").mode("overwrite").save()
-    assert 20_000 <= shuffled() < 20_100
+    assert 20_000 <= work.shuffled_records < 20_100
 
 
 def test_numbered_counts_through_all_chunks(spark, as_if_large):
@@ -191,10 +191,10 @@ def test_only_floods_of_copies_are_thinned_out_of_a_table(spark, as_if_large):
 def test_a_deep_search_does_not_shuffle_the_graph_that_it_never_reaches(spark):
     chain = spark.range(40).selectExpr("concat('p', id) AS src", "concat('p', id + 1) AS dst")
     island = spark.range(50_000).selectExpr("concat('x', id) AS src", "concat('x', id * 7 % 50000) AS dst")
-    with counting_shuffled_records(spark) as shuffled:
+    with counting_work(spark) as work:
         found = graphs.shortest_paths(chain.union(island), "p0")
     # Finding the start may pass over the edges once; the forty levels add next to nothing.
-    assert shuffled() < 110_000
+    assert work.shuffled_records < 110_000
     expected = [(f"p{depth}", depth, f"p{depth - 1}" if depth else None) for depth in range(41)]
     assert_same_rows(found.dropna(subset="depth").collect(), expected)
     assert found.count() == 50_041
