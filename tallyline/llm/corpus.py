@@ -1,8 +1,11 @@
 """The corpus tables, and the steps on them that several operators share."""
 
+from string import ascii_lowercase, ascii_uppercase
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tallyline.llm.sieves import might_be_in
 from tallyline.sources.tables import store_table
 from tallyline.sources.workspace import scratch_path
 
@@ -28,17 +31,26 @@ def held_out(folds: int) -> Column:
     return (F.crc32(F.col("doc_id").cast("string")) % folds).eqNullSafe(0)
 
 
-def identified(docs: DataFrame) -> DataFrame:
-    """One row per ``doc_id``.
+def lower_a_to_z(text: Column) -> Column:
+    """``text`` with the ASCII capitals in lower case, and all other characters as they are."""
+    return F.translate(text, ascii_uppercase, ascii_lowercase)
+
+
+def identified(docs: DataFrame, id_column: str = "doc_id") -> DataFrame:
+    """One row per id.
 
     A row without an id cannot be referred to and is left out. Rows that share an id are one
-    document, which has the greatest of their texts. Texts are shuffled only if there are such rows.
+    document: the row with the greatest text, and of several such the one that is greatest as JSON.
+    Only those rows are shuffled, and by chance a few others.
     """
-    docs = docs.where(F.col("doc_id").isNotNull())
-    if not docs.groupBy("doc_id").count().where(F.col("count") > 1).count():
+    docs = docs.where(F.col(id_column).isNotNull())
+    repeated = docs.groupBy(id_column).count().where(F.col("count") > 1)
+    if not repeated.count():
         return docs
-    chosen = F.max_by(F.struct("*"), F.struct("text"))
-    return docs.groupBy("doc_id").agg(chosen.alias("document")).select("document.*")
+    doubtful = might_be_in(stored(repeated, "repeated-ids"), id_column)
+    chosen = F.max_by(F.struct("*"), F.struct("text", F.to_json(F.struct("*"))))
+    merged = docs.where(doubtful).groupBy(id_column).agg(chosen.alias("document")).select("document.*")
+    return docs.where(~doubtful).union(merged)
 
 
 def without_ids(docs: DataFrame, unwanted: DataFrame) -> DataFrame:

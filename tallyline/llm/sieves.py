@@ -3,11 +3,14 @@
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tallyline.llm.corpus import stored
+from tallyline.sources.tables import store_table
+from tallyline.sources.workspace import scratch_path
 
-_BITS_PER_KEY = 32
+_BITS_PER_KEY = 16
 # 8 MiB. With more keys than fit, more rows pass; the join that follows stays exact.
 _MAX_WORDS = 1 << 20
+# A filter with fewer bits than this per key would pass most rows, and is not worth building.
+_LEAST_BITS_PER_KEY = 2
 
 
 def _bit(number: Column) -> Column:
@@ -15,14 +18,17 @@ def _bit(number: Column) -> Column:
 
 
 def might_be_in(keys: DataFrame, *columns: str) -> Column:
-    """True for every row whose ``columns`` are among those of ``keys``, and for few others."""
-    words = min(_MAX_WORDS, keys.count() * _BITS_PER_KEY // 64 + 1)
+    """True for every row whose ``columns`` are among those of ``keys``, which is read twice, and for few others."""
+    count = keys.count()
+    if count * _LEAST_BITS_PER_KEY > 64 * _MAX_WORDS:
+        return F.lit(True)
+    words = min(_MAX_WORDS, count * _BITS_PER_KEY // 64 + 1)
     hashed = F.xxhash64(*columns)
-    word = F.pmod(F.shiftright(hashed, 12), F.lit(words)).cast("int")
-    bits = _bit(hashed).bitwiseOR(_bit(F.shiftright(hashed, 6)))
-    unset = keys.sparkSession.range(words).select(F.col("id").cast("int"), F.lit(0))
+    word = F.pmod(F.shiftright(hashed, 18), F.lit(words)).cast("int")
+    bits = _bit(hashed).bitwiseOR(_bit(F.shiftright(hashed, 6))).bitwiseOR(_bit(F.shiftright(hashed, 12)))
+    unset = keys.sparkSession.range(words, numPartitions=1).select(F.col("id").cast("int"), F.lit(0))
     table = keys.select(word.alias("word"), bits.alias("bits")).union(unset)
     merged = table.groupBy("word").agg(F.bit_or("bits").alias("bits"))
     in_order = F.sort_array(F.collect_list(F.struct("word", "bits")))["bits"]
-    sieve = stored(merged.agg(in_order.alias("bits")), "sieve").scalar()
+    sieve = store_table(merged.agg(in_order.alias("bits")), scratch_path(keys.sparkSession, "sieve")).scalar()
     return F.get(sieve, word).bitwiseAND(bits) == bits

@@ -15,8 +15,12 @@ def words_of(text: str | None) -> list[str]:
     return re.findall(r"[^\x20\x09-\x0D]+", text or "")
 
 
+def lower_a_to_z(text: str | None) -> str:
+    return (text or "").translate(_LOWER)
+
+
 def lower_words(text: str | None) -> list[str]:
-    return words_of((text or "").translate(_LOWER))
+    return words_of(lower_a_to_z(text))
 
 
 def prose(seed: int, words: int, letters: str = "aeinorstl") -> str:

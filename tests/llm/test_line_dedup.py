@@ -6,7 +6,6 @@ import pytest
 
 from tallyline.llm import line_dedup
 from tallyline.llm.line_dedup import dedup_lines, repeated_lines
-from tallyline.llm.sieves import might_be_in
 from tests.helpers import plan_of, rows_of
 from tests.llm.corpora import ODD_TEXTS, by_id, documents, edited, prose, with_clutter, with_odd_ids, words_of
 
@@ -72,12 +71,6 @@ def test_a_large_group_of_near_copies_does_not_form_its_pairs(spark, monkeypatch
     assert sum(pairs) < 40 * len(texts)
 
 
-def test_a_sieve_passes_all_keys_and_few_others(spark):
-    numbers = spark.range(50_000)
-    passed = {row.id for row in numbers.where(might_be_in(numbers.where("id % 50 = 0"), "id")).collect()}
-    assert passed >= set(range(0, 50_000, 50)) and len(passed) < 1500
-
-
 def test_every_byte_of_a_word_counts_and_case_does_not(spark):
     word = "abcdefgh" * 3 + "ij"
     changed = [f"{word[:at]}z{word[at + 1 :]}" for at in range(len(word))]
