@@ -3,35 +3,40 @@
 This is an exact set-similarity join (Xiao et al., "Efficient similarity joins for near duplicate
 detection", 2008) in built-in functions only. A line is the set of its word shingles, ordered from
 rare to common. Two similar lines share one of their first few tokens, so only those prefixes are
-joined, and length and position rule out most pairs before their Jaccard similarity is computed.
+joined. Length, position and a bit signature (Sandes et al., "Bitmap filter", 2017) rule out most
+pairs inside the join, and the rest have their Jaccard similarity computed.
 
-Hashing and ranking every shingle is dear, and most lines resemble no other. The prefix filter is
-exact under any fixed order of the tokens, so it is first applied in an order that needs only a
-fifth of the shingles. The lines that it cannot clear are those that enter the join.
+Hashing and counting every shingle is dear, and nearly all are rare. Rare tokens are therefore in the
+order of their hashes, in which a prefix can be found without the rest of the line. Only a line whose
+prefix turns out to hold a frequent token has all its tokens counted and put in the order of their
+counts. Two similar lines agree on that, because their first common token is in both prefixes.
+
+Every count has a partial step, and the joins to the counts are plain shuffle joins, whose hot keys
+adaptive execution splits. The join of the prefixes is tiled and salted by the counts.
 """
 
 from fractions import Fraction
-from functools import reduce
-from operator import or_
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tallyline.llm.corpus import identified, read_corpus, stored
 from tallyline.llm.sieves import might_be_in
-from tallyline.operators.joins import LookupTable, lookup
+from tallyline.operators import joins
 from tallyline.operators.lineage import scratch_table
 
-_PLACE = ("doc_id", "line_no")
-_EARLIER = ("earlier_doc_id", "earlier_line_no")
-_DIGEST = ("digest_high", "digest_low")
-# Tokens are counted by this many low bits of their hash. Any fixed order keeps the join exact.
-_COUNTED_BITS = 16
-_CELLS = 1 << _COUNTED_BITS
+_PLACE = ["doc_id", "line_no"]
+_EARLIER = ["earlier_doc_id", "earlier_line_no"]
+_DIGEST = ["digest_high", "digest_low"]
+_SIGNATURE = [f"signature_{word}" for word in range(4)]
+# A token takes this many of its highest bits from its first word.
+_LEADING_BITS = 16
 # Probes are so long that similar lines share this many. One common phrase then makes no suspect.
-_SHARED_PROBES = 3
-# The lines that share a token are tried in waves: this many first, then so many times more.
-_FIRST_WAVE, _WAVE_GROWTH = 4, 16
+_SHARED_PROBES = 2
+# A token is rare if at most this many lines have it among their probes.
+_RARE = 8
+# The lines that share a token are tried in waves: as many as a rare one has, then so many times more.
+_WAVE_GROWTH = 16
 # Within a wave, about this many of them share a join key.
 _LINES_PER_TILE = 64
 
@@ -46,29 +51,24 @@ def _lines(docs: DataFrame) -> DataFrame:
     return lines.where(_has_word(F.col("line")))
 
 
-def _normalised(line: Column) -> Column:
-    """In lower case and with single spaces. Few lines need the regular expression."""
-    is_irregular = reduce(or_, (line.contains(space) for space in ("  ", *"\t\v\f\r")))
-    return F.lower(F.trim(F.when(is_irregular, F.regexp_replace(line, r"\s+", " ")).otherwise(line)))
+def _computed_first(value: Column) -> Column:
+    """``value`` as a generator, which keeps Spark from moving it into an interpreted lambda function."""
+    return F.explode_outer(F.array(value))
 
 
 def _with_words(lines: DataFrame, shingle_words: int) -> DataFrame:
-    """A 128-bit digest of each line, the ``hashes`` of its words, and those that begin a shingle."""
-    lines = lines.withColumn("line", _normalised(F.col("line")))
-    lines = lines.withColumn("hashes", F.transform(F.split("line", " "), lambda word: F.xxhash64(word)))
+    """The ``hashes`` of each line's words in lower case, and those that begin a shingle."""
+    line = F.col("line")
+    other_space = r"[\t-\r]"
+    spaced = F.when(line.rlike(other_space), F.regexp_replace(line, other_space, " ")).otherwise(line)
+    hashes = F.transform(F.split(F.lower(spaced), " "), lambda word: F.xxhash64(word))
+    lines = lines.select(*_PLACE, F.array_remove(hashes, F.xxhash64(F.lit(""))).alias("hashes"))
     firsts = F.slice("hashes", 1, F.greatest(F.size("hashes") - (shingle_words - 1), F.lit(1)))
-    digest = (F.xxhash64(F.lit(name), "line").alias(name) for name in _DIGEST)
-    return lines.select(*_PLACE, *digest, "hashes", firsts.alias("firsts"))
+    return lines.withColumn("firsts", firsts)
 
 
-def _token(first: Column, at: Column, shingle_words: int) -> Column:
-    """The hash of the shingle that begins with word ``at``."""
-    return F.xxhash64(first, *(F.get("hashes", at + step) for step in range(1, shingle_words)))
-
-
-def _computed_first(value: Column) -> Column:
-    """``value`` as a generator, which keeps Spark from moving it into an interpreted lambda function."""
-    return F.explode_outer(F.array(value))
+def _token(first: Column, shingle_hash: Column) -> Column:
+    return first.bitwiseXOR(F.shiftrightunsigned(shingle_hash, _LEADING_BITS))
 
 
 def _may_lack(size: Column, least: Fraction) -> Column:
@@ -77,130 +77,148 @@ def _may_lack(size: Column, least: Fraction) -> Column:
 
 
 def _with_probes(lines: DataFrame, shingle_words: int, least: Fraction) -> DataFrame:
-    """Each line's ``probes``: a prefix of its tokens, with shingles ordered by their first word's hash.
+    """A 128-bit digest of each line, and its ``probes``: its lowest tokens, a prefix and a little more.
 
-    Only the shingles up to a ``cut`` in that order are hashed. Where repeats leave too few of them,
-    all of the line's tokens are taken.
+    Only the shingles whose first word is below a ``cut`` are hashed. Where repeats leave too few of
+    them, all of the line's tokens are taken.
     """
-    needed = F.least(_may_lack(F.size("firsts"), least) + _SHARED_PROBES, F.size("firsts"))
-    cut = _computed_first(F.get(F.sort_array("firsts"), needed - 1))
-    lines = _with_words(lines, shingle_words).withColumn("cut", cut)
-    leading = F.transform("firsts", lambda first, at: F.when(first <= F.col("cut"), _token(first, at, shingle_words)))
-    lines = lines.withColumn("leading", F.array_except(leading, F.array(F.lit(None).cast("bigint"))))
-    every = F.array_distinct(F.transform("firsts", lambda first, at: _token(first, at, shingle_words)))
-    probes = F.when(F.size("leading") >= needed, F.col("leading")).otherwise(every)
-    return lines.select(*_PLACE, *_DIGEST, probes.alias("probes"))
-
-
-def _by_rarity(sets: DataFrame) -> Column:
-    """A line's ``tokens``, recoded one to one so that ascending order is rarest first."""
-    cells = sets.select(F.explode("tokens").alias("token")).groupBy(F.col("token").bitwiseAND(_CELLS - 1))
-    counts = dict(cells.count().collect())
-    rarest_first = sorted(range(_CELLS), key=lambda cell: counts.get(cell, 0))
-    rank_of = {cell: rank - _CELLS // 2 for rank, cell in enumerate(rarest_first)}
-    ranks = F.split(F.lit(",".join(str(rank_of[cell]) for cell in range(_CELLS))), ",").cast("array<bigint>")
 
-    def recode(token: Column) -> Column:
-        rank = F.get(ranks, token.bitwiseAND(_CELLS - 1).cast("int"))
-        code = F.shiftleft(rank, 64 - _COUNTED_BITS).bitwiseOR(F.shiftrightunsigned(token, _COUNTED_BITS))
-        # An array that cannot hold nulls is sorted without boxing.
-        return F.coalesce(code, F.lit(0))
+    def token(first: Column, at: Column) -> Column:
+        return _token(first, F.xxhash64(first, *(F.get("hashes", at + step) for step in range(1, shingle_words))))
 
-    return F.sort_array(F.transform("tokens", recode))
+    def token_if_low(first: Column, at: Column) -> Column:
+        return F.call_function("if", first <= F.col("cut"), token(first, at), F.lit(None))
 
-
-def _prefixes(sets: DataFrame, least: Fraction) -> DataFrame:
-    """Each line's ``size``, and a ``prefix`` one token longer than what a match may lack."""
-    size = F.size("tokens").cast("bigint")
-    prefix = F.slice(_by_rarity(sets), 1, _may_lack(size, least) + 1)
-    return sets.select(*_PLACE, size.alias("size"), prefix.alias("prefix"))
+    needed = F.least(_may_lack(F.size("firsts"), least) + _SHARED_PROBES, F.size("firsts"))
+    cut = F.get(F.sort_array("firsts"), needed - 1).bitwiseOR((1 << 64 - _LEADING_BITS) - 1)
+    lines = _with_words(lines, shingle_words).withColumn("cut", _computed_first(cut))
+    lowest = F.array_except(F.transform("firsts", token_if_low), F.array(F.lit(None).cast("bigint")))
+    lines = lines.withColumn("lowest", lowest)
+    every = F.array_distinct(F.transform("firsts", token))
+    probes = F.when(F.size("lowest") >= needed, F.col("lowest")).otherwise(every)
+    digest = (F.xxhash64(F.lit(name), "hashes").alias(name) for name in _DIGEST)
+    return lines.select(*_PLACE, *digest, F.sort_array(probes).alias("probes"))
 
 
 def _split_off_copies(lines: DataFrame) -> tuple[DataFrame, DataFrame]:
     """The first of every group of equal lines, and the places of all the others."""
     totals = F.min(F.struct(*_PLACE)).alias("first"), F.count("*").alias("copies")
-    repeated = lines.groupBy(*_DIGEST).agg(*totals).where(F.col("copies") > 1)
-    repeated = LookupTable(repeated, _DIGEST, count="copies")
-    doubtful = might_be_in(repeated.rows, *_DIGEST)
+    repeated = stored(lines.groupBy(*_DIGEST).agg(*totals).where(F.col("copies") > 1), "repeated-lines")
+    doubtful = might_be_in(repeated, *_DIGEST)
     is_first = F.col("first").isNull() | (F.col("first") == F.struct(*_PLACE))
-    checked = repeated.attach(lines.where(doubtful))
+    checked = lines.where(doubtful).join(repeated, _DIGEST, "left")
     checked = stored(checked.select(*_PLACE, F.when(is_first, F.col("probes")).alias("probes")), "copies")
     firsts = lines.where(~doubtful).drop(*_DIGEST).union(checked.where(F.col("probes").isNotNull()))
     return firsts, checked.where(F.col("probes").isNull()).select(*_PLACE)
 
 
-def _at_places(rows: DataFrame, places: DataFrame) -> DataFrame:
-    """The rows at the given places, and by chance a few others."""
-    return rows.where(might_be_in(places.select(*_PLACE), *_PLACE))
+def _shared_counts(tokens: DataFrame) -> DataFrame:
+    """Each ``token`` that several ``lines`` have."""
+    counts = tokens.groupBy("token").agg(F.count("*").alias("lines"))
+    return stored(counts.where(F.col("lines") > 1), "token-counts")
+
 
+def _shared_probes(firsts: DataFrame, least: Fraction) -> DataFrame:
+    """A row per line and probe that other lines have too, with the number of such that a match has ``needed``."""
+    needed = F.least(F.size("probes") - _may_lack(F.size("probes"), least), F.lit(_SHARED_PROBES))
+    probes = firsts.withColumn("needed", needed)
+    probes = probes.select(*_PLACE, "needed", F.posexplode_outer("probes").alias("position", "token"))
+    counts = _shared_counts(probes)
+    return stored(probes.where(might_be_in(counts, "token")).join(counts, "token"), "shared-probes")
 
-def _shared(tokens: DataFrame) -> DataFrame:
-    """The rows whose ``token`` other lines have too, with the number of such ``lines``."""
-    shared = tokens.groupBy("token").agg(F.count("*").alias("lines")).where(F.col("lines") > 1)
-    shared = LookupTable(shared, "token", count="lines")
-    return shared.attach(tokens.where(might_be_in(shared.rows, "token")), "inner")
 
+def _suspects(probes: DataFrame) -> DataFrame:
+    """The lines that share enough probes, and whether one of those is frequent. No other has a match, or is one."""
+    counts = probes.groupBy(*_PLACE, "needed").agg(F.count("*").alias("shared"), F.max("lines").alias("lines"))
+    suspects = counts.where(F.col("shared") >= F.col("needed"))
+    return stored(suspects.select(*_PLACE, (F.col("lines") > _RARE).alias("is_crowded")), "suspect-lines")
+
+
+def _token_sets(docs: DataFrame, suspects: DataFrame, shingle_words: int) -> DataFrame:
+    """The suspects with their distinct ``tokens`` and the ``size`` of that set."""
+    lines = _lines(docs.where(might_be_in(suspects, "doc_id"))).join(suspects, _PLACE, "left_semi")
+    shifted = (F.slice("hashes", step + 1, F.size("firsts")) for step in range(1, shingle_words))
+    shingles = _computed_first(F.arrays_zip("firsts", *shifted)).alias("shingles")
+    tokens = F.array_distinct(F.transform("shingles", lambda shingle: _token(shingle["firsts"], F.xxhash64(shingle))))
+    sets = _with_words(lines, shingle_words).select(*_PLACE, shingles).select(*_PLACE, tokens.alias("tokens"))
+    return sets.withColumn("size", F.size("tokens"))
 
-def _suspects(firsts: DataFrame, least: Fraction) -> DataFrame:
-    """The places of the lines that share enough probes. No other line has a match, or is one."""
-    needed = F.least(F.size("probes") - _may_lack(F.size("probes"), least), F.lit(_SHARED_PROBES))
-    probes = firsts.withColumn("needed", needed).select(*_PLACE, "needed", F.explode_outer("probes").alias("token"))
-    counts = _shared(probes).groupBy(*_PLACE, "needed").count()
-    return stored(counts.where(F.col("count") >= F.col("needed")).select(*_PLACE), "suspect-lines")
 
+def _rare_members(probes: DataFrame, sets: DataFrame) -> DataFrame:
+    """The rare ones among the shared probes, with the tokens ``left`` from there to the end of the line."""
+    sized = probes.where(F.col("lines") <= _RARE).join(sets.drop("tokens"), _PLACE)
+    return sized.select(*_PLACE, "size", "token", "lines", (F.col("size") - F.col("position")).alias("left"))
 
-def _token_sets(lines: DataFrame, places: DataFrame, shingle_words: int) -> DataFrame:
-    """The distinct ``tokens`` of the lines at the given places."""
-    chosen = _at_places(lines, places).join(places, list(_PLACE), "left_semi")
-    shifted = (F.slice("hashes", step + 1, F.size("firsts")) for step in range(shingle_words))
-    shingles = _computed_first(F.arrays_zip(*shifted)).alias("shingles")
-    tokens = F.array_distinct(F.transform("shingles", lambda shingle: F.xxhash64(shingle)))
-    return _with_words(chosen, shingle_words).select(*_PLACE, shingles).select(*_PLACE, tokens.alias("tokens"))
+
+def _reordered_members(sets: DataFrame) -> DataFrame:
+    """The tokens that these lines share, with the tokens ``left`` from there when the rarest come first.
+
+    Each row has the number of ``private`` tokens of its line, and a signature in which each other flips a bit.
+    """
+    tokens = sets.select(*_PLACE, "size", F.explode_outer("tokens").alias("token"))
+    commonest_first = Window.partitionBy(*_PLACE).orderBy(F.desc("lines"), F.desc("token"))
+    line = commonest_first.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
+    bit = F.call_function("shiftleft", F.lit(1).cast("bigint"), F.col("token").bitwiseAND(63).cast("int"))
+    word = F.pmod(F.shiftright("token", 6), F.lit(len(_SIGNATURE)))
+    return tokens.join(_shared_counts(tokens), "token").select(
+        "*",
+        F.row_number().over(commonest_first).alias("left"),
+        (F.col("size") - F.count("*").over(line)).alias("private"),
+        *(F.bit_xor(F.when(word == at, bit).otherwise(0)).over(line).alias(name) for at, name in enumerate(_SIGNATURE)),
+    )
 
 
-def _shared_tokens(prefixes: DataFrame) -> DataFrame:
-    """A row per line and prefix token that other ``lines`` have too, with the tokens ``left`` there."""
-    tokens = prefixes.select(*_PLACE, "size", F.posexplode_outer("prefix").alias("position", "token"))
-    left = (F.col("size") - F.col("position")).alias("left")
-    return stored(_shared(tokens).select(*_PLACE, "size", "token", "lines", left), "shared-tokens")
+def _prefixes(probes: DataFrame, suspects: DataFrame, sets: DataFrame, least: Fraction) -> DataFrame:
+    """A row per line and shared token of its prefix, which is one token longer than what a match may lack."""
+    crowded = sets.join(suspects.where("is_crowded"), _PLACE, "left_semi")
+    with scratch_table(crowded) as crowded:
+        members = _reordered_members(crowded).unionByName(_rare_members(probes, sets), allowMissingColumns=True)
+        in_prefix = F.col("size") - F.col("left") <= _may_lack(F.col("size"), least)
+        return stored(members.where(in_prefix), "prefixes")
 
 
 def _reaches(overlap: Column, least: Fraction) -> Column:
     """Whether so many common tokens give the two lines a Jaccard similarity of ``least``."""
-    union = F.col("size") + F.col("earlier_size") - overlap
+    union = F.col("size").cast("bigint") + F.col("earlier_size") - overlap
     return overlap.cast("bigint") * least.denominator >= union * least.numerator
 
 
+def _passes_filters(least: Fraction) -> Column:
+    """Whether lengths, positions and signatures leave room for a match. Lines without a signature pass that test."""
+    flipped = sum(F.bit_count(F.col(name).bitwiseXOR(F.col(f"earlier_{name}"))) for name in _SIGNATURE)
+    differing = F.coalesce(F.col("private") + F.col("earlier_private") + flipped, F.lit(0))
+    return (
+        _reaches(F.least("size", "earlier_size"), least)
+        & _reaches(F.least("left", "earlier_left"), least)
+        & _reaches(F.shiftright(F.col("size") - differing + F.col("earlier_size"), 1), least)
+    )
+
+
+def _as_earlier(rows: DataFrame, *kept: str) -> DataFrame:
+    return rows.toDF(*(name if name in kept else f"earlier_{name}" for name in rows.columns))
+
+
 def _candidates(members: DataFrame, undecided: DataFrame, wave: range, least: Fraction) -> DataFrame:
     """Pairs of an undecided line and an earlier one, from this wave, that pass all filters."""
-    turn = F.floor(F.shiftrightunsigned(F.xxhash64(*_PLACE), 32) / 2**32 * F.col("lines"))
-    earlier = members.where(turn.between(wave.start, wave.stop - 1)).select(
-        "token",
-        F.floor(turn / _LINES_PER_TILE).alias("tile"),
-        *(F.col(name).alias(f"earlier_{name}") for name in (*_PLACE, "size", "left")),
+    lines, draw = F.col("lines"), F.shiftrightunsigned(F.xxhash64(*_PLACE), 32)
+    turn, parts = F.floor(draw / 2**32 * lines), F.ceil(lines / joins.ROWS_PER_PART)
+    earlier = members.where(turn.between(wave.start, wave.stop - 1)).withColumns(
+        {"tile": F.floor(turn / _LINES_PER_TILE), "part": F.explode(F.sequence(F.lit(0), parts - 1))}
     )
-    last_tile = F.floor((F.least("lines", F.lit(wave.stop)) - 1) / _LINES_PER_TILE)
-    tiles = F.sequence(F.lit(wave.start // _LINES_PER_TILE).cast("bigint"), last_tile)
-    pairs = lookup(undecided.withColumn("tile", F.explode(tiles)), earlier, ["token", "tile"], "inner")
+    last_tile = F.floor((F.least(lines, F.lit(wave.stop)) - 1) / _LINES_PER_TILE)
+    tiles = F.sequence(F.lit(wave.start // _LINES_PER_TILE), last_tile)
+    later = undecided.withColumns({"tile": F.explode(tiles), "part": draw % parts})
+    key = ["token", "tile", "part"]
+    pairs = later.join(_as_earlier(earlier, *key).hint("merge"), key)
     comes_later = F.struct(*_PLACE) > F.struct(*(F.col(old).alias(new) for old, new in zip(_EARLIER, _PLACE)))
-    length_fits = _reaches(F.least("size", "earlier_size"), least)
-    position_fits = _reaches(F.least("left", "earlier_left"), least)
-    passing = pairs.where(comes_later & length_fits & position_fits)
-    return passing.select(*_PLACE, *_EARLIER, "size", "earlier_size").distinct()
+    return pairs.where(comes_later & _passes_filters(least)).select(*_PLACE, *_EARLIER).distinct()
 
 
 def _verified(pairs: DataFrame, sets: DataFrame, least: Fraction) -> DataFrame:
     """The places of the later lines of those pairs that are similar enough."""
-    sets = LookupTable(_at_places(sets, pairs.select(*_PLACE).union(pairs.select(*_EARLIER))), _PLACE)
-    pairs = sets.attach(pairs, "inner").select(
-        F.struct(*_PLACE).alias("later"),
-        F.col("tokens").alias("later_tokens"),
-        *(F.col(old).alias(new) for old, new in zip(_EARLIER, _PLACE)),
-        "size",
-        "earlier_size",
-    )
-    overlap = F.size(F.array_intersect("later_tokens", "tokens"))
-    return sets.attach(pairs, "inner").where(_reaches(overlap, least)).select("later.*").distinct()
+    both = pairs.join(_as_earlier(sets), _EARLIER).join(sets.hint("merge"), _PLACE)
+    overlap = F.size(F.array_intersect("tokens", "earlier_tokens"))
+    return both.where(_reaches(overlap, least)).select(*_PLACE).distinct()
 
 
 def _similar_lines(members: DataFrame, sets: DataFrame, least: Fraction) -> DataFrame:
@@ -211,12 +229,12 @@ def _similar_lines(members: DataFrame, sets: DataFrame, least: Fraction) -> Data
     without a match has met every candidate after the last wave.
     """
     matched = nothing = members.select(*_PLACE).limit(0)
-    undecided, wave = members, range(_FIRST_WAVE)
+    undecided, wave = members, range(_RARE)
     while not undecided.isEmpty():
         pairs = stored(_candidates(members, undecided, wave, least), "line-pairs")
         found = nothing if pairs.isEmpty() else stored(_verified(pairs, sets, least), "similar-lines")
         matched = matched.union(found)
-        waiting = undecided.where(F.col("lines") > wave.stop).join(found, list(_PLACE), "left_anti")
+        waiting = undecided.where(F.col("lines") > wave.stop).join(found, _PLACE, "left_anti")
         undecided, wave = stored(waiting, "undecided-lines"), range(wave.stop, wave.stop * _WAVE_GROWTH)
     return matched
 
@@ -226,19 +244,22 @@ def repeated_lines(docs: DataFrame, threshold: float = 0.8, shingle_words: int =
 
     ``docs`` must have unique ids. Lines are ordered by ``doc_id`` and then by position, and the
     earlier line may itself be a repeat. They match at a Jaccard similarity of ``threshold`` or more,
-    ignoring case and white space. A line with fewer words than a shingle is a single token, and
-    ``shingle_words=1`` compares plain sets of words. Tokens are compared by 64-bit hashes.
+    ignoring case and white space. A line with fewer words than a shingle is a single token, and a
+    line of any length is compared whole. Tokens are compared by 64-bit hashes.
+
+    A changed word spoils every shingle that holds it. With the defaults, a line with one other word in
+    its middle thus matches only from 49 words up, and short boilerplate with another name or year
+    stays. ``shingle_words=1`` compares plain sets of words, and catches that from 9 words up.
     """
     if not 0 < threshold <= 1:
         raise ValueError("threshold must be above 0 and at most 1")
     least = Fraction(threshold).limit_denominator(10_000)
     with scratch_table(_with_probes(_lines(docs), shingle_words, least)) as lines:
         firsts, copies = _split_off_copies(lines)
-        suspects = _suspects(firsts, least)
-    with scratch_table(_token_sets(_lines(docs), suspects, shingle_words)) as sets:
-        with scratch_table(_prefixes(sets, least)) as prefixes:
-            members = _shared_tokens(prefixes)
-        return copies.union(_similar_lines(members, sets, least))
+        probes = _shared_probes(firsts, least)
+    suspects = _suspects(probes)
+    with scratch_table(_token_sets(docs, suspects, shingle_words)) as sets:
+        return copies.union(_similar_lines(_prefixes(probes, suspects, sets, least), sets, least))
 
 
 def dedup_lines(docs: DataFrame, threshold: float = 0.8, shingle_words: int = 5) -> DataFrame:
@@ -250,10 +271,11 @@ def dedup_lines(docs: DataFrame, threshold: float = 0.8, shingle_words: int = 5)
     """
     docs = identified(docs.drop("n_lines", "n_removed_lines"))
     places = repeated_lines(docs.select("doc_id", "text"), threshold, shingle_words)
-    removals = places.groupBy("doc_id").agg(F.collect_list("line_no").alias("removed"))
-    # Most documents lose some boilerplate, so this list grows with the corpus and is not broadcast.
-    joined = docs.select("doc_id", F.struct("*").alias("document"))
-    joined = joined.join(removals.hint("shuffle_hash"), "doc_id", "left")
+    removals = stored(places.groupBy("doc_id").agg(F.collect_list("line_no").alias("removed")), "removals")
+    # A document that surely loses no line is not shuffled.
+    touched, packed = might_be_in(removals, "doc_id"), docs.select("doc_id", F.struct("*").alias("document"))
+    joined = packed.where(touched).join(removals, "doc_id", "left")
+    joined = joined.unionByName(packed.where(~touched), allowMissingColumns=True)
     joined = joined.withColumn("lines", F.split("document.text", "\n"))
     kept = F.array_except(F.sequence(F.lit(0), F.size("lines") - 1), "removed")
     rest = F.array_join(F.transform(kept, lambda line_no: F.get("lines", line_no)), "\n")

@@ -5,8 +5,9 @@ from collections import defaultdict
 import pytest
 
 from tallyline.llm import line_dedup
-from tallyline.llm.line_dedup import dedup_lines, repeated_lines
-from tests.helpers import plan_of, rows_of
+from tallyline.llm.corpus import read_corpus
+from tallyline.llm.line_dedup import dedup_lines, query_line_dedup, repeated_lines
+from tests.helpers import counting_work, plan_of, rows_of
 from tests.llm.corpora import ODD_TEXTS, by_id, documents, edited, prose, with_clutter, with_odd_ids, words_of
 
 
@@ -25,6 +26,30 @@ def repeats(texts: list[str | None], percent: int = 80, width: int = 5) -> set[t
     return found
 
 
+def cleaned(texts: list[str | None]) -> list[tuple]:
+    """Each text without its repeats, its lines with a word, and the number of repeats."""
+    removed, results = repeats(texts), []
+    for doc_id, text in enumerate(texts):
+        lines = (text or "").split("\n")
+        kept = [line for line_no, line in enumerate(lines) if (doc_id, line_no) not in removed]
+        filled = sum(bool(words_of(line)) for line in lines)
+        results.append((text and "\n".join(kept), filled, len(lines) - len(kept)))
+    return results
+
+
+@pytest.fixture
+def verified_pairs(monkeypatch) -> list[int]:
+    """How many pairs each wave verifies."""
+    counts, verified = [], line_dedup._verified
+
+    def counting(candidates, *rest):
+        counts.append(candidates.count())
+        return verified(candidates, *rest)
+
+    monkeypatch.setattr(line_dedup, "_verified", counting)
+    return counts
+
+
 @pytest.mark.parametrize(("percent", "width"), [(80, 5), (60, 1)])
 def test_families_of_edited_lines_match_brute_force(spark, percent, width):
     draw, lines = random.Random(5), []
@@ -47,28 +72,41 @@ def test_odd_rows_and_a_similarity_exactly_at_the_threshold(spark, as_if_large):
     docs = with_clutter(with_odd_ids(documents(spark, texts)), "n_lines", "tokens")
     result, removed = dedup_lines(docs), repeats(texts)
     assert {(13, 1), (14, 0)} <= removed and (13, 3) not in removed
-    expected = {}
-    for doc_id, text in enumerate(texts):
-        lines = (text or "").split("\n")
-        kept = [line for line_no, line in enumerate(lines) if (doc_id, line_no) not in removed]
-        filled = sum(bool(words_of(line)) for line in lines)
-        expected[doc_id] = (text and "\n".join(kept), filled, len(lines) - len(kept))
-    assert by_id(result, "text", "n_lines", "n_removed_lines") == expected
+    assert by_id(result, "text", "n_lines", "n_removed_lines") == dict(enumerate(cleaned(texts)))
     assert result.columns == [*docs.drop("n_lines").columns, "n_lines", "n_removed_lines"]
     assert not re.search("Python|Arrow|Cartesian|NestedLoop", plan_of(result))
 
 
-def test_a_large_group_of_near_copies_does_not_form_its_pairs(spark, monkeypatch):
-    pairs, verified = [], line_dedup._verified
+def test_the_query_on_sample_data(spark, sample_dir):
+    texts = dict(sorted(by_id(read_corpus(spark, sample_dir), "text").items()))
+    result = by_id(query_line_dedup(spark, sample_dir), "text", "n_lines", "n_removed_lines")
+    assert result == dict(zip(texts, cleaned(list(texts.values()))))
 
-    def counting(candidates, *rest):
-        pairs.append(candidates.count())
-        return verified(candidates, *rest)
 
-    monkeypatch.setattr(line_dedup, "_verified", counting)
+def test_a_large_group_of_near_copies_does_not_form_its_pairs(spark, verified_pairs):
     texts = [edited(prose(1, 120), number % 120, f"edit{number}") for number in range(1500)]
     assert sorted(rows_of(repeated_lines(documents(spark, texts)))) == [(at, 0) for at in range(1, 1500)]
-    assert sum(pairs) < 40 * len(texts)
+    assert sum(verified_pairs) < 40 * len(texts)
+
+
+def test_lines_made_of_the_same_few_phrases_verify_few_pairs(spark, verified_pairs):
+    draw, phrases = random.Random(7), [prose(number, 8) for number in range(20)]
+    choices = [draw.sample(range(20), 6) for _ in range(8000)]
+    texts = [" ".join(phrases[number] for number in chosen) for chosen in choices]
+    # A match lacks at most 4 of 44 shingles. Each phrase has 4 of its own and 4 with each neighbour.
+    same_phrases = defaultdict(list)
+    for doc_id, chosen in enumerate(choices):
+        same_phrases[frozenset(chosen)].append(doc_id)
+    expected = [(ids[at], 0) for ids in same_phrases.values() for at, _ in repeats([texts[key] for key in ids])]
+    assert sorted(rows_of(repeated_lines(documents(spark, texts)))) == sorted(expected)
+    assert expected and sum(verified_pairs) < len(texts)
+
+
+def test_documents_that_lose_no_line_are_not_shuffled(spark, as_if_large):
+    result = dedup_lines(documents(spark, [prose(number % 1000, 10) for number in range(1005)]))
+    with counting_work(spark) as work:
+        assert sum(row.n_removed_lines for row in result.collect()) == 5
+    assert work.shuffled_records < 50
 
 
 def test_every_byte_of_a_word_counts_and_case_does_not(spark):
@@ -95,7 +133,7 @@ def test_lines_that_resemble_no_other_do_not_enter_the_join(spark, monkeypatch):
     entered, token_sets = [], line_dedup._token_sets
 
     def recording(lines, places, *rest):
-        entered.extend(rows_of(places))
+        entered.extend(rows_of(places, "doc_id", "line_no"))
         return token_sets(lines, places, *rest)
 
     monkeypatch.setattr(line_dedup, "_token_sets", recording)
