@@ -9,7 +9,7 @@ identifiers are those of SPDX.
 KEYWORDS = (
     r"(?i)licen[cs]|copyright|©|rights reserved|public domain|permission|redistribut|warrant|"
     r"creative commons|gpl|cc[ -]?(?:by|0)|derived from this|this software|source versions|"
-    r"source distribution|(?:released|distributed|published|available) under"
+    r"source distribution|under the terms|(?:released|distributed|published|available) under"
 )
 
 # Other ways to say the same, in the order in which they are replaced.
@@ -21,10 +21,12 @@ SPELLINGS = (
     (r"\b(?:gnu )?affero (?:general public license|gpl)", "agpl"),
     (r"\b(?:gnu )?(?:lesser|library) (?:general public license|gpl)", "lgpl"),
     (r"\b(?:gnu )?general public license|\bgnu gpl", "gpl"),
+    (r"\b(?:gnu )?free documentation license", "gfdl"),
     (r" as published by the free software foundation(?: inc)?(?: either)?", ""),
     (r"(?: of the license)? or (?:at your option )?any later version| ?\+", " or later"),
     (r"mozilla public license", "mpl"),
     (r"eclipse public license", "epl"),
+    (r"\b(\d(?:\.\d)?) of the ([al]?gpl|mpl|epl|apache license)\b", "$2 $1"),
     (r"creative commons", "cc"),
     (r"\bcc attribution", "cc by"),
     (r"non ?commercial", "nc"),
@@ -39,8 +41,8 @@ ALL_RIGHTS_RESERVED = "LicenseRef-All-Rights-Reserved"
 
 def _gnu_names() -> dict[str, str]:
     names = {}
-    for family, versions in {"GPL": ("2.0", "3.0"), "LGPL": ("2.0", "2.1", "3.0"), "AGPL": ("3.0",)}.items():
-        for version in versions:
+    for family, versions in {"GPL": "1.0 2.0 3.0", "LGPL": "2.0 2.1 3.0", "AGPL": "3.0", "GFDL": "1.2 1.3"}.items():
+        for version in versions.split():
             spelled = f"{family.lower()} (?:license )?{version.removesuffix('.0')}"
             names[f"{family}-{version}-or-later"] = f"{spelled} or later"
             names[f"{family}-{version}-only"] = spelled
@@ -57,6 +59,9 @@ def _creative_commons_names() -> dict[str, str]:
     return names
 
 
+# A word that also means something else, such as "MIT" or the German "mit", names a licence only before this.
+_AS_LICENSE = r"(?= licenses?\b| or | and |$)"
+
 # How each licence is named. The first that fits is taken, so the more exact names come first.
 NAMES = {
     **_gnu_names(),
@@ -65,20 +70,43 @@ NAMES = {
     "LicenseRef-Apache": "apache (?:software )?license",
     "BSD-2-Clause": "bsd 2 clause|2 clause bsd|simplified bsd",
     "BSD-3-Clause": "bsd 3 clause|3 clause bsd|(?:new|modified|revised) bsd",
-    "LicenseRef-BSD": "bsd",
-    "MIT": "mit",
-    "ISC": "isc",
+    "LicenseRef-BSD": f"bsd(?: style)?{_AS_LICENSE}",
+    "0BSD": "0bsd",
+    "MIT-0": "mit 0",
+    "MIT": f"mit{_AS_LICENSE}",
+    "ISC": f"isc{_AS_LICENSE}",
+    "MPL-1.1": "mpl 1.1",
     "MPL-2.0": "mpl 2",
+    "EPL-1.0": "epl 1",
     "EPL-2.0": "epl 2",
+    "BSL-1.0": "boost software license(?: 1)?",
     "Unlicense": "unlicense",
-    "Zlib": "zlib",
+    "Zlib": f"zlib{_AS_LICENSE}",
 }
 
-# The known sentences; the first that fits is taken. A ``grant`` stands for the licences it names.
-SENTENCES = {
-    "denial": r"\b(?:not|never|no longer) (?:\w+ )?(?:licensed|released|distributed|in the public domain)",
+# A grant is one of these phrases, followed directly by a list of names.
+GRANT = (
+    r"\b(?:(?:re)?licensed|released|(?:re)?distributed|published|available|provided|offered|shared|used|covered)"
+    r"(?: to you| only| freely)? under(?! the terms)|\b(?:under|subject to) the terms(?: and conditions)? of|"
+    r"\b(?:covered by|governed by|subject to)|\blicenses this file to you under|^license"
+)
+# What may stand in that list: between two names, before a name, and after one.
+CONJUNCTIONS = "or|and|at your option"
+ARTICLES = "the|a|an|either|both|under|gnu"
+NAME_ENDINGS = "international|public|licenses?|only"
+
+# A negation covers the words after it, up to one of the contrasts or to the end of its sentence.
+NEGATIONS = "not(?! only| limited)|no(?! warrant)|cannot|never|neither|nor|none|nothing"
+CONTRASTS = "but|except|unless|however|instead|other than"
+
+# What may follow the name in the heading of a licence's full text: a date and an address.
+TITLE_ENDING = r"(?: \d{1,2})?(?: [a-z]{3,9} \d{4})?(?: https?(?: \w+){1,6})?"
+DEDICATION = r"\b(?:is|are|released|placed|dedicated) (?:hereby |not |no longer )?(?:in|into|to) the public domain"
+
+# Sentences of particular licences; the first that fits is taken.
+CLAUSES = {
     "mit-permission": "permission is hereby granted free of charge to any person obtaining a copy",
-    "mit-notice": "the above copyright notice and this permission notice .*shall be included in all copies",
+    "mit-notice": "the above copyright notice and this permission notice .{0,80}shall be included in all copies",
     "bsd-permission": "redistribution and use in source and binary forms with or without modification",
     "bsd-source": "redistributions? of source code must retain the above copyright notice",
     "bsd-binary": "redistributions? in binary form must reproduce the above copyright notice",
@@ -91,13 +119,14 @@ SENTENCES = {
     "zlib-altered": "altered source versions must be plainly marked as such",
     "zlib-notice": "this notice may not be removed or altered from any source distribution",
     "unlicense-release": "free and unencumbered software released into the public domain",
-    "grant": (
-        r"\b(?:licensed|released|distributed|published|available|provided|covered) (?:to you )?(?:under|by)\b|"
-        r"under the terms of|subject to the terms of|licenses this file to you under|"
-        r"^(?:spdx )?license(?: identifier)? "
-    ),
-    "public-domain": r"\b(?:is|are|released|placed|dedicated) (?:hereby )?(?:in|into|to) the public domain",
-    "as-is": r"(?:is provided|is distributed on an) .*\bas is\b|without any warranty",
+    "gnu-opening": "everyone is permitted to copy and distribute verbatim copies of this license document",
+    "apache-opening": "license shall mean the terms and conditions for use reproduction and distribution",
+    "mpl-opening": "licensable means having the right to grant to the maximum extent possible",
+}
+
+# Sentences that go with any licence or none. They are tried last.
+NOTICES = {
+    "as-is": r"(?:is provided|is distributed on an) .{0,120}\bas is\b|without any warranty",
     "reserved": "all rights reserved",
     "copyright": r"^(?:copyright|©|c \d{4}) ?",
 }
@@ -105,27 +134,32 @@ SENTENCES = {
 # Sequences of sentences, and the licence that each makes. Rules apply in this order and use up the
 # sentences that they match. ``unknown`` is a sentence with a keyword that is not known.
 RULES = (
-    ("bsd-permission bsd-source bsd-binary bsd-advertising(?: unknown)* bsd-endorsement", "BSD-4-Clause"),
+    # The GNU texts speak of each other, and quote a grant as an example.
+    (r"title:(\S+)(?: copyright| unknown)*+ gnu-opening(?: (?:unknown|copyright|as-is|denial|grant:\S*G[PF]D?L\S*))*+", "$1"),
+    (r"title:(\S+)(?: unknown)*+ (?:apache|mpl)-opening", "$1"),
+    ("bsd-permission bsd-source bsd-binary bsd-advertising(?: unknown)*+ bsd-endorsement", "BSD-4-Clause"),
     ("bsd-permission bsd-source bsd-binary bsd-endorsement", "BSD-3-Clause"),
     ("bsd-permission bsd-source bsd-binary", "BSD-2-Clause"),
     ("mit-permission mit-notice", "MIT"),
     ("mit-permission as-is", "MIT-0"),
     ("isc-permission", "ISC"),
     ("free-permission as-is", "0BSD"),
-    ("zlib-permission zlib-origin(?: unknown)* zlib-altered zlib-notice", "Zlib"),
+    ("zlib-permission zlib-origin(?: unknown)*+ zlib-altered zlib-notice", "Zlib"),
     ("unlicense-release", "Unlicense"),
-    (r"grant:(\S+)", "$1"),
+    (r"(?:grant|tag):(\S+)", "$1"),
     ("public-domain", PUBLIC_DOMAIN),
     # Reserving all rights is the usual opening of a licence header, and counts only without one.
-    ("^[^<]*reserved[^<]*$", ALL_RIGHTS_RESERVED),
+    ("^(?=[^<]*+$).*?reserved.*", ALL_RIGHTS_RESERVED),
 )
 
-# What licences allow, by a pattern for their identifiers, from the most restrictive kind down.
+# What licences allow, by a pattern for their identifiers. A kind that allows much needs the whole identifier.
 CATEGORIES = {
     "proprietary": ALL_RIGHTS_RESERVED,
     "non-commercial": "-NC",
     "no-derivatives": "-ND",
-    "copyleft": "GPL|MPL|EPL|-SA",
-    "permissive": "MIT|BSD|Apache|ISC|Zlib|CC-BY",
-    "public-domain": f"CC0|Unlicense|{PUBLIC_DOMAIN}",
+    "copyleft": "GPL|GFDL|MPL|EPL|EUPL|CDDL|-SA",
+    "permissive": r"^(?:LicenseRef-)?(?:MIT(?:-0)?|0BSD|BSD(?:-\d-Clause)?|(?:Apache|CC-BY)(?:-\d\.\d)?|BSL-1\.0|ISC|Zlib)$",
+    "public-domain": rf"^(?:CC0-1\.0|Unlicense|{PUBLIC_DOMAIN})$",
 }
+# From the most restrictive down. A licence of unknown kind keeps a text from being called permissive.
+RESTRICTIVENESS = ("proprietary", "non-commercial", "no-derivatives", "copyleft", "unknown", "permissive", "public-domain")

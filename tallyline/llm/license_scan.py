@@ -3,26 +3,40 @@
 The method is that of German et al., "A sentence-matching method for automatic license
 identification of source code files" (2010). Legal sentences are normalised and replaced by the
 identifiers of known sentences, and ordered rules turn sequences of those into licences. A licence
-that is merely mentioned, or whose clauses are missing or out of order, is not reported.
+that is merely mentioned or denied, or whose clauses are missing or out of order, is not reported.
+
+No pattern searches onward from each of many places, so a text takes time in proportion to its length.
 """
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tallyline.llm import license_rules as known
 from tallyline.llm.corpus import read_corpus
-from tallyline.llm.license_rules import CATEGORIES, KEYWORDS, NAMES, RULES, SENTENCES, SPELLINGS
 
 # The words of a key phrase may stand on two lines of a comment.
-_KEYWORD = KEYWORDS.replace(" ", r"\W+")
+KEYWORD = known.KEYWORDS.replace(" ", r"\W+")
 # A line break alone ends no sentence, because licence headers are wrapped. A tag's line is one.
-_TAG_LINE = r"(?im)^[^\w\n]{0,12}(?:spdx-license-identifier:|licen[cs]e:|copyright (?:\(c\)|©|\d)).*$"
-_SENTENCE_END = r"[.!?]\s+(?!\d+\.\d)|:(?<=(?i:met|conditions|restrictions):)\s|\n[^\w\n]{0,12}\n"
+TAG_LINE = r"(?im)^[^\w\n]{0,12}(?:spdx-license-identifier:|licen[cs]e:|copyright (?:\(c\)|©|\d)).*$"
+SENTENCE_END = r"[.!?]\s+(?!\d+\.\d)|:(?<=(?i:met|conditions|restrictions):)\s|\n[^\w\n]{0,12}\n"
+
+# Where the last match ended, so that the members of a list are found one after the other.
+_CONTINUED = r"\G(?!\A)"
+_NAME = rf"({'|'.join(known.NAMES.values())})\b(?!\.\d)(?: (?:{known.NAME_ENDINGS})\b)*+"
+_GRANTED = rf"(?:{known.GRANT}|{_CONTINUED}(?: (?:{known.CONJUNCTIONS})\b)*+)(?: (?:{known.ARTICLES})\b)*+ {_NAME}"
+_TITLE = rf"^(?:the )?{_NAME}{known.TITLE_ENDING}$"
+_NEGATED = rf"\b(?:{known.NEGATIONS})\b.*?(?= (?:{known.CONTRASTS})\b|$)"
+_TAGGED = (
+    rf"(?i)(?:spdx-license-identifier:|{_CONTINUED}[ )]*+(?:with ++[\w.-]++[ )]*+)?(?:or|and)\b)"
+    r"[ \t(]*+(\w(?:[.-]?\w)*+\+?)"
+)
 
 
 def _normalised(sentence: Column) -> Column:
-    words = F.regexp_replace(F.lower(sentence), r"[^\p{L}\p{N}.+©]+|(?<!\d)\.|\.(?!\d)", " ")
+    words = F.regexp_replace(F.lower(sentence), r"n['’]t\b", " not")
+    words = F.regexp_replace(words, r"[^\p{L}\p{N}.+©]+|(?<!\d)\.|\.(?!\d)", " ")
     words = F.trim(F.regexp_replace(words, " +", " "))
-    for spelling, usual in SPELLINGS:
+    for spelling, usual in known.SPELLINGS:
         words = F.regexp_replace(words, spelling, usual)
     return words
 
@@ -32,49 +46,75 @@ def _first_fitting(value: Column, patterns: dict[str, str]) -> Column:
     return F.coalesce(*(F.when(value.rlike(pattern), key) for key, pattern in patterns.items()))
 
 
+def _named(name: Column) -> Column:
+    return _first_fitting(name, {license: f"^(?:{pattern})$" for license, pattern in known.NAMES.items()})
+
+
+def _tagged(tag: Column) -> Column:
+    """A known identifier in its current form and case; any other as it is written."""
+    current = F.regexp_replace(F.lower(tag), r"^([al]?gpl|gfdl)-\d\.\d$", "$0-only")
+    usual = F.create_map(*(F.lit(form) for license in known.NAMES for form in (license.lower(), license)))
+    return F.coalesce(F.try_element_at(usual, F.regexp_replace(current, r"\+$", "-or-later")), tag)
+
+
 def _identifiers(sentence: Column) -> Column:
-    """A normalised sentence's identifier; for a grant, one per licence that it names."""
-    any_name = rf"\b(?:{'|'.join(NAMES.values())})\b(?!\.\d)"
-    whole_names = {license: f"^(?:{name})$" for license, name in NAMES.items()}
-    grants = F.transform(
-        F.regexp_extract_all(sentence, F.lit(any_name), 0),
-        lambda name: F.concat(F.lit("grant:"), _first_fitting(name, whole_names)),
+    """A sentence's identifier; for a tag, a title or a grant, one per licence that it names."""
+    words = sentence["words"]
+    affirmed = F.regexp_replace(words, _NEGATED, "not")
+
+    def listed(kind: str, text: Column, pattern: str, license_of=_named) -> Column:
+        names = F.array_distinct(F.regexp_extract_all(text, F.lit(pattern), 1))
+        return F.when(text.rlike(pattern), F.transform(names, lambda name: F.concat(F.lit(kind), license_of(name))))
+
+    def one_of(patterns: dict[str, str], text: Column = words) -> Column:
+        return F.split(_first_fitting(text, patterns), " ")
+
+    return F.coalesce(
+        listed("tag:", sentence["text"], _TAGGED, _tagged),
+        one_of(known.CLAUSES),
+        listed("title:", words, _TITLE),
+        listed("grant:", affirmed, _GRANTED),
+        one_of({"public-domain": known.DEDICATION}, affirmed),
+        one_of(known.NOTICES | {"denial": f"{_GRANTED}|{known.DEDICATION}", "unknown": "^"}),
     )
-    naming = SENTENCES | {"grant": f"(?:{SENTENCES['grant']}).*{any_name}"}
-    known = F.coalesce(_first_fitting(sentence, naming), F.lit("unknown"))
-    return F.when(known == "grant", F.array_distinct(grants)).otherwise(F.array(known))
 
 
 def license_sentences(text: Column) -> Column:
     """The identifiers of a text's legal sentences, in order. Most texts take one search."""
-    sentences = F.split(F.regexp_replace(text, _TAG_LINE, "\n\n$0\n\n"), _SENTENCE_END)
-    legal = F.filter(sentences, lambda sentence: sentence.rlike(_KEYWORD))
-    identifiers = F.flatten(F.transform(F.transform(legal, _normalised), _identifiers))
-    return F.when(text.rlike(_KEYWORD), identifiers).otherwise(F.array().cast("array<string>"))
+    sentences = F.split(F.regexp_replace(text, TAG_LINE, "\n\n$0\n\n"), SENTENCE_END)
+    legal = F.filter(sentences, lambda sentence: sentence.rlike(KEYWORD))
+    legal = F.transform(legal, lambda sentence: F.struct(sentence.alias("text"), _normalised(sentence).alias("words")))
+    return F.when(text.rlike(KEYWORD), F.flatten(F.transform(legal, _identifiers))).otherwise(F.array())
 
 
 def licenses_of(identifiers: Column) -> Column:
     """The sorted licences that the rules find in a sequence of sentence identifiers."""
     sequence = F.array_join(identifiers, " ")
-    for sentences, license in RULES:
+    for sentences, license in known.RULES:
         sequence = F.regexp_replace(sequence, rf"(?<!\S){sentences}(?!\S)", f"<{license}>")
     return F.sort_array(F.array_distinct(F.regexp_extract_all(sequence, F.lit("<([^>]+)>"), 1)))
 
 
+def category_of(licenses: Column) -> Column:
+    """The most restrictive kind among some licences; null if there are none."""
+    kinds = F.transform(licenses, lambda license: F.coalesce(_first_fitting(license, known.CATEGORIES), F.lit("unknown")))
+    return F.get(F.array_intersect(F.lit(list(known.RESTRICTIVENESS)), kinds), 0)
+
+
 def scan_licenses(docs: DataFrame) -> DataFrame:
     """Add ``license_sentences``, ``licenses`` and the most restrictive ``license_category``.
 
-    The category is ``unknown`` for a text with legal sentences that make no licence, which are worth
-    a look, and ``none`` for any other, null and empty ones included. Every row is scanned by itself,
+    The category is ``unknown`` for a text that is worth a look: its legal sentences make no licence,
+    or it is tagged with one of unknown kind. It is ``none`` for a text without legal sentences, null
+    and empty ones included. Texts and sentences may be of any length. Every row is scanned by itself,
     so repeated rows stay repeated. Columns of these names are replaced. Nothing is shuffled.
     """
     sentences = F.col("license_sentences")
     without = F.when(F.size(sentences) > 0, "unknown").otherwise("none")
-    category = F.coalesce(_first_fitting(F.array_join("licenses", " "), CATEGORIES), without)
     return (
         docs.withColumn("license_sentences", license_sentences(F.col("text")))
         .withColumn("licenses", licenses_of(sentences))
-        .withColumn("license_category", category)
+        .withColumn("license_category", F.coalesce(category_of(F.col("licenses")), without))
     )
 
 

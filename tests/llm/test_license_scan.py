@@ -1,8 +1,11 @@
 import re
+import time
 
+from tallyline.llm.corpus import read_corpus
 from tallyline.llm.license_scan import query_license_scan, scan_licenses
 from tests.helpers import plan_of, rows_of
 from tests.llm.corpora import LONG_TEXT, ODD_TEXTS, by_id, documents, table_of, with_clutter
+from tests.llm.plain_licenses import scanned
 
 # Sentences of the public licence texts, in headers that are made up for the test.
 MIT_PERMISSION = """Permission is hereby granted, free of charge, to any person obtaining a copy
@@ -26,6 +29,19 @@ ENDORSEMENT = """ * 3. Neither the name of the copyright holder nor the names of
 GPL = """# This program is free software: you can redistribute it and/or modify it under the terms of
 # the GNU Lesser General Public License as published by the Free Software Foundation, either
 # version 2.1 of the License, or (at your option) any later version."""
+GNU_OPENING = """Version 3, 29 June 2007
+
+ Copyright (C) 2007 Free Software Foundation, Inc.
+ Everyone is permitted to copy and distribute verbatim copies
+ of this license document, but changing it is not allowed."""
+GPL_TEXT = f"""GNU GENERAL PUBLIC LICENSE\n{GNU_OPENING}
+You have permission to combine any covered work with a work licensed under version 3 of the GNU Affero
+General Public License. You can redistribute it under the terms of the GNU General Public License."""
+LGPL_TEXT = f"GNU LESSER GENERAL PUBLIC LICENSE\n{GNU_OPENING}\nThe copy may be distributed under the GNU GPL."
+MPL_TEXT = """MOZILLA PUBLIC LICENSE\nVersion 1.1\n\n1. Definitions.\n\n1.8. "License" means this document.
+
+1.8.1. "Licensable" means having the right to grant, to the maximum extent possible. All Rights Reserved."""
+RESERVED = (["LicenseRef-All-Rights-Reserved"], "proprietary")
 
 STATEMENTS = {
     f"{MIT_PERMISSION}\n\n{MIT_NOTICE}\n\n{AS_IS}": (["MIT"], "permissive"),
@@ -44,14 +60,54 @@ STATEMENTS = {
     "# This text is in the public\n# domain.": (["LicenseRef-Public-Domain"], "public-domain"),
     "This is not licensed under the GPL.": ([], "unknown"),
     "People argue about the MIT License.": ([], "unknown"),
+    "Copyright 2019, published by the MIT Press, all rights reserved.": RESERVED,
+    "This file is not available under the MIT License.": ([], "unknown"),
+    "This work isn't licensed under the MIT License.": ([], "unknown"),
+    "This code may not be used under the terms of the MIT License.": ([], "unknown"),
+    "No part of this book is released under CC BY 4.0, and it is not in the public domain.": ([], "unknown"),
+    "It is not licensed under the MIT License; all rights reserved.": RESERVED,
+    "It is no longer released under the MIT License but is licensed under the GPLv3.": (["GPL-3.0-only"], "copyleft"),
+    "You may not use it except under the terms of the ISC license.": (["ISC"], "permissive"),
+    "License: Nutzung nur mit Genehmigung": ([], "unknown"),
+    "License: mit Genehmigung des Verlags": ([], "unknown"),
+    "License: MIT": (["MIT"], "permissive"),
+    "The fee for the licence is covered by the MIT Libraries.": ([], "unknown"),
+    "Licensed under the MIT License, not the GPL.": (["MIT"], "permissive"),
+    "Use of this source code is governed by a BSD-style license.": (["LicenseRef-BSD"], "permissive"),
+    "SPDX-License-Identifier: 0BSD": (["0BSD"], "permissive"),
+    "SPDX-License-Identifier: BSL-1.0": (["BSL-1.0"], "permissive"),
+    "<!-- SPDX-License-Identifier: MIT-0 -->": (["MIT-0"], "permissive"),
+    "/* SPDX-License-Identifier: (gpl-2.0 WITH Linux-syscall-note) OR mit */": (["GPL-2.0-only", "MIT"], "copyleft"),
+    "# SPDX-License-Identifier: MIT AND BUSL-1.1": (["BUSL-1.1", "MIT"], "unknown"),
+    "# SPDX-License-Identifier: LicenseRef-MIT-Internal": (["LicenseRef-MIT-Internal"], "unknown"),
+    GPL_TEXT: (["GPL-3.0-only"], "copyleft"),
+    f"{GPL_TEXT}\n\nThe logo is licensed under CC BY-NC 4.0.": (["CC-BY-NC-4.0", "GPL-3.0-only"], "non-commercial"),
+    LGPL_TEXT: (["LGPL-3.0-only"], "copyleft"),
+    MPL_TEXT: (["MPL-1.1"], "copyleft"),
+    "Contents\n\nMIT License\n\nApache License 2.0": ([], "unknown"),
     "Er kam mit dem Zug.": ([], "none"),
     f"{LONG_TEXT}\nLicensed under the GNU General Public License, version 3.": (["GPL-3.0-only"], "copyleft"),
 }
 
 
 def test_statements_are_recognised_by_their_sentences_and_their_order(spark):
-    result = by_id(scan_licenses(documents(spark, list(STATEMENTS))), "licenses", "license_category")
-    assert result == dict(enumerate(STATEMENTS.values()))
+    for row in scan_licenses(documents(spark, list(STATEMENTS))).collect():
+        assert (row.licenses, row.license_category) == STATEMENTS[row.text], row.text[-200:]
+        assert (row.license_sentences, row.licenses) == scanned(row.text), row.text[-200:]
+
+
+def test_the_query_on_sample_data(spark, sample_dir):
+    expected = {key: scanned(text) for key, text in by_id(read_corpus(spark, sample_dir), "text").items()}
+    result = by_id(query_license_scan(spark, sample_dir), "license_sentences", "licenses")
+    assert result == {key: (" ".join(sentences), ",".join(names)) for key, (sentences, names) in expected.items()}
+
+
+def test_a_megabyte_of_legal_phrases_takes_seconds(spark):
+    phrases = "is provided by licensed under the the above copyright notice and this permission notice not but "
+    texts = [phrases * 11_000 + "released under the MIT License", "All rights reserved. " * 20_000 + "License: MIT"]
+    result, started = scan_licenses(documents(spark, texts)), time.monotonic()
+    assert rows_of(result, "licenses") == [(["MIT"],)] * 2
+    assert time.monotonic() - started < 60
 
 
 def test_odd_rows_have_no_licence(spark):
