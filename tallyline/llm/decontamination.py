@@ -5,11 +5,14 @@ miss it. Items are therefore partitioned by size and given bottom-k MinHash sket
 per partition, and a document's sketch is all its hashes under the partition's highest one. ``k``
 exceeds the shingles that a match may lack, so every match is a candidate. Candidates are then
 verified on the shingles themselves.
+
+The items' sketches are built once, in Spark, and measured. Small ones are broadcast, and each task
+finds and verifies its own candidates. Large ones are joined with the documents' sketches on the
+hash. Either way the corpus is shingled once.
 """
 
 import math
-from collections.abc import Iterable, Iterator
-from functools import reduce
+from collections.abc import Iterator
 from typing import NamedTuple
 
 import numpy as np
@@ -17,39 +20,60 @@ import pyarrow as pa
 import pyarrow.compute as pc
 import xxhash
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from tallyline.llm.corpus import read_corpus, without_ids
-from tallyline.llm.texts import Columns, Texts, Words, is_between, map_texts, ranges
+from tallyline.llm.corpus import read_corpus, stored, without_ids
+from tallyline.llm.sieves import might_be_in
+from tallyline.llm.texts import Columns, Texts, Words, find, is_between, map_texts, offsets_of, ranges
+from tallyline.operators.joins import lookup
 
 _MATCHES = "doc_id bigint, item_id bigint, shared_shingles bigint, item_shingles bigint, containment double"
+_ITEMS = "item_id bigint, words binary, width int, size_class int, needed bigint, hits_needed int, sketch array<bigint>"
 # A sketch has this many hashes more than a match may lack, so that one stock phrase is no candidate.
 _SPARE_HASHES = 3
 _MIXER = np.uint64(0x9E3779B97F4A7C15)
 # Characters beyond ASCII that separate words, as ASCII punctuation does.
 _WIDE_SEPARATORS = r"[^\x00-\x7F\p{L}\p{M}\p{N}]"
+# Scripts that are written without spaces. Each of their characters counts as a word.
+_UNSPACED = r"[\p{Han}\p{Hiragana}\p{Katakana}\p{Thai}\p{Lao}\p{Khmer}\p{Myanmar}]"
+_BYTES_PER_ITEM, _BYTES_PER_HASH = 32, 16
+# A document's candidates are verified in groups, each from about this many bytes of the benchmark.
+_GROUP_BYTES = 1 << 20
+
+_Chunks = Iterator[tuple[Texts, pa.RecordBatch]]
 
 
-class _Shingles:
-    """The runs of ``width`` words in some texts, with case and punctuation ignored."""
+class _PlainWords:
+    """The words of some texts, with case and punctuation ignored."""
 
-    def __init__(self, texts: pa.Array, width: int):
+    def __init__(self, texts: pa.Array):
         plain = pc.replace_substring_regex(pc.utf8_lower(texts.cast(pa.string())), _WIDE_SEPARATORS, " ")
         flat = Texts.of(plain)
+        # All unspaced scripts take three or four bytes a character.
+        if (flat.data >= 0xE0).any():
+            flat = Texts.of(pc.replace_substring_regex(plain, _UNSPACED, r" \0 "))
         inside = is_between(flat.data, "a", "z") | is_between(flat.data, "0", "9") | (flat.data >= 0x80)
-        self._words, self._width = Words(flat, inside), width
+        self._words = Words(flat, inside)
         vocabulary = self._words.vocabulary.to_pylist()
-        word_hashes = np.fromiter(map(xxhash.xxh3_64_intdigest, vocabulary), np.uint64)[self._words.ids]
+        self._vocabulary = np.array(vocabulary, object)
+        self._hashes = np.fromiter(map(xxhash.xxh3_64_intdigest, vocabulary), np.uint64)[self._words.ids]
+        self.counts = self._words.counts
+
+    def of(self, text: int) -> list[bytes]:
+        first, end = self._words.offsets[text : text + 2]
+        return self._vocabulary[self._words.ids[first:end]].tolist()
+
+    def shingles(self, width: int) -> tuple[np.ndarray, np.ndarray]:
+        """The text and the hash of every run of ``width`` words."""
         starts = self._words.windows(width)
-        self.owners = self._words.owners[starts]
-        self.counts = np.bincount(self.owners, minlength=len(texts))
-        self.hashes = np.zeros(len(starts), np.uint64)
+        hashes = np.zeros(len(starts), np.uint64)
         for step in range(width):
-            self.hashes = (self.hashes ^ self.hashes >> np.uint64(32) ^ word_hashes[starts + step]) * _MIXER
+            hashes = (hashes ^ hashes >> np.uint64(32) ^ self._hashes[starts + step]) * _MIXER
+        return self._words.owners[starts], hashes.view(np.int64)
 
-    def exact(self, text: int) -> set[bytes]:
-        first, end = self._words.offsets[text : text + 2]
-        words = self._words.vocabulary.take(self._words.ids[first:end]).to_pylist()
-        return {b" ".join(words[at : at + self._width]) for at in range(len(words) - self._width + 1)}
+
+def _runs(words: list[bytes], width: int) -> Iterator[tuple[bytes, ...]]:
+    return zip(*(words[step:] for step in range(width)))
 
 
 def _needed(shingles: int, threshold: float) -> int:
@@ -57,73 +81,130 @@ def _needed(shingles: int, threshold: float) -> int:
     return max(1, math.ceil(threshold * shingles - 1e-9))
 
 
+def _sketch_items(benchmark: DataFrame, threshold: float, shingle_words: int) -> DataFrame:
+    """Each item that has a word, with its ``sketch`` and the ``hits_needed`` in that by any match."""
+
+    def sketch(chunks: _Chunks) -> Iterator[Columns]:
+        for _, rows in chunks:
+            words, items = _PlainWords(rows["text"]), []
+            widths = np.minimum(words.counts, shingle_words)
+            for width in np.unique(widths[widths > 0]).tolist():
+                owners, hashes = words.shingles(width)
+                for item in np.flatnonzero(widths == width):
+                    own = np.unique(hashes[slice(*np.searchsorted(owners, [item, item + 1]))])
+                    size_class, needed = len(own).bit_length(), _needed(len(own), threshold)
+                    largest = (1 << size_class) - 1
+                    lowest = own[: largest - _needed(largest, threshold) + _SPARE_HASHES]
+                    item_id, text = rows["item_id"][item].as_py(), b" ".join(words.of(item))
+                    items.append((item_id, text, width, size_class, needed, len(lowest) - len(own) + needed, lowest))
+            if items:
+                yield {field.split()[0]: list(values) for field, values in zip(_ITEMS.split(","), zip(*items))}
+
+    return map_texts(benchmark, _ITEMS, sketch, "item_id").withColumn("item", F.monotonically_increasing_id())
+
+
 class _Partition(NamedTuple):
-    """The sketches of the items whose sizes lie between two powers of two."""
+    """The items of one shingle width whose sizes lie between two powers of two."""
 
+    width: int
     fewest_shingles: int
-    hashes: np.ndarray
-    items: np.ndarray
-
-
-class _Index:
-    """A block of benchmark items, ready to be searched for."""
-
-    def __init__(self, texts: list[str], width: int, threshold: float):
-        self._threshold = threshold
-        self._shingles = shingles = _Shingles(pa.array(texts, pa.string()), width)
-        hashes = [np.unique(each) for each in np.split(shingles.hashes, np.cumsum(shingles.counts)[:-1])]
-        sizes = np.array([len(each) for each in hashes])
-        may_lack = sizes - [_needed(size, threshold) for size in sizes]
-        classes = np.frexp(sizes)[1]
-        self._hits_needed = np.zeros(len(texts), np.int64)
-        self._partitions = []
-        for size_class in np.unique(classes[sizes > 0]):
-            members = np.flatnonzero(classes == size_class)
-            k = may_lack[members].max() + _SPARE_HASHES
-            kept = np.minimum(sizes[members], k)
-            self._hits_needed[members] = kept - may_lack[members]
-            sketches = np.concatenate([hashes[member][:k] for member in members])
-            order = np.argsort(sketches)
-            fewest = (sizes - may_lack)[members].min()
-            self._partitions.append(_Partition(fewest, sketches[order], np.repeat(members, kept)[order]))
-
-    def _candidates(self, docs: _Shingles) -> np.ndarray:
-        """Rows of document and item, in which the document has enough of the item's sketch."""
-        found = [np.empty((0, 2), np.int64)]
-        for part in self._partitions:
-            sketched = (docs.hashes <= part.hashes[-1]) & (docs.counts >= part.fewest_shingles)[docs.owners]
-            hashes, owners = docs.hashes[sketched], docs.owners[sketched]
-            places = np.searchsorted(part.hashes, hashes)
-            hit = part.hashes[places] == hashes
-            owners, places = np.unique(np.stack([owners[hit], places[hit]]), axis=1)
-            sharing = np.searchsorted(part.hashes, part.hashes[places], side="right") - places
-            pairs = np.stack([np.repeat(owners, sharing), part.items[ranges(places, sharing)]], axis=1)
-            pairs, hits = np.unique(pairs, axis=0, return_counts=True)
-            found.append(pairs[hits >= self._hits_needed[pairs[:, 1]]])
-        return np.concatenate(found)
-
-    def search(self, docs: _Shingles) -> Iterator[tuple[int, int, int, int]]:
-        """Document, item, shared shingles and the item's shingles of each match."""
-        candidates = self._candidates(docs)
-        for doc in np.unique(candidates[:, 0]):
-            present = docs.exact(doc)
-            for item in candidates[candidates[:, 0] == doc, 1]:
-                wanted = self._shingles.exact(item)
-                shared = len(wanted & present)
-                if shared >= _needed(len(wanted), self._threshold):
-                    yield doc, item, shared, len(wanted)
-
-
-def _blocks(items: Iterable[tuple[int, str]], block_chars: int) -> Iterator[list[tuple[int, str]]]:
-    """At least one block, each of at most ``block_chars`` characters or of a single item."""
-    block, size = [], 0
-    for item_id, text in items:
-        if block and size + len(text) > block_chars:
-            yield block
-            block, size = [], 0
-        block.append((item_id, text))
-        size += len(text) + 1
-    yield block or [(None, "")]
+    highest_hash: int
+    bytes: int
+
+
+def _partitions(items: DataFrame) -> list[_Partition]:
+    size = F.octet_length("words").cast("bigint") + _BYTES_PER_HASH * F.size("sketch") + _BYTES_PER_ITEM
+    totals = items.groupBy("width", "size_class").agg(F.min("needed"), F.max(F.array_max("sketch")), F.sum(size))
+    return [_Partition(*row) for row in totals.drop("size_class").collect()]
+
+
+def _sketch_documents(docs: _PlainWords, partitions: list[_Partition]) -> tuple[np.ndarray, np.ndarray]:
+    """The text and the hash of each shingle under the highest hash of a partition that the text is long enough for."""
+    found = [np.empty((2, 0), np.int64)]
+    for width in {part.width for part in partitions}:
+        owners, hashes = docs.shingles(width)
+        sizes, sketched = docs.counts[owners] - width + 1, np.zeros(len(owners), bool)
+        for part in partitions:
+            if part.width == width:
+                sketched |= (hashes <= part.highest_hash) & (sizes >= part.fewest_shingles)
+        found.append([owners[sketched], hashes[sketched]])
+    return tuple(np.hstack(found))
+
+
+def _verified(
+    rows: pa.RecordBatch, docs: _PlainWords, owners: np.ndarray, items: pa.StructArray, threshold: float
+) -> Columns:
+    """The matches among candidates, each a text of the ascending ``owners`` and one of the ``items``."""
+    shared, sizes = np.zeros((2, len(items)), np.int64)
+    widths = items.field("width").to_numpy()
+    for doc, first, count in zip(*np.unique(owners, return_index=True, return_counts=True)):
+        own = np.arange(first, first + count)
+        for width in np.unique(widths[own]):
+            places = own[widths[own] == width]
+            wanted = [set(_runs(text.split(b" "), width)) for text in items.field("words").take(places).to_pylist()]
+            present = set().union(*wanted).intersection(_runs(docs.of(doc), width))
+            shared[places], sizes[places] = [len(each & present) for each in wanted], list(map(len, wanted))
+    matches = np.flatnonzero(shared >= [_needed(size, threshold) for size in sizes])
+    return {
+        "doc_id": rows["doc_id"].take(owners[matches]),
+        "item_id": items.field("item_id").take(matches),
+        "shared_shingles": shared[matches],
+        "item_shingles": sizes[matches],
+        "containment": shared[matches] / sizes[matches],
+    }
+
+
+def _search_by_broadcast(docs: DataFrame, items: DataFrame, partitions: list[_Partition], threshold: float) -> DataFrame:
+    table = items.select(F.struct("item_id", "words", "width").alias("item"), "hits_needed", "sketch").toArrow()
+    known, hits_needed, sketches = (column.combine_chunks() for column in table.columns)
+    hashes, places = np.unique(sketches.flatten().to_numpy(), return_inverse=True)
+    holders = np.repeat(np.arange(len(table)), sketches.value_lengths().to_numpy())[np.argsort(places)]
+    index = known, hits_needed.to_numpy(), hashes, offsets_of(np.bincount(places)), holders
+    shared = docs.sparkSession.sparkContext.broadcast(index)
+
+    def search(chunks: _Chunks) -> Iterator[Columns]:
+        known, hits_needed, hashes, borders, holders = shared.value
+        for _, rows in chunks:
+            words = _PlainWords(rows["text"])
+            owners, sketched = _sketch_documents(words, partitions)
+            places = find(hashes, sketched)
+            owners, places = np.divmod(np.unique((owners << 32 | places)[places >= 0]), 1 << 32)
+            sharing = borders[places + 1] - borders[places]
+            pairs = np.repeat(owners, sharing) << 32 | holders[ranges(borders[places], sharing)]
+            pairs, hits = np.unique(pairs, return_counts=True)
+            owners, candidates = np.divmod(pairs[hits >= hits_needed[pairs % (1 << 32)]], 1 << 32)
+            yield _verified(rows, words, owners, known.take(candidates), threshold)
+
+    return map_texts(docs, _MATCHES, search, "doc_id")
+
+
+def _search_by_join(docs: DataFrame, items: DataFrame, partitions: list[_Partition], threshold: float) -> DataFrame:
+    """Texts are known by their hash, so copies are joined once. Only those with a candidate are looked at again."""
+
+    def sketch(chunks: _Chunks) -> Iterator[Columns]:
+        for _, rows in chunks:
+            owners, hashes = _sketch_documents(_PlainWords(rows["text"]), partitions)
+            yield {"text_key": rows["text_key"].take(owners), "hash": hashes}
+
+    def verify(chunks: _Chunks) -> Iterator[Columns]:
+        for _, rows in chunks:
+            owners = np.repeat(np.arange(len(rows)), rows["items"].value_lengths().to_numpy())
+            yield _verified(rows, _PlainWords(rows["text"]), owners, rows["items"].flatten(), threshold)
+
+    docs = docs.withColumn("text_key", F.xxhash64("text"))
+    index = items.select("item", "hits_needed", F.explode("sketch").alias("hash"))
+    hits = map_texts(docs, "text_key bigint, hash bigint", sketch, "text_key").where(might_be_in(index, "hash"))
+    hits = lookup(stored(hits.distinct(), "sketch-hits"), index, "hash", "inner")
+    candidates = hits.groupBy("text_key", "item", "hits_needed").count().where(F.col("count") >= F.col("hits_needed"))
+    groups = sum(part.bytes for part in partitions) // _GROUP_BYTES + 1
+    grouped = (
+        lookup(stored(candidates.select("text_key", "item"), "candidates"), items.drop("sketch"), "item", "inner")
+        .groupBy("text_key", F.pmod(F.xxhash64("item"), F.lit(groups)))
+        .agg(F.collect_list(F.struct("item_id", "words", "width")).alias("items"))
+    )
+    grouped = stored(grouped.select("text_key", "items"), "candidate-items")
+    doubtful = stored(docs.where(might_be_in(grouped, "text_key")), "candidate-texts")
+    return map_texts(lookup(doubtful, grouped, "text_key", "inner"), _MATCHES, verify, "doc_id", "items")
 
 
 def find_contamination(
@@ -131,44 +212,26 @@ def find_contamination(
     benchmark: DataFrame,
     threshold: float = 0.8,
     shingle_words: int = 5,
-    block_chars: int = 8_000_000,
+    max_broadcast_bytes: int = 32 << 20,
 ) -> DataFrame:
     """One row for each document and each benchmark item that it contains.
 
     ``containment`` is the share of the item's distinct shingles that occur anywhere in the document,
-    and a share of exactly ``threshold`` is a match. A null text, or one with fewer words than a
-    shingle, matches nothing. Repeated rows give one result row; null ids are reported as null.
-    Columns other than the ids and ``text`` are ignored.
+    however long, and a share of exactly ``threshold`` is a match. An item with fewer words than a
+    shingle is one shingle, and matches wherever its words stand in a row; so leave bare answers such
+    as "yes" out of the benchmark. In scripts without spaces, such as Chinese, each character is a word.
 
-    The benchmark is broadcast in blocks of at most ``block_chars`` characters. Each block takes one
-    pass over the documents, and only matches are shuffled.
+    A text that is null or has no word matches nothing. Repeated rows give one result row, null ids are
+    reported as null, and other columns are ignored. ``max_broadcast_bytes`` does not change the result.
     """
     if not 0 < threshold <= 1:
         raise ValueError("threshold must be above 0 and at most 1")
-
-    def search_block(block: list[tuple[int, str]]) -> DataFrame:
-        shared = docs.sparkSession.sparkContext.broadcast(block)
-
-        def search(chunks: Iterator[tuple[Texts, pa.RecordBatch]]) -> Iterator[Columns]:
-            item_ids, item_texts = zip(*shared.value)
-            index = _Index(list(item_texts), shingle_words, threshold)
-            for _, rows in chunks:
-                matches = list(index.search(_Shingles(rows["text"], shingle_words)))
-                doc, item, common, size = np.array(matches, np.int64).reshape(-1, 4).T
-                yield {
-                    "doc_id": rows["doc_id"].take(doc),
-                    "item_id": [item_ids[place] for place in item],
-                    "shared_shingles": common,
-                    "item_shingles": size,
-                    "containment": common / size,
-                }
-
-        valid = docs.selectExpr("doc_id", "make_valid_utf8(text) AS text")
-        return map_texts(valid, _MATCHES, search, "doc_id")
-
-    items = benchmark.selectExpr("item_id", "make_valid_utf8(text) AS text").dropna(subset="text")
-    blocks = _blocks(items.toLocalIterator(), block_chars)
-    return reduce(lambda found, more: found.union(more), map(search_block, blocks)).distinct()
+    valid = F.make_valid_utf8("text").alias("text")
+    items = stored(_sketch_items(benchmark.select("item_id", valid), threshold, shingle_words), "item-sketches")
+    partitions = _partitions(items)
+    is_small = sum(part.bytes for part in partitions) <= max_broadcast_bytes
+    search = _search_by_broadcast if is_small else _search_by_join
+    return search(docs.select("doc_id", valid), items, partitions, threshold).distinct()
 
 
 def drop_contaminated(docs: DataFrame, benchmark: DataFrame, threshold: float = 0.8) -> DataFrame:
