@@ -5,12 +5,13 @@ those neighbours. A document's score is the expected share of its characters tha
 so a tidy header does not save a page of junk, and one odd line does not sink an article.
 """
 
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from dataclasses import dataclass
+from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tallyline.llm.corpus import held_out, read_corpus, stored
@@ -21,15 +22,12 @@ from tallyline.llm.training import Adam, balanced_sample, softmax
 GOOD_FROM = 0.3
 
 _OWN_FEATURES = 12
+_BLOCK_LINES = 1 << 14
 _STEPS, _RATE, _DECAY, _RIDGE = 120, 0.1, 1e-4, 1e-3
 
 
-def _line_features(texts: Texts) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """Of every line with a word: its text, its number in that text, and its features and length.
-
-    The length is the last column. Features are shares or logarithms, and of about the size of 1.
-    """
-    lines, owners = texts.lines()
+def _own_features(lines: Texts, repeats: np.ndarray) -> np.ndarray:
+    """A row per line, with its characters in words last. Features are shares or logarithms of about the size of 1."""
     counts = measure_texts(lines)
     words, chars = np.maximum(counts["n_words"], 1), np.maximum(counts["word_chars"], 1)
     stops = (lines.data == ord(".")) | (lines.data == ord(","))
@@ -45,26 +43,47 @@ def _line_features(texts: Texts) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
         counts["n_echo_words"] / words,
         counts["n_repeat_words"] / words,
         1 - counts["n_distinct_words"] / words,
-        repeats_earlier_line(lines, owners),
+        repeats,
     ]
-    filled = counts["n_words"] > 0
-    line_numbers = np.arange(len(owners)) - np.searchsorted(owners, owners)
-    return owners[filled], line_numbers[filled], np.stack([*features, chars], axis=1)[filled]
+    return np.stack([*features, counts["word_chars"]], axis=1)
+
+
+class _Lines(NamedTuple):
+    """Of every line with a word: its text, its number in that text, its length, and what is kept of its features."""
+
+    owners: np.ndarray
+    numbers: np.ndarray
+    lengths: np.ndarray
+    values: np.ndarray
+
+    @classmethod
+    def of(cls, texts: Texts, keep: Callable[[np.ndarray], np.ndarray] = np.asarray) -> "_Lines":
+        """Features are computed for a block of lines at a time."""
+        lines, owners = texts.lines()
+        repeats, lengths, values = repeats_earlier_line(lines, owners), np.zeros(len(lines)), []
+        for first in range(0, len(lines), _BLOCK_LINES):
+            block, offsets = slice(first, first + _BLOCK_LINES), lines.offsets[first : first + _BLOCK_LINES + 1]
+            features = _own_features(Texts(lines.data[offsets[0] : offsets[-1]], offsets - offsets[0]), repeats[block])
+            lengths[block] = features[:, -1]
+            values.append(keep(features[lengths[block] > 0, :-1]))
+        filled = lengths > 0
+        return cls(owners[filled], _places(owners)[filled], lengths[filled], np.concatenate(values))
+
+
+def _places(owners: np.ndarray) -> np.ndarray:
+    """How many of the ascending ``owners`` before each are equal to it."""
+    return np.arange(len(owners)) - np.searchsorted(owners, owners)
 
 
 class Chains:
     """The lines of many documents in order, each with its own and its neighbours' features."""
 
     def __init__(self, owners: np.ndarray, features: np.ndarray):
-        places = np.arange(len(owners)) - np.searchsorted(owners, owners)
-        self.followers = np.flatnonzero(places)
+        self.owners, self.followers = owners, np.flatnonzero(_places(owners))
         own = np.column_stack([features, np.ones(len(owners))])
         before, after = np.zeros_like(own), np.zeros_like(own)
         before[self.followers], after[self.followers - 1] = own[self.followers - 1], own[self.followers]
         self.features = np.hstack([own, before, after])
-        # All second lines, all third lines, and so on: messages pass through all chains at once.
-        by_place = np.split(np.argsort(places, kind="stable"), offsets_of(np.bincount(places))[1:-1])
-        self.waves = by_place[1:]
 
 
 def _message(odds: np.ndarray, transitions: np.ndarray) -> np.ndarray:
@@ -73,6 +92,30 @@ def _message(odds: np.ndarray, transitions: np.ndarray) -> np.ndarray:
     return np.logaddexp(odds + good_good, bad_good) - np.logaddexp(odds + good_bad, bad_bad)
 
 
+def _sweep(alone: np.ndarray, places: np.ndarray, transitions: np.ndarray) -> np.ndarray:
+    """The log odds of each line with all lines before it in its chain.
+
+    Chains advance a block at a time, whose first line takes the message of the block before. Within a
+    block, ``paths[label before, own label, line]`` reach back twice as far at every step.
+    """
+    odds = alone.copy()
+    for first in range(0, places.max(initial=0) + 1, _BLOCK_LINES):
+        lines = np.flatnonzero((places >= first) & (places < first + _BLOCK_LINES))
+        place = places[lines] - first
+        if first:
+            odds[lines[place == 0]] += _message(odds[lines[place == 0] - 1], transitions)
+        paths = np.where(place > 0, transitions[:, :, None], 0.0)
+        paths[:, 1] += odds[lines]
+        reach = 1
+        while len(later := np.flatnonzero(place >= reach)):
+            head, tail = paths.take(later - reach, axis=2), paths.take(later, axis=2)
+            joined = np.logaddexp(head[:, :1] + tail[0], head[:, 1:] + tail[1])
+            paths[:, :, later] = joined - joined[0, 0]
+            reach *= 2
+        odds[lines] = paths[0, 1] - paths[0, 0]
+    return odds
+
+
 @dataclass(frozen=True)
 class QualityModel:
     """Feature ``weights`` for a line being good, and ``transitions[label, next label]``; 1 is good."""
@@ -80,25 +123,27 @@ class QualityModel:
     weights: np.ndarray
     transitions: np.ndarray
 
-    def _forward_backward(self, chains: Chains) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-        """Log odds of each line: by itself, with all lines before it, and with all after it."""
-        alone = chains.features @ self.weights
-        forward, backward = alone.copy(), alone.copy()
-        for lines in chains.waves:
-            forward[lines] += _message(forward[lines - 1], self.transitions)
-        for lines in reversed(chains.waves):
-            backward[lines - 1] += _message(backward[lines], self.transitions.T)
-        return alone, forward, backward
-
-    def marginals(self, chains: Chains) -> np.ndarray:
-        """The probability that each line is good, given its whole document."""
-        alone, forward, backward = self._forward_backward(chains)
-        return (1 + np.tanh((forward + backward - alone) / 2)) / 2
+    def evidence(self, features: np.ndarray) -> np.ndarray:
+        """What each line's features add to the log odds of itself, of the next line and of the one before."""
+        weights = self.weights.reshape(3, -1)
+        return np.einsum("lf,nf->ln", features, weights[:, :-1]) + weights[:, -1]
+
+    def _forward_backward(self, owners: np.ndarray, alone: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+        """Each line's log odds with all lines before it and with all after it, and its probability given both."""
+        forward = _sweep(alone, _places(owners), self.transitions)
+        backward = _sweep(alone[::-1], _places(-owners[::-1]), self.transitions.T)[::-1]
+        return forward, backward, (1 + np.tanh((forward + backward - alone) / 2)) / 2
+
+    def marginals(self, owners: np.ndarray, evidence: np.ndarray) -> np.ndarray:
+        """The probability that each line is good, given the :meth:`evidence` of its whole document."""
+        alone, followers = evidence[:, 0].copy(), np.flatnonzero(_places(owners))
+        alone[followers] += evidence[followers - 1, 1]
+        alone[followers - 1] += evidence[followers, 2]
+        return self._forward_backward(owners, alone)[2]
 
     def gradients(self, chains: Chains, good: np.ndarray) -> list[np.ndarray]:
         """Of the negative log likelihood of the labels: expected less observed feature counts."""
-        alone, forward, backward = self._forward_backward(chains)
-        expected = (1 + np.tanh((forward + backward - alone) / 2)) / 2
+        forward, backward, expected = self._forward_backward(chains.owners, chains.features @ self.weights)
         left, right = forward[chains.followers - 1], backward[chains.followers]
         pairs = np.stack([np.zeros_like(left), right, left, left + right], axis=1)
         seen = np.bincount(2 * good[chains.followers - 1] + good[chains.followers], minlength=4)
@@ -131,7 +176,8 @@ def fit_lines(owners: np.ndarray, features: np.ndarray, in_good_document: np.nda
     each line alone picks those out, and the chain is then fitted to the corrected labels.
     """
     singles = Chains(np.arange(len(owners)), features)
-    looks_good = _fit(singles, in_good_document, linked=False).marginals(singles) > 0.5
+    unlinked = _fit(singles, in_good_document, linked=False)
+    looks_good = unlinked.marginals(singles.owners, unlinked.evidence(features)) > 0.5
     return _fit(Chains(owners, features), in_good_document | looks_good, linked=True)
 
 
@@ -146,9 +192,9 @@ def train_quality_model(
 
     def featurize(chunks: Iterator[tuple[Texts, pa.RecordBatch]]) -> Iterator[Columns]:
         for texts, rows in chunks:
-            owners, _, features = _line_features(texts)
+            owners, _, _, features = _Lines.of(texts)
             borders = offsets_of(np.bincount(owners, minlength=len(texts))) * _OWN_FEATURES
-            lists = pa.ListArray.from_arrays(borders, features[:, :-1].ravel())
+            lists = pa.ListArray.from_arrays(borders, features.ravel())
             yield {"doc_id": rows["doc_id"], "label": rows["label"], "features": lists}
 
     known = labels.where(F.col("quality").isin(0, 1))
@@ -171,12 +217,13 @@ def score_quality(docs: DataFrame, model: QualityModel) -> DataFrame:
     """Add ``score``, from 0 to 1, and ``bad_lines``, the numbers from 0 of the lines likelier bad.
 
     Blank lines take no part. A null text, or one without a word, scores 0. Every row is scored by
-    its text alone, so repeated rows stay repeated. Columns of the two names are replaced.
+    its text alone, so repeated rows stay repeated. Columns of the two names are replaced. A text with
+    very many lines is worked through in blocks, which keep only a few numbers per line.
     """
 
     def score(texts: Texts) -> Columns:
-        owners, line_numbers, features = _line_features(texts)
-        good, lengths = model.marginals(Chains(owners, features[:, :-1])), features[:, -1]
+        owners, line_numbers, lengths, evidence = _Lines.of(texts, model.evidence)
+        good = model.marginals(owners, evidence)
         good_chars, chars = (np.bincount(owners, each, len(texts)) for each in (good * lengths, lengths))
         borders = offsets_of(np.bincount(owners[good < 0.5], minlength=len(texts)))
         return {
@@ -187,6 +234,11 @@ def score_quality(docs: DataFrame, model: QualityModel) -> DataFrame:
     return with_text_columns(docs, "score double, bad_lines array<bigint>", score)
 
 
+def is_good(score: Column) -> Column:
+    """1 from a score of :data:`GOOD_FROM` up, else 0."""
+    return (score >= GOOD_FROM).cast("int")
+
+
 def query_quality_crf(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every document's quality, by a model that saw no label of the held-out fifth."""
     docs = read_corpus(spark, data_dir).select("doc_id", "text")
@@ -195,6 +247,6 @@ def query_quality_crf(spark: SparkSession, data_dir: str) -> DataFrame:
         "doc_id",
         held_out(5).alias("held_out"),
         "score",
-        (F.col("score") >= GOOD_FROM).cast("int").alias("predicted"),
+        is_good(F.col("score")).alias("predicted"),
         F.size("bad_lines").alias("n_bad_lines"),
     )

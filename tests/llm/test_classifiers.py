@@ -1,17 +1,34 @@
 """The line-chain quality model and the language network."""
 
+import math
+import tracemalloc
+from collections import Counter
+from dataclasses import replace
 from itertools import product
 
 import numpy as np
+import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
+from tallyline.llm import quality_crf
 from tallyline.llm.corpus import read_corpus
 from tallyline.llm.language_id import WINDOW, fit_network, identify_language, query_language_id, train_language_network
 from tallyline.llm.quality_crf import Chains, QualityModel, query_quality_crf, score_quality, train_quality_model
+from tallyline.llm.texts import Texts
 from tallyline.llm.training import balanced_sample
 from tests.helpers import rows_of
-from tests.llm.corpora import ODD_TEXTS, by_id, documents, prose, table_of, with_clutter, with_odd_ids
+from tests.llm.corpora import (
+    ODD_TEXTS,
+    by_id,
+    documents,
+    lower_a_to_z,
+    prose,
+    table_of,
+    with_clutter,
+    with_odd_ids,
+    words_of,
+)
 
 
 def share(rows, condition: str) -> float:
@@ -38,11 +55,82 @@ def test_marginals_and_gradients_equal_sums_over_all_labellings():
     labellings = np.array(list(product([0, 1], repeat=7)))
     all_counts = np.array(list(map(counts, labellings)))
     odds = np.exp(all_counts @ np.concatenate([model.weights, model.transitions.ravel()]))
-    assert model.marginals(chains) == pytest.approx(odds @ labellings / odds.sum())
+    marginals = model.marginals(owners, model.evidence(chains.features[:, :2]))
+    assert marginals == pytest.approx(odds @ labellings / odds.sum())
     gradients = np.concatenate([each.ravel() for each in model.gradients(chains, seen)])
     assert gradients == pytest.approx(odds @ all_counts / odds.sum() - counts(seen))
 
 
+def line_features(line: str, earlier: list[str]) -> list[float]:
+    words = words_of(line)
+    chars, windows = "".join(words), list(zip(*(words[step:] for step in range(5))))
+    counts = Counter(windows)
+
+    def among(wanted: str) -> float:
+        return math.sqrt(sum(char in wanted for char in chars) / len(chars))
+
+    def letters(text: str) -> int:
+        return sum(char.isalpha() or not char.isascii() for char in text)
+
+    return [
+        math.log(len(words)) / 4,
+        math.log(len(chars) / len(words)) / 2,
+        *map(among, ("#*$%&|<>", "0123456789", "!", ".,")),
+        sum("A" <= char <= "Z" for char in chars) / max(letters(chars), 1),
+        sum(not letters(word) for word in words) / len(words),
+        sum(a == b for a, b in zip(words, words[1:])) / len(words),
+        len({at + step for at, window in enumerate(windows) if counts[window] > 1 for step in range(5)}) / len(words),
+        1 - len(set(words)) / len(words),
+        line in earlier,
+        1,
+    ]
+
+
+def plain_score(text: str | None, model: QualityModel) -> float:
+    """Forward and backward in probabilities, one line at a time."""
+    lines = [line for line in (text or "").split("\n") if words_of(line)]
+    rows = [[0] * 13, *(line_features(line, lines[:at]) for at, line in enumerate(lines)), [0] * 13]
+    own = [np.exp([0, model.weights @ (row + before + after)]) for before, row, after in zip(rows, rows[1:], rows[2:])]
+    moves, forward, backward = np.exp(model.transitions), [np.ones(2)], [np.ones(2)]
+    for first, last in zip(own, reversed(own)):
+        forward.append(forward[-1] * first @ moves / (forward[-1] @ first))
+        backward.append(moves @ (backward[-1] * last) / (backward[-1] @ last))
+    beliefs = [a * b * c for a, b, c in zip(forward, own, reversed(backward[:-1]))]
+    lengths = [len("".join(words_of(line))) for line in lines]
+    return sum(length * belief[1] / belief.sum() for length, belief in zip(lengths, beliefs)) / max(sum(lengths), 1)
+
+
+@pytest.fixture
+def random_model() -> QualityModel:
+    draw = np.random.default_rng(4)
+    return QualityModel(draw.normal(size=39) / 2, draw.normal(size=(2, 2)) * 2)
+
+
+@pytest.mark.parametrize("block_lines", [7, 1 << 14])
+def test_scores_match_plain_loops_whatever_the_blocks(spark, monkeypatch, random_model, block_lines):
+    monkeypatch.setattr(quality_crf, "_BLOCK_LINES", block_lines)
+    lines = ["", "BUY 4 NOW!!", "### 12, 13", *(prose(seed, seed, "ab") for seed in range(1, 9))]
+    texts = [*ODD_TEXTS, *("\n".join(lines[at * at % 11] for at in range(size)) for size in (8, 15, 16, 200))]
+    scores = by_id(score_quality(documents(spark, texts), random_model), "score")
+    assert scores == pytest.approx({key: plain_score(text, random_model) for key, text in enumerate(texts)})
+
+
+def test_half_a_million_short_lines_need_little_memory(random_model):
+    tracemalloc.start()
+    lines = quality_crf._Lines.of(Texts.of(pa.array(["a\n" * 500_000])), random_model.evidence)
+    good = random_model.marginals(lines.owners, lines.values)
+    _, peak = tracemalloc.get_traced_memory()
+    tracemalloc.stop()
+    # The ends of the text no longer matter 500 lines away, and the borders of blocks nowhere.
+    assert peak < 80e6 and np.ptp(good[500:-500]) < 1e-9
+    assert np.append(good[:500], good[-500:]).mean() == pytest.approx(plain_score("a\n" * 1000, random_model))
+
+
+def test_a_score_at_the_threshold_is_good(spark):
+    verdicts = (quality_crf.is_good(F.lit(score)) for score in (math.nextafter(0.3, 0), 0.3))
+    assert rows_of(spark.range(1).select(*verdicts)) == [(0, 1)]
+
+
 def test_quality_of_held_out_documents(spark, large_dir):
     scored = query_quality_crf(spark, large_dir).join(read_corpus(spark, large_dir, "labels"), "doc_id")
     right = scored.where("held_out").groupBy("quality").agg(F.avg((F.col("predicted") == F.col("quality")).cast("int")))
@@ -84,6 +172,32 @@ def test_the_gradients_of_the_network_are_those_of_its_loss():
         assert (losses[0] - losses[1]) / 2e-3 == pytest.approx(gradient[place], rel=0.05, abs=2e-4)
 
 
+def plain_language(text: str, network) -> tuple[str, float]:
+    """Every filter at every position of every window."""
+    data, votes, letters = (lower_a_to_z(text) + "\n").encode(), 0, 0
+    for start in range(0, len(data), WINDOW):
+        window, pooled = data[start : start + WINDOW].ljust(WINDOW, b"\xff"), []
+        for taps in network.filters:
+            positions = range(WINDOW - len(taps) + 1)
+            responses = [sum(table[window[at + tap]] for tap, table in enumerate(taps)) for at in positions]
+            pooled += [max(0, *response) for response in zip(*responses)]
+        odds = np.exp(pooled @ network.dense + network.bias)
+        own = sum(97 <= byte <= 122 or 128 <= byte < 255 for byte in window)
+        votes, letters = votes + own * odds / odds.sum(), letters + own
+    return network.languages[votes.argmax()], pytest.approx(votes.max() / letters, rel=1e-5)
+
+
+def test_languages_match_plain_loops_and_a_tie_goes_to_the_first(spark):
+    windows = np.random.default_rng(2).integers(97, 123, (6, WINDOW), np.uint8)
+    network = fit_network(windows, ["c", "b", "a"] * 2, filters=4, steps=20)
+    texts = ["x", "Two  Words", ODD_TEXTS[6], "y" * (WINDOW - 1), "z" * WINDOW, prose(1, 200)]
+    docs = documents(spark, texts)
+    result = by_id(identify_language(docs, network), "lang_pred", "score")
+    assert result == {key: plain_language(text, network) for key, text in enumerate(texts)}
+    undecided = replace(network, dense=network.dense * 0, bias=network.bias * 0)
+    assert set(rows_of(identify_language(docs, undecided), "lang_pred")) == {("a",)}
+
+
 def test_languages_of_held_out_documents(spark, sample_dir):
     result = query_language_id(spark, sample_dir).join(read_corpus(spark, sample_dir), "doc_id")
     assert share(result.where("held_out"), "lang = lang_pred") > 0.98
