@@ -2,6 +2,8 @@
 
 import numpy as np
 import pyarrow.compute as pc
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
 
 from tallyline.llm.texts import Texts, Words, binary_array, is_between, number_pairs
 
@@ -71,3 +73,53 @@ def repeats_earlier_line(lines: Texts, owners: np.ndarray) -> np.ndarray:
     """Whether each line equals an earlier one with the same owner."""
     ids = pc.dictionary_encode(binary_array(lines.data, lines.offsets)).indices.to_numpy()
     return ~_is_first(number_pairs(owners, ids))
+
+
+def _computed_once(rows: DataFrame, **values: Column) -> DataFrame:
+    """Add columns through a generator, so that Spark does not copy their expressions into each use."""
+    return rows.select("*", F.inline(F.array(F.struct(*(value.alias(name) for name, value in values.items())))))
+
+
+def measure_in_sql(rows: DataFrame) -> DataFrame:
+    """Add the :data:`MEASURES`, ``n_lines`` and ``n_dup_lines`` of ``text``, in built-in functions only.
+
+    This is slower than :func:`measure_texts`, and is for jobs that run no Python on the executors.
+    """
+    no_letter = r"[\p{ASCII}&&[^A-Za-z\s]]"
+    text = F.coalesce("text", F.lit(""))
+    split = _computed_once(
+        rows,
+        words=F.regexp_extract_all(text, F.lit(r"\S+"), 0),
+        lines=F.filter(F.split(text, "\n"), lambda line: line.rlike(r"\S")),
+    )
+    starts = F.greatest(F.size("words") - REPEAT_WINDOW + 1, F.lit(0))
+    windows = F.arrays_zip(*(F.slice("words", step + 1, starts) for step in range(REPEAT_WINDOW)))
+    split = _computed_once(split, windows=F.transform(windows, lambda window: F.xxhash64(window)))
+    placed = F.transform("windows", lambda window, at: F.struct(window.alias("window"), at.alias("at")))
+    has_repeats = F.size(F.array_distinct("windows")) < F.size("windows")
+    split = _computed_once(split, in_order=F.when(has_repeats, F.sort_array(placed)))
+
+    def is_repeated(own: Column, rank: Column) -> Column:
+        return own["window"].isin([F.get("in_order", rank + step)["window"] for step in (-1, 1)])
+
+    def count(pattern: str) -> Column:
+        return F.regexp_count(text, F.lit(pattern))
+
+    covered = F.transform(F.filter("in_order", is_repeated)["at"], lambda at: F.sequence(at, at + REPEAT_WINDOW - 1))
+    word_chars = F.length(F.array_join("words", ""))
+    counts = {
+        "n_words": F.size("words"),
+        "word_chars": word_chars,
+        "n_symbols": count(f"[{SYMBOLS.decode()}]"),
+        "n_repeat_words": F.coalesce(F.array_size(F.array_distinct(F.flatten(covered))), F.lit(0)),
+        "n_letters": word_chars - count(no_letter),
+        "n_capitals": count("[A-Z]"),
+        "n_digits": count("[0-9]"),
+        "n_letterless_words": count(rf"(?<!\S){no_letter}++(?!\S)"),
+        "n_echo_words": F.size(F.filter("words", lambda word, at: word == F.get("words", at - 1))),
+        "n_distinct_words": F.size(F.array_distinct("words")),
+        "n_lines": F.size("lines"),
+        "n_dup_lines": F.size("lines") - F.size(F.array_distinct("lines")),
+    }
+    counts = {name: value.cast("bigint") for name, value in counts.items()}
+    return _computed_once(split, **counts).select(*rows.columns, *counts)

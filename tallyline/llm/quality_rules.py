@@ -13,7 +13,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tallyline.llm.corpus import read_corpus, stored
-from tallyline.llm.measures import MEASURES, measure_texts, repeats_earlier_line
+from tallyline.llm.measures import MEASURES, measure_in_sql, measure_texts, repeats_earlier_line
 from tallyline.llm.texts import Texts, is_space, with_text_columns
 
 LEDGER_MEASURES = (*MEASURES, "n_lines", "n_dup_lines")
@@ -80,6 +80,11 @@ def _measure_documents(texts: Texts) -> dict[str, np.ndarray]:
     }
 
 
+def _failures() -> Column:
+    bits = [F.when(fails(), rule_mask([name])).otherwise(0) for name, fails in RULES.items()]
+    return sum(bits, F.lit(0).cast("bigint"))
+
+
 def evaluate_rules(docs: DataFrame) -> DataFrame:
     """Add the :data:`LEDGER_MEASURES` and ``failures``, with one bit set per failed rule.
 
@@ -88,9 +93,7 @@ def evaluate_rules(docs: DataFrame) -> DataFrame:
     repeated rows stay repeated. Columns of these names are replaced, and all others kept.
     """
     schema = ", ".join(f"{name} bigint" for name in LEDGER_MEASURES)
-    bits = [F.when(fails(), rule_mask([name])).otherwise(0) for name, fails in RULES.items()]
-    failures = sum(bits, F.lit(0).cast("bigint"))
-    return with_text_columns(docs, schema, _measure_documents).withColumn("failures", failures)
+    return with_text_columns(docs, schema, _measure_documents).withColumn("failures", _failures())
 
 
 def build_ledger(docs: DataFrame) -> DataFrame:
@@ -140,6 +143,13 @@ def keep_passing(docs: DataFrame, policy: Policy = CURRENT_POLICY) -> DataFrame:
     return judged.where(policy.keeps(F.col("failures"))).select("document.*")
 
 
+def keep_passing_edits(docs: DataFrame, edited: Column, policy: Policy = CURRENT_POLICY) -> DataFrame:
+    """Judge the ``edited`` rows anew and keep all others, unchanged and in built-in functions only."""
+    parts = F.struct("*").alias("document"), edited.alias("edited"), F.when(edited, F.col("text")).alias("text")
+    judged = measure_in_sql(docs.select(*parts))
+    return judged.where(~F.col("edited") | policy.keeps(_failures())).select("document.*")
+
+
 def query_quality_rules(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every document's measurements, and the verdicts of the base and the current policy."""
     ledger = stored(build_ledger(read_corpus(spark, data_dir)), "rule-ledger")

@@ -10,6 +10,7 @@ from tallyline.llm import packing
 from tallyline.llm.corpus import read_corpus
 from tallyline.llm.packing import assemble_sequences, cut_pieces, place_pieces, plan_packing, query_packing
 from tallyline.llm.vocabularies import read_vocabulary
+from tests.helpers import rows_of
 from tests.llm.corpora import ODD_TEXTS, by_id, documents, prose, with_clutter, with_odd_ids
 
 
@@ -42,6 +43,21 @@ def test_the_plan_gives_every_rank_a_slot(seed):
     assert len(slots) == len(sizes) and sum(sizes) > 0.99 * 64 * len(fill_of(slots, 64))
 
 
+def test_pieces_fill_sequences_as_when_they_are_placed_one_by_one(spark):
+    draw = random.Random(8)
+    sizes = [min(64, 1 + int(draw.expovariate(1 / 20))) for _ in range(1500)]
+    used, expected = [], []
+    for size in sorted(sizes, reverse=True):
+        if not used or min(used) + size > 64:
+            used.append(0)
+        expected.append((size, min(used)))
+        used[used.index(min(used))] += size
+    pieces = spark.createDataFrame([(key, 0, size) for key, size in enumerate(sizes)], "doc_id long, start long, length long")
+    slots = rows_of(place_pieces(pieces, 64), "sequence_id", "offset", "length")
+    assert sorted((size, offset) for _, offset, size in slots) == sorted(expected)
+    assert sorted(fill_of(slots, 64).values()) == sorted(used)
+
+
 def test_the_plan_does_not_grow_with_the_counts():
     runs = plan_packing({100: 10**12, 4096: 10**9, 7: 3})
     assert len(runs) < 10 and runs[1].per_sequence == 40

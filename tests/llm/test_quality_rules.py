@@ -1,7 +1,11 @@
 from collections import Counter
 
+from pyspark.sql import functions as F
+
+from tallyline.llm.measures import measure_in_sql
 from tallyline.llm.quality_rules import (
     BASE_POLICY,
+    LEDGER_MEASURES,
     RULES,
     Policy,
     ablations,
@@ -9,6 +13,7 @@ from tallyline.llm.quality_rules import (
     build_ledger,
     evaluate_rules,
     keep_passing,
+    keep_passing_edits,
     query_quality_rules,
     rule_mask,
 )
@@ -84,3 +89,13 @@ def test_filtering_keeps_rows_as_they_are_and_reads_each_text_once(spark):
 def test_an_empty_table(spark):
     ledger = build_ledger(documents(spark, []))
     assert apply_policy(ledger).isEmpty() and ablations(ledger).isEmpty()
+
+
+def test_built_in_functions_measure_and_judge_edited_texts_alike(spark):
+    texts = [*ODD_TEXTS, "1 22 ?! é- _ 😀!", "A A A b " * 9, *(prose(seed, 12 + seed, "a") for seed in range(40))]
+    docs = documents(spark, texts)
+    assert by_id(measure_in_sql(docs), *LEDGER_MEASURES) == by_id(build_ledger(docs), *LEDGER_MEASURES)
+    cluttered = with_clutter(docs, "edited", "words", "n_words")
+    kept = keep_passing_edits(cluttered, F.col("doc_id") > 1)
+    assert kept.columns == cluttered.columns
+    assert by_id(kept, "text") == by_id(keep_passing(docs), "text") | {0: None, 1: ""}
