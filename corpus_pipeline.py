@@ -4,19 +4,21 @@ Every stage takes the session, the documents that the stage before it kept, and
 tables. All but the last return the columns of ``documents``. Cheap filters come first, so that the
 joins see less text; packing comes last, because it must count the final texts.
 
-In all stages a null text is empty, an empty table gives an empty result, and other columns are
-dropped. From line deduplication on, rows without an id are left out and repeated ids count once.
+In all stages a null text is empty, a text of any length is taken whole, an empty table gives an empty
+result, and other columns are dropped. From line deduplication on, rows without an id are left out,
+and of rows that share an id the greatest counts, by text and then by the other columns.
 """
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tallyline.llm.corpus import read_corpus, stored
+from tallyline.llm.corpus import read_corpus
 from tallyline.llm.decontamination import drop_contaminated
 from tallyline.llm.line_dedup import dedup_lines
 from tallyline.llm.packing import packing_manifest
-from tallyline.llm.quality_rules import keep_passing
+from tallyline.llm.quality_rules import keep_passing, keep_passing_edits
 from tallyline.llm.simhash import keep_one_per_component
+from tallyline.operators.lineage import LoopTable
 
 COLUMNS = ("doc_id", "text", "lang", "source", "n_chars")
 
@@ -27,26 +29,33 @@ def filter_by_rules(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFr
 
 
 def remove_repeated_lines(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Remove lines that repeat earlier ones, and the documents that consisted of nothing else."""
-    cleaned = dedup_lines(docs.select(*COLUMNS))
-    untouched = F.col("n_removed_lines") == 0
-    n_chars = F.when(untouched, F.col("n_chars")).otherwise(F.length("text"))
-    kept = cleaned.where(untouched | (F.col("n_removed_lines") < F.col("n_lines")))
-    return kept.withColumn("n_chars", n_chars).select(*COLUMNS)
+    """Remove lines that repeat earlier ones, and the documents of which too little is left.
+
+    One that loses more than half its characters was mostly a copy, and its remains are what the copier
+    changed. Any other edited text must pass the quality policy again. Null and empty texts stay.
+    """
+    cleaned = dedup_lines(docs.select(*COLUMNS, F.length("text").alias("chars_before")))
+    edited = F.col("n_removed_lines") > 0
+    cleaned = cleaned.withColumn("n_chars", F.when(edited, F.length("text")).otherwise(F.col("n_chars")))
+    kept = keep_passing_edits(cleaned, edited).where(~edited | (2 * F.col("n_chars") >= F.col("chars_before")))
+    return kept.select(*COLUMNS)
 
 
 def remove_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Keep the lowest id of each group whose 3-word SimHash fingerprints link within 3 bits."""
+    """Keep the lowest id of each group whose 3-word SimHash fingerprints link within 3 bits.
+
+    Null and empty texts form one such group.
+    """
     return keep_one_per_component(docs.select(*COLUMNS), shingle_words=3, radius=3)
 
 
 def remove_benchmark_leaks(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop the documents that contain an item of the ``benchmark`` table."""
+    """Drop the documents that contain an item of the ``benchmark`` table; null and empty texts stay."""
     return drop_contaminated(docs.select(*COLUMNS), read_corpus(spark, sf_dir, "benchmark"))
 
 
 def pack_sequences(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Give every piece of every document its place in a sequence of 4096 tokens."""
+    """Give every piece of every document its place in a sequence of 4096 tokens; an empty text is one end token."""
     return packing_manifest(docs)
 
 
@@ -60,8 +69,12 @@ STAGES = [
 
 
 def run(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """Apply all stages to ``documents``; each result is stored as Parquet and read again."""
-    docs = read_corpus(spark, sf_dir)
-    for name, stage in STAGES:
-        docs = stored(stage(spark, docs, sf_dir), name)
-    return docs
+    """Apply all stages to ``documents``.
+
+    Each result is stored as Parquet and read again, and is removed as soon as the next one is stored.
+    """
+    first, *later = (stage for _, stage in STAGES)
+    kept = LoopTable(first(spark, read_corpus(spark, sf_dir), sf_dir))
+    for stage in later:
+        kept.replace(stage(spark, kept.rows, sf_dir))
+    return kept.rows
