@@ -1,8 +1,11 @@
+from pathlib import Path
+
 from pyspark.sql import functions as F
 
 import corpus_pipeline
 from tallyline.llm.corpus import SCHEMAS, stored
-from tests.llm.corpora import LONG_TEXT, by_id, prose, table_of, with_clutter
+from tests.helpers import plan_of, rows_of
+from tests.llm.corpora import LONG_TEXT, by_id, edited, prose, table_of, with_clutter
 
 BOILERPLATE, ITEM = prose(50, 12), prose(51, 25)
 
@@ -47,6 +50,32 @@ def test_each_stage_acts_on_what_the_one_before_kept(spark, tmp_path):
     }
 
 
+def test_a_run_packs_no_remains_and_keeps_only_its_result(spark, tmp_path):
+    article = [prose(seed, 20) for seed in range(10)]
+    rows = [
+        (0, "\n".join([*article, "Share this page now"])),
+        # A near copy, of which one line differs too much to be a repeat.
+        (1, "\n".join([edited(article[0], 10), *article[1:]])),
+        # Long enough only with its boilerplate.
+        (2, f"{prose(20, 8)}\nShare this page now"),
+        (3, f"{prose(21, 10)}\nShare this page now"),
+    ]
+    corpus(spark, tmp_path, rows).write.parquet(f"{tmp_path}/documents.parquet")
+    result = corpus_pipeline.run(spark, str(tmp_path))
+    assert sorted(rows_of(result, "doc_id", "sequence_id")) == [(0, 0), (3, 0)]
+    folder = Path(result.inputFiles()[0].removeprefix("file:")).parent
+    assert list(folder.parent.iterdir()) == [folder]
+
+
+def test_later_stages_take_null_and_empty_texts(spark, tmp_path):
+    docs = corpus(spark, tmp_path, [(0, None), (1, ""), (2, " \n")])
+    results = {name: stage(spark, docs, str(tmp_path)) for name, stage in corpus_pipeline.STAGES[1:]}
+    assert "Python" not in plan_of(results["line_dedup"])
+    assert by_id(results.pop("packing"), "length") == {0: 1, 1: 1, 2: 1}
+    assert by_id(results.pop("simhash_near_dedup"), "text") == {0: None}
+    assert all(by_id(kept, "text") == {0: None, 1: "", 2: " \n"} for kept in results.values())
+
+
 def test_an_empty_corpus(spark, tmp_path):
     corpus(spark, tmp_path, []).write.parquet(f"{tmp_path}/documents.parquet")
     result = corpus_pipeline.run(spark, str(tmp_path))
