@@ -6,6 +6,8 @@ and ``value``, and find each column by its cleaned name. A file's lowest line is
 """
 
 import logging
+from collections.abc import Iterator, Sequence
+from contextlib import contextmanager
 from functools import reduce
 from operator import or_
 
@@ -16,8 +18,9 @@ from tallyline.functions.csv_fields import clean_header, split_fields, unquote
 from tallyline.functions.numbers import whole_number
 from tallyline.functions.text import is_blank
 from tallyline.operators.joins import lookup
-from tallyline.operators.lineage import checkpoint
+from tallyline.operators.lineage import checkpoint, scratch_table
 from tallyline.operators.summaries import normalize_columns
+from tallyline.sources.files import Paths, lines_and_headers
 from tallyline.sources.tables import read_table, store_table
 from tallyline.sources.workspace import scratch_path
 
@@ -57,10 +60,13 @@ def prepare_tracks(raw: DataFrame) -> DataFrame:
 
 
 def _headers(lines: DataFrame) -> DataFrame:
-    """Per file: the header's line, and its ``columns`` with position, names and clash flag."""
-    first_lines = lines.groupBy("file_id").agg(
-        F.min("line_id").alias("header_id"), F.min_by("value", "line_id").alias("header")
-    )
+    """:func:`_with_columns` for the lowest line of each file, whose id is the ``header_id``."""
+    first_line = F.min("line_id").alias("header_id"), F.min_by("value", "line_id").alias("header")
+    return _with_columns(lines.groupBy("file_id").agg(*first_line))
+
+
+def _with_columns(first_lines: DataFrame) -> DataFrame:
+    """Add the cleaned ``names`` of each ``header``, and its ``columns`` with position, names and clash flag."""
     named = first_lines.withColumn(
         "raw_names", F.transform(split_fields(F.col("header")), unquote)
     ).withColumn("names", F.transform("raw_names", clean_header))
@@ -74,16 +80,17 @@ def _headers(lines: DataFrame) -> DataFrame:
         )
 
     columns = F.transform("names", describe).alias("columns")
-    return checkpoint(named.select("file_id", "header_id", "names", columns))
+    return checkpoint(named.select(*first_lines.columns, "names", columns))
 
 
-def _data_lines(lines: DataFrame, layouts: DataFrame) -> DataFrame:
-    """The non-blank lines below the headers, split into ``fields`` and with their file's layout."""
-    return (
-        lookup(lines.where(~is_blank(F.col("value"))), layouts, "file_id", "inner")
-        .where(F.col("line_id") != F.col("header_id"))
-        .withColumn("fields", split_fields(F.col("value")))
-    )
+def _split_lines(lines: DataFrame, layouts: DataFrame) -> DataFrame:
+    """The non-blank lines, split into ``fields`` and with their file's layout."""
+    laid_out = lookup(lines.where(~is_blank(F.col("value"))), layouts, "file_id", "inner")
+    return laid_out.withColumn("fields", split_fields(F.col("value")))
+
+
+def _is_data() -> Column:
+    return F.col("line_id") != F.col("header_id")
 
 
 def _store_refusals(headers: DataFrame, path: str | None) -> None:
@@ -96,23 +103,25 @@ def _store_refusals(headers: DataFrame, path: str | None) -> None:
 
 
 def _parse(lines: DataFrame, refused_path: str | None) -> DataFrame:
-    """The data lines of all accepted files, with typed columns and the texts these came from."""
-    headers = _headers(lines)
+    return _typed(lines, _headers(lines).drop("header"), refused_path).where(_is_data())
+
+
+def _typed(lines: DataFrame, headers: DataFrame, refused_path: str | None) -> DataFrame:
+    """The lines of all accepted files, headers included, with typed columns and the texts these came from."""
     _store_refusals(headers, refused_path)
     places = [
         F.nullif(F.array_position("names", name).cast("int"), F.lit(0)).alias(f"{name}_place")
         for name in TRACK_COLUMNS
     ]
-    layouts = headers.where(~F.array_contains(F.col("columns")["clash"], True)).select(
-        "file_id", "header_id", F.size("names").alias("width"), *places
-    )
+    accepted = headers.where(~F.array_contains(F.col("columns")["clash"], True))
+    layouts = accepted.select("*", F.size("names").alias("width"), *places).drop("names", "columns")
     texts = {
         f"{name}_text": F.nullif(unquote(F.try_element_at("fields", f"{name}_place")), F.lit(""))
         for name in TRACK_COLUMNS
     }
     names = {name: F.col(f"{name}_text") for name in NAME_COLUMNS}
     numbers = {name: whole_number(F.col(f"{name}_text"), kind) for name, kind in NUMBER_TYPES.items()}
-    return _data_lines(lines, layouts).withColumns(texts).withColumns(names | numbers)
+    return _split_lines(lines, layouts).withColumns(texts).withColumns(names | numbers)
 
 
 def load_tracks(lines: DataFrame, refused_path: str | None = None) -> DataFrame:
@@ -124,6 +133,26 @@ def load_tracks(lines: DataFrame, refused_path: str | None = None) -> DataFrame:
     return _parse(lines, refused_path).select("line_id", *TRACK_COLUMNS)
 
 
+@contextmanager
+def tracks_in_files(
+    spark: SparkSession, paths: Paths, refused_path: str | None = None, columns: Sequence[str] = TRACK_COLUMNS
+) -> Iterator[tuple[DataFrame, int]]:
+    """The ``columns`` that :func:`load_tracks` would give for some CSV files, and the number of rows.
+
+    The files are parsed once, now, and only the typed columns are stored, until the block ends. Lines
+    are not numbered for that, so a header is known by its text. If a file repeats its header further
+    down, all but one of those equal lines are data.
+    """
+    lines, first_lines = lines_and_headers(spark, paths)
+    header_of = F.when(F.col("value") == F.col("header"), F.col("file_id")).alias("header_of")
+    with scratch_table(_typed(lines, _with_columns(first_lines), refused_path).select(*columns, header_of)) as rows:
+        total, alike, headers = rows.agg(F.count("*"), F.count("header_of"), F.count_distinct("header_of")).first()
+        tracks, like_headers = rows.where(F.col("header_of").isNull()), rows.dropna(subset="header_of")
+        if alike > headers:
+            tracks = tracks.union(like_headers.exceptAll(like_headers.distinct()))
+        yield tracks.drop("header_of"), total - headers
+
+
 def infer_schemas(lines: DataFrame) -> DataFrame:
     """Per file and column: its names, how many lines fill it, and the type that fits them all."""
     headers = _headers(lines)
@@ -135,7 +164,8 @@ def infer_schemas(lines: DataFrame) -> DataFrame:
         .otherwise(_INFERRED_TYPES.index("string"))
     )
     contents = (
-        _data_lines(lines, headers.select("file_id", "header_id"))
+        _split_lines(lines, headers.select("file_id", "header_id"))
+        .where(_is_data())
         .select("file_id", F.posexplode("fields"))
         .select("file_id", (F.col("pos") + 1).alias("position"), unquote(F.col("col")).alias("field"))
         .where(field != "")

@@ -14,11 +14,11 @@ from pyspark.sql import functions as F
 
 from tallyline.functions.music import club_score, tempo_range
 from tallyline.functions.numbers import rounded_mean
-from tallyline.operators.lineage import checkpoint, scratch_table
+from tallyline.operators.lineage import checkpoint
 from tallyline.operators.ranking import highest_first, top_rows
 from tallyline.operators.summaries import frequency, long_form
-from tallyline.plans.catalog.csv_files import TRACK_COLUMNS, load_tracks
-from tallyline.sources.files import Paths, export_reports, file_lines
+from tallyline.plans.catalog.csv_files import TRACK_COLUMNS, tracks_in_files
+from tallyline.sources.files import Paths, export_reports
 from tallyline.sources.tables import read_table
 
 logger = logging.getLogger(__name__)
@@ -111,12 +111,10 @@ def run_track_report(
 
     Only the six results outlast the call. Files that were refused are listed in ``refused``.
     """
-    with file_lines(spark, csv_paths) as lines:
-        parsed = load_tracks(lines, f"{output_dir}/refused").select(*_REPORTED)
-        with scratch_table(parsed) as tracks, ThreadPoolExecutor() as pool:
-            logger.info("Read %d tracks with the schema\n%s", tracks.count(), tracks.schema.treeString())
-            reports = track_reports(tracks)
-            keep = inheritable_thread_target(spark)(checkpoint)
+    with tracks_in_files(spark, csv_paths, f"{output_dir}/refused", _REPORTED) as (tracks, count):
+        logger.info("Read %d tracks with the schema\n%s", count, tracks.schema.treeString())
+        reports, keep = track_reports(tracks), inheritable_thread_target(spark)(checkpoint)
+        with ThreadPoolExecutor() as pool:
             reports = dict(zip(reports, pool.map(keep, [report.coalesce(1) for report in reports.values()])))
     folders = export_reports(reports, output_dir, only=export)
     logger.info("Wrote %s", ", ".join(folders.values()))

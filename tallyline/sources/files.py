@@ -27,6 +27,18 @@ def read_lines(spark: SparkSession, paths: Paths) -> DataFrame:
     return spark.read.text(_as_list(paths))
 
 
+def lines_and_headers(spark: SparkSession, paths: Paths) -> tuple[DataFrame, DataFrame]:
+    """All lines with their ``file_id`` (the path), and each file's first line as its ``header``.
+
+    The header is the first row of the split that starts the file, wherever that split ends. Neither
+    result therefore depends on how the files are split, and nothing has to be stored.
+    """
+    lines, file_id = read_lines(spark, paths), F.col("_metadata.file_path").alias("file_id")
+    openings = lines.where(F.col("_metadata.file_block_start") == 0)
+    openings = openings.select(file_id, "value", F.monotonically_increasing_id().alias("place"))
+    return lines.select(file_id, "value"), openings.groupBy("file_id").agg(F.min_by("value", "place").alias("header"))
+
+
 @contextmanager
 def file_lines(spark: SparkSession, paths: Paths) -> Iterator[DataFrame]:
     """Lines with their ``file_id`` (the path) and a ``line_id`` that rises along each file.
