@@ -22,10 +22,13 @@ FIELD_PATTERNS = {
     "user_agent": r'" \d{3} \d+ ".*?" "(.*?)"',
 }
 
+_UP_TO_STATUS = r'(\S+) \S+ \S+ \[([\w:/]+\s[+-]\d{4})\] "(\S+) (\S+) \S+" (\d{3})'
+_REFERER_AND_AGENT = r'"([^"]*)" "([^"]*)"'
 # The layout of a well-formed line, with one group for each of FIELDS.
-LINE_PATTERN = (
-    r'^(\S+) \S+ \S+ \[([\w:/]+\s[+-]\d{4})\] "(\S+) (\S+) \S+" (\d{3}) (\d+) "([^"]*)" "([^"]*)"'
-)
+LINE_PATTERN = rf"^{_UP_TO_STATUS} (\d+) {_REFERER_AND_AGENT}"
+# The same with what servers also write: spaces in front, a dash for the size, and nothing after it.
+FORGIVING_PATTERN = rf"^ *+{_UP_TO_STATUS} (\d+|-)(?: {_REFERER_AND_AGENT}|\z)"
+ENDS_AFTER_SIZE = rf"^ *+{_UP_TO_STATUS} (\d+|-)\z"
 
 _MONTHS = "jan,feb,mar,apr,may,jun,jul,aug,sep,oct,nov,dec"
 _TIME_SHAPE = (
@@ -46,14 +49,14 @@ def search_field(line: Column, name: str) -> Column:
     return typed_field(name, F.regexp_extract(line, f"(?s){FIELD_PATTERNS[name]}", 1))
 
 
-def split_line(line: Column) -> Column:
+def split_line(line: Column, pattern: str = LINE_PATTERN) -> Column:
     """The texts of all fields of a well-formed line; a single element for any other line.
 
     ``regexp_extract`` would match the whole pattern once per field. This matches it once and
     separates the groups by a line break, which no line contains.
     """
     groups = "\n".join(f"${number}" for number in range(1, len(FIELDS) + 1))
-    return F.split(F.regexp_replace(line, f"(?s){LINE_PATTERN}.*", groups), "\n")
+    return F.split(F.regexp_replace(line, f"(?s){pattern}.*", groups), "\n")
 
 
 def log_time(text: Column) -> Column:

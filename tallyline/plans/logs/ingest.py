@@ -3,49 +3,75 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tallyline.functions.log_lines import FIELDS
 from tallyline.operators.copies import thin_out_floods
-from tallyline.plans.logs.parsing import REQUEST_SCHEMA, check_lines
+from tallyline.plans.logs.parsing import REQUEST_SCHEMA, check_lines, parse_forgiving
 from tallyline.sources.ledgers import Ledger
 from tallyline.sources.tables import SCHEMAS, read_table
 from tallyline.sources.workspace import scratch_path
 
+STORED, QUARANTINED = "stored", "quarantined"
+
 
 def file_by_day(access_log: DataFrame) -> DataFrame:
-    """Check the lines and give each its ``day``. Only rejected lines keep their text."""
+    """Check the lines and give each its ``outcome`` and ``day``. Only rejected lines keep their text."""
+    is_rejected = F.col("reason").isNotNull()
     return check_lines(access_log).withColumns(
         {
+            "outcome": F.when(is_rejected, QUARANTINED).otherwise(STORED),
             "day": F.to_date(F.coalesce("timestamp", "received_at")),
-            "value": F.when(F.col("reason").isNotNull(), F.col("value")),
+            "value": F.when(is_rejected, F.col("value")),
         }
     )
 
 
 class LogStore:
-    """The tables ``requests`` and ``quarantine`` under one folder, both partitioned by day.
+    """The requests and the quarantine, in folders ``outcome=<stored or quarantined>/day=<date>``.
 
-    A request is filed under the UTC date on which it was made, a rejected line under the date on
-    which it arrived. Every ``line_id`` ends up in one of the two exactly once.
+    A request is filed under the UTC date on which it was made, a rejected line under the date on which
+    it arrived. Below that, both are filed by the date of their ``delivery``. That is known without
+    parsing, so a load finds the earlier copies of its lines before it reads their text.
     """
 
     def __init__(self, spark: SparkSession, path: str):
-        request_schema = f"line_id bigint, server_name string, {REQUEST_SCHEMA}"
-        rejected_schema = f"{SCHEMAS['access_log']}, reason string"
-        self.requests = Ledger(spark, f"{path}/requests", request_schema, "line_id")
-        self.quarantine = Ledger(spark, f"{path}/quarantine", rejected_schema, "line_id")
+        schema = f"{SCHEMAS['access_log']}, {REQUEST_SCHEMA}, reason string"
+        self._lines = Ledger(spark, path, schema, "line_id", "outcome string, day date, delivery date")
 
     def load(self, access_log: DataFrame) -> None:
         """Add the lines not stored yet. Safe to repeat, also after a stop halfway.
 
-        Each table makes its own pass over the log, so nothing is cached and a line is shuffled once.
+        Each line is parsed, shuffled and written once, and nothing is cached.
+        """
+        lines = thin_out_floods(access_log, "line_id").withColumn("delivery", F.to_date("received_at"))
+        self._lines.add(file_by_day(lines), keys=lines)
+
+    def replay(self) -> None:
+        """Store the quarantined lines that :func:`parse_forgiving` can read, without touching the raw log.
+
+        A recovered request keeps the ``reason`` that it was rejected for. That is the only record of its
+        recovery, so the two tables cannot disagree after a stop, and a replay is safe to repeat.
         """
-        lines = file_by_day(thin_out_floods(access_log, "line_id"))
-        self.requests.add(lines.where(F.col("reason").isNull()))
-        self.quarantine.add(lines.where(F.col("reason").isNotNull()))
+        quarantined = self._lines.read(outcome=QUARANTINED)
+        recovered = parse_forgiving(quarantined.withColumnRenamed("reason", "rejected_for")).withColumns(
+            {"reason": F.col("rejected_for"), "value": F.lit(None).cast("string")}
+            | {"outcome": F.lit(STORED), "day": F.to_date("timestamp")}
+        )
+        self._lines.add(recovered, keys=quarantined, outcome=STORED)
+
+    def requests(self) -> DataFrame:
+        """The well-formed and the recovered lines."""
+        return self._lines.read(outcome=STORED).select("line_id", "server_name", *FIELDS, "day")
+
+    def quarantine(self) -> DataFrame:
+        """Every line that a load rejected, verbatim; whether it has been ``recovered``, and if so its fields."""
+        quarantined = self._lines.read(outcome=QUARANTINED).drop(*FIELDS, "outcome", "delivery")
+        recovered = self._lines.read(outcome=STORED).dropna(subset="reason").select("line_id", *FIELDS)
+        return quarantined.join(recovered, "line_id", "left").withColumn("recovered", F.col("timestamp").isNotNull())
 
     def outcomes(self) -> DataFrame:
-        """Lines and bytes per day and outcome: ``stored``, or the reason for the quarantine."""
-        stored = self.requests.read().select("day", F.lit("stored").alias("outcome"), "bytes")
-        rejected = self.quarantine.read().select("day", F.col("reason").alias("outcome"))
+        """Lines and bytes per day and outcome: ``stored``, or the reason why a line is still rejected."""
+        stored = self.requests().select("day", F.lit(STORED).alias("outcome"), "bytes")
+        rejected = self.quarantine().where(~F.col("recovered")).select("day", F.col("reason").alias("outcome"))
         return (
             stored.unionByName(rejected, allowMissingColumns=True)
             .groupBy("day", "outcome")
@@ -60,5 +86,18 @@ def run_log_ingest(access_log: DataFrame, output_dir: str) -> DataFrame:
     return store.outcomes()
 
 
+def run_quarantine_replay(spark: SparkSession, store_dir: str) -> DataFrame:
+    """Replay the quarantine of the :class:`LogStore` at ``store_dir``, and tell what became of each line."""
+    store = LogStore(spark, store_dir)
+    store.replay()
+    return store.quarantine().select("line_id", "reason", "recovered", *FIELDS)
+
+
 def query_log_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
     return run_log_ingest(read_table(spark, data_dir, "access_log"), scratch_path(spark, "log-store"))
+
+
+def query_log_quarantine_replay(spark: SparkSession, data_dir: str) -> DataFrame:
+    store_dir = scratch_path(spark, "log-store")
+    LogStore(spark, store_dir).load(read_table(spark, data_dir, "access_log"))
+    return run_quarantine_replay(spark, store_dir)

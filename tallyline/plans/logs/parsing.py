@@ -7,7 +7,16 @@ columns through. They are plain projections, so they work on streams too.
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tallyline.functions.log_lines import FIELDS, log_time, search_field, split_line, typed_field
+from tallyline.functions.log_lines import (
+    ENDS_AFTER_SIZE,
+    FIELDS,
+    FORGIVING_PATTERN,
+    LINE_PATTERN,
+    log_time,
+    search_field,
+    split_line,
+    typed_field,
+)
 from tallyline.functions.text import is_blank
 from tallyline.sources.tables import read_table
 
@@ -27,14 +36,14 @@ def parse_lenient(lines: DataFrame) -> DataFrame:
     return lines.withColumns(fields).drop("value")
 
 
-def check_lines(lines: DataFrame) -> DataFrame:
+def check_lines(lines: DataFrame, pattern: str = LINE_PATTERN) -> DataFrame:
     """Add the typed fields of well-formed lines, and the ``reason`` why any other is not.
 
     The reason is ``blank``, ``bad_layout`` or ``bad_time``. ``value`` is kept.
     """
     # Exploding a single element keeps later filters from being pushed down to the raw line,
     # where they would match the pattern and parse the time once more.
-    split = lines.withColumn("_texts", F.explode(F.array(split_line(F.col("value")))))
+    split = lines.withColumn("_texts", F.explode(F.array(split_line(F.col("value"), pattern))))
     fits_layout = F.size("_texts") == len(FIELDS)
     fields = {
         name: typed_field(name, F.when(fits_layout, F.get("_texts", place)))
@@ -59,6 +68,18 @@ def parse_strict(lines: DataFrame) -> DataFrame:
     return check_lines(lines).where(F.col("timestamp").isNotNull()).drop("value", "reason")
 
 
+def parse_forgiving(lines: DataFrame) -> DataFrame:
+    """Like :func:`parse_strict`, but three harmless deviations are allowed, alone or together.
+
+    A line may be indented. Its size may be ``-``, which gives null ``bytes``. It may end after the size,
+    as in the Common Log Format, which gives a null ``referer`` and ``user_agent``.
+    """
+    has_both = ~F.col("value").rlike(ENDS_AFTER_SIZE)
+    checked = check_lines(lines, FORGIVING_PATTERN).where(F.col("timestamp").isNotNull())
+    optional = {name: F.when(has_both, F.col(name)) for name in ("referer", "user_agent")}
+    return checked.withColumns(optional).drop("value", "reason")
+
+
 def query_log_parse_lenient(spark: SparkSession, data_dir: str) -> DataFrame:
     return parse_lenient(read_table(spark, data_dir, "access_log").select("line_id", "value"))
 

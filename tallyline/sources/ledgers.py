@@ -1,9 +1,10 @@
-"""Append-only Parquet tables, partitioned by day, that hold every record once."""
+"""Append-only partitioned Parquet tables that hold every record once."""
 
 import uuid
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from tallyline.sources.storage import Folder
 from tallyline.sources.tables import empty_table
@@ -15,43 +16,49 @@ _IDS_PER_BLOCK = 1 << 18
 class Ledger:
     """A table to which adding the same record again changes nothing.
 
-    Records are identified by the number in ``id_column``, and copies must agree on ``day``. The
-    table is its own memory of what was loaded, so a load that stopped halfway is simply run
-    again. It is plain Parquet, laid out as ``day=<date>/load=<id>``.
+    Records are identified by the number in ``id_column``. The table is its own memory of what was
+    loaded, so a load that stopped halfway is simply run again. It is plain Parquet, in a folder per
+    value of the ``partitions`` and per load, such as ``day=<date>/load=<id>``. Copies must agree on
+    the last of the partitions, because only there are they looked for.
     """
 
-    def __init__(self, spark: SparkSession, path: str, schema: str, id_column: str):
+    def __init__(self, spark: SparkSession, path: str, schema: str, id_column: str, partitions: str = "day date"):
         self._spark = spark
         self._folder = Folder(spark, path)
-        self._empty = empty_table(spark, f"{schema}, day date")
-        self._id = id_column
+        self._empty = empty_table(spark, f"{schema}, {partitions}")
+        self._partitions = StructType.fromDDL(partitions).names
+        self._home, self._id = self._partitions[-1], id_column
 
-    def _read(self, days: list[str]) -> DataFrame:
-        if not days:
+    def _folders(self, within: dict[str, str]) -> list[str]:
+        return self._folder.matching("/".join(f"{name}={within.get(name, '*')}" for name in self._partitions))
+
+    def _read(self, folders: list[str]) -> DataFrame:
+        if not folders:
             return self._empty
         reader = self._spark.read.schema(self._empty.schema).option("basePath", self._folder.path)
-        stored = reader.parquet(*(f"{self._folder.path}/day={day}" for day in days))
-        return stored.select(*self._empty.columns)
+        return reader.parquet(*folders).select(*self._empty.columns)
 
-    def read(self) -> DataFrame:
-        return self._read(self._folder.partitions("day"))
+    def read(self, **within: str) -> DataFrame:
+        """All records, or those ``within`` the given values of some partitions."""
+        return self._read(self._folders(within))
 
-    def add(self, records: DataFrame) -> None:
-        """Store the records that the table lacks. ``records`` may hold copies and is read twice.
+    def add(self, records: DataFrame, keys: DataFrame | None = None, **within: str) -> None:
+        """Store the records that the table lacks, or that it lacks ``within`` some partitions.
 
-        One shuffle brings a record together with its copies and with its stored id, if any, and
-        also gathers each day's neighbouring ids into the same files. All copies of a record pass
-        through one task, so floods of them should be thinned out before.
+        ``records`` may hold copies. Their ids and last partition are read beforehand, from ``keys`` if
+        those are cheaper to compute. One shuffle then brings a record together with its copies and with
+        its stored id, if any, and also gathers neighbouring ids into the same files. All copies of a
+        record pass through one task, so floods of them should be thinned out before.
         """
         whole = F.struct(*self._empty.columns).alias("record")
-        rows = records.select("day", self._id, whole, F.lit(False).alias("is_stored"))
-        if stored_days := set(self._folder.partitions("day")):
-            stored = self._possible_copies(records, stored_days).withColumn("is_stored", F.lit(True))
-            rows = rows.unionByName(stored, allowMissingColumns=True)
+        rows = records.select(self._home, self._id, whole, F.lit(False).alias("is_stored"))
+        if folders := self._folders(within):
+            stored = self._possible_copies(records if keys is None else keys, folders)
+            rows = rows.unionByName(stored.withColumn("is_stored", F.lit(True)), allowMissingColumns=True)
         fresh = (
             rows.withColumn("block", F.expr(f"{self._id} div {_IDS_PER_BLOCK}"))
-            .repartition("day", "block")
-            .groupBy("day", "block", self._id)
+            .repartition(self._home, "block")
+            .groupBy(self._home, "block", self._id)
             .agg(F.first("record").alias("record"), F.bool_or("is_stored").alias("is_stored"))
             .where(~F.col("is_stored"))
             .select("record.*")
@@ -61,14 +68,14 @@ class Ledger:
         (
             fresh.withColumn("load", F.lit(uuid.uuid4().hex))
             .write.option("partitionOverwriteMode", "dynamic")
-            .partitionBy("day", "load")
+            .partitionBy(*self._partitions, "load")
             .parquet(self._folder.path, mode="overwrite")
         )
 
-    def _possible_copies(self, records: DataFrame, stored_days: set[str]) -> DataFrame:
-        """The stored ids within the days and the id range of ``records``."""
-        days, lowest, highest = records.agg(
-            F.collect_set(F.col("day").cast("string")), F.min(self._id), F.max(self._id)
+    def _possible_copies(self, keys: DataFrame, folders: list[str]) -> DataFrame:
+        """The stored ids within the partitions and the id range of ``keys``."""
+        homes, lowest, highest = keys.agg(
+            F.collect_set(F.col(self._home).cast("string")), F.min(self._id), F.max(self._id)
         ).first()
-        stored = self._read(sorted(stored_days.intersection(days)))
-        return stored.where(F.col(self._id).between(lowest, highest)).select("day", self._id)
+        stored = self._read([folder for folder in folders if folder.rpartition("=")[2] in homes])
+        return stored.where(F.col(self._id).between(lowest, highest)).select(self._home, self._id)

@@ -30,6 +30,11 @@ class Folder:
         prefix = f"{column}="
         return [name.removeprefix(prefix) for name in self.names(subfolder) if name.startswith(prefix)]
 
+    def matching(self, pattern: str) -> list[str]:
+        """The full paths below this folder that fit a glob such as ``day=*/part=*``."""
+        entries = self._files.globStatus(self._child(pattern))
+        return sorted(entry.getPath().toString() for entry in entries or [])
+
     def read_text(self, name: str) -> str:
         stream = self._files.open(self._child(name))
         try:

@@ -27,7 +27,7 @@ class LogIngest:
 
     def result(self) -> DataFrame:
         """The well-formed lines stored so far."""
-        return self.store.requests.read().drop("day")
+        return self.store.requests().drop("day")
 
 
 class LiveLogReports:

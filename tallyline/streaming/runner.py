@@ -12,6 +12,7 @@ from tallyline.sources.storage import Folder
 BatchHandler = Callable[[DataFrame, int], None]
 
 _POLL_SECONDS = 1
+_OFFSET_LOG_VERSION = "v1"
 
 
 def follow(
@@ -53,7 +54,9 @@ def watermark_millis(spark: SparkSession, checkpoint_path: str, batch_id: int) -
     """
     if batch_id < 0:
         return 0
-    _version, metadata, *_offsets = Folder(spark, checkpoint_path).read_text(f"offsets/{batch_id}").splitlines()
+    version, metadata, *_offsets = Folder(spark, checkpoint_path).read_text(f"offsets/{batch_id}").splitlines()
+    if version != _OFFSET_LOG_VERSION:
+        raise RuntimeError(f"cannot read the watermark from an offset log of version {version}")
     return json.loads(metadata)["batchWatermarkMs"]
 
 

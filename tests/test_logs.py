@@ -3,6 +3,7 @@
 All log lines here are made up for the tests, the damaged ones included.
 """
 
+import shutil
 from datetime import date, datetime
 
 import pytest
@@ -13,7 +14,6 @@ from tallyline.plans.logs import reports
 from tallyline.plans.logs.ingest import LogStore
 from tallyline.plans.logs.parsing import check_lines, parse_lenient, parse_strict
 from tallyline.plans.logs.totals import DailyTotals, run_daily_totals
-from tallyline.sources.ledgers import Ledger
 from tallyline.sources.tables import read_table
 from tests.comparison import assert_matches_sql
 from tests.helpers import at, counting_work, csv_text, plan_of, rows_of, table
@@ -107,24 +107,36 @@ def test_all_reports_from_one_pass_match_their_definition(spark, odd_dir):
     assert_matches_sql(ranked, odd_dir, sql_definition("traffic_reports"))
 
 
-def test_a_load_that_stopped_halfway_is_simply_run_again(spark, odd_dir, tmp_path, monkeypatch):
+def test_a_load_that_stopped_halfway_is_simply_run_again(spark, odd_dir, tmp_path):
     access_log, store = read_table(spark, odd_dir, "access_log"), LogStore(spark, str(tmp_path))
     store.load(access_log.where(F.col("line_id") % 3 == 0))
-    add = Ledger.add
-
-    def add_then_stop(ledger, records):
-        add(ledger, records)
-        raise KeyboardInterrupt
-
-    with monkeypatch.context() as patch, pytest.raises(KeyboardInterrupt):
-        patch.setattr(Ledger, "add", add_then_stop)
-        store.load(access_log)
+    before = set(tmp_path.glob("*/*/*/load=*"))
+    store.load(access_log)
+    # What a stop in the middle of the commit leaves: only some of the load's folders.
+    for unfinished in sorted(set(tmp_path.glob("*/*/*/load=*")) - before)[::2]:
+        shutil.rmtree(unfinished)
     store.load(access_log)
 
     assert_matches_sql(store.outcomes(), odd_dir, sql_definition("log_ingest"))
-    rejected = store.quarantine.read().select(*access_log.columns)
+    rejected = store.quarantine().select(*access_log.columns)
     assert rejected.count() > 0 and rejected.exceptAll(access_log).isEmpty()
-    assert all(folder.name.startswith("day=") for folder in (tmp_path / "requests").glob("[!._]*"))
+    assert {folder.name[:4] for folder in (tmp_path / "outcome=stored").iterdir()} == {"day="}
+
+
+def test_a_replay_recovers_harmless_deviations_once(spark, tmp_path):
+    values = [line(), "  " + line(size="-"), line(tail=""), line(tail=' "r"'), line(time="31/Feb/2024:05:03:07 +0000")]
+    access_log = table(spark, "access_log", [{"line_id": n, "received_at": at(0), "value": v} for n, v in enumerate(values)])
+    store = LogStore(spark, str(tmp_path))
+    for _ in range(2):
+        store.load(access_log)
+        store.replay()
+    assert sorted(rows_of(store.requests(), "line_id", "day", "bytes", "referer", "user_agent")) == [
+        (0, date(2024, 3, 12), 512, "r", "U A"),
+        (1, date(2024, 3, 12), None, "r", "U A"),
+        (2, date(2024, 3, 12), 512, None, None),
+    ]
+    assert sorted(rows_of(store.quarantine(), "line_id", "recovered")) == [(1, True), (2, True), (3, False), (4, False)]
+    assert sorted(rows_of(store.outcomes(), "outcome", "lines")) == [("bad_layout", 1), ("bad_time", 1), ("stored", 3)]
 
 
 def test_totals_resume_with_the_first_unfinished_delivery(spark, odd_dir, tmp_path):
@@ -173,3 +185,18 @@ def test_loading_shuffles_each_line_once_and_caches_nothing(spark, sample_dir, t
         LogStore(spark, str(tmp_path)).load(access_log)
     # One record for its id, in the search for floods of copies, and one for the whole line.
     assert access_log.count() < work.shuffled_records <= 2 * access_log.count()
+
+
+def test_a_load_into_a_filled_store_reads_the_text_of_each_line_once(spark, odd_dir, tmp_path):
+    access_log, store = read_table(spark, odd_dir, "access_log"), LogStore(spark, str(tmp_path))
+    store.load(access_log.where(F.col("line_id") < 250))
+    reads = spark.sparkContext.accumulator(0)
+
+    @F.udf
+    def counted(value):
+        reads.add(1)
+        return value
+
+    with counting_work(spark) as work:
+        store.load(access_log.withColumn("value", counted("value")))
+    assert (reads.value, work.written_records) == (access_log.count(), 250)

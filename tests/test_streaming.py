@@ -14,7 +14,7 @@ from tallyline.sources.tables import stream_table
 from tallyline.streaming.chart import TrackChart
 from tallyline.streaming.logs import LiveLogReports, LogIngest
 from tallyline.streaming.requests import AbandonedCarts, ErrorWindows, LiveSessions, RateAlerts
-from tallyline.streaming.runner import await_all
+from tallyline.streaming.runner import await_all, watermark_millis
 from tests.comparison import assert_same_rows
 from tests.helpers import arrow_table, at, csv_text, request, rows_of, tracks
 
@@ -79,7 +79,7 @@ def test_a_line_is_stored_once_however_late_it_comes_again(spark, feed_for):
     feed.deliver(*first, *first, log_line(YEAR, "/b"))
     job = feed.deliver(*first, log_line(3, "/a"))
     assert_same_rows(rows_of(job.result(), "line_id", "url"), [(1, "/a"), (3, "/a"), (YEAR, "/b")])
-    assert rows_of(job.store.quarantine.read(), "line_id", "value") == [(2, "stray")]
+    assert rows_of(job.store.quarantine(), "line_id", "value") == [(2, "stray")]
 
 
 def test_a_url_that_leads_no_batch_can_lead_the_report(spark, feed_for, crash):
@@ -221,3 +221,10 @@ def test_a_new_contender_is_looked_up_in_its_own_bucket_only(spark, feed_for):
     for file in first.glob("part=*/*.parquet"):
         file.write_text("no longer readable")
     assert rows_of(feed.deliver(update(3, streams=999)).result()) == [(1, 7, "renamed", "credited", 999)]
+
+
+def test_an_offset_log_of_an_unknown_version_is_refused(spark, tmp_path):
+    (tmp_path / "offsets").mkdir()
+    (tmp_path / "offsets" / "0").write_text('v9\n{"batchWatermarkMs": 5}')
+    with pytest.raises(RuntimeError, match="version v9"):
+        watermark_millis(spark, str(tmp_path), 0)
