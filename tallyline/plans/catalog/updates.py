@@ -11,16 +11,20 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tallyline.functions.times import week_start
-from tallyline.operators.joins import lookup
+from tallyline.operators.copies import thin_out_floods
+from tallyline.operators.joins import LookupTable, lookup
 from tallyline.operators.lineage import checkpoint
 from tallyline.operators.ordered import Ordered
 from tallyline.operators.ranking import chart
+from tallyline.sources.ledgers import Ledger
 from tallyline.sources.snapshots import SnapshotTable, clustered
 from tallyline.sources.tables import SCHEMAS, read_table, store_table
 from tallyline.sources.workspace import scratch_path
 
 UPDATABLE = ("track_name", "artists_name", "streams", "in_playlists")
 
+# Rejected updates are filed by ranges of this many ids, so that a merge opens only the recent ones.
+_IDS_PER_RANGE = 1 << 28
 _STAMPED = (*UPDATABLE, "removed")
 _STAMP_TYPE = "struct<updated_at: timestamp_ntz, update_id: bigint>"
 # The columns of tracks and, for each that can change, a stamp of the update that set it.
@@ -83,37 +87,78 @@ def track_bucket(buckets: int) -> Column:
 class StoredCatalog:
     """The merged catalogue and the rejected updates, under one folder.
 
-    Both are stored in ``buckets`` by the hash of ``track_id``, and a merge reads and rewrites only
-    the buckets that its updates fall in. The first merge fixes their number.
+    Any real batch of updates is scattered over the whole catalogue, so rewriting what it touches would
+    mean rewriting everything. A merge therefore only appends its updates to ``changes``, and readers
+    apply those on the fly. They are folded into ``catalog`` once they have as many rows as ``fold_share``
+    of the tracks, or come from ``max_batches`` merges, which bounds what a reader has to apply.
+
+    The catalogue is stored in ``buckets`` by the hash of ``track_id``. The first merge fixes their number.
     """
 
-    def __init__(self, spark: SparkSession, path: str, buckets: int = 32):
+    def __init__(self, spark: SparkSession, path: str, buckets: int = 32, fold_share: float = 0.1, max_batches: int = 100):
+        # Opened first: changes that a fold has just moved are then seen twice, which is harmless, and not missed.
+        self._changes = SnapshotTable(spark, f"{path}/changes", SCHEMAS["track_updates"])
         self._table = SnapshotTable(spark, f"{path}/catalog", CATALOG_SCHEMA)
-        self.rejected = SnapshotTable(spark, f"{path}/quarantine", SCHEMAS["track_updates"])
+        self._rejected = Ledger(spark, f"{path}/quarantine", SCHEMAS["track_updates"], "update_id", "ids bigint")
         self._buckets = self._table.progress.get("buckets", buckets)
+        self._fold_share, self._max_batches = fold_share, max_batches
 
     def merge(self, tracks: DataFrame, updates: DataFrame) -> None:
         """Apply ``updates``. ``tracks`` is the starting point and is used by the first merge only.
 
-        Until the merge is complete, readers see the catalogue as it was.
+        Readers see either none of the updates or all of them.
         """
-        bucket = track_bucket(self._buckets)
         if self._table.exists:
-            self._table.merge_partitions(_dated(updates), bucket, apply_updates)
+            self._append(_dated(updates))
         else:
+            bucket = track_bucket(self._buckets)
             catalog = clustered(apply_updates(start_catalog(tracks), updates), bucket)
             self._table.replace_partitions(catalog, bucket, {"buckets": self._buckets})
-        undated = updates.where(F.col("updated_at").isNull())
-        self.rejected.merge_partitions(undated, bucket, lambda old, new: old.unionByName(new).distinct())
+            self._start_changes()
+        undated = thin_out_floods(updates.where(F.col("updated_at").isNull()), "update_id")
+        self._rejected.add(undated.withColumn("ids", F.expr(f"update_id div {_IDS_PER_RANGE}")))
+
+    def _start_changes(self) -> None:
+        self._changes.overwrite(self._changes.read().limit(0), {"batches": 0, "tracks": self._table.read().count()})
+
+    def _append(self, updates: DataFrame) -> None:
+        batch = self._changes.progress.get("batches", 0) + 1
+        self._changes.replace_partitions(updates.distinct(), F.lit(batch), {"batches": batch})
+        too_many = self._changes.read().count() >= self._fold_share * self._changes.progress.get("tracks", 0)
+        if too_many or batch >= self._max_batches:
+            self.fold()
+
+    def fold(self) -> None:
+        """Move the appended changes into the catalogue. After a stop halfway they are merely applied again."""
+        if self._changes.progress.get("batches"):
+            self._table.merge_partitions(self._changes.read(), track_bucket(self._buckets), apply_updates)
+            self._start_changes()
 
     def read(self) -> DataFrame:
-        return listed_tracks(self._table.read())
+        """The listed tracks. While the changed ones are few enough to broadcast, no others are shuffled."""
+        catalog, changes = self._table.read(), self._changes.read()
+        if not self._changes.progress.get("batches"):
+            return listed_tracks(catalog)
+        changed = LookupTable(changes.select("track_id").distinct(), "track_id")
+        if not changed.is_small:
+            return listed_tracks(apply_updates(catalog, changes))
+        updated = apply_updates(changed.attach(catalog, "left_semi"), changes)
+        return listed_tracks(changed.attach(catalog, "left_anti").unionByName(updated))
+
+    def rejected(self) -> DataFrame:
+        """The updates without a time, each once."""
+        return self._rejected.read().drop("ids")
 
 
-def run_catalog_upsert(tracks: DataFrame, updates: DataFrame, output_dir: str) -> DataFrame:
-    """Merge ``updates`` into the :class:`StoredCatalog` at ``output_dir`` and return its tracks."""
+def run_catalog_upsert(tracks: DataFrame, updates: DataFrame, output_dir: str, fold: bool = False) -> DataFrame:
+    """Merge ``updates`` into the :class:`StoredCatalog` at ``output_dir`` and return its tracks.
+
+    With ``fold``, no changes are left beside the catalogue, however few they are.
+    """
     catalog = StoredCatalog(tracks.sparkSession, output_dir)
     catalog.merge(tracks, updates)
+    if fold:
+        catalog.fold()
     return catalog.read()
 
 

@@ -1,5 +1,6 @@
 """The catalogue's reports, and the jobs that load, check and update it."""
 
+import sys
 from pathlib import Path
 
 import pytest
@@ -13,7 +14,7 @@ from tallyline.plans.catalog.updates import StoredCatalog
 from tallyline.sources.tables import read_table
 from tallyline.sources.workspace import shared_folder
 from tests.comparison import assert_matches_sql, assert_same_rows
-from tests.helpers import at, csv_text, plan_of, rows_of, table, tracks
+from tests.helpers import at, counting_work, csv_text, plan_of, rows_of, settings, table, tracks
 
 
 def test_tempo_edges_belong_to_the_faster_range(spark):
@@ -69,6 +70,20 @@ def test_the_report_job_reads_each_file_by_its_own_header(spark, tmp_path, caplo
     assert not list(Path(shared_folder(spark).removeprefix("file:")).glob("scratch-*/*"))
 
 
+def test_the_report_job_stores_its_input_once_however_the_files_are_split(spark, tmp_path):
+    header, source = "Streams,Track Name\n", tmp_path / "in"
+    source.mkdir()
+    body = "".join(f"{number},song {number}\n" for number in range(250))
+    for name, text in {"long": header + body + header * 2 + body, "bare": header, "empty": ""}.items():
+        (source / f"{name}.csv").write_text(text)
+    with settings(spark, {"spark.sql.files.maxPartitionBytes": "700"}), counting_work(spark) as work:
+        results = reports.run_track_report(spark, str(source), str(tmp_path / "out"), export=())
+    # A header that comes again further down is a line like any other.
+    assert rows_of(results["yearly_trends"], "number_of_songs") == [(502,)]
+    assert rows_of(results["average_streams"]) == [(124.5,)]
+    assert work.written_records == 504
+
+
 def test_report_cells_number_the_rows_in_the_order_of_each_report(spark):
     catalog = tracks(
         spark,
@@ -133,16 +148,38 @@ def test_updates_may_come_twice_in_any_order_and_across_a_failure(spark, odd_dir
     shown = catalog.read().drop("bpm", *(name for name in start.columns if "percent" in name))
     assert_matches_sql(shown, odd_dir, sql_definition("track_catalog_upsert"))
     undated = updates.where(F.col("updated_at").isNull()).distinct()
-    assert_same_rows(catalog.rejected.read().collect(), undated.collect())
+    assert_same_rows(catalog.rejected().collect(), undated.collect())
+
+
+def new_totals(spark, track_ids, streams: int):
+    rows = [{"update_id": streams * 10**6 + key, "track_id": key, "updated_at": at(streams)} for key in track_ids]
+    return table(spark, "track_updates", [row | {"streams": streams} for row in rows])
+
+
+def test_scattered_updates_write_only_themselves_until_they_are_folded(spark, tmp_path):
+    def merged(track_ids, streams: int) -> tuple[int, int]:
+        with counting_work(spark) as work:
+            StoredCatalog(spark, str(tmp_path)).merge(start, new_totals(spark, track_ids, streams))
+        with counting_work(spark) as reading:
+            total = sum(row.streams for row in StoredCatalog(spark, str(tmp_path)).read().collect())
+        assert reading.shuffled_records < 1000
+        return work.written_records, total
+
+    start = tracks(spark, *[{"streams": 1}] * 5000)
+    assert merged([], 0) == (5000, 5000)
+    assert merged(range(1, 5001, 25), 2) == (200, 5200)
+    assert merged(range(4801, 5101), 3) == (300 + 5100, 4800 + 192 + 900)
 
 
-def test_a_small_merge_rewrites_only_its_own_bucket(spark, tmp_path):
-    def merge(*rows):
-        StoredCatalog(spark, str(tmp_path)).merge(start, table(spark, "track_updates", list(rows)))
-        return {file.parent for file in tmp_path.glob("*/*/part=*/*.parquet")}
+def test_a_small_fold_rewrites_only_its_own_bucket_and_may_stop_halfway(spark, tmp_path, monkeypatch):
+    def buckets():
+        return {file.parent for file in tmp_path.glob("catalog/*/part=*/*.parquet")}
 
-    start = tracks(spark, *[{"streams": 1}] * 500)
-    before = merge()
-    added = merge({"update_id": 1, "track_id": 7, "updated_at": at(0), "streams": 99}) - before
-    assert len(before) == 32 and len(added) == 1
+    start, catalog = tracks(spark, *[{"streams": 1}] * 500), StoredCatalog(spark, str(tmp_path), max_batches=1)
+    catalog.merge(start, new_totals(spark, [], 0))
+    before = buckets()
+    monkeypatch.setattr(catalog, "_start_changes", lambda: sys.exit("stopped"))
+    with pytest.raises(SystemExit):
+        catalog.merge(start, new_totals(spark, [7], 99))
+    assert len(before) == 32 and len(buckets() - before) == 1
     assert rows_of(StoredCatalog(spark, str(tmp_path)).read().groupBy().sum("streams")) == [(598,)]
