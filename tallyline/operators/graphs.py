@@ -4,24 +4,27 @@ Each iterates until it is done rather than a fixed number of times, stores its s
 and never sends all edges of a hub to one task.
 """
 
-from collections.abc import Callable, Iterator
+import uuid
+from collections.abc import Callable, Collection, Iterator
 from contextlib import contextmanager
-from functools import reduce
 from math import log
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tallyline.operators import joins
 from tallyline.operators.joins import broadcast_limit, lookup, shuffle_partitions
-from tallyline.operators.lineage import LoopTable, cached, checkpoint, measure
-from tallyline.sources.tables import store_table
+from tallyline.operators.lineage import LoopTable, cached, checkpoint, measure, scratch_table
+from tallyline.sources.storage import Folder
+from tallyline.sources.tables import empty_table
 from tallyline.sources.workspace import scratch_path
 
 # Steps that are planned and run together before the state is stored again.
 _STEPS_PER_WRITE = 6
 # Levels of a search are merged in groups of this many, so that few tables are read at any depth.
-_LEVELS_PER_MERGE = 4
+_LEVELS_PER_MERGE = 16
+# A search stores edges and nodes in buckets by the hash of a node: within these bounds, one per task's rows.
+_FEWEST_BUCKETS, _MOST_BUCKETS = 16, 4096
 _BYTES_PER_NODE = 48
 
 
@@ -158,54 +161,81 @@ def page_rank(edges: DataFrame, damping: float = 0.85, tolerance: float = 1e-3)
     return scores.rows.select("node", (score / state.total).alias("score"))
 
 
-class _Nodes:
-    """A stored and measured set of distinct nodes."""
+class _Buckets:
+    """Rows stored in a folder per hash of their ``node``, so that looking up a few nodes reads little."""
 
-    def __init__(self, rows: DataFrame):
-        spark = rows.sparkSession
-        self.rows = store_table(rows, scratch_path(spark, "nodes"))
-        self.bytes = measure(self.rows, size=F.sum(F.octet_length("node") + _BYTES_PER_NODE)).size or 0
-        self._is_small = self.bytes <= broadcast_limit(spark)
+    def __init__(self, spark: SparkSession, schema: str, buckets: int):
+        self.bucket = F.pmod(F.xxhash64("node"), F.lit(buckets)).cast("string")
+        self._spark, self._empty = spark, empty_table(spark, schema)
+        self._folder = Folder(spark, scratch_path(spark, "search"))
+        self._parts: dict[str, set[str]] = {}
 
-    def among(self, rows: DataFrame) -> DataFrame:
-        """The ``rows`` whose ``node`` is one of these. A small set shuffles none of the others."""
-        nodes = self.rows.select("node")
-        if self._is_small:
-            return rows.join(F.broadcast(nodes), "node", "left_semi")
-        return lookup(rows, nodes, "node", "left_semi")
+    def add(self, rows: DataFrame) -> str:
+        """Store more rows, and return the name of their part. A hub's bucket is written by many tasks."""
+        part, placed = uuid.uuid4().hex, rows.withColumn("bucket", self.bucket).hint("rebalance", "bucket")
+        placed.write.partitionBy("bucket").parquet(f"{self._folder.path}/{part}")
+        self._parts[part] = set(self._folder.partitions("bucket", part))
+        return part
 
-    def without(self, others: DataFrame) -> DataFrame:
-        """These nodes, less the ``others``, which are distinct too."""
-        if self._is_small:
-            others = F.broadcast(self.among(others.select("node")))
-        return self.rows.join(others, "node", "left_anti")
+    def filled(self, part: str) -> set[str]:
+        return self._parts[part]
 
+    def read(self, parts: Collection[str] | None = None, buckets: set[str] | None = None) -> DataFrame:
+        """The rows in some parts and buckets; by default in all."""
+        paths = [
+            f"{self._folder.path}/{part}/bucket={bucket}"
+            for part in parts or self._parts
+            for bucket in (self._parts[part] if buckets is None else self._parts[part] & buckets)
+        ]
+        reader = self._spark.read.schema(self._empty.schema).option("recursiveFileLookup", True)
+        return reader.parquet(*paths) if paths else self._empty
 
-def _union(tables: list[DataFrame]) -> DataFrame:
-    return reduce(lambda rows, more: rows.union(more), tables)
+    def merge_before(self, newest: str, parts: int) -> None:
+        """Replace the last so many ``parts`` other than ``newest`` by one."""
+        merged = [part for part in self._parts if part != newest][-parts:]
+        self.add(self.read(merged))
+        self._parts[newest] = self._parts.pop(newest)
+        for part in merged:
+            del self._parts[part]
+            self._folder.remove(part)
+
+
+def _among(rows: DataFrame, nodes: DataFrame, are_few: bool) -> DataFrame:
+    """The ``rows`` whose ``node`` is one of the distinct ``nodes``. Few nodes shuffle none of the rows."""
+    nodes = nodes.select("node")
+    return rows.join(F.broadcast(nodes), "node", "left_semi") if are_few else lookup(rows, nodes, "node", "left_semi")
 
 
 def shortest_paths(edges: DataFrame, start: str) -> DataFrame:
     """Each ``node`` with the fewest edges from ``start`` to it; a null ``depth`` if there is no way.
 
     ``via`` is the lowest of the nodes that a shortest path can come from. The search is breadth
-    first. A level follows only the edges of the last one and is appended to the result, so what it
-    shuffles and writes depends on those nodes and not on the size of the graph.
+    first. A level reads only the buckets of edges that its frontier falls in and the buckets of reached
+    nodes that its targets fall in, and writes only its new nodes. A long, thin tail of a large graph
+    therefore costs little.
     """
     spark = edges.sparkSession
-    edges = store_table(edges.select(F.col("src").alias("node"), "dst"), scratch_path(spark, "edges"))
-    nodes = edges.select(F.explode(F.array("node", "dst")).alias("node")).distinct()
-    origin = nodes.where(F.col("node") == start).withColumns({"depth": F.lit(0), "via": F.lit(None).cast("string")})
-    frontier, reached, depth = _Nodes(origin), [], 0
-    while frontier.bytes:
-        reached.append(frontier.rows)
+    with scratch_table(edges.select(F.col("src").alias("node"), "dst")) as unsorted:
+        buckets = min(max(unsorted.count() // joins.ROWS_PER_PART, _FEWEST_BUCKETS), _MOST_BUCKETS)
+        outgoing = _Buckets(spark, "node string, dst string", buckets)
+        outgoing.add(unsorted)
+    reached = _Buckets(spark, "node string, depth int, via string", buckets)
+    origin = spark.range(1).select(F.lit(start), F.lit(0), F.lit(None).cast("string")).toDF("node", "depth", "via")
+    frontier, are_few, depth = reached.add(origin), True, 0
+    while reached.filled(frontier):
         depth += 1
+        followed = _among(outgoing.read(buckets=reached.filled(frontier)), reached.read([frontier]), are_few)
+        targets = followed.groupBy("dst").agg(F.lit(depth), F.min("node")).toDF("node", "depth", "via")
+        with cached(targets):
+            size = F.sum(F.octet_length("node") + _BYTES_PER_NODE)
+            found = measure(targets, size=size, buckets=F.collect_set(reached.bucket))
+            are_few = (found.size or 0) <= broadcast_limit(spark)
+            known = reached.read(buckets=set(found.buckets)).select("node")
+            known = F.broadcast(_among(known, targets, are_few)) if are_few else known
+            frontier = reached.add(targets.join(known, "node", "left_anti"))
         group = _LEVELS_PER_MERGE
         while depth % group == 0:
-            merged = _union(reached[-_LEVELS_PER_MERGE:]).hint("rebalance")
-            reached[-_LEVELS_PER_MERGE:] = [store_table(merged, scratch_path(spark, "nodes"))]
+            reached.merge_before(frontier, _LEVELS_PER_MERGE)
             group *= _LEVELS_PER_MERGE
-        targets = frontier.among(edges).groupBy("dst").agg(F.min("node").alias("via"))
-        targets = _Nodes(targets.select(F.col("dst").alias("node"), F.lit(depth).alias("depth"), "via"))
-        frontier = _Nodes(targets.without(_union(reached)))
-    return nodes.join(_union([*reached, frontier.rows]), "node", "left")
+    nodes = outgoing.read().select(F.explode(F.array("node", "dst")).alias("node")).distinct()
+    return nodes.join(reached.read(), "node", "left")

@@ -1,35 +1,29 @@
 """Results whose rows are pairs: members of one group, and items that share several baskets."""
 
-from collections.abc import Callable, Sequence
-from math import ceil
-from operator import add, and_
+from collections.abc import Iterator, Sequence
 
-from pyspark.sql import Column, DataFrame, Window
+import numpy as np
+import pyarrow as pa
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tallyline.operators.joins import lookup, shuffle_partitions
 from tallyline.operators.lineage import checkpoint
 
-_BITS_PER_WORD = 64
-# A basket gets a bit if fewer than this many baskets per item of it are as large. Its items' masks
-# then have far fewer words than the pairs that each of them would form in it.
-_BITS_PER_ITEM = 8
+# The members of a large group are paired in blocks of about this many.
+_BLOCK = 256
+# Up to this size, a basket's pairs cost less than any way around them.
+_SMALL_BASKET = 8
+# A shuffled pair costs about as much as this many entries in a list of baskets.
+_ENTRIES_PER_PAIR = 8
+# The side of the matrices with which overlaps are counted.
+_MATRIX_SIDE = 1024
 
 
-def pairs_within(
-    members: DataFrame,
-    group: Sequence[str],
-    member: Column,
-    size: Column,
-    wanted: Callable[[Column, Column], Column] | None = None,
-    block: int = 256,
-) -> DataFrame:
-    """The ``group`` columns with every two of the group's distinct members, as ``a`` < ``b``.
+def _tiles(members: DataFrame, group: Sequence[str], member: Column, size: Column, block: int) -> DataFrame:
+    """Hash each group into blocks of about ``block``, and give every two blocks a row: ``_left`` and ``_right``.
 
-    Use this only where the pairs are the result. A group of ``size`` members is hashed into
-    blocks of about ``block``, and every two blocks form a tile of their own. No row ever holds a
-    large group, and such a group's pairs are spread over all tasks. ``wanted`` is a symmetric test
-    of two members, which discards a pair on the spot.
+    A block also meets itself, in a row that ``_is_diagonal``.
     """
     blocks = F.ceil(size / block).cast("int")
     placed = members.select(
@@ -41,7 +35,7 @@ def pairs_within(
     own, other = F.col("_own"), F.col("_other")
     tile = [*group, "_low", "_high"]
     # Tiles are small next to their pairs. A fixed partition count keeps them from being merged.
-    tiles = (
+    return (
         placed.withColumns({"_low": F.least(own, other), "_high": F.greatest(own, other)})
         .repartition(shuffle_partitions(members.sparkSession), *tile)
         .groupBy(*tile)
@@ -49,31 +43,25 @@ def pairs_within(
             F.collect_list(F.when(own <= other, F.col("_member"))).alias("_left"),
             F.collect_list(F.when(own >= other, F.col("_member"))).alias("_right"),
         )
-    )
-    return (
-        tiles.withColumn("_x", F.explode("_left"))
-        .withColumn("_y", F.explode("_right"))
-        .where(wanted(F.col("_x"), F.col("_y")) if wanted else F.lit(True))
-        .where((F.col("_low") < F.col("_high")) | (F.col("_x") < F.col("_y")))
-        .select(*group, F.least("_x", "_y").alias("a"), F.greatest("_x", "_y").alias("b"))
+        .select(*group, (F.col("_low") == F.col("_high")).alias("_is_diagonal"), "_left", "_right")
     )
 
 
-def _rank_large_baskets(contents: DataFrame) -> tuple[DataFrame, int]:
-    """Each basket's ``size``, with a ``rank`` from 0 for the large ones, and the number of those.
+def pairs_within(
+    members: DataFrame, group: Sequence[str], member: Column, size: Column, block: int = _BLOCK
+) -> DataFrame:
+    """The ``group`` columns with every two of the group's distinct members, as ``a`` < ``b``.
 
-    Both that number and the number of different sizes are within a few square roots of the rows.
+    Use this only where the pairs are the result. A group of ``size`` members is cut into tiles, so no
+    row ever holds a large group, and such a group's pairs are spread over all tasks.
     """
-    size = F.col("size")
-    sizes = checkpoint(contents.groupBy("basket").agg(F.count("*").alias("size")))
-    large, is_large = 0, F.lit(False)
-    for items, baskets in sorted(sizes.groupBy("size").count().collect(), reverse=True):
-        if large + baskets > _BITS_PER_ITEM * items:
-            break
-        large, is_large = large + baskets, size >= items
-    rank = F.row_number().over(Window.orderBy(size.desc(), "basket")) - 1
-    ranked = sizes.where(is_large).withColumn("rank", rank)
-    return ranked.unionByName(sizes.where(~is_large), allowMissingColumns=True), large
+    return (
+        _tiles(members, group, member, size, block)
+        .withColumn("_x", F.explode("_left"))
+        .withColumn("_y", F.explode("_right"))
+        .where(~F.col("_is_diagonal") | (F.col("_x") < F.col("_y")))
+        .select(*group, F.least("_x", "_y").alias("a"), F.greatest("_x", "_y").alias("b"))
+    )
 
 
 def repeated_pairs(contents: DataFrame) -> DataFrame:
@@ -81,17 +69,18 @@ def repeated_pairs(contents: DataFrame) -> DataFrame:
 
     ``contents`` has one row per ``basket`` and ``item`` and is read several times.
 
-    Nearly all pairs in a scraper's basket occur nowhere else, and must not reach a shuffle. So each
-    large basket is a bit, and every item carries a ``mask`` of those that hold it, of as many words
-    as that takes. What two items share of them then follows from their masks, wherever they meet.
-    Of all large baskets, only the last that two items share yields their pair, and only if they
-    share an earlier one too.
+    Nearly all pairs in a scraper's basket occur nowhere else, and must not be formed. An item can find
+    its partners in a basket by pairing with every other item there, or through its own other baskets.
+    Each item takes the cheaper way in each basket (Chiba and Nishizeki, 1985): it lists the baskets that
+    are large next to its own popularity. Among the items that list a basket, pairs are formed only
+    where their lists overlap in a second one. So the work is about the lesser of the two for every
+    row, however many large baskets there are.
     """
     return (
         candidate_pairs(contents)
         .groupBy("a", "b")
         .agg(
-            (F.count_if("in_small_basket") + F.max("large_baskets")).alias("baskets"),
+            (F.count_if("is_direct") + F.max("listed")).alias("baskets"),
             F.max("baskets_a").alias("baskets_a"),
             F.max("baskets_b").alias("baskets_b"),
         )
@@ -99,53 +88,86 @@ def repeated_pairs(contents: DataFrame) -> DataFrame:
     )
 
 
-def candidate_pairs(contents: DataFrame) -> DataFrame:
-    """The pairs that :func:`repeated_pairs` shuffles, with the number of ``large_baskets`` shared."""
-    baskets, large = _rank_large_baskets(contents)
-    placed = checkpoint(lookup(contents, baskets, "basket", count="size"))
-    words, rank = range(max(1, ceil(large / _BITS_PER_WORD))), F.col("rank")
-    own_word = F.floor(rank / _BITS_PER_WORD)
-
-    def shifted(bits: int) -> Column:
-        return F.call_function("shiftleft", F.lit(bits).cast("bigint"), rank % _BITS_PER_WORD)
-
-    def later_bits(word: int) -> Column:
-        later = F.when(own_word < word, -1).when(own_word == word, shifted(-2)).otherwise(0)
-        return F.col("mask")[word].bitwiseAND(later)
-
-    mask = F.array(*(F.bit_or(F.when(own_word == word, shifted(1)).otherwise(0)) for word in words))
-    items = placed.groupBy("item").agg(F.count("*").alias("baskets"), mask.alias("mask"), F.min(rank).alias("first"))
-    member = F.struct("item", "baskets", "mask", F.array(*map(later_bits, words)).alias("later"))
-    kept = checkpoint(
-        lookup(placed.where(F.col("size") > 1), items.where(F.col("baskets") > 1), "item", "inner", count="baskets")
-        .where(rank.isNull() | (F.col("first") < rank))
-        .select("basket", rank.isNull().alias("in_small_basket"), member.alias("member"))
-    )
-    kept_sizes = kept.groupBy("basket").agg(F.count("*").alias("size")).where(F.col("size") > 1)
-    members = lookup(kept, kept_sizes, "basket", "inner", count="size")
+def _sizes(rows: DataFrame) -> DataFrame:
+    """The ``size`` of each basket that has several rows."""
+    return rows.groupBy("basket").agg(F.count("*").alias("size")).where(F.col("size") > 1)
 
-    def common(one: Column, other: Column, field: str) -> list[Column]:
-        return [one[field][word].bitwiseAND(other[field][word]) for word in words]
 
-    def large_baskets(one: Column, other: Column) -> Column:
-        return _balanced(add, [F.bit_count(bits) for bits in common(one, other, "mask")])
+def _members(contents: DataFrame) -> DataFrame:
+    """Each item of several ``baskets`` in each of them, with those that it has ``listed``. Baskets become numbers."""
+    counts = contents.groupBy("item").agg(F.count("*").alias("baskets")).where(F.col("baskets") > 1)
+    repeated = checkpoint(lookup(contents, counts, "item", "inner", count="baskets"))
+    numbered = _sizes(repeated).withColumn("number", F.monotonically_increasing_id())
+    placed = lookup(repeated, numbered, "basket", "inner", count="size")
+    placed = placed.select(F.col("number").alias("basket"), "size", "item", "baskets")
+    lists = (
+        placed.where(F.col("size") > _SMALL_BASKET + F.col("baskets") / _ENTRIES_PER_PAIR)
+        .groupBy("item")
+        .agg(F.sort_array(F.collect_list("basket")).alias("listed"), F.max("baskets").alias("rows"))
+    )
+    members = lookup(placed, lists, "item", count="rows").drop("rows")
+    return checkpoint(members.withColumn("listed", F.coalesce("listed", F.array())))
+
+
+def _direct_pairs(members: DataFrame) -> DataFrame:
+    """Each basket's pairs in which at least one item has not listed it. Such an item visits each block of the basket."""
+    members = members.withColumn("is_direct", ~F.array_contains("listed", F.col("basket")))
+    member, blocks = F.struct("item", "baskets", "listed"), F.ceil(F.col("size") / _BLOCK)
+    visits, home = F.explode(F.sequence(F.lit(0), blocks - 1)), F.pmod(F.xxhash64("item"), blocks)
+    visitors = members.where("is_direct").select("basket", visits.alias("block"), member.alias("a"))
+    hosts = members.select("basket", home.alias("block"), member.alias("b"), "is_direct")
+    pairs = hosts.repartition(shuffle_partitions(members.sparkSession), "basket", "block")
+    pairs = pairs.join(visitors.hint("merge"), ["basket", "block"]).where("NOT is_direct OR a.item < b.item")
+    both_list = (F.size("a.listed") > 0) & (F.size("b.listed") > 0)
+    listed = F.when(both_list, F.size(F.array_intersect("a.listed", "b.listed"))).otherwise(0)
+    return pairs.select(*(F.col(end).dropFields("listed").alias(end) for end in "ab"), listed.alias("listed"))
+
+
+def _overlap_pairs(members: DataFrame) -> DataFrame:
+    """The pairs whose lists have two or more baskets in common. Each is formed once, in the last of those."""
+    side = _MATRIX_SIDE
+
+    def shared_baskets(basket: int, lists: list[pa.ListArray]) -> np.ndarray:
+        """For each left and right item; negative if they also share a basket after this one."""
+        entries = [(each.value_parent_indices().to_numpy(), each.flatten().to_numpy()) for each in lists]
+        common = np.intersect1d(*(baskets for _, baskets in entries))
+        shared = np.zeros([len(each) for each in lists], np.float32)
+        for some in (common[at : at + side] for at in range(0, len(common), side)):
+            left, right = holds = [np.zeros((len(each), len(some)), np.float32) for each in lists]
+            for matrix, (items, baskets) in zip(holds, entries):
+                places = np.searchsorted(some, baskets).clip(max=len(some) - 1)
+                found = some[places] == baskets
+                matrix[items[found], places[found]] = 1
+            shared += (left * np.where(some > basket, np.float32(-(2**30)), np.float32(1))) @ right.T
+        return shared
+
+    def form_pairs(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for basket, is_diagonal, left, right in (tile for batch in batches for tile in zip(*batch.columns)):
+            sides = [left.values, left.values if is_diagonal.as_py() else right.values]
+            shared = shared_baskets(basket.as_py(), [each.field("listed") for each in sides])
+            places = np.nonzero(np.triu(shared > 1, 1) if is_diagonal.as_py() else shared > 1)
+            if len(places[0]):
+                a, b = (each.field("end").take(own) for each, own in zip(sides, places))
+                yield pa.record_batch({"a": a, "b": b, "listed": shared[places].astype(np.int32)})
+
+    basket, end = F.col("basket"), F.struct("item", "baskets")
+    later = members.drop("size").where(F.array_contains("listed", basket) & (F.get("listed", 0) < basket))
+    later = lookup(later, _sizes(later), "basket", "inner", count="size")
+    tiles = _tiles(later, ["basket"], F.struct(end.alias("end"), "listed"), F.col("size"), side)
+    return tiles.mapInArrow(form_pairs, later.select(end.alias("a"), end.alias("b"), F.lit(0).alias("listed")).schema)
 
-    def is_wanted(one: Column, other: Column) -> Column:
-        is_last = _balanced(and_, [bits == 0 for bits in common(one, other, "later")])
-        return F.col("in_small_basket") | (is_last & (large_baskets(one, other) > 1))
 
-    pairs = pairs_within(members, ["basket", "in_small_basket"], F.col("member"), F.col("size"), is_wanted)
+def candidate_pairs(contents: DataFrame) -> DataFrame:
+    """The pairs that :func:`repeated_pairs` shuffles, with the number of baskets that both have ``listed``."""
+    members = _members(contents)
+    direct, overlapping = _direct_pairs(members), _overlap_pairs(members)
+    pairs = direct.withColumn("is_direct", F.lit(True)).union(overlapping.withColumn("is_direct", F.lit(False)))
+    a, b = F.least("a", "b"), F.greatest("a", "b")
     return pairs.select(
-        F.col("a.item").alias("a"),
-        F.col("b.item").alias("b"),
-        "in_small_basket",
-        large_baskets(F.col("a"), F.col("b")).alias("large_baskets"),
-        F.col("a.baskets").alias("baskets_a"),
-        F.col("b.baskets").alias("baskets_b"),
+        a["item"].alias("a"),
+        b["item"].alias("b"),
+        "is_direct",
+        "listed",
+        a["baskets"].alias("baskets_a"),
+        b["baskets"].alias("baskets_b"),
     )
-
-
-def _balanced(combine: Callable[[Column, Column], Column], terms: list[Column]) -> Column:
-    """Combine terms in a tree of logarithmic depth; a long chain would overflow the planner's stack."""
-    half = len(terms) // 2
-    return combine(_balanced(combine, terms[:half]), _balanced(combine, terms[half:])) if half else terms[0]

@@ -5,6 +5,7 @@ from collections import Counter, defaultdict
 from itertools import combinations
 
 import numpy as np
+import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
@@ -183,6 +184,33 @@ def test_hundreds_of_large_baskets_shuffle_no_more_pairs_than_the_result_has(spa
     assert candidate_pairs(contents).count() == len(expected) < shared.total() / 5
 
 
+@pytest.mark.parametrize(("number", "items"), [(400, 5000), (401, 5000), (4000, 20_000)])
+def test_the_pairs_shuffled_do_not_depend_on_how_many_baskets_are_large(spark, number, items):
+    draw = random.Random(6)
+    baskets = np.array([sorted(draw.sample(range(items), 50)) for _ in range(number)])
+    first, second = np.triu_indices(50, 1)
+    pairs, counts = np.unique(baskets[:, first] * items + baskets[:, second], return_counts=True)
+    expected = zip(*np.divmod(pairs[counts > 1], items), counts[counts > 1])
+    contents = spark.createDataFrame(pa.table({"basket": np.arange(number).repeat(50), "item": baskets.ravel()}))
+    with counting_work(spark) as work:
+        found = rows_of(repeated_pairs(contents), "a", "b", "baskets")
+    assert sorted(found) == list(expected)
+    assert work.shuffled_records < len(found) + 4 * baskets.size < counts.sum() / 5
+
+
+def test_baskets_that_span_many_tiles_beside_popular_items(spark, as_if_large, monkeypatch):
+    monkeypatch.setattr("tallyline.operators.pairs._MATRIX_SIDE", 4)
+    monkeypatch.setattr("tallyline.operators.pairs._BLOCK", 4)
+    draw = random.Random(7)
+    baskets = [{0, *draw.choices(range(90), range(90, 0, -1), k=draw.choice([2, 9, 14, 40]))} for _ in range(70)]
+    rows = [(f"b{basket}", f"i{item:02}") for basket, items in enumerate(baskets) for item in items]
+    shared = Counter(pair for items in baskets for pair in combinations(sorted(items), 2))
+    assert_same_rows(
+        rows_of(repeated_pairs(spark.createDataFrame(rows, "basket string, item string")), "a", "b", "baskets"),
+        [(f"i{a:02}", f"i{b:02}", count) for (a, b), count in shared.items() if count > 1],
+    )
+
+
 def test_only_floods_of_copies_are_thinned_out_of_a_table(spark, as_if_large):
     rows = spark.createDataFrame([(1,)] * 50 + [(2,)] * 2 + [(3,)], "id bigint")
     assert sorted(rows_of(thin_out_floods(rows, "id"))) == [(1,), (2,), (2,), (3,)]
@@ -195,6 +223,8 @@ def test_a_deep_search_does_not_shuffle_the_graph_that_it_never_reaches(spark):
         found = graphs.shortest_paths(chain.union(island), "p0")
     # Finding the start may pass over the edges once; the forty levels add next to nothing.
     assert work.shuffled_records < 110_000
+    # Laying out the edges reads them three times. Each level then reads one of sixteen buckets, and writes its node.
+    assert work.read_records < 3 * 50_040 + 41 * 3500 and work.written_records < 2 * 50_040 + 2 * 41
     expected = [(f"p{depth}", depth, f"p{depth - 1}" if depth else None) for depth in range(41)]
     assert_same_rows(found.dropna(subset="depth").collect(), expected)
     assert found.count() == 50_041
