@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from tallyline.operators import joins
 from tallyline.plans.catalog import artists, popularity
+from tallyline.plans.catalog.csv_files import infer_schemas
 from tallyline.plans.catalog.profile import column_profile
 from tallyline.plans.catalog.updates import falling_stream_totals, track_history, weekly_stream_chart
 from tallyline.plans.clients import behaviour, journeys
@@ -392,3 +393,39 @@ def test_a_decade_weighs_energy_by_streams_and_counts_missing_tempos(spark):
     )
     found = rows_of(popularity.tempo_by_decade(catalogue), "decade", "slow", "very_fast", "no_tempo", "weighted_energy")
     assert sorted(found) == [(1990, 1, 0, 1, 30.0), (2000, 0, 1, 0, None)]
+
+
+def test_correlations_by_value_and_by_rank_with_ties_and_a_constant(spark):
+    same = dict.fromkeys(("acousticness_percent", "danceability_percent", "in_playlists", "valence_percent"), 5)
+    values = [(1, 2, 0), (2, 2, 1), (3, 1, 8), (None, 9, 9)]
+    catalog = tracks(spark, *(same | dict(zip(("bpm", "energy_percent", "streams"), row)) for row in values))
+    found = {row[:2]: row[2:] for row in rows_of(popularity.feature_correlations(catalog))}
+    assert len(found) == 21 and found["bpm", "in_playlists"] == (3, None, None)
+    assert found["bpm", "streams"] == pytest.approx((3, 8 / 76**0.5, 1))
+    assert found["bpm", "energy_percent"] == pytest.approx((3, -(0.75**0.5), -(0.75**0.5)))
+
+
+def test_an_hour_exactly_five_spreads_from_the_usual_is_no_anomaly(requests):
+    loads = {0: [1, 1, 6], 1: [1, 3, 14]}
+    seconds = [day * 86400 + hour * 3600 for hour, own in loads.items() for day, n in enumerate(own) for _ in range(n)]
+    found = {row[0]: row[1:] for row in rows_of(volume.traffic_anomalies(requests(*((s, {}) for s in seconds))))}
+    assert len(found) == 72 and found[at(7200)] == (0, 0, 0, False) and found[at(3600)] == (1, 3, -1, False)
+    assert (found[at(2 * 86400)], found[at(2 * 86400 + 3600)]) == ((6, 1, 5, False), (14, 3, 5.5, True))
+
+
+def test_inferred_types_widen_at_their_limits(spark):
+    values = ['A,"B (%)",a,D,E', " 2147483647 ,2147483648,1,1", "", "-5,,1.5,n/a"]
+    lines = table(spark, "track_csv", [{"line_id": n, "file_id": 1, "value": value} for n, value in enumerate(values)])
+    assert sorted(rows_of(infer_schemas(lines).drop("file_id"))) == [
+        (1, "A", "a", True, 2, "int"),
+        (2, "B (%)", "b_percent", False, 1, "bigint"),
+        (3, "a", "a", True, 2, "double"),
+        (4, "D", "d", False, 2, "string"),
+        (5, "E", "e", False, 0, "string"),
+    ]
+
+
+def test_circles_follow_chains_of_credits_and_count_each_track_once(spark):
+    catalog = tracks(spark, *({"artists_name": credit} for credit in ("c, b", "b,Z,b", "c", " a ,", None)))
+    circles = [("Z", "Z", 3, 3), ("a", "a", 1, 1), ("b", "Z", 3, 3), ("c", "Z", 3, 3)]
+    assert sorted(rows_of(artists.artist_components(catalog))) == circles
