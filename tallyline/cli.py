@@ -16,11 +16,13 @@ from tallyline.plans.catalog.csv_files import publish_tracks
 from tallyline.plans.catalog.reports import run_track_report
 from tallyline.plans.catalog.scores import export_track_scores
 from tallyline.plans.catalog.updates import run_catalog_upsert
+from tallyline.plans.clients.page_loads import run_page_loads
 from tallyline.plans.clients.sharing import export_anonymized
-from tallyline.plans.logs.ingest import run_log_ingest
+from tallyline.plans.logs.ingest import run_log_ingest, run_quarantine_replay
 from tallyline.plans.logs.reports import report_tables, run_log_report
 from tallyline.plans.logs.totals import run_daily_totals
 from tallyline.plans.models.bots import run_bot_scoring, run_bot_training
+from tallyline.plans.models.repair import run_feature_repair
 from tallyline.plans.traffic.estimates import run_unique_clients
 from tallyline.plans.traffic.warehouse import run_warehouse_load
 from tallyline.session import create_session
@@ -90,6 +92,17 @@ def log_ingest(spark: SparkSession, args: Arguments) -> None:
     _show({"Lines in the store": outcomes.groupBy("outcome").sum("lines")})
 
 
+def replay_quarantine(spark: SparkSession, args: Arguments) -> None:
+    """Recover the requests in the quarantine of the store that log-ingest wrote to --output."""
+    lines = run_quarantine_replay(spark, args.output)
+    _show({"Quarantined lines": lines.groupBy("reason", "recovered").count()})
+
+
+def page_loads(spark: SparkSession, args: Arguments) -> None:
+    """Store every page view with the resources that it loaded, and the resources that no view explains."""
+    run_page_loads(read_table(spark, args.data, "requests"), args.output)
+
+
 def daily_totals(spark: SparkSession, args: Arguments) -> None:
     """Merge the deliveries of access_log that are new into stored daily totals."""
     run_daily_totals(read_table(spark, args.data, "access_log"), args.output, args.runs, args.before)
@@ -109,7 +122,13 @@ def unique_clients(spark: SparkSession, args: Arguments) -> None:
 def catalog_upsert(spark: SparkSession, args: Arguments) -> None:
     """Merge track_updates into the stored catalogue, which starts out as tracks."""
     tracks, updates = (read_table(spark, args.data, name) for name in ("tracks", "track_updates"))
-    run_catalog_upsert(tracks, updates, args.output)
+    run_catalog_upsert(tracks, updates, args.output, args.fold)
+
+
+def repair_features(spark: SparkSession, args: Arguments) -> None:
+    """Store the catalogue with estimates for missing and impossible audio features, and report their error."""
+    tables = run_feature_repair(read_table(spark, args.data, "tracks"), args.output)
+    _show({"Mean absolute errors on held-out values": tables["errors"].orderBy("feature")})
 
 
 def export_scores(spark: SparkSession, args: Arguments) -> None:
@@ -176,8 +195,10 @@ def _parser() -> argparse.ArgumentParser:
     command(log_report, "files")("--zone", default="UTC", help="time zone of the hourly report")
     command(track_report, "files")("--export", nargs="+", default=["top_tracks"], help="reports to write")
     command(validate_tracks, "files")
-    for run in (log_ingest, unique_clients, catalog_upsert, export_scores):
+    for run in (log_ingest, page_loads, unique_clients, repair_features, export_scores):
         command(run, "tables")
+    command(replay_quarantine, None)
+    command(catalog_upsert, "tables")("--fold", action="store_true", help="move all changes into the catalogue now")
     for run in (train_bots, score_bots):
         command(run, "tables")("--model", required=True, help="folder of the saved model")
     command(anonymize, "tables")("--secret-file", required=True, type=Path, help="local file with the secret")

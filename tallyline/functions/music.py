@@ -32,9 +32,14 @@ def most_streamed_track() -> Column:
     return reverse_order(best["reversed_id"])
 
 
+def plausible_range(feature: str) -> tuple[int, int]:
+    """The lowest and the highest value that a tempo or a percentage can have."""
+    return (1, 300) if feature == "bpm" else (0, 100)
+
+
 def is_plausible(*features: str) -> Column:
-    """Whether the tempo lies in 1-300 and every percentage in 0-100, for the named columns."""
+    """Whether all the named columns lie in their :func:`plausible_range`."""
     plausible = F.lit(True)
     for feature in features:
-        plausible &= F.col(feature).between(*((1, 300) if feature == "bpm" else (0, 100)))
+        plausible &= F.col(feature).between(*plausible_range(feature))
     return plausible

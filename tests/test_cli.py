@@ -42,12 +42,20 @@ def test_a_failure_is_logged_and_gives_status_one(run, tmp_path, caplog, command
     assert "failed" in caplog.text and "PATH_NOT_FOUND" in caplog.text
 
 
-@pytest.mark.parametrize("command", ["log-ingest", "daily-totals", "unique-clients", "catalog-upsert", "export-scores"])
+@pytest.mark.parametrize(
+    "command",
+    ["log-ingest", "daily-totals", "page-loads", "unique-clients", "catalog-upsert", "repair-features", "export-scores"],
+)
 def test_jobs_on_tables_write_their_output(run, odd_dir, tmp_path, command):
     assert run(command, "--data", odd_dir) == 0
     assert any((tmp_path / "out").rglob("part-*"))
 
 
+def test_a_replay_of_an_empty_store_prints_an_empty_summary(run, capsys):
+    assert run("replay-quarantine") == 0
+    assert "|reason|recovered|count|" in capsys.readouterr().out
+
+
 def test_anonymize_keeps_the_secret_out_of_the_log(run, odd_dir, tmp_path, caplog):
     # Made up for the test.
     (tmp_path / "secret").write_text("not-a-real-secret\n")

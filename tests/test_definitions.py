@@ -19,11 +19,13 @@ WITHOUT_DEFINITION = {
     "bot_classifier",
     "client_anomaly_scores",
     "client_sample",
+    "frequent_journeys",
     "page_rank",
     "product_recommendations",
     "similar_tracks",
     "streams_model",
     "track_clusters",
+    "track_feature_repair",
     "traffic_forecast",
     "url_template_mining",
 }
