@@ -6,10 +6,11 @@ rare to common. Two similar lines share one of their first few tokens, so only t
 joined. Length, position and a bit signature (Sandes et al., "Bitmap filter", 2017) rule out most
 pairs inside the join, and the rest have their Jaccard similarity computed.
 
-Hashing and counting every shingle is dear, and nearly all are rare. Rare tokens are therefore in the
-order of their hashes, in which a prefix can be found without the rest of the line. Only a line whose
-prefix turns out to hold a frequent token has all its tokens counted and put in the order of their
-counts. Two similar lines agree on that, because their first common token is in both prefixes.
+Hashing and counting every shingle is dear, and nearly all are rare. Rarity is therefore first guessed:
+shingles that begin with a long word come first, and such a prefix can be found without the rest of
+the line. Only a line whose prefix turns out to hold a frequent token has all its tokens counted and
+put in the order of their counts. Two similar lines agree on that, because their first common token
+is in both prefixes.
 
 Every count has a partial step, and the joins to the counts are plain shuffle joins, whose hot keys
 adaptive execution splits. The join of the prefixes is tiled and salted by the counts.
@@ -29,6 +30,8 @@ _PLACE = ["doc_id", "line_no"]
 _EARLIER = ["earlier_doc_id", "earlier_line_no"]
 _DIGEST = ["digest_high", "digest_low"]
 _SIGNATURE = [f"signature_{word}" for word in range(4)]
+# Shingles that begin with a word of so many bytes are seldom frequent, and come first.
+_LONG_WORD = 7
 # A token takes this many of its highest bits from its first word.
 _LEADING_BITS = 16
 # Probes are so long that similar lines share this many. One common phrase then makes no suspect.
@@ -56,15 +59,20 @@ def _computed_first(value: Column) -> Column:
     return F.explode_outer(F.array(value))
 
 
+def _word_hash(word: Column) -> Column:
+    """Negative for a long word."""
+    hashed = F.xxhash64(word)
+    is_long = F.octet_length(word) >= _LONG_WORD
+    return F.call_function("if", is_long, hashed.bitwiseOR(-(1 << 63)), hashed.bitwiseAND((1 << 63) - 1))
+
+
 def _with_words(lines: DataFrame, shingle_words: int) -> DataFrame:
-    """The ``hashes`` of each line's words in lower case, and those that begin a shingle."""
-    line = F.col("line")
-    other_space = r"[\t-\r]"
+    """Replace each ``line`` by the ``hashes`` of its words in lower case, and those that begin a shingle."""
+    line, other_space = F.col("line"), r"[\t-\r]"
     spaced = F.when(line.rlike(other_space), F.regexp_replace(line, other_space, " ")).otherwise(line)
-    hashes = F.transform(F.split(F.lower(spaced), " "), lambda word: F.xxhash64(word))
-    lines = lines.select(*_PLACE, F.array_remove(hashes, F.xxhash64(F.lit(""))).alias("hashes"))
+    hashes = F.array_remove(F.transform(F.split(F.lower(spaced), " "), _word_hash), _word_hash(F.lit("")))
     firsts = F.slice("hashes", 1, F.greatest(F.size("hashes") - (shingle_words - 1), F.lit(1)))
-    return lines.withColumn("firsts", firsts)
+    return lines.withColumn("hashes", hashes).drop("line").withColumn("firsts", firsts)
 
 
 def _token(first: Column, shingle_hash: Column) -> Column:
@@ -93,23 +101,20 @@ def _with_probes(lines: DataFrame, shingle_words: int, least: Fraction) -> DataF
     cut = F.get(F.sort_array("firsts"), needed - 1).bitwiseOR((1 << 64 - _LEADING_BITS) - 1)
     lines = _with_words(lines, shingle_words).withColumn("cut", _computed_first(cut))
     lowest = F.array_except(F.transform("firsts", token_if_low), F.array(F.lit(None).cast("bigint")))
-    lines = lines.withColumn("lowest", lowest)
     every = F.array_distinct(F.transform("firsts", token))
     probes = F.when(F.size("lowest") >= needed, F.col("lowest")).otherwise(every)
     digest = (F.xxhash64(F.lit(name), "hashes").alias(name) for name in _DIGEST)
-    return lines.select(*_PLACE, *digest, F.sort_array(probes).alias("probes"))
+    return lines.withColumn("lowest", lowest).select(*_PLACE, *digest, probes.alias("probes"))
 
 
 def _split_off_copies(lines: DataFrame) -> tuple[DataFrame, DataFrame]:
     """The first of every group of equal lines, and the places of all the others."""
-    totals = F.min(F.struct(*_PLACE)).alias("first"), F.count("*").alias("copies")
-    repeated = stored(lines.groupBy(*_DIGEST).agg(*totals).where(F.col("copies") > 1), "repeated-lines")
-    doubtful = might_be_in(repeated, *_DIGEST)
-    is_first = F.col("first").isNull() | (F.col("first") == F.struct(*_PLACE))
-    checked = lines.where(doubtful).join(repeated, _DIGEST, "left")
-    checked = stored(checked.select(*_PLACE, F.when(is_first, F.col("probes")).alias("probes")), "copies")
-    firsts = lines.where(~doubtful).drop(*_DIGEST).union(checked.where(F.col("probes").isNotNull()))
-    return firsts, checked.where(F.col("probes").isNull()).select(*_PLACE)
+    repeated = stored(lines.groupBy(_DIGEST[0]).count().where(F.col("count") > 1), "repeated-lines")
+    is_doubtful = might_be_in(repeated, _DIGEST[0])
+    doubtful, first = lines.where(is_doubtful), F.min(F.struct(*_PLACE, "probes")).alias("first")
+    firsts = stored(doubtful.groupBy(*_DIGEST).agg(first).select("first.*"), "first-lines")
+    copies = stored(doubtful.select(*_PLACE).join(firsts, _PLACE, "left_anti"), "copied-lines")
+    return lines.where(~is_doubtful).drop(*_DIGEST).union(firsts), copies
 
 
 def _shared_counts(tokens: DataFrame) -> DataFrame:
@@ -118,36 +123,40 @@ def _shared_counts(tokens: DataFrame) -> DataFrame:
     return stored(counts.where(F.col("lines") > 1), "token-counts")
 
 
-def _shared_probes(firsts: DataFrame, least: Fraction) -> DataFrame:
-    """A row per line and probe that other lines have too, with the number of such that a match has ``needed``."""
+def _probe_rows(firsts: DataFrame, least: Fraction) -> DataFrame:
+    """A row per line and probe, with the number of its probes that a match is ``needed`` to share."""
     needed = F.least(F.size("probes") - _may_lack(F.size("probes"), least), F.lit(_SHARED_PROBES))
-    probes = firsts.withColumn("needed", needed)
-    probes = probes.select(*_PLACE, "needed", F.posexplode_outer("probes").alias("position", "token"))
-    counts = _shared_counts(probes)
-    return stored(probes.where(might_be_in(counts, "token")).join(counts, "token"), "shared-probes")
+    return firsts.withColumn("needed", needed).select(*_PLACE, "needed", F.explode_outer("probes").alias("token"))
 
 
-def _suspects(probes: DataFrame) -> DataFrame:
+def _suspects(probes: DataFrame, counts: DataFrame) -> DataFrame:
     """The lines that share enough probes, and whether one of those is frequent. No other has a match, or is one."""
-    counts = probes.groupBy(*_PLACE, "needed").agg(F.count("*").alias("shared"), F.max("lines").alias("lines"))
-    suspects = counts.where(F.col("shared") >= F.col("needed"))
+    shared = probes.where(might_be_in(counts, "token")).join(counts, "token")
+    totals = shared.groupBy(*_PLACE, "needed").agg(F.count("*").alias("shared"), F.max("lines").alias("lines"))
+    suspects = totals.where(F.col("shared") >= F.col("needed"))
     return stored(suspects.select(*_PLACE, (F.col("lines") > _RARE).alias("is_crowded")), "suspect-lines")
 
 
-def _token_sets(docs: DataFrame, suspects: DataFrame, shingle_words: int) -> DataFrame:
-    """The suspects with their distinct ``tokens`` and the ``size`` of that set."""
-    lines = _lines(docs.where(might_be_in(suspects, "doc_id"))).join(suspects, _PLACE, "left_semi")
+def _token_sets(lines: DataFrame, suspects: DataFrame, shingle_words: int) -> DataFrame:
+    """The suspects with their distinct ``tokens``, lowest first, and the ``size`` of that set."""
+
+    def token(shingle: Column) -> Column:
+        # An array that cannot hold nulls is sorted without boxing.
+        return F.coalesce(_token(shingle["firsts"], F.xxhash64(shingle)), F.lit(0))
+
+    chosen = lines.where(might_be_in(suspects, *_PLACE)).join(suspects, _PLACE)
     shifted = (F.slice("hashes", step + 1, F.size("firsts")) for step in range(1, shingle_words))
-    shingles = _computed_first(F.arrays_zip("firsts", *shifted)).alias("shingles")
-    tokens = F.array_distinct(F.transform("shingles", lambda shingle: _token(shingle["firsts"], F.xxhash64(shingle))))
-    sets = _with_words(lines, shingle_words).select(*_PLACE, shingles).select(*_PLACE, tokens.alias("tokens"))
-    return sets.withColumn("size", F.size("tokens"))
+    shingled = _with_words(chosen, shingle_words).withColumn("shingles", _computed_first(F.arrays_zip("firsts", *shifted)))
+    tokens = F.sort_array(F.array_distinct(F.transform("shingles", token)))
+    return shingled.select(*suspects.columns, tokens.alias("tokens")).withColumn("size", F.size("tokens"))
 
 
-def _rare_members(probes: DataFrame, sets: DataFrame) -> DataFrame:
-    """The rare ones among the shared probes, with the tokens ``left`` from there to the end of the line."""
-    sized = probes.where(F.col("lines") <= _RARE).join(sets.drop("tokens"), _PLACE)
-    return sized.select(*_PLACE, "size", "token", "lines", (F.col("size") - F.col("position")).alias("left"))
+def _rare_members(sets: DataFrame, counts: DataFrame, least: Fraction) -> DataFrame:
+    """The shared but rare ones among each line's lowest tokens, with the tokens ``left`` from there to its end."""
+    prefix = F.slice("tokens", 1, _may_lack(F.col("size"), least) + 1)
+    tokens = sets.select(*_PLACE, "size", F.posexplode_outer(prefix).alias("position", "token"))
+    tokens = tokens.withColumn("left", F.col("size") - F.col("position")).drop("position")
+    return tokens.join(counts.where(F.col("lines") <= _RARE), "token")
 
 
 def _reordered_members(sets: DataFrame) -> DataFrame:
@@ -168,13 +177,11 @@ def _reordered_members(sets: DataFrame) -> DataFrame:
     )
 
 
-def _prefixes(probes: DataFrame, suspects: DataFrame, sets: DataFrame, least: Fraction) -> DataFrame:
+def _prefixes(sets: DataFrame, counts: DataFrame, least: Fraction) -> DataFrame:
     """A row per line and shared token of its prefix, which is one token longer than what a match may lack."""
-    crowded = sets.join(suspects.where("is_crowded"), _PLACE, "left_semi")
-    with scratch_table(crowded) as crowded:
-        members = _reordered_members(crowded).unionByName(_rare_members(probes, sets), allowMissingColumns=True)
-        in_prefix = F.col("size") - F.col("left") <= _may_lack(F.col("size"), least)
-        return stored(members.where(in_prefix), "prefixes")
+    in_prefix = F.col("size") - F.col("left") <= _may_lack(F.col("size"), least)
+    reordered = _reordered_members(sets.where("is_crowded")).where(in_prefix)
+    return stored(reordered.unionByName(_rare_members(sets, counts, least), allowMissingColumns=True), "prefixes")
 
 
 def _reaches(overlap: Column, least: Fraction) -> Column:
@@ -256,10 +263,11 @@ def repeated_lines(docs: DataFrame, threshold: float = 0.8, shingle_words: int =
     least = Fraction(threshold).limit_denominator(10_000)
     with scratch_table(_with_probes(_lines(docs), shingle_words, least)) as lines:
         firsts, copies = _split_off_copies(lines)
-        probes = _shared_probes(firsts, least)
-    suspects = _suspects(probes)
-    with scratch_table(_token_sets(docs, suspects, shingle_words)) as sets:
-        return copies.union(_similar_lines(_prefixes(probes, suspects, sets, least), sets, least))
+        probes = _probe_rows(firsts, least)
+        counts = _shared_counts(probes)
+        suspects = _suspects(probes, counts)
+    with scratch_table(_token_sets(_lines(docs), suspects, shingle_words)) as sets:
+        return copies.union(_similar_lines(_prefixes(sets, counts, least), sets, least))
 
 
 def dedup_lines(docs: DataFrame, threshold: float = 0.8, shingle_words: int = 5) -> DataFrame:

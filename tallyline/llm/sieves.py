@@ -31,4 +31,4 @@ def might_be_in(keys: DataFrame, *columns: str) -> Column:
     merged = table.groupBy("word").agg(F.bit_or("bits").alias("bits"))
     in_order = F.sort_array(F.collect_list(F.struct("word", "bits")))["bits"]
     sieve = store_table(merged.agg(in_order.alias("bits")), scratch_path(keys.sparkSession, "sieve")).scalar()
-    return F.get(sieve, word).bitwiseAND(bits) == bits
+    return F.bitwise_not(F.get(sieve, word)).bitwiseAND(bits) == 0
