@@ -6,11 +6,10 @@ rare to common. Two similar lines share one of their first few tokens, so only t
 joined. Length, position and a bit signature (Sandes et al., "Bitmap filter", 2017) rule out most
 pairs inside the join, and the rest have their Jaccard similarity computed.
 
-Hashing and counting every shingle is dear, and nearly all are rare. Rarity is therefore first guessed:
-shingles that begin with a long word come first, and such a prefix can be found without the rest of
-the line. Only a line whose prefix turns out to hold a frequent token has all its tokens counted and
-put in the order of their counts. Two similar lines agree on that, because their first common token
-is in both prefixes.
+Hashing and counting every shingle is dear, and nearly all are rare. Rare tokens are therefore in the
+order of their hashes, in which a prefix can be found without the rest of the line. Only a line whose
+prefix turns out to hold a frequent token has all its tokens counted and put in the order of their
+counts. Two similar lines agree on that, because their first common token is in both prefixes.
 
 Every count has a partial step, and the joins to the counts are plain shuffle joins, whose hot keys
 adaptive execution splits. The join of the prefixes is tiled and salted by the counts.
@@ -30,16 +29,14 @@ _PLACE = ["doc_id", "line_no"]
 _EARLIER = ["earlier_doc_id", "earlier_line_no"]
 _DIGEST = ["digest_high", "digest_low"]
 _SIGNATURE = [f"signature_{word}" for word in range(4)]
-# Shingles that begin with a word of so many bytes are seldom frequent, and come first.
-_LONG_WORD = 7
 # A token takes this many of its highest bits from its first word.
 _LEADING_BITS = 16
 # Probes are so long that similar lines share this many. One common phrase then makes no suspect.
-_SHARED_PROBES = 2
+_SHARED_PROBES = 3
 # A token is rare if at most this many lines have it among their probes.
-_RARE = 8
-# The lines that share a token are tried in waves: as many as a rare one has, then so many times more.
-_WAVE_GROWTH = 16
+_RARE = 64
+# The lines that share a token are tried in waves: this many first, then so many times more.
+_FIRST_WAVE, _WAVE_GROWTH = 16, 16
 # Within a wave, about this many of them share a join key.
 _LINES_PER_TILE = 64
 
@@ -59,18 +56,12 @@ def _computed_first(value: Column) -> Column:
     return F.explode_outer(F.array(value))
 
 
-def _word_hash(word: Column) -> Column:
-    """Negative for a long word."""
-    hashed = F.xxhash64(word)
-    is_long = F.octet_length(word) >= _LONG_WORD
-    return F.call_function("if", is_long, hashed.bitwiseOR(-(1 << 63)), hashed.bitwiseAND((1 << 63) - 1))
-
-
 def _with_words(lines: DataFrame, shingle_words: int) -> DataFrame:
     """Replace each ``line`` by the ``hashes`` of its words in lower case, and those that begin a shingle."""
     line, other_space = F.col("line"), r"[\t-\r]"
     spaced = F.when(line.rlike(other_space), F.regexp_replace(line, other_space, " ")).otherwise(line)
-    hashes = F.array_remove(F.transform(F.split(F.lower(spaced), " "), _word_hash), _word_hash(F.lit("")))
+    hashes = F.transform(F.split(F.lower(spaced), " "), lambda word: F.xxhash64(word))
+    hashes = F.array_remove(hashes, F.xxhash64(F.lit("")))
     firsts = F.slice("hashes", 1, F.greatest(F.size("hashes") - (shingle_words - 1), F.lit(1)))
     return lines.withColumn("hashes", hashes).drop("line").withColumn("firsts", firsts)
 
@@ -154,7 +145,7 @@ def _token_sets(lines: DataFrame, suspects: DataFrame, shingle_words: int) -> Da
 def _rare_members(sets: DataFrame, counts: DataFrame, least: Fraction) -> DataFrame:
     """The shared but rare ones among each line's lowest tokens, with the tokens ``left`` from there to its end."""
     prefix = F.slice("tokens", 1, _may_lack(F.col("size"), least) + 1)
-    tokens = sets.select(*_PLACE, "size", F.posexplode_outer(prefix).alias("position", "token"))
+    tokens = sets.select(*_PLACE, "size", "is_crowded", F.posexplode_outer(prefix).alias("position", "token"))
     tokens = tokens.withColumn("left", F.col("size") - F.col("position")).drop("position")
     return tokens.join(counts.where(F.col("lines") <= _RARE), "token")
 
@@ -180,8 +171,9 @@ def _reordered_members(sets: DataFrame) -> DataFrame:
 def _prefixes(sets: DataFrame, counts: DataFrame, least: Fraction) -> DataFrame:
     """A row per line and shared token of its prefix, which is one token longer than what a match may lack."""
     in_prefix = F.col("size") - F.col("left") <= _may_lack(F.col("size"), least)
-    reordered = _reordered_members(sets.where("is_crowded")).where(in_prefix)
-    return stored(reordered.unionByName(_rare_members(sets, counts, least), allowMissingColumns=True), "prefixes")
+    reordered = _reordered_members(sets.where("is_crowded")).where(in_prefix).withColumn("is_reordered", F.lit(True))
+    rare = _rare_members(sets, counts, least).withColumn("is_reordered", F.lit(False))
+    return stored(reordered.unionByName(rare, allowMissingColumns=True), "prefixes")
 
 
 def _reaches(overlap: Column, least: Fraction) -> Column:
@@ -191,13 +183,14 @@ def _reaches(overlap: Column, least: Fraction) -> Column:
 
 
 def _passes_filters(least: Fraction) -> Column:
-    """Whether lengths, positions and signatures leave room for a match. Lines without a signature pass that test."""
+    """Whether lengths, positions and signatures leave room for a match. Two crowded lines meet only when reordered."""
     flipped = sum(F.bit_count(F.col(name).bitwiseXOR(F.col(f"earlier_{name}"))) for name in _SIGNATURE)
-    differing = F.coalesce(F.col("private") + F.col("earlier_private") + flipped, F.lit(0))
+    differing = F.col("private") + F.col("earlier_private") + flipped
+    signatures_fit = _reaches(F.shiftright(F.col("size") - differing + F.col("earlier_size"), 1), least)
     return (
         _reaches(F.least("size", "earlier_size"), least)
         & _reaches(F.least("left", "earlier_left"), least)
-        & _reaches(F.shiftright(F.col("size") - differing + F.col("earlier_size"), 1), least)
+        & F.when(F.col("is_reordered"), signatures_fit).otherwise(~(F.col("is_crowded") & F.col("earlier_is_crowded")))
     )
 
 
@@ -215,7 +208,7 @@ def _candidates(members: DataFrame, undecided: DataFrame, wave: range, least: Fr
     last_tile = F.floor((F.least(lines, F.lit(wave.stop)) - 1) / _LINES_PER_TILE)
     tiles = F.sequence(F.lit(wave.start // _LINES_PER_TILE), last_tile)
     later = undecided.withColumns({"tile": F.explode(tiles), "part": draw % parts})
-    key = ["token", "tile", "part"]
+    key = ["token", "is_reordered", "tile", "part"]
     pairs = later.join(_as_earlier(earlier, *key).hint("merge"), key)
     comes_later = F.struct(*_PLACE) > F.struct(*(F.col(old).alias(new) for old, new in zip(_EARLIER, _PLACE)))
     return pairs.where(comes_later & _passes_filters(least)).select(*_PLACE, *_EARLIER).distinct()
@@ -236,7 +229,7 @@ def _similar_lines(members: DataFrame, sets: DataFrame, least: Fraction) -> Data
     without a match has met every candidate after the last wave.
     """
     matched = nothing = members.select(*_PLACE).limit(0)
-    undecided, wave = members, range(_RARE)
+    undecided, wave = members, range(_FIRST_WAVE)
     while not undecided.isEmpty():
         pairs = stored(_candidates(members, undecided, wave, least), "line-pairs")
         found = nothing if pairs.isEmpty() else stored(_verified(pairs, sets, least), "similar-lines")
