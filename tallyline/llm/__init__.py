@@ -2,8 +2,8 @@
 
 Operators take a table of documents with ``doc_id`` and ``text``. Unless one says otherwise:
 
-* a null text is an empty text, and texts of any length are processed whole; a Python worker needs up
-  to 40 times the bytes of the longest one;
+* a null text is an empty text, and texts of any length are processed whole; unless that is done in
+  blocks of words or lines, a Python worker needs up to 40 times the bytes of the longest one;
 * an empty table gives an empty result with the usual columns;
 * other columns do no harm, and one that is named like a result column is replaced;
 * operators that look at one text at a time return one row per input row, null and repeated ids

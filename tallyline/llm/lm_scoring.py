@@ -9,16 +9,17 @@ every probability exact. A word-frequency model is counted alongside as a baseli
 import math
 from collections.abc import Iterator
 from dataclasses import dataclass
+from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tallyline.llm.corpus import held_out, identified, read_corpus, stored
 from tallyline.llm.ppm import gram_mask, grow_trie, log10_probabilities, text_grams
-from tallyline.llm.texts import Columns, Texts, Words, find, map_texts, offsets_of
+from tallyline.llm.texts import NEWLINE, SPACE, Columns, Texts, find, lowered_blocks, map_texts, offsets_of
 from tallyline.operators.joins import lookup, shuffle_partitions
 from tallyline.operators.lineage import measure
 
@@ -32,11 +33,35 @@ _ROOT_ORDER = 2
 _GRAMS_PER_TASK = 500_000
 # Distinct keys that a task counts before it hands them on.
 _TALLY_ROWS = 1_000_000
-_LONGEST_BROADCAST_WORD = 32
+# A key that has a smaller share of all occurrences is not worth its place in a broadcast.
+_LEAST_BROADCAST_SHARE = 2**-23
+_BYTES_PER_KEY = 16
 # The token that ends a text; no word is empty.
 _END = b""
 
 
+class _Passage(NamedTuple):
+    """Whole texts, or one block of a long one: ``tokens`` as places in a ``vocabulary``, and ``grams``."""
+
+    vocabulary: pa.Array
+    tokens: np.ndarray
+    n_tokens: np.ndarray
+    grams: np.ndarray
+    n_bytes: np.ndarray
+
+
+def _passages(texts: Texts, order: int) -> Iterator[_Passage]:
+    """Words that a block carries over are only context, and just the last block has an end."""
+    for words, carried, is_last in lowered_blocks(texts, order // 2 + 1):
+        vocabulary = pa.concat_arrays([words.vocabulary, pa.array([_END], pa.large_binary())])
+        tokens = np.insert(words.ids, words.offsets[1:], len(vocabulary) - 1) if is_last else words.ids
+        grams, sizes = text_grams(words, order)
+        if not is_last:
+            grams[-1] += SPACE - NEWLINE
+        context = (words.ends[:carried] - words.starts[:carried] + 1).sum()
+        yield _Passage(vocabulary, tokens[carried:], words.counts + is_last - carried, grams[context:], sizes - context)
+
+
 class _Tally:
     """Adds up counts per key within a task, in bounded memory."""
 
@@ -114,11 +139,10 @@ def count_corpus(docs: DataFrame, order: int = MAX_ORDER) -> DataFrame:
 
     def tally(chunks: Iterator[tuple[Texts, pa.RecordBatch]]) -> Iterator[Columns]:
         word_counts, gram_counts = _Tally("word"), _Tally("gram")
-        for texts, _ in chunks:
-            words = Words(texts.lowered())
-            yield from word_counts.add(words.vocabulary, np.bincount(words.ids))
-            yield from word_counts.add(pa.array([_END], pa.large_binary()), np.array([len(texts)]))
-            yield from gram_counts.add(*np.unique(text_grams(words, order)[0], return_counts=True))
+        for passage in (passage for texts, _ in chunks for passage in _passages(texts, order)):
+            counts = np.bincount(passage.tokens)
+            yield from word_counts.add(passage.vocabulary.take(np.flatnonzero(counts)), counts[counts > 0])
+            yield from gram_counts.add(*np.unique(passage.grams, return_counts=True))
         yield from word_counts.drain()
         yield from gram_counts.drain()
 
@@ -131,15 +155,19 @@ def train_language_model(docs: DataFrame, order: int = MAX_ORDER) -> LanguageMod
     return LanguageModel.of(stored(count_corpus(docs, order), "language-model"), order)
 
 
-def _score_frequent(docs: DataFrame, model: LanguageModel, max_broadcast: int) -> DataFrame:
-    """Per document, sums over its frequent words and grams, and lists of the others.
+def _most_frequent(counts: DataFrame, total: int, key_bytes: Column, max_bytes: int) -> DataFrame:
+    """The keys from the lowest power of two of ``count`` up at which they still measure at most ``max_bytes``."""
+    level, frequent = F.floor(F.log2("count")), counts.where(F.col("count") >= total * _LEAST_BROADCAST_SHARE)
+    sizes = frequent.groupBy(level).agg(F.sum(key_bytes + _BYTES_PER_KEY)).collect()
+    fitting = [own for own, _ in sizes if sum(size for other, size in sizes if other >= own) <= max_bytes]
+    return frequent.where(level.isin(fitting))
 
-    At most ``max_broadcast`` keys can each have that fraction of all occurrences.
-    """
-    count, order = F.col("count"), model.order
-    is_short = F.octet_length("word") <= _LONGEST_BROADCAST_WORD
-    common_words = model.words.where((count >= model.n_tokens / max_broadcast) & is_short).toArrow()
-    common_grams = model.predict(model.grams.where(count >= model.n_bytes / max_broadcast))
+
+def _score_frequent(docs: DataFrame, model: LanguageModel, max_bytes: int) -> DataFrame:
+    """Per document, or block of a long one: sums over its frequent words and grams, and lists of the others."""
+    order = model.order
+    common_words = _most_frequent(model.words, model.n_tokens, F.octet_length("word"), max_bytes // 2).toArrow()
+    common_grams = model.predict(_most_frequent(model.grams, model.n_bytes, F.lit(0), max_bytes // 2))
     common_grams = common_grams.select("gram", "log_p").toArrow().sort_by("gram")
     shared = docs.sparkSession.sparkContext.broadcast((common_words, common_grams))
 
@@ -148,21 +176,18 @@ def _score_frequent(docs: DataFrame, model: LanguageModel, max_broadcast: int) -
         known_words = word_table["word"].combine_chunks().cast(pa.large_binary())
         log_counts = np.append(np.log10(word_table["count"].to_numpy() + SMOOTHING), 0)
         known_grams, log_p = gram_table["gram"].to_numpy(), np.append(gram_table["log_p"].to_numpy(), 0)
-        for texts, rows in chunks:
-            words = Words(texts.lowered())
-            vocabulary = pa.concat_arrays([words.vocabulary, pa.array([_END], pa.large_binary())])
-            tokens = np.insert(words.ids, words.offsets[1:], len(vocabulary) - 1)
-            token_borders = offsets_of(words.counts + 1)
+        passages = ((passage, rows) for texts, rows in chunks for passage in _passages(texts, order))
+        for (vocabulary, tokens, n_tokens, grams, sizes), rows in passages:
+            token_borders = offsets_of(n_tokens)
             word_places = pc.index_in(vocabulary, known_words).fill_null(-1).to_numpy()[tokens]
             rare_words = np.flatnonzero(word_places < 0)
 
-            grams, sizes = text_grams(words, order)
             gram_borders, encoded = offsets_of(sizes), pc.dictionary_encode(pa.array(grams))
             gram_places = find(known_grams, encoded.dictionary.to_numpy())[encoded.indices.to_numpy()]
             rare_grams = np.flatnonzero(gram_places < 0)
             yield {
                 "doc_id": rows["doc_id"],
-                "n_tokens": words.counts + 1,
+                "n_tokens": n_tokens,
                 "n_bytes": sizes,
                 "log_counts": np.add.reduceat(log_counts[word_places], token_borders[:-1]),
                 "log_p": np.add.reduceat(log_p[gram_places], gram_borders[:-1]),
@@ -181,16 +206,16 @@ def _score_frequent(docs: DataFrame, model: LanguageModel, max_broadcast: int) -
     return stored(map_texts(docs, schema, score, "doc_id"), "partial-scores")
 
 
-def score_documents(docs: DataFrame, model: LanguageModel, max_broadcast: int = 1 << 23) -> DataFrame:
+def score_documents(docs: DataFrame, model: LanguageModel, max_broadcast_bytes: int = 64 << 20) -> DataFrame:
     """Per document, its log10 probability as ``score`` and its code length as ``bits_per_byte``.
 
     ``base_score`` is the log10 probability of its ``n_tokens`` words and end by their smoothed
     frequencies; ``n_known`` of them occur in the model. A null or empty text is just an end. A model
     of no documents finds all bytes equally likely. Rows without an id are left out, repeated ids
-    count once, and other columns are ignored. ``max_broadcast`` bounds the words and the grams that
-    are sent to every executor, and does not change the result.
+    count once, and other columns are ignored. A long text is scored in blocks, which add up exactly.
+    ``max_broadcast_bytes`` bounds the words and grams sent to every executor, and does not change the result.
     """
-    partial = _score_frequent(identified(docs.select("doc_id", "text")), model, max_broadcast)
+    partial = _score_frequent(identified(docs.select("doc_id", "text")), model, max_broadcast_bytes)
     words = lookup(partial.select("doc_id", F.explode("rare_words").alias("word")), model.words, "word")
     grams = partial.select("doc_id", F.explode("rare_grams").alias("gram"))
     predicted = model.predict(stored(grams.groupBy("gram").count(), "rare-grams"))
@@ -221,7 +246,10 @@ def score_documents(docs: DataFrame, model: LanguageModel, max_broadcast: int =
 
 
 def query_ppm_scores(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Every document's probability, by a model that saw nothing of the held-out tenth."""
+    """Every document's probability, by a model that saw nothing of the held-out tenth.
+
+    The model counts all other rows, also repeated ones and those without an id. Scores are one per id.
+    """
     docs = read_corpus(spark, data_dir)
     model = train_language_model(docs.where(~held_out(10)))
     return score_documents(docs, model).select(

@@ -16,7 +16,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tallyline.llm.corpus import identified, read_corpus, stored, without_ids
-from tallyline.llm.texts import Texts, Words, offsets_of, ranges, with_text_columns
+from tallyline.llm.texts import Texts, Words, lowered_blocks, offsets_of, ranges, with_text_columns
 from tallyline.operators.graphs import connected_components
 from tallyline.operators.joins import LookupTable, lookup
 
@@ -24,8 +24,8 @@ BITS = 64
 HASH_SEED = 42
 
 
-def _fingerprints(texts: Texts, shingle_words: int) -> np.ndarray:
-    words = Words(texts.lowered())
+def _votes(words: Words, shingle_words: int) -> np.ndarray:
+    """Per text and bit: the shingles whose hash sets it, less those whose hash does not."""
     data, offsets = words.spaced()
     widths = np.minimum(words.counts, shingle_words)
     shingles = np.where(words.counts > 0, words.counts - widths + 1, 0)
@@ -34,20 +34,24 @@ def _fingerprints(texts: Texts, shingle_words: int) -> np.ndarray:
     text, digest = data.tobytes(), xxhash.xxh64_intdigest
     hashes = np.array([digest(text[start:end], HASH_SEED) for start, end in spans], np.uint64)
 
-    fingerprints = np.zeros(len(texts), np.uint64)
+    ones = np.zeros((len(shingles), BITS), np.int64)
     filled = np.flatnonzero(shingles)
     borders = offsets_of(shingles)[filled]
-    for bit in np.arange(BITS, dtype=np.uint64):
-        votes = np.add.reduceat(hashes >> bit & np.uint64(1), borders)
-        fingerprints[filled] |= (2 * votes > shingles[filled]).astype(np.uint64) << bit
-    return fingerprints.view(np.int64)
+    for bit in range(BITS):
+        ones[filled, bit] = np.add.reduceat(hashes >> np.uint64(bit) & np.uint64(1), borders)
+    return 2 * ones - shingles[:, None]
+
+
+def _fingerprints(texts: Texts, shingle_words: int) -> np.ndarray:
+    votes = sum(_votes(block.words, shingle_words) for block in lowered_blocks(texts, shingle_words - 1))
+    return np.packbits(votes > 0, axis=1, bitorder="little").view("<i8").ravel()
 
 
 def with_fingerprints(docs: DataFrame, shingle_words: int = 3) -> DataFrame:
     """Add the 64-bit ``fingerprint``: each bit is set if over half the shingles' hashes set it.
 
     Shingles are runs of words, with A to Z in lower case. A text with fewer words is one shingle,
-    and a text with none has fingerprint 0.
+    and a text with none has fingerprint 0. A long text is hashed in blocks, whose votes add up.
     """
     return with_text_columns(
         docs, "fingerprint bigint", lambda texts: {"fingerprint": _fingerprints(texts, shingle_words)}

@@ -2,6 +2,7 @@
 
 from collections.abc import Callable, Iterable, Iterator, Mapping
 from functools import cached_property
+from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
@@ -14,6 +15,8 @@ from pyspark.sql.types import StructType
 # Texts are worked on in chunks of about this size, so that a task's memory does not depend on the
 # size of its partition or of its Arrow batches. A longer text is a chunk of its own.
 CHUNK_BYTES = 1 << 20
+# Where an operator can, it takes such a text in blocks of this many words.
+BLOCK_WORDS = 1 << 17
 
 SPACE, NEWLINE = ord(" "), ord("\n")
 
@@ -136,10 +139,31 @@ class Words:
         return data, offsets
 
 
+class Block(NamedTuple):
+    """``words`` of which the first so many are ``carried`` over from the block before."""
+
+    words: Words
+    carried: int = 0
+    is_last: bool = True
+
+
+def lowered_blocks(texts: Texts, overlap: int) -> Iterator[Block]:
+    """A chunk's words, with A to Z in lower case. Those of a lone text come in blocks that ``overlap`` by some words."""
+    if len(texts) > 1:
+        yield Block(Words(texts.lowered()))
+        return
+    spaces, step = is_space(texts.data), max(BLOCK_WORDS, overlap + 1)
+    starts = np.flatnonzero(np.roll(spaces, 1) & ~spaces)
+    for first in range(0, max(len(starts), 1), step):
+        is_last = first + step >= len(starts)
+        data = texts.data[starts[first - overlap] if first else 0 : None if is_last else starts[first + step]]
+        yield Block(Words(Texts(lower_ascii(data), np.array([0, len(data)]))), min(first, overlap), is_last)
+
+
 def chunk_slices(values: pa.Array) -> Iterator[slice]:
     """Cut binary values into runs of about :data:`CHUNK_BYTES`."""
     sizes = pc.binary_length(values).fill_null(0).to_numpy() + 1
-    cuts = np.flatnonzero(np.diff(offsets_of(sizes)[:-1] // CHUNK_BYTES, prepend=-1))
+    cuts = np.flatnonzero(np.diff(offsets_of(sizes)[:-1] // CHUNK_BYTES, prepend=-1) | (sizes > CHUNK_BYTES))
     return map(slice, cuts, [*cuts[1:], len(values)])
 
 

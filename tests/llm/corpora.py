@@ -3,6 +3,9 @@
 import random
 import re
 import string
+import tracemalloc
+from collections.abc import Callable, Iterator
+from contextlib import contextmanager
 
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
@@ -82,3 +85,13 @@ def by_id(result: DataFrame, *columns: str) -> dict:
     rows = result.select("doc_id", *columns).collect()
     assert len(rows) == len({row[0] for row in rows})
     return {row[0]: tuple(row[1:]) if len(columns) > 1 else row[1] for row in rows}
+
+
+@contextmanager
+def peak_memory() -> Iterator[Callable[[], int]]:
+    """Gives a function that tells the most bytes that Python and NumPy have held at once in the block."""
+    tracemalloc.start()
+    try:
+        yield lambda: tracemalloc.get_traced_memory()[1]
+    finally:
+        tracemalloc.stop()

@@ -1,7 +1,6 @@
 """The line-chain quality model and the language network."""
 
 import math
-import tracemalloc
 from collections import Counter
 from dataclasses import replace
 from itertools import product
@@ -23,6 +22,7 @@ from tests.llm.corpora import (
     by_id,
     documents,
     lower_a_to_z,
+    peak_memory,
     prose,
     table_of,
     with_clutter,
@@ -116,13 +116,12 @@ def test_scores_match_plain_loops_whatever_the_blocks(spark, monkeypatch, random
 
 
 def test_half_a_million_short_lines_need_little_memory(random_model):
-    tracemalloc.start()
-    lines = quality_crf._Lines.of(Texts.of(pa.array(["a\n" * 500_000])), random_model.evidence)
-    good = random_model.marginals(lines.owners, lines.values)
-    _, peak = tracemalloc.get_traced_memory()
-    tracemalloc.stop()
+    with peak_memory() as peak:
+        lines = quality_crf._Lines.of(Texts.of(pa.array(["a\n" * 500_000])), random_model.evidence)
+        good = random_model.marginals(lines.owners, lines.values)
+        assert peak() < 80e6
     # The ends of the text no longer matter 500 lines away, and the borders of blocks nowhere.
-    assert peak < 80e6 and np.ptp(good[500:-500]) < 1e-9
+    assert np.ptp(good[500:-500]) < 1e-9
     assert np.append(good[:500], good[-500:]).mean() == pytest.approx(plain_score("a\n" * 1000, random_model))
 
 

@@ -12,7 +12,18 @@ from tallyline.llm.ppm import grow_trie, log10_probabilities, text_grams
 from tallyline.llm.texts import Texts, Words
 from tests.comparison import assert_same_rows
 from tests.helpers import rows_of
-from tests.llm.corpora import ODD_TEXTS, by_id, documents, lower_words, prose, with_clutter, with_odd_ids
+from tests.llm.corpora import (
+    LONG_TEXT,
+    ODD_TEXTS,
+    by_id,
+    documents,
+    lower_words,
+    peak_memory,
+    prose,
+    table_of,
+    with_clutter,
+    with_odd_ids,
+)
 
 RESULT = ("doc_id", "n_tokens", "n_known", "base_score", "score")
 
@@ -58,9 +69,11 @@ def test_the_bytes_after_any_context_have_a_total_probability_of_one():
         assert (10 ** log10_probabilities(trie, context << 8 | np.arange(256))).sum() == pytest.approx(1)
 
 
-@pytest.mark.parametrize(("order", "max_broadcast"), [(5, 300), (1, 1 << 23)])
+@pytest.mark.parametrize(("order", "max_broadcast"), [(5, 3000), (1, 64 << 20)])
 def test_odd_rows_match_the_plain_model(spark, as_if_large, monkeypatch, order, max_broadcast):
     monkeypatch.setattr(lm_scoring, "_TALLY_ROWS", 100)
+    monkeypatch.setattr("tallyline.llm.texts.CHUNK_BYTES", 1000)
+    monkeypatch.setattr("tallyline.llm.texts.BLOCK_WORDS", 150)
     training = [*ODD_TEXTS[:9], "w" * 50, *(prose(seed, 200) for seed in range(20))]
     model = train_language_model(with_clutter(documents(spark, training), "word", "gram"), order)
     texts = [*ODD_TEXTS, "unseen QUARTZ " * 30, "w" * 50]
@@ -69,11 +82,32 @@ def test_odd_rows_match_the_plain_model(spark, as_if_large, monkeypatch, order,
     assert_same_rows(rows_of(result, *RESULT), [(key, *plain.scores(text)) for key, text in enumerate(texts)])
 
 
+@pytest.mark.parametrize("text", ["a b c d e f g h", " \n A  bc d é f g hij k l  \n", "one", "  "])
+def test_blocks_have_the_tokens_and_grams_of_the_whole_text(monkeypatch, text):
+    def parts() -> tuple[list, list]:
+        passages = list(lm_scoring._passages(Texts.of(pa.array([text])), 5))
+        assert all([len(each.tokens), len(each.grams)] == [*each.n_tokens, *each.n_bytes] for each in passages)
+        tokens = [token for each in passages for token in each.vocabulary.take(each.tokens).to_pylist()]
+        return tokens, [gram for each in passages for gram in each.grams]
+
+    whole = parts()
+    monkeypatch.setattr("tallyline.llm.texts.BLOCK_WORDS", 4)
+    assert parts() == whole
+
+
+def test_a_text_of_twenty_megabytes_needs_little_memory():
+    texts = Texts.of(pa.array([" ".join([LONG_TEXT] * 18)]))
+    with peak_memory() as peak:
+        assert sum(len(passage.grams) for passage in lm_scoring._passages(texts, 5)) == len(texts.data) > 20e6
+        assert peak() < 120e6
+
+
 def test_the_query_learns_nothing_from_held_out_documents(spark, tmp_path):
     texts = [prose(seed, 40) for seed in range(60)]
-    documents(spark, texts).write.parquet(str(tmp_path / "documents.parquet"))
+    rows = [*enumerate(texts), (1, texts[1]), (None, "no id")]
+    table_of(spark, rows).write.parquet(str(tmp_path / "documents.parquet"))
     held_out = [zlib.crc32(str(key).encode()) % 10 == 0 for key in range(60)]
-    plain = PlainModel([text for text, held in zip(texts, held_out) if not held], 5)
+    plain = PlainModel([text for key, text in rows if key is None or not held_out[key]], 5)
     assert_same_rows(
         rows_of(query_ppm_scores(spark, str(tmp_path)), *RESULT, "held_out", "train_tokens"),
         [(key, *plain.scores(text), held_out[key], plain.tokens.total()) for key, text in enumerate(texts)],

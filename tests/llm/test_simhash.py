@@ -1,9 +1,11 @@
 import random
 from itertools import combinations
 
+import pyarrow as pa
 import pytest
 import xxhash
 
+from tallyline.llm import simhash
 from tallyline.llm.corpus import read_corpus
 from tallyline.llm.simhash import (
     covering_masks,
@@ -12,8 +14,9 @@ from tallyline.llm.simhash import (
     query_simhash_components,
     simhash_components,
 )
+from tallyline.llm.texts import Texts
 from tests.helpers import rows_of, settings
-from tests.llm.corpora import ODD_TEXTS, by_id, documents, lower_words, with_clutter, with_odd_ids
+from tests.llm.corpora import ODD_TEXTS, by_id, documents, lower_words, peak_memory, prose, with_clutter, with_odd_ids
 
 ALL_BITS = (1 << 64) - 1
 
@@ -49,6 +52,19 @@ def test_some_mask_avoids_any_bits_within_the_radius(radius):
         assert any(mask & differing == 0 for mask in masks)
 
 
+def test_blocks_give_the_fingerprint_of_the_whole_text(monkeypatch):
+    monkeypatch.setattr("tallyline.llm.texts.BLOCK_WORDS", 4)
+    for text in [*ODD_TEXTS[:9], *(prose(size, size) for size in range(3, 14))]:
+        assert int(*simhash._fingerprints(Texts.of(pa.array([text], pa.string())), 3)) & ALL_BITS == fingerprint(text)
+
+
+def test_a_text_of_twenty_megabytes_needs_little_memory():
+    word = "w" * 19 + " "
+    texts = Texts.of(pa.array([word * 1_000_000]))
+    with peak_memory() as peak:
+        assert int(*simhash._fingerprints(texts, 3)) & ALL_BITS == fingerprint(word * 3) and peak() < 120e6
+
+
 def test_crowded_buckets_are_split_without_losing_a_link(spark):
     draw, values = random.Random(1), set()
     for centre in (0, -1, 1 << 40):
