@@ -27,16 +27,16 @@ from tallyline.operators.lineage import scratch_table
 
 _PLACE = ["doc_id", "line_no"]
 _EARLIER = ["earlier_doc_id", "earlier_line_no"]
-_DIGEST = ["digest_high", "digest_low"]
 _SIGNATURE = [f"signature_{word}" for word in range(4)]
 # A token takes this many of its highest bits from its first word.
 _LEADING_BITS = 16
 # Probes are so long that similar lines share this many. One common phrase then makes no suspect.
 _SHARED_PROBES = 3
-# A token is rare if at most this many lines have it among their probes.
-_RARE = 64
+# A token is rare if at most this many lines have it among their probes. Testing a line's signature
+# against so many others costs less than counting and sorting its tokens.
+_RARE = 1024
 # The lines that share a token are tried in waves: this many first, then so many times more.
-_FIRST_WAVE, _WAVE_GROWTH = 16, 16
+_FIRST_WAVE, _WAVE_GROWTH = 32, 32
 # Within a wave, about this many of them share a join key.
 _LINES_PER_TILE = 64
 
@@ -66,8 +66,14 @@ def _with_words(lines: DataFrame, shingle_words: int) -> DataFrame:
     return lines.withColumn("hashes", hashes).drop("line").withColumn("firsts", firsts)
 
 
-def _token(first: Column, shingle_hash: Column) -> Column:
-    return first.bitwiseXOR(F.shiftrightunsigned(shingle_hash, _LEADING_BITS))
+def _token(first: Column, at: Column, shingle_words: int) -> Column:
+    """The hash of the shingle that begins with word ``at``."""
+    shingle = F.xxhash64(*(F.get("hashes", at + step) for step in range(1, shingle_words)), first)
+    return first.bitwiseXOR(F.shiftrightunsigned(shingle, _LEADING_BITS))
+
+
+def _all_tokens(shingle_words: int) -> Column:
+    return F.array_distinct(F.transform("firsts", lambda first, at: _token(first, at, shingle_words)))
 
 
 def _may_lack(size: Column, least: Fraction) -> Column:
@@ -76,42 +82,32 @@ def _may_lack(size: Column, least: Fraction) -> Column:
 
 
 def _with_probes(lines: DataFrame, shingle_words: int, least: Fraction) -> DataFrame:
-    """A 128-bit digest of each line, and its ``probes``: its lowest tokens, a prefix and a little more.
+    """A ``digest`` of each line, and its ``probes``: its lowest tokens, a prefix and a little more.
 
     Only the shingles whose first word is below a ``cut`` are hashed. Where repeats leave too few of
     them, all of the line's tokens are taken.
     """
 
-    def token(first: Column, at: Column) -> Column:
-        return _token(first, F.xxhash64(first, *(F.get("hashes", at + step) for step in range(1, shingle_words))))
-
     def token_if_low(first: Column, at: Column) -> Column:
-        return F.call_function("if", first <= F.col("cut"), token(first, at), F.lit(None))
+        return F.call_function("if", first <= F.col("cut"), _token(first, at, shingle_words), F.lit(None))
 
     needed = F.least(_may_lack(F.size("firsts"), least) + _SHARED_PROBES, F.size("firsts"))
     cut = F.get(F.sort_array("firsts"), needed - 1).bitwiseOR((1 << 64 - _LEADING_BITS) - 1)
     lines = _with_words(lines, shingle_words).withColumn("cut", _computed_first(cut))
     lowest = F.array_except(F.transform("firsts", token_if_low), F.array(F.lit(None).cast("bigint")))
-    every = F.array_distinct(F.transform("firsts", token))
-    probes = F.when(F.size("lowest") >= needed, F.col("lowest")).otherwise(every)
-    digest = (F.xxhash64(F.lit(name), "hashes").alias(name) for name in _DIGEST)
-    return lines.withColumn("lowest", lowest).select(*_PLACE, *digest, probes.alias("probes"))
+    probes = F.when(F.size("lowest") >= needed, F.col("lowest")).otherwise(_all_tokens(shingle_words))
+    digest = F.xxhash64("hashes").alias("digest")
+    return lines.withColumn("lowest", lowest).select(*_PLACE, digest, probes.alias("probes"))
 
 
 def _split_off_copies(lines: DataFrame) -> tuple[DataFrame, DataFrame]:
-    """The first of every group of equal lines, and the places of all the others."""
-    repeated = stored(lines.groupBy(_DIGEST[0]).count().where(F.col("count") > 1), "repeated-lines")
-    is_doubtful = might_be_in(repeated, _DIGEST[0])
+    """The first of every group of lines with equal digests and probes, and the places of all the others."""
+    repeated = stored(lines.groupBy("digest").count().where(F.col("count") > 1), "repeated-lines")
+    is_doubtful = might_be_in(repeated, "digest")
     doubtful, first = lines.where(is_doubtful), F.min(F.struct(*_PLACE, "probes")).alias("first")
-    firsts = stored(doubtful.groupBy(*_DIGEST).agg(first).select("first.*"), "first-lines")
+    firsts = stored(doubtful.groupBy("digest", F.xxhash64("probes")).agg(first).select("first.*"), "first-lines")
     copies = stored(doubtful.select(*_PLACE).join(firsts, _PLACE, "left_anti"), "copied-lines")
-    return lines.where(~is_doubtful).drop(*_DIGEST).union(firsts), copies
-
-
-def _shared_counts(tokens: DataFrame) -> DataFrame:
-    """Each ``token`` that several ``lines`` have."""
-    counts = tokens.groupBy("token").agg(F.count("*").alias("lines"))
-    return stored(counts.where(F.col("lines") > 1), "token-counts")
+    return lines.where(~is_doubtful).drop("digest").union(firsts), copies
 
 
 def _probe_rows(firsts: DataFrame, least: Fraction) -> DataFrame:
@@ -120,60 +116,63 @@ def _probe_rows(firsts: DataFrame, least: Fraction) -> DataFrame:
     return firsts.withColumn("needed", needed).select(*_PLACE, "needed", F.explode_outer("probes").alias("token"))
 
 
-def _suspects(probes: DataFrame, counts: DataFrame) -> DataFrame:
+def _shared_probes(probes: DataFrame) -> DataFrame:
+    """The ``token`` of each probe that several ``lines`` have.
+
+    Of those that exactly the same lines have, as in near copies, only the lowest can be a pair's first
+    common token. It stands for them all, with their number as its ``weight``.
+    """
+    totals = F.count("*").alias("lines"), F.bit_xor(F.xxhash64(*_PLACE)).alias("holders")
+    shared = probes.groupBy("token").agg(*totals).where(F.col("lines") > 1)
+    lowest = shared.groupBy("holders", "lines").agg(F.min("token").alias("token"), F.count("*").alias("weight"))
+    return stored(lowest.drop("holders"), "shared-probes")
+
+
+def _suspects(probes: DataFrame, shared: DataFrame) -> DataFrame:
     """The lines that share enough probes, and whether one of those is frequent. No other has a match, or is one."""
-    shared = probes.where(might_be_in(counts, "token")).join(counts, "token")
-    totals = shared.groupBy(*_PLACE, "needed").agg(F.count("*").alias("shared"), F.max("lines").alias("lines"))
-    suspects = totals.where(F.col("shared") >= F.col("needed"))
+    sharing = probes.where(might_be_in(shared, "token")).join(shared, "token")
+    totals = sharing.groupBy(*_PLACE, "needed").agg(F.sum("weight").alias("weight"), F.max("lines").alias("lines"))
+    suspects = totals.where(F.col("weight") >= F.col("needed"))
     return stored(suspects.select(*_PLACE, (F.col("lines") > _RARE).alias("is_crowded")), "suspect-lines")
 
 
 def _token_sets(lines: DataFrame, suspects: DataFrame, shingle_words: int) -> DataFrame:
     """The suspects with their distinct ``tokens``, lowest first, and the ``size`` of that set."""
+    chosen = _with_words(lines.where(might_be_in(suspects, *_PLACE)).join(suspects, _PLACE), shingle_words)
+    sets = chosen.select(*suspects.columns, F.sort_array(_all_tokens(shingle_words)).alias("tokens"))
+    return sets.withColumn("size", F.size("tokens"))
 
-    def token(shingle: Column) -> Column:
-        # An array that cannot hold nulls is sorted without boxing.
-        return F.coalesce(_token(shingle["firsts"], F.xxhash64(shingle)), F.lit(0))
 
-    chosen = lines.where(might_be_in(suspects, *_PLACE)).join(suspects, _PLACE)
-    shifted = (F.slice("hashes", step + 1, F.size("firsts")) for step in range(1, shingle_words))
-    shingled = _with_words(chosen, shingle_words).withColumn("shingles", _computed_first(F.arrays_zip("firsts", *shifted)))
-    tokens = F.sort_array(F.array_distinct(F.transform("shingles", token)))
-    return shingled.select(*suspects.columns, tokens.alias("tokens")).withColumn("size", F.size("tokens"))
+def _signatures(sets: DataFrame) -> DataFrame:
+    """Each token flips one bit, so two lines differ in at least as many tokens as their signatures do in bits."""
+    bit = F.call_function("shiftleft", F.lit(1).cast("bigint"), F.col("token").bitwiseAND(63).cast("int"))
+    word = F.pmod(F.shiftright("token", 6), F.lit(len(_SIGNATURE)))
+    words = (F.bit_xor((word == at).cast("bigint") * bit).alias(name) for at, name in enumerate(_SIGNATURE))
+    return sets.select(*_PLACE, F.explode_outer("tokens").alias("token")).groupBy(*_PLACE).agg(*words)
 
 
-def _rare_members(sets: DataFrame, counts: DataFrame, least: Fraction) -> DataFrame:
+def _rare_prefixes(sets: DataFrame, shared: DataFrame, least: Fraction) -> DataFrame:
     """The shared but rare ones among each line's lowest tokens, with the tokens ``left`` from there to its end."""
     prefix = F.slice("tokens", 1, _may_lack(F.col("size"), least) + 1)
-    tokens = sets.select(*_PLACE, "size", "is_crowded", F.posexplode_outer(prefix).alias("position", "token"))
-    tokens = tokens.withColumn("left", F.col("size") - F.col("position")).drop("position")
-    return tokens.join(counts.where(F.col("lines") <= _RARE), "token")
-
+    tokens = sets.select(*_PLACE, "size", F.posexplode_outer(prefix).alias("position", "token"))
+    tokens = tokens.withColumn("left", F.col("size") - F.col("position"))
+    return tokens.join(shared.where(F.col("lines") <= _RARE), "token").drop("position", "weight")
 
-def _reordered_members(sets: DataFrame) -> DataFrame:
-    """The tokens that these lines share, with the tokens ``left`` from there when the rarest come first.
 
-    Each row has the number of ``private`` tokens of its line, and a signature in which each other flips a bit.
-    """
+def _reordered_prefixes(sets: DataFrame, least: Fraction) -> DataFrame:
+    """The shared ones among each line's rarest tokens, by the number of these ``lines`` that have them."""
     tokens = sets.select(*_PLACE, "size", F.explode_outer("tokens").alias("token"))
+    counts = stored(tokens.groupBy("token").agg(F.count("*").alias("lines")).where(F.col("lines") > 1), "token-counts")
     commonest_first = Window.partitionBy(*_PLACE).orderBy(F.desc("lines"), F.desc("token"))
-    line = commonest_first.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
-    bit = F.call_function("shiftleft", F.lit(1).cast("bigint"), F.col("token").bitwiseAND(63).cast("int"))
-    word = F.pmod(F.shiftright("token", 6), F.lit(len(_SIGNATURE)))
-    return tokens.join(_shared_counts(tokens), "token").select(
-        "*",
-        F.row_number().over(commonest_first).alias("left"),
-        (F.col("size") - F.count("*").over(line)).alias("private"),
-        *(F.bit_xor(F.when(word == at, bit).otherwise(0)).over(line).alias(name) for at, name in enumerate(_SIGNATURE)),
-    )
+    ranked = tokens.join(counts, "token").withColumn("left", F.row_number().over(commonest_first))
+    return ranked.where(F.col("size") - F.col("left") <= _may_lack(F.col("size"), least))
 
 
-def _prefixes(sets: DataFrame, counts: DataFrame, least: Fraction) -> DataFrame:
+def _prefixes(sets: DataFrame, shared: DataFrame, least: Fraction) -> DataFrame:
     """A row per line and shared token of its prefix, which is one token longer than what a match may lack."""
-    in_prefix = F.col("size") - F.col("left") <= _may_lack(F.col("size"), least)
-    reordered = _reordered_members(sets.where("is_crowded")).where(in_prefix).withColumn("is_reordered", F.lit(True))
-    rare = _rare_members(sets, counts, least).withColumn("is_reordered", F.lit(False))
-    return stored(reordered.unionByName(rare, allowMissingColumns=True), "prefixes")
+    reordered = _reordered_prefixes(sets.where("is_crowded"), least).withColumn("is_reordered", F.lit(True))
+    rare = _rare_prefixes(sets, shared, least).withColumn("is_reordered", F.lit(False))
+    return stored(reordered.unionByName(rare).join(_signatures(sets), _PLACE), "prefixes")
 
 
 def _reaches(overlap: Column, least: Fraction) -> Column:
@@ -183,14 +182,12 @@ def _reaches(overlap: Column, least: Fraction) -> Column:
 
 
 def _passes_filters(least: Fraction) -> Column:
-    """Whether lengths, positions and signatures leave room for a match. Two crowded lines meet only when reordered."""
-    flipped = sum(F.bit_count(F.col(name).bitwiseXOR(F.col(f"earlier_{name}"))) for name in _SIGNATURE)
-    differing = F.col("private") + F.col("earlier_private") + flipped
-    signatures_fit = _reaches(F.shiftright(F.col("size") - differing + F.col("earlier_size"), 1), least)
+    """Whether lengths, positions and signatures leave room for a match."""
+    differing = sum(F.bit_count(F.col(name).bitwiseXOR(F.col(f"earlier_{name}"))) for name in _SIGNATURE)
     return (
         _reaches(F.least("size", "earlier_size"), least)
         & _reaches(F.least("left", "earlier_left"), least)
-        & F.when(F.col("is_reordered"), signatures_fit).otherwise(~(F.col("is_crowded") & F.col("earlier_is_crowded")))
+        & _reaches(F.shiftright(F.col("size") - differing + F.col("earlier_size"), 1), least)
     )
 
 
@@ -210,7 +207,7 @@ def _candidates(members: DataFrame, undecided: DataFrame, wave: range, least: Fr
     later = undecided.withColumns({"tile": F.explode(tiles), "part": draw % parts})
     key = ["token", "is_reordered", "tile", "part"]
     pairs = later.join(_as_earlier(earlier, *key).hint("merge"), key)
-    comes_later = F.struct(*_PLACE) > F.struct(*(F.col(old).alias(new) for old, new in zip(_EARLIER, _PLACE)))
+    comes_later = F.expr("doc_id > earlier_doc_id OR doc_id = earlier_doc_id AND line_no > earlier_line_no")
     return pairs.where(comes_later & _passes_filters(least)).select(*_PLACE, *_EARLIER).distinct()
 
 
@@ -257,10 +254,10 @@ def repeated_lines(docs: DataFrame, threshold: float = 0.8, shingle_words: int =
     with scratch_table(_with_probes(_lines(docs), shingle_words, least)) as lines:
         firsts, copies = _split_off_copies(lines)
         probes = _probe_rows(firsts, least)
-        counts = _shared_counts(probes)
-        suspects = _suspects(probes, counts)
+        shared = _shared_probes(probes)
+        suspects = _suspects(probes, shared)
     with scratch_table(_token_sets(_lines(docs), suspects, shingle_words)) as sets:
-        return copies.union(_similar_lines(_prefixes(sets, counts, least), sets, least))
+        return copies.union(_similar_lines(_prefixes(sets, shared, least), sets, least))
 
 
 def dedup_lines(docs: DataFrame, threshold: float = 0.8, shingle_words: int = 5) -> DataFrame:

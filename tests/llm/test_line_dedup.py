@@ -50,8 +50,9 @@ def verified_pairs(monkeypatch) -> list[int]:
     return counts
 
 
-@pytest.mark.parametrize(("percent", "width"), [(80, 5), (60, 1)])
-def test_families_of_edited_lines_match_brute_force(spark, percent, width):
+@pytest.mark.parametrize(("percent", "width", "rare"), [(80, 5, 1024), (80, 5, 8), (60, 1, 40)])
+def test_families_of_edited_lines_match_brute_force(spark, as_if_large, monkeypatch, percent, width, rare):
+    monkeypatch.setattr(line_dedup, "_RARE", rare)
     draw, lines = random.Random(5), []
     for _ in range(500):
         size = draw.choice([3, 8, 13, 30, 49, 100])
