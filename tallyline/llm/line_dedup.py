@@ -12,9 +12,11 @@ prefix turns out to hold a frequent token has all its tokens counted and put in
 counts. Two similar lines agree on that, because their first common token is in both prefixes.
 
 Every count has a partial step, and the joins to the counts are plain shuffle joins, whose hot keys
-adaptive execution splits. The join of the prefixes is tiled and salted by the counts.
+adaptive execution splits. The join of the prefixes is tiled and salted by the counts. Lists of lines
+and documents grow with the corpus, and are merged rather than broadcast.
 """
 
+from collections.abc import Callable
 from fractions import Fraction
 
 from pyspark.sql import Column, DataFrame, SparkSession, Window
@@ -116,8 +118,8 @@ def _probe_rows(firsts: DataFrame, least: Fraction) -> DataFrame:
     return firsts.withColumn("needed", needed).select(*_PLACE, "needed", F.explode_outer("probes").alias("token"))
 
 
-def _shared_probes(probes: DataFrame) -> DataFrame:
-    """The ``token`` of each probe that several ``lines`` have.
+def _shared_probes(probes: DataFrame) -> Callable[[DataFrame], DataFrame]:
+    """A function that keeps the rows whose ``token`` is a probe of several ``lines``.
 
     Of those that exactly the same lines have, as in near copies, only the lowest can be a pair's first
     common token. It stands for them all, with their number as its ``weight``.
@@ -125,12 +127,13 @@ def _shared_probes(probes: DataFrame) -> DataFrame:
     totals = F.count("*").alias("lines"), F.bit_xor(F.xxhash64(*_PLACE)).alias("holders")
     shared = probes.groupBy("token").agg(*totals).where(F.col("lines") > 1)
     lowest = shared.groupBy("holders", "lines").agg(F.min("token").alias("token"), F.count("*").alias("weight"))
-    return stored(lowest.drop("holders"), "shared-probes")
+    lowest = stored(lowest.drop("holders"), "shared-probes")
+    is_doubtful = might_be_in(lowest, "token")
+    return lambda rows: rows.where(is_doubtful).join(lowest, "token")
 
 
-def _suspects(probes: DataFrame, shared: DataFrame) -> DataFrame:
+def _suspects(sharing: DataFrame) -> DataFrame:
     """The lines that share enough probes, and whether one of those is frequent. No other has a match, or is one."""
-    sharing = probes.where(might_be_in(shared, "token")).join(shared, "token")
     totals = sharing.groupBy(*_PLACE, "needed").agg(F.sum("weight").alias("weight"), F.max("lines").alias("lines"))
     suspects = totals.where(F.col("weight") >= F.col("needed"))
     return stored(suspects.select(*_PLACE, (F.col("lines") > _RARE).alias("is_crowded")), "suspect-lines")
@@ -138,8 +141,9 @@ def _suspects(probes: DataFrame, shared: DataFrame) -> DataFrame:
 
 def _token_sets(lines: DataFrame, suspects: DataFrame, shingle_words: int) -> DataFrame:
     """The suspects with their distinct ``tokens``, lowest first, and the ``size`` of that set."""
-    chosen = _with_words(lines.where(might_be_in(suspects, *_PLACE)).join(suspects, _PLACE), shingle_words)
-    sets = chosen.select(*suspects.columns, F.sort_array(_all_tokens(shingle_words)).alias("tokens"))
+    chosen = lines.where(might_be_in(suspects, *_PLACE)).join(suspects.hint("merge"), _PLACE)
+    tokens = F.sort_array(_all_tokens(shingle_words)).alias("tokens")
+    sets = _with_words(chosen, shingle_words).select(*suspects.columns, tokens)
     return sets.withColumn("size", F.size("tokens"))
 
 
@@ -151,12 +155,12 @@ def _signatures(sets: DataFrame) -> DataFrame:
     return sets.select(*_PLACE, F.explode_outer("tokens").alias("token")).groupBy(*_PLACE).agg(*words)
 
 
-def _rare_prefixes(sets: DataFrame, shared: DataFrame, least: Fraction) -> DataFrame:
+def _rare_prefixes(sets: DataFrame, shared: Callable[[DataFrame], DataFrame], least: Fraction) -> DataFrame:
     """The shared but rare ones among each line's lowest tokens, with the tokens ``left`` from there to its end."""
     prefix = F.slice("tokens", 1, _may_lack(F.col("size"), least) + 1)
     tokens = sets.select(*_PLACE, "size", F.posexplode_outer(prefix).alias("position", "token"))
     tokens = tokens.withColumn("left", F.col("size") - F.col("position"))
-    return tokens.join(shared.where(F.col("lines") <= _RARE), "token").drop("position", "weight")
+    return shared(tokens).where(F.col("lines") <= _RARE).drop("position", "weight")
 
 
 def _reordered_prefixes(sets: DataFrame, least: Fraction) -> DataFrame:
@@ -168,7 +172,7 @@ def _reordered_prefixes(sets: DataFrame, least: Fraction) -> DataFrame:
     return ranked.where(F.col("size") - F.col("left") <= _may_lack(F.col("size"), least))
 
 
-def _prefixes(sets: DataFrame, shared: DataFrame, least: Fraction) -> DataFrame:
+def _prefixes(sets: DataFrame, shared: Callable[[DataFrame], DataFrame], least: Fraction) -> DataFrame:
     """A row per line and shared token of its prefix, which is one token longer than what a match may lack."""
     reordered = _reordered_prefixes(sets.where("is_crowded"), least).withColumn("is_reordered", F.lit(True))
     rare = _rare_prefixes(sets, shared, least).withColumn("is_reordered", F.lit(False))
@@ -213,9 +217,11 @@ def _candidates(members: DataFrame, undecided: DataFrame, wave: range, least: Fr
 
 def _verified(pairs: DataFrame, sets: DataFrame, least: Fraction) -> DataFrame:
     """The places of the later lines of those pairs that are similar enough."""
-    both = pairs.join(_as_earlier(sets), _EARLIER).join(sets.hint("merge"), _PLACE)
+    places = pairs.select(*_PLACE).union(pairs.select(*_EARLIER))
+    sets = sets.where(might_be_in(places, *_PLACE)).hint("merge")
+    both = pairs.join(_as_earlier(sets), _EARLIER).join(sets, _PLACE)
     overlap = F.size(F.array_intersect("tokens", "earlier_tokens"))
-    return both.where(_reaches(overlap, least)).select(*_PLACE).distinct()
+    return stored(both.where(_reaches(overlap, least)).select(*_PLACE).distinct(), "similar-lines")
 
 
 def _similar_lines(members: DataFrame, sets: DataFrame, least: Fraction) -> DataFrame:
@@ -229,7 +235,7 @@ def _similar_lines(members: DataFrame, sets: DataFrame, least: Fraction) -> Data
     undecided, wave = members, range(_FIRST_WAVE)
     while not undecided.isEmpty():
         pairs = stored(_candidates(members, undecided, wave, least), "line-pairs")
-        found = nothing if pairs.isEmpty() else stored(_verified(pairs, sets, least), "similar-lines")
+        found = nothing if pairs.isEmpty() else _verified(pairs, sets, least)
         matched = matched.union(found)
         waiting = undecided.where(F.col("lines") > wave.stop).join(found, _PLACE, "left_anti")
         undecided, wave = stored(waiting, "undecided-lines"), range(wave.stop, wave.stop * _WAVE_GROWTH)
@@ -255,7 +261,7 @@ def repeated_lines(docs: DataFrame, threshold: float = 0.8, shingle_words: int =
         firsts, copies = _split_off_copies(lines)
         probes = _probe_rows(firsts, least)
         shared = _shared_probes(probes)
-        suspects = _suspects(probes, shared)
+        suspects = _suspects(shared(probes))
     with scratch_table(_token_sets(_lines(docs), suspects, shingle_words)) as sets:
         return copies.union(_similar_lines(_prefixes(sets, shared, least), sets, least))
 
@@ -272,7 +278,7 @@ def dedup_lines(docs: DataFrame, threshold: float = 0.8, shingle_words: int = 5)
     removals = stored(places.groupBy("doc_id").agg(F.collect_list("line_no").alias("removed")), "removals")
     # A document that surely loses no line is not shuffled.
     touched, packed = might_be_in(removals, "doc_id"), docs.select("doc_id", F.struct("*").alias("document"))
-    joined = packed.where(touched).join(removals, "doc_id", "left")
+    joined = packed.where(touched).join(removals.hint("merge"), "doc_id", "left")
     joined = joined.unionByName(packed.where(~touched), allowMissingColumns=True)
     joined = joined.withColumn("lines", F.split("document.text", "\n"))
     kept = F.array_except(F.sequence(F.lit(0), F.size("lines") - 1), "removed")
