@@ -154,7 +154,9 @@ def _verified(
     }
 
 
-def _search_by_broadcast(docs: DataFrame, items: DataFrame, partitions: list[_Partition], threshold: float) -> DataFrame:
+def _search_by_broadcast(
+    docs: DataFrame, items: DataFrame, partitions: list[_Partition], threshold: float
+) -> DataFrame:
     table = items.select(F.struct("item_id", "words", "width").alias("item"), "hits_needed", "sketch").toArrow()
     known, hits_needed, sketches = (column.combine_chunks() for column in table.columns)
     hashes, places = np.unique(sketches.flatten().to_numpy(), return_inverse=True)

@@ -131,11 +131,13 @@ NOTICES = {
     "copyright": r"^(?:copyright|©|c \d{4}) ?",
 }
 
+# The GNU texts speak of each other, and quote a grant as an example.
+_IN_GNU_TEXTS = r"unknown|copyright|as-is|denial|grant:\S*(?:GPL|GFDL)\S*"
+
 # Sequences of sentences, and the licence that each makes. Rules apply in this order and use up the
 # sentences that they match. ``unknown`` is a sentence with a keyword that is not known.
 RULES = (
-    # The GNU texts speak of each other, and quote a grant as an example.
-    (r"title:(\S+)(?: copyright| unknown)*+ gnu-opening(?: (?:unknown|copyright|as-is|denial|grant:\S*G[PF]D?L\S*))*+", "$1"),
+    (rf"title:(\S+)(?: copyright| unknown)*+ gnu-opening(?: (?:{_IN_GNU_TEXTS}))*+", "$1"),
     (r"title:(\S+)(?: unknown)*+ (?:apache|mpl)-opening", "$1"),
     ("bsd-permission bsd-source bsd-binary bsd-advertising(?: unknown)*+ bsd-endorsement", "BSD-4-Clause"),
     ("bsd-permission bsd-source bsd-binary bsd-endorsement", "BSD-3-Clause"),
@@ -158,8 +160,18 @@ CATEGORIES = {
     "non-commercial": "-NC",
     "no-derivatives": "-ND",
     "copyleft": "GPL|GFDL|MPL|EPL|EUPL|CDDL|-SA",
-    "permissive": r"^(?:LicenseRef-)?(?:MIT(?:-0)?|0BSD|BSD(?:-\d-Clause)?|(?:Apache|CC-BY)(?:-\d\.\d)?|BSL-1\.0|ISC|Zlib)$",
+    "permissive": (
+        r"^(?:LicenseRef-)?(?:MIT(?:-0)?|0BSD|BSD(?:-\d-Clause)?|(?:Apache|CC-BY)(?:-\d\.\d)?|BSL-1\.0|ISC|Zlib)$"
+    ),
     "public-domain": rf"^(?:CC0-1\.0|Unlicense|{PUBLIC_DOMAIN})$",
 }
 # From the most restrictive down. A licence of unknown kind keeps a text from being called permissive.
-RESTRICTIVENESS = ("proprietary", "non-commercial", "no-derivatives", "copyleft", "unknown", "permissive", "public-domain")
+RESTRICTIVENESS = (
+    "proprietary",
+    "non-commercial",
+    "no-derivatives",
+    "copyleft",
+    "unknown",
+    "permissive",
+    "public-domain",
+)

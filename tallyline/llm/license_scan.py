@@ -97,7 +97,7 @@ def licenses_of(identifiers: Column) -> Column:
 
 def category_of(licenses: Column) -> Column:
     """The most restrictive kind among some licences; null if there are none."""
-    kinds = F.transform(licenses, lambda license: F.coalesce(_first_fitting(license, known.CATEGORIES), F.lit("unknown")))
+    kinds = F.transform(licenses, lambda each: F.coalesce(_first_fitting(each, known.CATEGORIES), F.lit("unknown")))
     return F.get(F.array_intersect(F.lit(list(known.RESTRICTIVENESS)), kinds), 0)
 
 

@@ -148,7 +148,7 @@ class Block(NamedTuple):
 
 
 def lowered_blocks(texts: Texts, overlap: int) -> Iterator[Block]:
-    """A chunk's words, with A to Z in lower case. Those of a lone text come in blocks that ``overlap`` by some words."""
+    """A chunk's words, with A to Z in lower case. A lone text comes in blocks that ``overlap`` by some words."""
     if len(texts) > 1:
         yield Block(Words(texts.lowered()))
         return

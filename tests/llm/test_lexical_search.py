@@ -30,7 +30,7 @@ def rankings(docs: list[tuple], queries: list[tuple], k: int) -> list[tuple]:
         wanted, scores = list(terms(text).elements()), []
         for doc_id, tf, n in docs:
             m = 100 - 25 + 25 * n * len(docs) // length
-            score = sum(weights[term] * (10**9 * tf[term] // (1000 * tf[term] + 12 * m)) for term in wanted if term in tf)
+            score = sum(weights[t] * (10**9 * tf[t] // (1000 * tf[t] + 12 * m)) for t in wanted if t in tf)
             scores.append((-score, doc_id))
         best = enumerate(sorted(scores)[:k], 1)
         rows += [(item_id, rank, doc_id, -score) for rank, (score, doc_id) in best if score]

@@ -52,7 +52,8 @@ def test_pieces_fill_sequences_as_when_they_are_placed_one_by_one(spark):
             used.append(0)
         expected.append((size, min(used)))
         used[used.index(min(used))] += size
-    pieces = spark.createDataFrame([(key, 0, size) for key, size in enumerate(sizes)], "doc_id long, start long, length long")
+    rows = [(key, 0, size) for key, size in enumerate(sizes)]
+    pieces = spark.createDataFrame(rows, "doc_id long, start long, length long")
     slots = rows_of(place_pieces(pieces, 64), "sequence_id", "offset", "length")
     assert sorted((size, offset) for _, offset, size in slots) == sorted(expected)
     assert sorted(fill_of(slots, 64).values()) == sorted(used)

@@ -78,7 +78,8 @@ def test_forms_ties_and_long_chains_match_brute_force(spark):
 
 
 def test_a_small_corpus_by_hand(spark):
-    texts = ["Colour colour, COLOUR. " * 2, "color color's 3color", "colours " * 12, "Écoles écoles " * 3, "dolor dolor"]
+    texts = ["Colour colour, COLOUR. " * 2, "color color's 3color", "colours " * 12, "dolor dolor"]
+    texts += ["Écoles écoles"] * 3
     assert sorted(rows_of(spelling_variants(documents(spark, texts)))) == [
         ("color", "colour", "colours", 3, 1, 6),
         ("colour", "colours", "colours", 6, 2, 12),
