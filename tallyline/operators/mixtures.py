@@ -45,7 +45,8 @@ class Mixture:
 
         def memberships(points: pa.ListArray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
             matrix = points.flatten().to_numpy(zero_copy_only=False).reshape(-1, means.shape[1])
-            joint = np.log(weights) - np.nansum((matrix[:, None] - means) ** 2 / variances + np.log(variances), axis=2) / 2
+            surprise = (matrix[:, None] - means) ** 2 / variances + np.log(variances)
+            joint = np.log(weights) - np.nansum(surprise, axis=2) / 2
             likelihoods = np.logaddexp.reduce(joint, axis=1, keepdims=True)
             return matrix, np.exp(joint - likelihoods), likelihoods
 
@@ -59,8 +60,8 @@ class Mixture:
             totals = np.zeros((len(names), *shape))
             for batch in batches:
                 matrix, shares, likelihoods = memberships(batch["point"])
-                values = np.nan_to_num(matrix)
-                totals += shares.T @ np.stack(np.broadcast_arrays(1.0, ~np.isnan(matrix), values, values**2, likelihoods))
+                values, known = np.nan_to_num(matrix), ~np.isnan(matrix)
+                totals += shares.T @ np.stack(np.broadcast_arrays(1.0, known, values, values**2, likelihoods))
             yield pa.record_batch({"cell": np.arange(cells), **dict(zip(names, totals.reshape(-1, cells)))})
 
         partial = points.mapInArrow(add_up, ", ".join(["cell bigint", *(f"{name} double" for name in names)]))

@@ -110,7 +110,7 @@ def _members(contents: DataFrame) -> DataFrame:
 
 
 def _direct_pairs(members: DataFrame) -> DataFrame:
-    """Each basket's pairs in which at least one item has not listed it. Such an item visits each block of the basket."""
+    """Each basket's pairs in which at least one item has not listed it. Such an item visits each of its blocks."""
     members = members.withColumn("is_direct", ~F.array_contains("listed", F.col("basket")))
     member, blocks = F.struct("item", "baskets", "listed"), F.ceil(F.col("size") / _BLOCK)
     visits, home = F.explode(F.sequence(F.lit(0), blocks - 1)), F.pmod(F.xxhash64("item"), blocks)

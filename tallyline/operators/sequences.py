@@ -29,7 +29,7 @@ def _next_steps(steps: DataFrame, min_support: int) -> tuple[DataFrame, DataFram
 
 
 def frequent_sequences(steps: DataFrame, min_support: int) -> DataFrame:
-    """Each ``pattern`` of two or more items that at least ``min_support`` sequences hold in order, with its ``support``.
+    """Each ``pattern`` of two or more items that ``min_support`` sequences hold in order, with its ``support``.
 
     ``steps`` has a ``sequence``, its ``start``, which is its lowest position, a ``position`` and an ``item``.
     Other items may lie between those of a pattern.
@@ -45,7 +45,8 @@ def frequent_sequences(steps: DataFrame, min_support: int) -> DataFrame:
     while not found or not found[-1].isEmpty():
         joined = following.attach(ends.withColumn("block", F.expr(f"end div {_BLOCK}")), "inner")
         longer = joined.where((F.col("previous") <= end) & (end < F.col("position")))
-        grown.replace(longer.select(F.array_append("pattern", F.col("item")), "sequence", "position").toDF(*ends.columns))
+        pattern = F.array_append("pattern", F.col("item"))
+        grown.replace(longer.select(pattern.alias("pattern"), "sequence", F.col("position").alias("end")))
         counts = grown.rows.groupBy("pattern").agg(F.count("*").alias("support"))
         frequent = LookupTable(counts.where(F.col("support") >= min_support), "pattern", count="support")
         ends = frequent.attach(grown.rows, "left_semi")

@@ -95,7 +95,9 @@ class StoredCatalog:
     The catalogue is stored in ``buckets`` by the hash of ``track_id``. The first merge fixes their number.
     """
 
-    def __init__(self, spark: SparkSession, path: str, buckets: int = 32, fold_share: float = 0.1, max_batches: int = 100):
+    def __init__(
+        self, spark: SparkSession, path: str, buckets: int = 32, fold_share: float = 0.1, max_batches: int = 100
+    ):
         # Opened first: changes that a fold has just moved are then seen twice, which is harmless, and not missed.
         self._changes = SnapshotTable(spark, f"{path}/changes", SCHEMAS["track_updates"])
         self._table = SnapshotTable(spark, f"{path}/catalog", CATALOG_SCHEMA)

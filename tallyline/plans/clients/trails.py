@@ -42,10 +42,9 @@ def frequent_journeys(
     """
     with scratch_table(visit_trails(requests, gap)) as trails:
         visits = trails.where(F.col("position") == F.col("start")).count()
-        steps = trails.select(F.struct("ip", "start").alias("sequence"), "start", "position", F.col("route").alias("item"))
+        steps = trails.withColumn("sequence", F.struct("ip", "start")).withColumnRenamed("route", "item").drop("ip")
         patterns = frequent_sequences(steps, max(min_visits, math.ceil(round(min_share * visits, 6))))
-    support = F.col("support")
-    return patterns.select(F.col("pattern").alias("journey"), support.alias("visits"), (support / visits).alias("share"))
+    return patterns.toDF("journey", "visits").withColumn("share", F.col("visits") / visits)
 
 
 def query_frequent_journeys(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -67,11 +67,12 @@ def completed_tracks(estimated: DataFrame) -> DataFrame:
 def held_out_errors(estimates: DataFrame) -> DataFrame:
     """Per feature, the mean absolute error of the model and of the baseline on the hidden values."""
     errors = (F.avg(F.abs(F.col(name) - F.col("original"))).alias(f"{name}_error") for name in ("estimate", "baseline"))
-    return estimates.where(F.col("reason") == "held_out").groupBy("feature").agg(F.count("*").alias("held_out"), *errors)
+    hidden = estimates.where(F.col("reason") == "held_out")
+    return hidden.groupBy("feature").agg(F.count("*").alias("held_out"), *errors)
 
 
 def run_feature_repair(tracks: DataFrame, output_dir: str) -> dict[str, DataFrame]:
-    """Replace and return three tables in ``output_dir``: the completed ``tracks``, all ``estimates`` and their ``errors``."""
+    """Replace and return the tables in ``output_dir``: completed ``tracks``, ``estimates`` and their ``errors``."""
     with scratch_table(with_estimates(tracks)) as estimated:
         completed = store_table(completed_tracks(estimated), f"{output_dir}/tracks")
         entries = estimated.select("track_id", F.inline("estimates")).dropna(subset="reason")

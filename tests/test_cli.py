@@ -44,7 +44,7 @@ def test_a_failure_is_logged_and_gives_status_one(run, tmp_path, caplog, command
 
 @pytest.mark.parametrize(
     "command",
-    ["log-ingest", "daily-totals", "page-loads", "unique-clients", "catalog-upsert", "repair-features", "export-scores"],
+    "log-ingest daily-totals page-loads unique-clients catalog-upsert repair-features export-scores".split(),
 )
 def test_jobs_on_tables_write_their_output(run, odd_dir, tmp_path, command):
     assert run(command, "--data", odd_dir) == 0

@@ -125,8 +125,8 @@ def test_a_load_that_stopped_halfway_is_simply_run_again(spark, odd_dir, tmp_pat
 
 def test_a_replay_recovers_harmless_deviations_once(spark, tmp_path):
     values = [line(), "  " + line(size="-"), line(tail=""), line(tail=' "r"'), line(time="31/Feb/2024:05:03:07 +0000")]
-    access_log = table(spark, "access_log", [{"line_id": n, "received_at": at(0), "value": v} for n, v in enumerate(values)])
-    store = LogStore(spark, str(tmp_path))
+    rows = [{"line_id": n, "received_at": at(0), "value": value} for n, value in enumerate(values)]
+    access_log, store = table(spark, "access_log", rows), LogStore(spark, str(tmp_path))
     for _ in range(2):
         store.load(access_log)
         store.replay()

@@ -39,7 +39,8 @@ def test_only_missing_and_invalid_values_are_replaced_and_marked(spark, odd_dir,
 
 def test_hidden_and_invalid_values_influence_no_estimate(spark, odd_dir):
     def estimates(catalog):
-        return rows_of(with_estimates(catalog).select("track_id", F.inline("estimates")), "track_id", "feature", "estimate")
+        entries = with_estimates(catalog).select("track_id", F.inline("estimates"))
+        return rows_of(entries, "track_id", "feature", "estimate")
 
     catalog, bpm = read_table(spark, odd_dir, "tracks"), F.col("bpm")
     changed = F.when(F.col("track_id") % 20 == 0, 7).when(bpm > 300, 9999).otherwise(bpm)
