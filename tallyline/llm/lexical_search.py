@@ -10,14 +10,14 @@ b = 0.25. With ``N`` documents that have a term, ``L`` terms in all and ``n`` in
 ``w = floor(1000 * ln((2 * N + 2) / (2 * df + 1)))`` and ``m = 75 + 25 * n * N // L``.
 """
 
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from contextlib import contextmanager
 from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark import Broadcast
+from pyspark import cloudpickle
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -107,14 +107,6 @@ class _Statistics:
     length: int
     weights: np.ndarray
 
-    @classmethod
-    def of(cls, postings: DataFrame, terms: int) -> "_Statistics":
-        totals = measure(postings, documents=F.count_if(F.col("length") > 0), length=F.sum("length"))
-        found = postings.select(F.explode("terms").alias("term")).groupBy("term").count().toArrow()
-        frequencies = np.bincount(found["term"].to_numpy(), found["count"].to_numpy(), terms)
-        weights = np.floor(1000 * np.log((2 * totals.documents + 2) / (2 * frequencies + 1)))
-        return cls(totals.documents, totals.length, weights.astype(np.int64))
-
     def term_scores(self, postings: pa.RecordBatch) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
         """The document, the term and the score of every posting."""
         # The product of a length and the number of documents can exceed 64 bits.
@@ -125,13 +117,14 @@ class _Statistics:
         return docs, terms, self.weights[terms] * (10**9 * counts // (1000 * counts + damping[docs]))
 
 
-def _postings(docs: DataFrame, block: Broadcast) -> DataFrame:
+def _postings(docs: DataFrame, block: Callable[[], _Block]) -> DataFrame:
     """Each document's ``length``, the numbers of the block's ``terms`` in it, and their ``counts``."""
 
     def extract(chunks: Iterator[tuple[Texts, pa.RecordBatch]]) -> Iterator[Columns]:
+        wanted = block().terms
         for texts, rows in chunks:
             words = _terms(texts)
-            numbers = pc.index_in(words.vocabulary, block.value.terms).fill_null(-1).to_numpy()[words.ids]
+            numbers = pc.index_in(words.vocabulary, wanted).fill_null(-1).to_numpy()[words.ids]
             borders, terms, counts = _tally(words.owners[numbers >= 0], numbers[numbers >= 0], len(texts))
             yield {
                 "doc_id": rows["doc_id"],
@@ -143,6 +136,14 @@ def _postings(docs: DataFrame, block: Broadcast) -> DataFrame:
     return map_texts(docs, "doc_id bigint, length bigint, terms array<int>, counts array<int>", extract, "doc_id")
 
 
+def _statistics(postings: DataFrame, terms: int) -> _Statistics:
+    totals = measure(postings, documents=F.count_if(F.col("length") > 0), length=F.sum("length"))
+    found = postings.select(F.explode("terms").alias("term")).groupBy("term").count().toArrow()
+    frequencies = np.bincount(found["term"].to_numpy(), found["count"].to_numpy(), terms)
+    weights = np.floor(1000 * np.log((2 * totals.documents + 2) / (2 * frequencies + 1)))
+    return _Statistics(totals.documents, totals.length, weights.astype(np.int64))
+
+
 class _Leaders:
     """The best ``k`` documents so far of each query, as rows of query, id and score."""
 
@@ -160,12 +161,12 @@ class _Leaders:
         self.rows = rows[:, rank <= self._k]
 
 
-def _ranking(postings: DataFrame, block: Broadcast, statistics: Broadcast, k: int) -> DataFrame:
+def _ranking(postings: DataFrame, block: Callable[[], _Block], statistics: _Statistics, k: int) -> DataFrame:
     def score(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        queries = block.value
+        queries = block()
         leaders, step = _Leaders(len(queries.item_ids), k), max(1, _ACCUMULATOR_CELLS // queries.graph.nodes)
         for rows in (batch[at : at + step] for batch in batches for at in range(0, len(batch), step)):
-            leaders.offer(rows["doc_id"].to_numpy(), queries.scores(*statistics.value.term_scores(rows), len(rows)))
+            leaders.offer(rows["doc_id"].to_numpy(), queries.scores(*statistics.term_scores(rows), len(rows)))
         query, doc_ids, scores = leaders.rows
         yield pa.record_batch({"item_id": queries.item_ids[query], "doc_id": doc_ids, "score": scores})
 
@@ -175,10 +176,11 @@ def _ranking(postings: DataFrame, block: Broadcast, statistics: Broadcast, k: in
 
 
 @contextmanager
-def _broadcast(spark: SparkSession, value: object) -> Iterator[Broadcast]:
-    shared = spark.sparkContext.broadcast(value)
+def _broadcast(spark: SparkSession, block: _Block) -> Iterator[Callable[[], _Block]]:
+    """Gives tasks a function that fetches the block. Like their own code, its classes travel by value."""
+    shared = spark.sparkContext.broadcast(cloudpickle.dumps(block))
     try:
-        yield shared
+        yield lambda: cloudpickle.loads(shared.value)
     finally:
         shared.destroy()
 
@@ -202,11 +204,8 @@ def search(docs: DataFrame, queries: DataFrame, k: int = 20, block_terms: int =
         numbers = measure(blocks, numbers=F.collect_set("block")).numbers
         for number in numbers:
             planned = _Block.of(blocks.where(F.col("block") == number).toArrow())
-            with (
-                _broadcast(spark, planned) as block,
-                scratch_table(_postings(docs, block)) as postings,
-                _broadcast(spark, _Statistics.of(postings, len(planned.terms))) as statistics,
-            ):
+            with _broadcast(spark, planned) as block, scratch_table(_postings(docs, block)) as postings:
+                statistics = _statistics(postings, len(planned.terms))
                 _ranking(postings, block, statistics, k).write.parquet(path, mode="append")
     return spark.read.schema(_RANKING).parquet(path) if numbers else empty_table(spark, _RANKING)
 
