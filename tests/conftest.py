@@ -21,6 +21,8 @@ def spark(tmp_path_factory):
             "spark.checkpoint.dir": str(tmp_path_factory.mktemp("shared")),
             "spark.sql.shuffle.partitions": "4",
             "spark.sql.session.timeZone": "Europe/Berlin",
+            # Executors need not have this package, so Python workers must not find it in the current folder.
+            "spark.executorEnv.PYTHONSAFEPATH": "1",
             # Some tests add up the records of their stages, which a long session would otherwise forget.
             "spark.ui.retainedJobs": "1000000",
             "spark.ui.retainedStages": "1000000",
