@@ -1,9 +1,10 @@
 """Scoring documents with a PPM language model that is counted over a whole corpus.
 
 The counts are tables, and no machine holds them all. The trie is sharded by the last bytes of the
-context, so a task has every node that its grams can reach. Scoring looks up the frequent grams in a
-broadcast table and joins only the rare rest, which keeps hot keys out of the shuffle and leaves
-every probability exact. A word-frequency model is counted alongside as a baseline.
+context, and a large shard again by one byte more, so a task has every node that its grams can reach.
+Scoring looks up the frequent grams in a broadcast table and joins only the rare rest, which keeps hot
+keys out of the shuffle and leaves every probability exact. A word-frequency model is counted alongside
+as a baseline.
 """
 
 import math
@@ -27,9 +28,11 @@ MAX_ORDER = 5
 # Added to every word's count in the baseline.
 SMOOTHING = 0.1
 
-# Contexts up to this length form the root, which all tasks share. One byte more names a shard, so
-# that neither the root nor a shard can have over 2**24 grams.
+# Contexts up to this length form the root, which all tasks share and which cannot have over 2**24 grams.
 _ROOT_ORDER = 2
+# One byte more names a shard. A shard with more rows than this is split into branches by yet another
+# byte, and a branch cannot have over 2**16 different grams.
+_SHARD_ORDER, _GRAMS_PER_SHARD = _ROOT_ORDER + 1, 1 << 17
 _GRAMS_PER_TASK = 500_000
 # Distinct keys that a task counts before it hands them on.
 _TALLY_ROWS = 1_000_000
@@ -87,6 +90,40 @@ class _Tally:
         self._parts = []
 
 
+def _context(length: int) -> Column:
+    return F.shiftright("gram", 8).bitwiseAND(gram_mask(length - 1))
+
+
+def _split_into_branches(rows: DataFrame, large: DataFrame) -> DataFrame:
+    """Give the rows of the ``large`` shards a longer context as their ``shard``.
+
+    The top node of such a shard counts the grams of all its branches. It is summed here, and every
+    branch gets a copy of its at most 256 counts.
+    """
+    rows, is_split = lookup(rows, large, "shard", count="size"), F.col("size").isNotNull()
+    short = F.col("gram").bitwiseAND(gram_mask(_SHARD_ORDER)).alias("gram")
+    tops = rows.where(is_split & F.col("in_top")).groupBy("shard", short).agg(F.sum("count").alias("count"))
+    branches = F.sequence("shard", F.lit(gram_mask(_SHARD_ORDER)), F.lit(1 << 8 * _SHARD_ORDER))
+    tops = tops.withColumns({"shard": F.explode(branches), "in_top": F.lit(True), "in_rest": F.lit(False)})
+    shard = F.when(is_split, _context(_SHARD_ORDER + 1)).otherwise(F.col("shard"))
+    return rows.withColumns({"shard": shard, "in_top": F.col("in_top") & ~is_split}).drop("size").unionByName(tops)
+
+
+def _sharded(known: DataFrame, wanted: DataFrame) -> DataFrame:
+    """Both sets of grams, partitioned by ``shard``.
+
+    A row counts ``in_top`` node of its shard, ``in_rest`` of it, in both, or, if it is wanted, in neither.
+    """
+    rows = known.withColumn("in_top", F.lit(True)).union(wanted.select("gram", "count", F.lit(False)))
+    rows = rows.withColumns({"in_rest": F.col("in_top"), "shard": _context(_SHARD_ORDER)})
+    sizes, is_large = rows.groupBy("shard").agg(F.count("*").alias("size")), F.col("size") > _GRAMS_PER_SHARD
+    totals = measure(sizes, grams=F.sum("size"), large=F.count_if(is_large))
+    if totals.large:
+        rows = _split_into_branches(rows, sizes.where(is_large))
+    tasks = max(shuffle_partitions(rows.sparkSession), math.ceil((totals.grams or 0) / _GRAMS_PER_TASK))
+    return rows.repartition(tasks, "shard")
+
+
 @dataclass(frozen=True)
 class LanguageModel:
     """The ``count`` of every ``gram`` and of every ``word`` of a corpus, with their totals."""
@@ -117,15 +154,19 @@ class LanguageModel:
         def walk(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             batches = list(batches)
             if batches:
-                grams, counts, asked = (each.to_numpy() for each in pa.Table.from_batches(batches))
-                trie = grow_trie(grams[~asked], counts[~asked], order, grow_trie(*shared.value, root_order))
+                grams, counts, in_top, in_rest = (each.to_numpy() for each in pa.Table.from_batches(batches))
+                asked = ~(in_top | in_rest)
+                # Branches of one shard may meet in a task, which must count their common top once.
+                copies, in_top = np.flatnonzero(in_top & ~in_rest), in_top & in_rest
+                in_top[copies[np.unique(grams[copies], return_index=True)[1]]] = True
+                root = grow_trie(*shared.value, root_order)
+                tops = grow_trie(grams[in_top], counts[in_top], min(order, _SHARD_ORDER), root)
+                trie = grow_trie(grams[in_rest], counts[in_rest], order, tops)
                 log_p = log10_probabilities(trie, grams[asked])
                 yield pa.record_batch({"gram": grams[asked], "count": counts[asked], "log_p": log_p})
 
-        rows = self.grams.withColumn("asked", F.lit(False)).union(wanted.select("gram", "count", F.lit(True)))
-        tasks = max(shuffle_partitions(rows.sparkSession), math.ceil(rows.count() / _GRAMS_PER_TASK))
-        shard = F.shiftright("gram", 8).bitwiseAND(gram_mask(_ROOT_ORDER))
-        return rows.repartition(tasks, shard).mapInArrow(walk, "gram bigint, count bigint, log_p double")
+        rows = _sharded(self.grams, wanted).select("gram", "count", "in_top", "in_rest")
+        return rows.mapInArrow(walk, "gram bigint, count bigint, log_p double")
 
 
 def count_corpus(docs: DataFrame, order: int = MAX_ORDER) -> DataFrame:

@@ -7,7 +7,7 @@ import pyarrow as pa
 import pytest
 
 from tallyline.llm import lm_scoring
-from tallyline.llm.lm_scoring import query_ppm_scores, score_documents, train_language_model
+from tallyline.llm.lm_scoring import LanguageModel, query_ppm_scores, score_documents, train_language_model
 from tallyline.llm.ppm import grow_trie, log10_probabilities, text_grams
 from tallyline.llm.texts import Texts, Words
 from tests.comparison import assert_same_rows
@@ -72,6 +72,7 @@ def test_the_bytes_after_any_context_have_a_total_probability_of_one():
 @pytest.mark.parametrize(("order", "max_broadcast"), [(5, 3000), (1, 64 << 20)])
 def test_odd_rows_match_the_plain_model(spark, as_if_large, monkeypatch, order, max_broadcast):
     monkeypatch.setattr(lm_scoring, "_TALLY_ROWS", 100)
+    monkeypatch.setattr(lm_scoring, "_GRAMS_PER_SHARD", 650)
     monkeypatch.setattr("tallyline.llm.texts.CHUNK_BYTES", 1000)
     monkeypatch.setattr("tallyline.llm.texts.BLOCK_WORDS", 150)
     training = [*ODD_TEXTS[:9], "w" * 50, *(prose(seed, 200) for seed in range(20))]
@@ -82,6 +83,25 @@ def test_odd_rows_match_the_plain_model(spark, as_if_large, monkeypatch, order,
     assert_same_rows(rows_of(result, *RESULT), [(key, *plain.scores(text)) for key, text in enumerate(texts)])
 
 
+@pytest.mark.parametrize("order", [4, 5])
+def test_a_context_with_a_third_of_all_grams_is_split_and_keeps_its_probabilities(spark, monkeypatch, order):
+    monkeypatch.setattr(lm_scoring, "_GRAMS_PER_SHARD", 100)
+    draw = np.random.default_rng(order)
+
+    def grams_of(letters: int) -> np.ndarray:
+        data = draw.integers(ord("a"), ord("a") + letters, (3000, order + 1))
+        data[::3, -4:-1] = list(b"the")
+        return data @ 256 ** np.arange(order, -1, -1)
+
+    # The wanted grams have more letters, so that some fall into branches which the model lacks.
+    known, wanted = np.unique(grams_of(20), return_counts=True), np.unique(grams_of(24), return_counts=True)
+    tables = [spark.createDataFrame(pa.table(list(each), names=["gram", "count"])) for each in (known, wanted)]
+    predicted = LanguageModel(order, tables[0], None, 0, 0, 0).predict(tables[1])
+    expected = log10_probabilities(grow_trie(*known, order), wanted[0])
+    assert_same_rows(rows_of(predicted), list(zip(*(each.tolist() for each in (*wanted, expected)))))
+    assert max(Counter(rows_of(lm_scoring._sharded(*tables), "shard")).values()) < 150
+
+
 @pytest.mark.parametrize("text", ["a b c d e f g h", " \n A  bc d é f g hij k l  \n", "one", "  "])
 def test_blocks_have_the_tokens_and_grams_of_the_whole_text(monkeypatch, text):
     def parts() -> tuple[list, list]:
