@@ -139,6 +139,36 @@ def attribute_tokens(
     return map_texts(joined, _COUNTS, count, "doc_id", "names", lengths)
 
 
+def role_token_counts(turns: DataFrame, separator: str = ": ", end: str = "\n", rule: str = "last") -> DataFrame:
+    """Per ``conv_id`` and ``role``: ``n_turns``, and their ``text_tokens`` and ``template_tokens``.
+
+    Each turn is encoded whole as its role, ``separator``, its text and ``end``, so an assistant's
+    ``text_tokens`` are what a loss mask keeps. ``n_crossing_tokens`` span a border of those four parts, as
+    a first word does with the space before it, and ``rule`` allocates them. ``longest_turn`` is in tokens.
+
+    A null role or text is written as nothing, and null is an id and a role like any other. Every row
+    counts, repeated or not, other columns are ignored, and an empty table gives an empty result. Only
+    sums are shuffled, so a conversation may have any number of turns.
+    """
+    role = F.col("role")
+    parts = {"role": role, "separator": F.lit(separator), "text": F.col("text"), "end": F.lit(end)}
+    sections = F.array(*(_section(role, part) for part in parts.values()))
+    counts = attribute_tokens(turns.select(F.col("conv_id").alias("doc_id"), "role", "text"), sections, rule)
+    is_text = F.col("section_no") == list(parts).index("text")
+    return counts.groupBy(F.col("doc_id").alias("conv_id"), F.col("name").alias("role")).agg(
+        F.count_if(is_text).alias("n_turns"),
+        F.sum(F.when(is_text, F.col("n_tokens"))).alias("text_tokens"),
+        F.sum(F.when(~is_text, F.col("n_tokens"))).alias("template_tokens"),
+        F.sum("n_crossing_tokens").alias("n_crossing_tokens"),
+        F.max("doc_tokens").alias("longest_turn"),
+    )
+
+
+def query_role_token_counts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The tokens that each role contributes to each conversation, and those that the chat template adds."""
+    return role_token_counts(read_corpus(spark, data_dir, "conversations"))
+
+
 def query_token_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     """The tokens of every paragraph of every document."""
     return attribute_tokens(read_corpus(spark, data_dir), paragraphs())

@@ -1,5 +1,5 @@
 from bisect import bisect_right
-from collections import Counter
+from collections import Counter, defaultdict
 from itertools import accumulate
 
 import pytest
@@ -7,13 +7,21 @@ from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
 from tallyline.llm.corpus import read_corpus
-from tallyline.llm.token_counts import attribute_tokens, fields, paragraphs, query_token_counts
+from tallyline.llm.token_counts import (
+    attribute_tokens,
+    fields,
+    paragraphs,
+    query_role_token_counts,
+    query_token_counts,
+    role_token_counts,
+)
 from tallyline.llm.vocabularies import read_vocabulary
 from tests.comparison import assert_same_rows
 from tests.helpers import rows_of
 from tests.llm.corpora import ODD_TEXTS, documents, table_of, with_clutter
 
 COUNTS = ("doc_id", "section_no", "start", "n_chars", "n_tokens", "n_crossing_tokens", "doc_tokens")
+TURNS = "conv_id long, role string, text string"
 ANCHORS = {"first": lambda a, b: a, "middle": lambda a, b: (a + b) // 2, "last": lambda a, b: b - 1}
 
 
@@ -69,5 +77,35 @@ def test_the_query_on_sample_data(spark, sample_dir, attributed):
     assert_same_rows(rows_of(query_token_counts(spark, sample_dir), *COUNTS), expected)
 
 
+def role_totals(attributed, turns: list[tuple], rule: str = "last") -> list[tuple]:
+    groups = defaultdict(list)
+    for conv_id, role, text in turns:
+        *_, tokens, crossing, _ = zip(*attributed(conv_id, [role or "", ": ", text or "", "\n"], rule))
+        groups[conv_id, role].append((tokens[2], sum(tokens) - tokens[2], sum(crossing)))
+    return [
+        (*key, len(own), *map(sum, zip(*own)), max(text + template for text, template, _ in own))
+        for key, own in groups.items()
+    ]
+
+
+@pytest.mark.parametrize(("rule", "text_tokens"), [("last", 2), ("first", 1)])
+def test_roles_of_odd_turns(spark, attributed, rule, text_tokens):
+    # These chat turns are made up for the test.
+    turns = [(1, "assistant", "Hello there"), (1, "user", "Hi"), (1, "user", "Hi"), (1, None, "x"), (None, "", None)]
+    turns += [(2, "user", text) for text in ODD_TEXTS[:9]]
+    table = with_clutter(spark.createDataFrame(turns, TURNS), "doc_id", "name", "n_turns")
+    result = rows_of(role_token_counts(table, rule=rule))
+    assert_same_rows(result, role_totals(attributed, turns, rule))
+    assert [row[3] for row in result if row[1] == "assistant"] == [text_tokens]
+
+
+def test_the_roles_of_sample_conversations(spark, sample_dir, attributed):
+    turns = rows_of(read_corpus(spark, sample_dir, "conversations"), "conv_id", "role", "text")
+    expected = role_totals(attributed, turns)
+    assert_same_rows(rows_of(query_role_token_counts(spark, sample_dir)), expected)
+    assert sum(row[5] for row in expected) > len(turns) / 2
+
+
 def test_an_empty_table(spark):
     assert attribute_tokens(documents(spark, []), paragraphs()).isEmpty()
+    assert role_token_counts(spark.createDataFrame([], TURNS)).isEmpty()
