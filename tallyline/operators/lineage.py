@@ -32,11 +32,11 @@ def cached(rows: DataFrame) -> Iterator[DataFrame]:
 
 
 @contextmanager
-def scratch_table(rows: DataFrame) -> Iterator[DataFrame]:
-    """Keep ``rows`` as Parquet in the shared folder for the actions in a block, and no longer."""
+def scratch_table(rows: DataFrame, file_format: str = "parquet", **options: str) -> Iterator[DataFrame]:
+    """Keep ``rows`` as files in the shared folder for the actions in a block, and no longer."""
     folder = Folder(rows.sparkSession, scratch_path(rows.sparkSession, "scratch"))
     try:
-        yield store_table(rows, f"{folder.path}/rows")
+        yield store_table(rows, f"{folder.path}/rows", file_format, **options)
     finally:
         folder.remove("rows")
 

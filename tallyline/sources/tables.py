@@ -45,7 +45,7 @@ def stream_table(
     return reader.parquet(path)
 
 
-def store_table(rows: DataFrame, path: str) -> DataFrame:
-    """Replace the Parquet table at ``path`` with ``rows`` and return it as stored."""
-    rows.write.parquet(path, mode="overwrite")
-    return rows.sparkSession.read.schema(rows.schema).parquet(path)
+def store_table(rows: DataFrame, path: str, file_format: str = "parquet", **options: str) -> DataFrame:
+    """Replace the table at ``path`` with ``rows`` and return it as stored. The ``options`` go to the writer."""
+    rows.write.save(path, file_format, "overwrite", **options)
+    return rows.sparkSession.read.load(path, file_format, rows.schema)
