@@ -18,6 +18,8 @@ and documents grow with the corpus, and are merged rather than broadcast.
 
 from collections.abc import Callable
 from fractions import Fraction
+from functools import reduce
+from operator import or_
 
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
@@ -30,6 +32,7 @@ from tallyline.operators.lineage import scratch_table
 _PLACE = ["doc_id", "line_no"]
 _EARLIER = ["earlier_doc_id", "earlier_line_no"]
 _SIGNATURE = [f"signature_{word}" for word in range(4)]
+_OTHER_SPACES = "\t\v\f\r"
 # A token takes this many of its highest bits from its first word.
 _LEADING_BITS = 16
 # Probes are so long that similar lines share this many. One common phrase then makes no suspect.
@@ -60,10 +63,12 @@ def _computed_first(value: Column) -> Column:
 
 def _with_words(lines: DataFrame, shingle_words: int) -> DataFrame:
     """Replace each ``line`` by the ``hashes`` of its words in lower case, and those that begin a shingle."""
-    line, other_space = F.col("line"), r"[\t-\r]"
-    spaced = F.when(line.rlike(other_space), F.regexp_replace(line, other_space, " ")).otherwise(line)
-    hashes = F.transform(F.split(F.lower(spaced), " "), lambda word: F.xxhash64(word))
-    hashes = F.array_remove(hashes, F.xxhash64(F.lit("")))
+    line = F.col("line")
+    # Searching and hashing plain bytes saves decoding each line and looking up each word's collation.
+    has_other_space = reduce(or_, map(line.contains, _OTHER_SPACES))
+    spaced = F.when(has_other_space, F.regexp_replace(line, f"[{_OTHER_SPACES}]", " ")).otherwise(line)
+    words = F.split(F.lower(spaced), " ").cast("array<binary>")
+    hashes = F.array_remove(F.transform(words, lambda word: F.xxhash64(word)), F.xxhash64(F.lit(b"")))
     firsts = F.slice("hashes", 1, F.greatest(F.size("hashes") - (shingle_words - 1), F.lit(1)))
     return lines.withColumn("hashes", hashes).drop("line").withColumn("firsts", firsts)
 
