@@ -33,6 +33,8 @@ _PLACE = ["doc_id", "line_no"]
 _EARLIER = ["earlier_doc_id", "earlier_line_no"]
 _SIGNATURE = [f"signature_{word}" for word in range(4)]
 _OTHER_SPACES = "\t\v\f\r"
+# Long lists of hashes do not compress, and ORC writes them faster than Parquet.
+_HASH_FILES = {"file_format": "orc", "compression": "none"}
 # A token takes this many of its highest bits from its first word.
 _LEADING_BITS = 16
 # Probes are so long that similar lines share this many. One common phrase then makes no suspect.
@@ -262,12 +264,12 @@ def repeated_lines(docs: DataFrame, threshold: float = 0.8, shingle_words: int =
     if not 0 < threshold <= 1:
         raise ValueError("threshold must be above 0 and at most 1")
     least = Fraction(threshold).limit_denominator(10_000)
-    with scratch_table(_with_probes(_lines(docs), shingle_words, least)) as lines:
+    with scratch_table(_with_probes(_lines(docs), shingle_words, least), **_HASH_FILES) as lines:
         firsts, copies = _split_off_copies(lines)
         probes = _probe_rows(firsts, least)
         shared = _shared_probes(probes)
         suspects = _suspects(shared(probes))
-    with scratch_table(_token_sets(_lines(docs), suspects, shingle_words)) as sets:
+    with scratch_table(_token_sets(_lines(docs), suspects, shingle_words), **_HASH_FILES) as sets:
         return copies.union(_similar_lines(_prefixes(sets, shared, least), sets, least))
 
 
