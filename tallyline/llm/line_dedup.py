@@ -187,18 +187,22 @@ def _prefixes(sets: DataFrame, shared: Callable[[DataFrame], DataFrame], least:
 
 
 def _reaches(overlap: Column, least: Fraction) -> Column:
-    """Whether so many common tokens give the two lines a Jaccard similarity of ``least``."""
-    union = F.col("size").cast("bigint") + F.col("earlier_size") - overlap
-    return overlap.cast("bigint") * least.denominator >= union * least.numerator
+    """Whether so many common tokens give the two lines a Jaccard similarity of ``least``.
+
+    Doubles hold these products exactly, and spare every pair the overflow checks of integers.
+    """
+    union = F.col("size").cast("double") + F.col("earlier_size") - overlap
+    return overlap.cast("double") * least.denominator >= union * least.numerator
 
 
 def _passes_filters(least: Fraction) -> Column:
     """Whether lengths, positions and signatures leave room for a match."""
-    differing = sum(F.bit_count(F.col(name).bitwiseXOR(F.col(f"earlier_{name}"))) for name in _SIGNATURE)
+    differences = (F.col(name).bitwiseXOR(F.col(f"earlier_{name}")) for name in _SIGNATURE)
+    differing = sum(F.bit_count(bits).cast("double") for bits in differences)
     return (
         _reaches(F.least("size", "earlier_size"), least)
         & _reaches(F.least("left", "earlier_left"), least)
-        & _reaches(F.shiftright(F.col("size") - differing + F.col("earlier_size"), 1), least)
+        & _reaches((F.col("size") - differing + F.col("earlier_size")) / 2, least)
     )
 
 
