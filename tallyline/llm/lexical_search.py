@@ -5,6 +5,9 @@ into a graph of partial sums (:mod:`tallyline.llm.shared_terms`). For each batch
 term's and every shared set's accumulator is computed once, and the queries' scores are combined from
 them. A task keeps only its best documents per query, so neither postings nor scores are shuffled.
 
+A graph covers one *block* of queries. Many blocks make a *sweep*, which reads the texts once and stores
+the postings of all its terms, so that its blocks need neither the texts nor statistics of their own.
+
 The score of a term is ``w * (10**9 * tf // (1000 * tf + 12 * m))``, which is BM25 with k1 = 1.2 and
 b = 0.25. With ``N`` documents that have a term, ``L`` terms in all and ``n`` in this one,
 ``w = floor(1000 * ln((2 * N + 2) / (2 * df + 1)))`` and ``m = 75 + 25 * n * N // L``.
@@ -35,6 +38,8 @@ _RANKING = "item_id bigint, rank int, doc_id bigint, score bigint"
 _SATURATION, _LENGTH_PERCENT = 12, 25
 # A batch of documents is so large that the accumulators of all nodes have this many cells, of 8 bytes.
 _ACCUMULATOR_CELLS = 1 << 22
+# What a term of a sweep takes besides its letters: an offset, a weight and the number of its first leaf.
+_BYTES_PER_TERM = 24
 
 
 def _terms(texts: Texts) -> Words:
@@ -49,8 +54,8 @@ def _tally(owners: np.ndarray, terms: np.ndarray, texts: int) -> tuple[np.ndarra
     return offsets_of(np.bincount(pairs >> 32, minlength=texts)), pairs & 0xFFFFFFFF, counts
 
 
-def _query_blocks(queries: DataFrame, block_terms: int) -> DataFrame:
-    """The distinct ``terms`` of each query that has any, their ``repeats``, and the query's ``block``."""
+def _query_blocks(queries: DataFrame, block_terms: int, sweep_bytes: int) -> DataFrame:
+    """The distinct ``terms`` of each query that has any, their ``repeats``, and the query's ``sweep`` and ``block``."""
 
     def split(chunks: Iterator[tuple[Texts, pa.RecordBatch]]) -> Iterator[Columns]:
         for texts, rows in chunks:
@@ -65,8 +70,14 @@ def _query_blocks(queries: DataFrame, block_terms: int) -> DataFrame:
     queries = identified(queries.select("item_id", "text"), "item_id")
     queries = map_texts(queries, "item_id bigint, terms array<binary>, repeats array<bigint>", split, "item_id")
     size = F.size("terms").cast("bigint")
-    in_order = Ordered.by(queries.where(size > 0), [], ["item_id"]).scan(running={"so_far": size}).rows
-    return in_order.withColumn("block", F.floor((F.col("so_far") - size) / block_terms))
+    volume = F.aggregate("terms", _BYTES_PER_TERM * size, lambda total, term: total + F.octet_length(term))
+    in_order = Ordered.by(queries.where(size > 0), [], ["item_id"])
+    return in_order.scan(running={"terms_so_far": size, "bytes_so_far": volume}).rows.withColumns(
+        {
+            "sweep": F.floor((F.col("bytes_so_far") - volume) / sweep_bytes),
+            "block": F.floor((F.col("terms_so_far") - size) / block_terms),
+        }
+    )
 
 
 @dataclass(frozen=True)
@@ -74,25 +85,25 @@ class _Block:
     """Queries that are evaluated together. A leaf of the graph is a term with a number of repeats."""
 
     item_ids: np.ndarray
-    terms: pa.Array
     first_leaves: np.ndarray
     leaf_repeats: np.ndarray
     graph: SharingGraph
 
     @classmethod
-    def of(cls, queries: pa.Table) -> "_Block":
+    def of(cls, queries: pa.Table, vocabulary: pa.Array) -> "_Block":
+        """Terms go by their places in the ``vocabulary``. One that only other blocks ask for has no leaf."""
         terms, repeats = (queries[name].combine_chunks() for name in ("terms", "repeats"))
-        encoded = pc.dictionary_encode(terms.flatten().cast(pa.large_binary()))
-        uses = encoded.indices.to_numpy().astype(np.int64) << 32 | repeats.flatten().to_numpy()
+        numbers = pc.index_in(terms.flatten().cast(vocabulary.type), vocabulary)
+        uses = numbers.to_numpy().astype(np.int64) << 32 | repeats.flatten().to_numpy()
         leaves, leaf_of = np.unique(uses, return_inverse=True)
         by_query = np.split(leaf_of, np.cumsum(terms.value_lengths().to_numpy())[:-1])
         graph = mine_shared_sets([each.tolist() for each in by_query], len(leaves))
-        first_leaves = offsets_of(np.bincount(leaves >> 32))
-        return cls(queries["item_id"].to_numpy(), encoded.dictionary, first_leaves, leaves & 0xFFFFFFFF, graph)
+        first_leaves = offsets_of(np.bincount(leaves >> 32, minlength=len(vocabulary)))
+        return cls(queries["item_id"].to_numpy(), first_leaves, leaves & 0xFFFFFFFF, graph)
 
     def scores(self, docs: np.ndarray, terms: np.ndarray, values: np.ndarray, batch_size: int) -> np.ndarray:
         """A row per query and a column per document, from the score of each term in each document."""
-        counts = np.diff(self.first_leaves)[terms]
+        counts = self.first_leaves[terms + 1] - self.first_leaves[terms]
         leaves = ranges(self.first_leaves[terms], counts)
         accumulators = np.zeros((self.graph.nodes, batch_size), np.int64)
         accumulators[leaves, np.repeat(docs, counts)] = np.repeat(values, counts) * self.leaf_repeats[leaves]
@@ -117,11 +128,11 @@ class _Statistics:
         return docs, terms, self.weights[terms] * (10**9 * counts // (1000 * counts + damping[docs]))
 
 
-def _postings(docs: DataFrame, block: Callable[[], _Block]) -> DataFrame:
-    """Each document's ``length``, the numbers of the block's ``terms`` in it, and their ``counts``."""
+def _postings(docs: DataFrame, vocabulary: Callable[[], pa.Array]) -> DataFrame:
+    """Each document's ``length``, the numbers of the vocabulary's ``terms`` in it, and their ``counts``."""
 
     def extract(chunks: Iterator[tuple[Texts, pa.RecordBatch]]) -> Iterator[Columns]:
-        wanted = block().terms
+        wanted = vocabulary()
         for texts, rows in chunks:
             words = _terms(texts)
             numbers = pc.index_in(words.vocabulary, wanted).fill_null(-1).to_numpy()[words.ids]
@@ -161,9 +172,9 @@ class _Leaders:
         self.rows = rows[:, rank <= self._k]
 
 
-def _ranking(postings: DataFrame, block: Callable[[], _Block], statistics: _Statistics, k: int) -> DataFrame:
+def _ranking(postings: DataFrame, block: Callable[[], tuple[_Block, _Statistics]], k: int) -> DataFrame:
     def score(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        queries = block()
+        queries, statistics = block()
         leaders, step = _Leaders(len(queries.item_ids), k), max(1, _ACCUMULATOR_CELLS // queries.graph.nodes)
         for rows in (batch[at : at + step] for batch in batches for at in range(0, len(batch), step)):
             leaders.offer(rows["doc_id"].to_numpy(), queries.scores(*statistics.term_scores(rows), len(rows)))
@@ -176,16 +187,30 @@ def _ranking(postings: DataFrame, block: Callable[[], _Block], statistics: _Stat
 
 
 @contextmanager
-def _broadcast(spark: SparkSession, block: _Block) -> Iterator[Callable[[], _Block]]:
-    """Gives tasks a function that fetches the block. Like their own code, its classes travel by value."""
-    shared = spark.sparkContext.broadcast(cloudpickle.dumps(block))
+def _broadcast[T](spark: SparkSession, content: T) -> Iterator[Callable[[], T]]:
+    """Gives tasks a function that fetches ``content``. Like their own code, its classes travel by value."""
+    shared = spark.sparkContext.broadcast(cloudpickle.dumps(content))
     try:
         yield lambda: cloudpickle.loads(shared.value)
     finally:
         shared.destroy()
 
 
-def search(docs: DataFrame, queries: DataFrame, k: int = 20, block_terms: int = 1 << 16) -> DataFrame:
+def _sweep(docs: DataFrame, queries: DataFrame, k: int, path: str) -> None:
+    """Read the texts once, and add the ranking of each block of ``queries`` to the table at ``path``."""
+    spark, terms = docs.sparkSession, queries.select(F.explode("terms").alias("term")).distinct().toArrow()
+    vocabulary = terms["term"].cast(pa.large_binary()).combine_chunks()
+    with _broadcast(spark, vocabulary) as wanted, scratch_table(_postings(docs, wanted)) as postings:
+        statistics = _statistics(postings, len(vocabulary))
+        for number in measure(queries, numbers=F.collect_set("block")).numbers:
+            planned = _Block.of(queries.where(F.col("block") == number).toArrow(), vocabulary)
+            with _broadcast(spark, (planned, statistics)) as block:
+                _ranking(postings, block, k).write.parquet(path, mode="append")
+
+
+def search(
+    docs: DataFrame, queries: DataFrame, k: int = 20, block_terms: int = 1 << 16, sweep_bytes: int = 64 << 20
+) -> DataFrame:
     """The ``k`` best documents for each query, as ``item_id``, ``rank`` from 1, ``doc_id`` and ``score``.
 
     ``queries`` has ``item_id`` and ``text``, and a term that it repeats counts each time. Equal scores
@@ -193,20 +218,18 @@ def search(docs: DataFrame, queries: DataFrame, k: int = 20, block_terms: int =
     no rows. Texts of any length count whole. In both tables, rows without an id are left out, repeated
     ids count once, and other columns are ignored. If either is empty, so is the result.
 
-    Queries are taken in blocks of at most ``block_terms`` terms plus one query. Only one block is
-    broadcast at a time, and its ranking is stored before the next. Each reads the texts once.
+    The texts are read once per ``sweep_bytes`` of query terms, by default about two million terms, and a
+    graph is mined per ``block_terms`` of them. Either limit may be exceeded by one query, and neither
+    changes the result. Only one sweep's terms and one graph are broadcast at a time.
     """
-    if k < 1:
-        raise ValueError("k must be at least 1")
+    if min(k, block_terms, sweep_bytes) < 1:
+        raise ValueError("k, block_terms and sweep_bytes must be at least 1")
     spark, path = docs.sparkSession, scratch_path(docs.sparkSession, "rankings")
     docs = identified(docs.select("doc_id", "text"))
-    with scratch_table(_query_blocks(queries, block_terms)) as blocks:
-        numbers = measure(blocks, numbers=F.collect_set("block")).numbers
+    with scratch_table(_query_blocks(queries, block_terms, sweep_bytes)) as blocks:
+        numbers = measure(blocks, numbers=F.collect_set("sweep")).numbers
         for number in numbers:
-            planned = _Block.of(blocks.where(F.col("block") == number).toArrow())
-            with _broadcast(spark, planned) as block, scratch_table(_postings(docs, block)) as postings:
-                statistics = _statistics(postings, len(planned.terms))
-                _ranking(postings, block, statistics, k).write.parquet(path, mode="append")
+            _sweep(docs, blocks.where(F.col("sweep") == number), k, path)
     return spark.read.schema(_RANKING).parquet(path) if numbers else empty_table(spark, _RANKING)
 
 

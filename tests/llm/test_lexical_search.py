@@ -3,6 +3,7 @@ import random
 import re
 from collections import Counter
 from itertools import combinations
+from unittest.mock import Mock
 
 import numpy as np
 import pytest
@@ -73,6 +74,19 @@ def test_odd_rows_ties_and_several_blocks_match_brute_force(spark, monkeypatch):
     assert_same_rows(rows_of(found), rankings(list(enumerate(texts)), queries, 5))
 
 
+@pytest.mark.parametrize(("sweep_bytes", "passes"), [(1 << 20, 1), (4000, 2)])
+def test_blocks_share_a_pass_over_the_texts_while_their_terms_fit(spark, monkeypatch, sweep_bytes, passes):
+    read_texts, ranked = Mock(wraps=lexical_search._postings), Mock(wraps=lexical_search._ranking)
+    monkeypatch.setattr(lexical_search, "_postings", read_texts)
+    monkeypatch.setattr(lexical_search, "_ranking", ranked)
+    long_term = "é" * 2000
+    texts = [long_term, *(prose(seed, 30) for seed in range(40))]
+    queries = list(enumerate([texts[1], texts[2], long_term, texts[2], texts[3]]))
+    found = search(documents(spark, texts), table_of(spark, queries, "item_id"), 3, 30, sweep_bytes)
+    assert_same_rows(rows_of(found), rankings(list(enumerate(texts)), queries, 3))
+    assert read_texts.call_count == passes < ranked.call_count
+
+
 def test_a_term_in_every_document_scores_nothing(spark):
     docs = documents(spark, ["the"] * 600 + ["the end"])
     found = search(docs, table_of(spark, [(0, "the"), (1, "the end")], "item_id"))
