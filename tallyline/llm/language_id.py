@@ -14,16 +14,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tallyline.llm.corpus import held_out, read_corpus
-from tallyline.llm.texts import (
-    Columns,
-    Texts,
-    binary_array,
-    is_between,
-    map_texts,
-    offsets_of,
-    ranges,
-    with_text_columns,
-)
+from tallyline.llm.texts import Columns, Texts, binary_array, is_between, map_texts, offsets_of, with_text_columns
 from tallyline.llm.training import Adam, balanced_sample, softmax
 
 UNDETERMINED = "und"
@@ -42,7 +33,9 @@ def _windows(texts: Texts) -> tuple[np.ndarray, np.ndarray]:
     sizes = np.diff(texts.offsets)
     counts = -(-sizes // WINDOW)
     padded = np.full(counts.sum() * WINDOW, _PADDING, np.uint8)
-    padded[ranges(offsets_of(counts)[:-1] * WINDOW, sizes)] = texts.lowered().data
+    runs = np.stack([sizes, counts * WINDOW - sizes], axis=1)
+    is_text = np.repeat(np.tile([True, False], len(texts)), runs.ravel())
+    padded[is_text] = texts.lowered().data
     return padded.reshape(-1, WINDOW), counts
 
 
@@ -71,11 +64,21 @@ class LanguageNetwork:
 
     def probabilities(self, windows: np.ndarray) -> np.ndarray:
         """Of each language, for each window."""
-        pooled = [
-            np.hstack([response.max(axis=0) for response in self._responses(windows[at : at + _BATCH])])
-            for at in range(0, len(windows), _BATCH)
-        ]
-        return softmax(np.maximum(np.vstack(pooled), 0) @ self.dense + self.bias)
+        pooled = np.empty((len(windows), len(self.dense)), self.filters[0].dtype)
+        for at in range(0, len(windows), _BATCH):
+            responses = self._responses(windows[at : at + _BATCH])
+            pooled[at : at + _BATCH] = np.hstack([response.max(axis=0) for response in responses])
+        return softmax(np.maximum(pooled, 0, out=pooled) @ self.dense + self.bias)
+
+    def identify(self, texts: Texts) -> Columns:
+        """Each text's ``lang_pred`` and ``score``, in memory of about five times the texts' bytes."""
+        if not self.languages:
+            return {"lang_pred": [UNDETERMINED] * len(texts), "score": np.zeros(len(texts))}
+        windows, counts = _windows(texts)
+        letters, firsts = _letters(windows), offsets_of(counts)[:-1]
+        votes = np.add.reduceat(self.probabilities(windows) * letters[:, None], firsts)
+        shares = votes.max(axis=1) / np.maximum(np.add.reduceat(letters, firsts), 1)
+        return {"lang_pred": pa.array(self.languages).take(votes.argmax(axis=1)), "score": shares.clip(0, 1)}
 
     def gradients(self, windows: np.ndarray, languages: np.ndarray) -> list[np.ndarray]:
         """Of the mean cross-entropy, for the filters, the dense layer and the bias."""
@@ -157,18 +160,8 @@ def identify_language(docs: DataFrame, network: LanguageNetwork) -> DataFrame:
     knows no language. Of languages that tie, the first in the alphabet wins. Every row is judged by
     its text alone, so repeated rows stay repeated. Columns of the two names are replaced.
     """
-
-    def identify(texts: Texts) -> Columns:
-        if not network.languages:
-            return {"lang_pred": [UNDETERMINED] * len(texts), "score": np.zeros(len(texts))}
-        windows, counts = _windows(texts)
-        letters, firsts = _letters(windows), offsets_of(counts)[:-1]
-        votes = np.add.reduceat(network.probabilities(windows) * letters[:, None], firsts)
-        shares = votes.max(axis=1) / np.maximum(np.add.reduceat(letters, firsts), 1)
-        return {"lang_pred": pa.array(network.languages).take(votes.argmax(axis=1)), "score": shares.clip(0, 1)}
-
     has_letter = F.col("text").rlike(r"\p{L}")
-    return with_text_columns(docs, "lang_pred string, score double", identify).withColumns(
+    return with_text_columns(docs, "lang_pred string, score double", network.identify).withColumns(
         {
             "lang_pred": F.when(has_letter, F.col("lang_pred")).otherwise(UNDETERMINED),
             "score": F.when(has_letter, F.col("score")).otherwise(0.0),

@@ -197,6 +197,16 @@ def test_languages_match_plain_loops_and_a_tie_goes_to_the_first(spark):
     assert set(rows_of(identify_language(docs, undecided), "lang_pred")) == {("a",)}
 
 
+def test_the_language_of_a_long_text_needs_little_memory():
+    windows = np.random.default_rng(3).integers(97, 123, (8, WINDOW), np.uint8)
+    network, window = fit_network(windows, ["a", "b"] * 4, filters=16, steps=5), prose(1, 100)[:WINDOW].encode()
+    short, long = (Texts.of(pa.array([(window * repeats)[:-1]])) for repeats in (1000, 80_000))
+    with peak_memory() as peak:
+        result = network.identify(long)
+        assert peak() < 5 * len(long.data)
+    assert result["score"] == pytest.approx(network.identify(short)["score"], abs=1e-3)
+
+
 def test_languages_of_held_out_documents(spark, sample_dir):
     result = query_language_id(spark, sample_dir).join(read_corpus(spark, sample_dir), "doc_id")
     assert share(result.where("held_out"), "lang = lang_pred") > 0.98
