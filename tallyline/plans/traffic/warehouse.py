request_star_schema: join clients and agents once per visitor

Symptom: Loading and reading the star schema shuffled 22 times the size of the requests table.
Evidence: On 2.0 million requests it wrote 1147 MB of shuffle and read 1172 MB. Full-width rows went through a distinct and three joins, three more joins read them back, and each join's search for hot keys ran the joins before it again.
Fix: Clients and agents are joined to the distinct pairs of address and agent, and the facts meet that table once. While loading, facts carry a hash of the pair instead of its text, or the text if two pairs share a hash. Hot keys are still salted, and only tables measured as small are broadcast.
Effect: at 1 GB of input CPU 1220 -> 1103 s, shuffle 7.24 -> 5.73 GB, spill 0.00 -> 0.00 GB, read 1.92 -> 1.85 GB, longest task 9 -> 10 s, peak JVM execution memory of a task 315 -> 338 MB; at 6 GB of input CPU 7856 -> 4996 s, shuffle 76.46 -> 36.47 GB, spill 0.21 -> 0.00 GB, read 13.68 -> 11.12 GB, longest task 16 -> 15 s, peak JVM execution memory of a task 948 -> 537 MB; with hot keys, at 1 GB of input CPU 1423 -> 1237 s, shuffle 7.12 -> 5.61 GB, spill 0.00 -> 0.00 GB, read 1.86 -> 1.79 GB, longest task 9 -> 10 s, peak JVM execution memory of a task 315 -> 338 MB.

@@ -49,12 +49,26 @@ class Dimension:
         return lookup(requests.select("*", self._member()).drop(self.value), keys, "member").drop("member")
 
 
+def _visitor_hash() -> Column:
+    """The hash function skips nulls, so it is also told which of the two values is missing."""
+    return F.xxhash64("ip", "user_agent", F.isnull("ip"))
+
+
+def _visitor_id(visitors: DataFrame) -> Column:
+    """What tells these visitors apart: a short hash, or their full values if any two share a hash."""
+    clashes = visitors.groupBy(_visitor_hash()).count().where(F.col("count") > 1)
+    return (_visitor_hash() if clashes.isEmpty() else F.struct("ip", "user_agent")).alias("visitor")
+
+
 class RequestWarehouse:
     """The stored tables ``facts``, ``clients``, ``pages`` and ``agents`` under one folder.
 
     A load appends to each table in one step, the dimensions first, and the facts record which
     delivery dates they cover. So no fact ever lacks its members, and a load that stopped is simply
     run again.
+
+    A visitor, the pair of an address and an agent, makes many requests. Those two dimensions are
+    therefore joined to the distinct visitors, and the facts are shuffled once for both.
     """
 
     def __init__(self, spark: SparkSession, path: str):
@@ -73,19 +87,29 @@ class RequestWarehouse:
             return
         path, delivered = url_path(F.col("url")).alias("path"), F.to_date("received_at").alias("delivered")
         new = delivered_on(requests, deliveries).select(*_MEASURES, "ip", path, "user_agent", delivered)
-        facts = new = checkpoint(new.distinct())
+        visitors = checkpoint(
+            new.groupBy("ip", "user_agent").agg(F.min("delivered").alias("delivered"), F.count("*").alias("count"))
+        )
+        visitor = _visitor_id(visitors)
+        visitor_keys = visitors.select(visitor, "ip", "user_agent", "count")
         # The widest values go first, so that later joins move less.
-        for dimension in (self.agents, self.pages, self.clients):
-            dimension.extend(new)
-            facts = dimension.encode(facts)
+        for dimension in (self.agents, self.clients):
+            dimension.extend(visitors)
+            visitor_keys = dimension.encode(visitor_keys)
+        facts = checkpoint(new.select(*_MEASURES, visitor, "path", "delivered").distinct())
+        self.pages.extend(facts)
+        facts = lookup(self.pages.encode(facts.drop("delivered")), visitor_keys, "visitor", count="count")
         done = [day.isoformat() for day in sorted(self.done().union(deliveries))]
         self.facts.replace_partitions(facts, F.lit(deliveries[0].isoformat()), {"deliveries": done})
 
     def joined(self) -> DataFrame:
         """Every fact with the values of its members."""
-        rows = lookup(self.facts.read(), self.clients.read(), "client_key")
-        for dimension in (self.pages, self.agents):
-            rows = lookup(rows, dimension.read().drop("since"), dimension.key)
+        facts, visitor = self.facts.read(), ["client_key", "agent_key"]
+        visitors = checkpoint(facts.groupBy(*visitor).count())
+        visitors = lookup(visitors, self.clients.read(), "client_key")
+        visitors = lookup(visitors, self.agents.read().drop("since"), "agent_key")
+        rows = lookup(facts, self.pages.read().drop("since"), "page_key")
+        rows = lookup(rows, visitors, visitor, count="count")
         client = ("client_key", "ip", F.col("since").alias("client_since"))
         return rows.select(*_MEASURES, *client, "page_key", "path", "agent_key", "user_agent")
 

@@ -3,12 +3,13 @@
 from datetime import date
 
 import pytest
+from pyspark.sql import functions as F
 
 from tallyline.plans.traffic.warehouse import RequestWarehouse, run_warehouse_load
 from tallyline.sources.snapshots import SnapshotTable
 from tallyline.sources.tables import read_table
 from tests.comparison import assert_matches_sql
-from tests.helpers import request, rows_of, table
+from tests.helpers import at, counting_work, request, rows_of, table
 
 DIMENSIONS = {"client_key": "ip", "page_key": "path", "agent_key": "user_agent"}
 FACT_VALUES = """
@@ -49,3 +50,36 @@ def test_null_is_a_member_and_the_latest_date_waits(spark, as_if_large, tmp_path
     warehouse = run_warehouse_load(table(spark, "requests", rows), str(tmp_path))
     facts = rows_of(warehouse.joined(), "request_id", "client_key", "ip")
     assert sorted(facts) == [(1, 1, None), (2, 2, ""), (3, 1, None)]
+
+
+def test_facts_are_shuffled_three_times_to_load_and_twice_to_read(spark, as_if_large, tmp_path):
+    rows = [request(n, n, ip=f"192.0.2.{n % 3}", url=f"/{n % 5}", user_agent=f"agent {n % 2}") for n in range(3000)]
+    with counting_work(spark) as loading:
+        warehouse = run_warehouse_load(table(spark, "requests", rows), str(tmp_path), before=date.max)
+    with counting_work(spark) as reading:
+        assert len(warehouse.joined().collect()) == len(rows)
+    assert loading.shuffled_records < 3.5 * len(rows)
+    assert reading.shuffled_records < 2.5 * len(rows)
+
+
+@pytest.mark.parametrize("hashes", ["distinct", "clashing"])
+def test_only_copies_merge_and_odd_visitors_keep_their_own_keys(spark, as_if_large, tmp_path, monkeypatch, hashes):
+    if hashes == "clashing":
+        monkeypatch.setattr("tallyline.plans.traffic.warehouse._visitor_hash", lambda: F.xxhash64(F.isnull("ip")))
+    rows = [
+        *[request(1, 0, ip=None, user_agent="a")] * 20,
+        request(2, 0, ip="a", user_agent=None, url=None),
+        request(3, 0, ip=None, user_agent=None, url="?q"),
+        request(4, 0, ip="", user_agent=""),
+        request(4, 0, ip="", user_agent="a"),
+        request(4, 0, ip="", user_agent="a", received_at=at(86400)),
+    ]
+    facts = run_warehouse_load(table(spark, "requests", rows), str(tmp_path), before=date.max).joined()
+    assert sorted(rows_of(facts, "request_id", "client_key", "ip", "agent_key", "user_agent", "page_key", "path")) == [
+        (1, 1, None, 3, "a", 3, "/"),
+        (2, 3, "a", 1, None, 1, None),
+        (3, 1, None, 1, None, 2, ""),
+        (4, 2, "", 2, "", 3, "/"),
+        (4, 2, "", 3, "a", 3, "/"),
+        (4, 2, "", 3, "a", 3, "/"),
+    ]
