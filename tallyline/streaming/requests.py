@@ -39,6 +39,11 @@ def _from_event_time(event_time: Column) -> Column:
     return from_instant(event_time) - seconds(_LIFT)
 
 
+def _has_address() -> Column:
+    """Whether a timely request, which always has a time, is attributable."""
+    return F.col("ip").isNotNull()
+
+
 def _add_by_arrival(ledger: Ledger, records: DataFrame) -> None:
     ledger.add(thin_out_floods(records, "request_id").withColumn("day", F.to_date("received_at")))
 
@@ -57,20 +62,12 @@ class _RequestJob:
     def result(self) -> DataFrame:
         return self._table.read()
 
-    def _events(self, requests: DataFrame, wanted: DataFrame, *columns: Column | str) -> DataFrame:
+    def _events(self, wanted: DataFrame, *columns: Column | str) -> DataFrame:
         """The ``columns`` of each timely request in ``wanted``, once, with a watermark on ``event_time``."""
         events = wanted.where(self._is_timely).select("request_id", _to_event_time("ts").alias("event_time"), *columns)
-        # One record from a clock set to next year would move the watermark past all others. Spark
-        # follows the slowest watermark of a query, so a branch without rows ties it to arrival time.
-        arrivals = (
-            requests.select(_to_event_time("received_at").alias("event_time"))
-            .withWatermark("event_time", self._delay)
-            .where(F.col("event_time").isNull())
-        )
         return (
             thin_out_copies(events, "request_id")
             .withWatermark("event_time", self._delay)
-            .unionByName(arrivals, allowMissingColumns=True)
             .dropDuplicates(["request_id", "event_time"])
         )
 
@@ -80,30 +77,51 @@ class _RequestJob:
         return _from_event_time(F.timestamp_millis(F.lit(millis)))
 
     def _follow(
-        self, rows: DataFrame, wanted: DataFrame, merge: BatchHandler, interval: str | None, mode: str = "append"
+        self,
+        rows: DataFrame,
+        requests: DataFrame,
+        is_wanted: Column,
+        merge: BatchHandler,
+        interval: str | None,
+        mode: str = "append",
     ) -> StreamingQuery:
         """Call ``merge`` once with each batch of ``rows``, and list what their watermark dropped.
 
-        The ``wanted`` records also pass by the stateful steps, so that both share their batches.
+        The ``requests`` also pass by the stateful steps, so that both share their batches. Those that
+        are wanted and timely are ``due`` to be counted.
         """
-        record = F.col("record")
-        records = wanted.where(self._is_timely).select(F.struct("request_id", "ts", "received_at").alias("record"))
+        kind = F.when(is_wanted & self._is_timely, "due").otherwise("left_out")
+        # One record from a clock set to next year would move the watermark past all others. Spark
+        # follows the slowest watermark of a query, so this branch ties it to arrival time. It has to
+        # see every request, and is therefore filtered only in each batch.
+        records = (
+            requests.withColumn("arrival", _to_event_time("received_at"))
+            .withWatermark("arrival", self._delay)
+            .select("request_id", "ts", "received_at", kind.alias("kind"))
+        )
+        is_result, is_due = F.col("kind") == "result", F.col("kind") == "due"
 
         def keep(batch_id: int) -> Column:
-            return record.isNull() | (record["ts"] <= self._horizon(batch_id - 1))
+            return is_result | (is_due & (F.col("ts") <= self._horizon(batch_id - 1)))
 
         def handle(batch: DataFrame, batch_id: int) -> None:
-            dropped, counted = batch.agg(F.count(record), F.count_if(record.isNull())).first()
+            dropped, counted = batch.agg(F.count_if(is_due), F.count_if(is_result)).first()
             if dropped:
-                _add_by_arrival(self.out_of_order, batch.where(record.isNotNull()).select("record.*"))
+                _add_by_arrival(self.out_of_order, batch.where(is_due))
             if counted and batch_id > self._table.last_batch:
-                merge(batch.where(record.isNull()).drop("record"), batch_id)
+                merge(batch.where(is_result).select(*rows.columns), batch_id)
 
-        both = rows.unionByName(records, allowMissingColumns=True)
+        both = rows.withColumn("kind", F.lit("result")).unionByName(records, allowMissingColumns=True)
         return follow(both, handle, self._checkpoint, interval, mode, keep)
 
     def _follow_windows(
-        self, windows: DataFrame, wanted: DataFrame, key: list[str], width: int, interval: str | None
+        self,
+        windows: DataFrame,
+        requests: DataFrame,
+        is_wanted: Column,
+        key: list[str],
+        width: int,
+        interval: str | None,
     ) -> StreamingQuery:
         """Keep the latest totals of each window. Only the open ones are ever rewritten."""
 
@@ -113,7 +131,7 @@ class _RequestJob:
             self._table.advance(rows, is_open, "window_start", batch_id)
 
         started = windows.withColumn("window_start", _from_event_time(F.col("window.start"))).drop("window")
-        return self._follow(started, wanted, replace, interval, "update")
+        return self._follow(started, requests, is_wanted, replace, interval, "update")
 
 
 class ErrorWindows(_RequestJob):
@@ -131,7 +149,7 @@ class ErrorWindows(_RequestJob):
     def start(self, requests: DataFrame, interval: str | None = None) -> list[StreamingQuery]:
         width = 5 * MINUTE
         windows = (
-            self._events(requests, requests, "status", "bytes")
+            self._events(requests, "status", "bytes")
             .groupBy(F.window("event_time", f"{width} seconds"))
             .agg(
                 F.count("*").alias("requests"),
@@ -142,7 +160,7 @@ class ErrorWindows(_RequestJob):
         )
         late = requests.where(~self._is_timely)
         return [
-            self._follow_windows(windows, requests, ["window_start"], width, interval),
+            self._follow_windows(windows, requests, F.lit(True), ["window_start"], width, interval),
             follow(late, lambda batch, _: _add_by_arrival(self.set_aside, batch), self._late_checkpoint, interval),
         ]
 
@@ -166,14 +184,13 @@ class RateAlerts(_RequestJob):
         self._rate_limit = rate_limit
 
     def start(self, requests: DataFrame, interval: str | None = None) -> list[StreamingQuery]:
-        wanted = attributable(requests)
         alerts = (
-            self._events(requests, wanted, "ip", "status")
+            self._events(attributable(requests), "ip", "status")
             .groupBy("ip", F.window("event_time", f"{MINUTE} seconds", "20 seconds"))
             .agg(F.count("*").alias("requests"), F.count_if(status_in(4)).alias("client_errors"))
             .where(F.col("requests") > self._rate_limit)
         )
-        return [self._follow_windows(alerts, wanted, ["ip", "window_start"], MINUTE, interval)]
+        return [self._follow_windows(alerts, requests, _has_address(), ["ip", "window_start"], MINUTE, interval)]
 
 
 class LiveSessions(_RequestJob):
@@ -200,9 +217,8 @@ class LiveSessions(_RequestJob):
         self._gap = gap
 
     def start(self, requests: DataFrame, interval: str | None = None) -> list[StreamingQuery]:
-        wanted = attributable(requests)
-        events = self._events(requests, wanted, "ip", "ts", "bytes")
-        return [self._follow(events, wanted, self._extend, interval)]
+        events = self._events(attributable(requests), "ip", "ts", "bytes")
+        return [self._follow(events, requests, _has_address(), self._extend, interval)]
 
     def _extend(self, batch: DataFrame, batch_id: int) -> None:
         measures = {"requests": F.sum, "total_bytes": F.sum}
@@ -238,9 +254,9 @@ class AbandonedCarts(_RequestJob):
 
     def start(self, requests: DataFrame, interval: str | None = None) -> list[StreamingQuery]:
         is_order = succeeded("POST", "/order")
-        wanted = attributable(requests).where(succeeded("POST", "/cart") | is_order)
-        events = self._events(requests, wanted, "ip", "ts", is_order.alias("is_order"))
-        return [self._follow(events, wanted, self._match, interval)]
+        is_shopping = succeeded("POST", "/cart") | is_order
+        events = self._events(attributable(requests).where(is_shopping), "ip", "ts", is_order.alias("is_order"))
+        return [self._follow(events, requests, _has_address() & is_shopping, self._match, interval)]
 
     def _match(self, batch: DataFrame, batch_id: int) -> None:
         ts, is_order, patience = F.col("ts"), F.col("is_order"), seconds(self._patience)

@@ -42,6 +42,10 @@ class Feed:
         await_all(self.queries)
         return job
 
+    def rows_read(self) -> int:
+        """The rows of the last delivery, once for every scan that the job made of them."""
+        return sum(batch.numInputRows for query in self.queries for batch in query.recentProgress)
+
 
 @pytest.fixture
 def feed_for(spark, tmp_path):
@@ -176,6 +180,26 @@ def test_a_delayed_request_joins_two_sessions(spark, feed_for, crash):
     )
 
 
+def test_sessions_read_a_delivery_only_twice(spark, feed_for):
+    feed = feed_for("requests", partial(LiveSessions, spark))
+    job = feed.deliver(*(request(n, n) for n in range(10)))
+    assert rows_of(job.result(), "requests") == [(10,)]
+    assert feed.rows_read() == 2 * 10
+
+
+def test_every_arrival_moves_the_sessions_on_but_a_clock_set_ahead_does_not(spark, feed_for):
+    feed = feed_for("requests", partial(LiveSessions, spark))
+    feed.deliver(request(1, YEAR, received_at=at(0)), request(2, 86400, ip=None, ts=None))
+    in_order, out_of_order = request(3, 86000, ip="", bytes=None), request(4, 40000)
+    left_out = request(5, 40000, ip=None), request(6, 0, received_at=at(86400)), request(7, 0, received_at=None)
+    job = feed.deliver(in_order, in_order, out_of_order, out_of_order, *left_out)
+    assert_same_rows(
+        rows_of(job.result(), "ip", "started_at", "requests", "total_bytes"),
+        [("192.0.2.1", at(YEAR), 1, 1), ("", at(86000), 1, None)],
+    )
+    assert rows_of(job.out_of_order.read(), "request_id", "ts", "received_at") == [(4, at(40000), at(40001))]
+
+
 def test_a_cart_counts_as_abandoned_until_its_order_arrives(spark, feed_for, crash):
     def post(request_id, second, url, **fields):
         return request(request_id, second, method="POST", url=url, **fields)
