@@ -9,9 +9,13 @@ that is read later than that may find its window closed. It is then listed in ``
 every record that is on time is either counted or accounted for.
 """
 
+from functools import reduce
+from operator import or_
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
+from pyspark.sql.types import StructType
 
 from tallyline.functions.times import DAY, HOUR, MINUTE, from_instant, seconds, to_instant
 from tallyline.functions.web import status_in, succeeded
@@ -76,6 +80,14 @@ class _RequestJob:
         millis = watermark_millis(self._spark, self._checkpoint, batch_id)
         return _from_event_time(F.timestamp_millis(F.lit(millis)))
 
+    def _side_tables(self, batch_id: int) -> dict[Ledger, Column]:
+        """The tables that list uncounted requests, and which records of a batch go into each."""
+        return {self.out_of_order: (F.col("kind") == "due") & (F.col("ts") <= self._horizon(batch_id - 1))}
+
+    def _side_columns(self) -> list[Column | str]:
+        """What the side tables need of a request."""
+        return ["request_id", "ts", "received_at"]
+
     def _follow(
         self,
         rows: DataFrame,
@@ -85,7 +97,7 @@ class _RequestJob:
         interval: str | None,
         mode: str = "append",
     ) -> StreamingQuery:
-        """Call ``merge`` once with each batch of ``rows``, and list what their watermark dropped.
+        """Call ``merge`` once with each batch of ``rows``, and fill the side tables.
 
         The ``requests`` also pass by the stateful steps, so that both share their batches. Those that
         are wanted and timely are ``due`` to be counted.
@@ -95,19 +107,21 @@ class _RequestJob:
         # follows the slowest watermark of a query, so this branch ties it to arrival time. It has to
         # see every request, and is therefore filtered only in each batch.
         records = (
-            requests.withColumn("arrival", _to_event_time("received_at"))
+            requests.select(*self._side_columns(), kind.alias("kind"), _to_event_time("received_at").alias("arrival"))
             .withWatermark("arrival", self._delay)
-            .select("request_id", "ts", "received_at", kind.alias("kind"))
+            .drop("arrival")
         )
-        is_result, is_due = F.col("kind") == "result", F.col("kind") == "due"
+        is_result = F.col("kind") == "result"
 
         def keep(batch_id: int) -> Column:
-            return is_result | (is_due & (F.col("ts") <= self._horizon(batch_id - 1)))
+            return reduce(or_, self._side_tables(batch_id).values(), is_result)
 
         def handle(batch: DataFrame, batch_id: int) -> None:
-            dropped, counted = batch.agg(F.count_if(is_due), F.count_if(is_result)).first()
-            if dropped:
-                _add_by_arrival(self.out_of_order, batch.where(is_due))
+            side_tables = self._side_tables(batch_id)
+            counted, *listed = batch.agg(F.count_if(is_result), *map(F.count_if, side_tables.values())).first()
+            for (ledger, belongs), count in zip(side_tables.items(), listed):
+                if count:
+                    _add_by_arrival(ledger, batch.where(belongs))
             if counted and batch_id > self._table.last_batch:
                 merge(batch.where(is_result).select(*rows.columns), batch_id)
 
@@ -144,7 +158,6 @@ class ErrorWindows(_RequestJob):
         )
         super().__init__(spark, output_dir, "windows", schema, max_delay, order_slack)
         self.set_aside = Ledger(spark, f"{output_dir}/set_aside", SCHEMAS["requests"], "request_id")
-        self._late_checkpoint = f"{output_dir}/_checkpoint/late"
 
     def start(self, requests: DataFrame, interval: str | None = None) -> list[StreamingQuery]:
         width = 5 * MINUTE
@@ -158,11 +171,16 @@ class ErrorWindows(_RequestJob):
             )
             .withColumn("error_rate", F.col("server_errors") / F.col("requests"))
         )
-        late = requests.where(~self._is_timely)
-        return [
-            self._follow_windows(windows, requests, F.lit(True), ["window_start"], width, interval),
-            follow(late, lambda batch, _: _add_by_arrival(self.set_aside, batch), self._late_checkpoint, interval),
-        ]
+        return [self._follow_windows(windows, requests, F.lit(True), ["window_start"], width, interval)]
+
+    def _side_tables(self, batch_id: int) -> dict[Ledger, Column]:
+        return super()._side_tables(batch_id) | {self.set_aside: F.col("kind") == "left_out"}
+
+    def _side_columns(self) -> list[Column | str]:
+        """Requests that are set aside are stored whole. The others need not carry their long texts."""
+        shared = super()._side_columns()
+        rest = [name for name in StructType.fromDDL(SCHEMAS["requests"]).names if name not in shared]
+        return [*shared, *(F.when(~self._is_timely, F.col(name)).alias(name) for name in rest)]
 
 
 class RateAlerts(_RequestJob):

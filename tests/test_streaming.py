@@ -116,6 +116,28 @@ def test_error_windows_count_once_and_set_late_requests_aside(spark, feed_for, c
     assert_same_rows(rows_of(job.set_aside.read(), "request_id"), [(3,), (601,)])
 
 
+def test_error_windows_read_a_delivery_only_twice(spark, feed_for):
+    feed = feed_for("requests", partial(ErrorWindows, spark))
+    job = feed.deliver(*(request(n, n) for n in range(9)), request(9, 0, received_at=at(601)))
+    assert rows_of(job.result(), "requests") == [(9,)]
+    assert rows_of(job.set_aside.read(), "request_id") == [(9,)]
+    assert feed.rows_read() == 2 * 10
+
+
+def test_requests_are_set_aside_whole_and_once_even_if_their_batch_counts_none(spark, feed_for):
+    late = request(1, 0, received_at=at(86400), referer="-", user_agent="curl")
+    undated, never_received = {"request_id": 2, "received_at": at(86400)}, request(3, 0, received_at=None)
+    feed = feed_for("requests", partial(ErrorWindows, spark))
+    assert feed.deliver(late, late).result().isEmpty()
+    feed.deliver(request(4, 86400))
+    job = feed.deliver(late, undated, undated, never_received, request(5, 0))
+    columns = arrow_table("requests", []).column_names
+    whole = [tuple(row.get(name) for name in columns) for row in (late, undated, never_received)]
+    assert_same_rows(rows_of(job.set_aside.read(), *columns), whole)
+    assert rows_of(job.out_of_order.read(), "request_id") == [(5,)]
+    assert rows_of(job.result(), "window_start", "requests") == [(at(86400), 1)]
+
+
 @pytest.mark.parametrize(
     ("job_class", "time", "rows_per_request"),
     [
