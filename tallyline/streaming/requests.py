@@ -118,6 +118,7 @@ class _RequestJob:
 
         def handle(batch: DataFrame, batch_id: int) -> None:
             side_tables = self._side_tables(batch_id)
+            # This also runs the batch to its end, which the stateful steps need to save their state.
             counted, *listed = batch.agg(F.count_if(is_result), *map(F.count_if, side_tables.values())).first()
             for (ledger, belongs), count in zip(side_tables.items(), listed):
                 if count:
@@ -126,7 +127,7 @@ class _RequestJob:
                 merge(batch.where(is_result).select(*rows.columns), batch_id)
 
         both = rows.withColumn("kind", F.lit("result")).unionByName(records, allowMissingColumns=True)
-        return follow(both, handle, self._checkpoint, interval, mode, keep)
+        return follow(both, handle, self._checkpoint, interval, mode, keep, skip_empty=False)
 
     def _follow_windows(
         self,

@@ -22,19 +22,23 @@ def follow(
     interval: str | None,
     output_mode: str = "append",
     keep: Callable[[int], Column] | None = None,
+    skip_empty: bool = True,
 ) -> StreamingQuery:
     """Call ``handle`` with each non-empty batch of ``stream`` and its number.
 
     With an ``interval`` such as ``"1 minute"`` the query runs until it is stopped. Without one it
     works off what has arrived and ends. After a failure the last batch is handled again, so
     ``handle`` must leave the same result when it is. ``keep`` gives a filter for a batch's number.
+
+    A ``handle`` that always reads its batch to the end can turn ``skip_empty`` off. That saves a pass
+    over every batch, and it then gets the empty ones too.
     """
 
     def on_batch(batch: DataFrame, batch_id: int) -> None:
         batch = batch.where(keep(batch_id)) if keep else batch
         # Counting runs the batch to its end, which stateful operators need to save their state.
         with cached(batch):
-            if batch.count():
+            if not skip_empty or batch.count():
                 handle(batch, batch_id)
 
     trigger = {"processingTime": interval} if interval else {"availableNow": True}

@@ -209,6 +209,16 @@ def test_sessions_read_a_delivery_only_twice(spark, feed_for):
     assert feed.rows_read() == 2 * 10
 
 
+def test_a_batch_with_nothing_to_write_is_passed_over_once(spark, feed_for, monkeypatch):
+    monkeypatch.setattr(LiveSessions, "_extend", lambda *_: None)
+    feed = feed_for("requests", partial(LiveSessions, spark))
+    feed.deliver(request(1, 0))
+    (query,) = feed.queries
+    spark.sparkContext._jsc.sc().listenerBus().waitUntilEmpty()
+    jobs = spark.sparkContext.statusTracker().getJobIdsForGroup(query.runId)
+    assert len(jobs) == query.lastProgress.batchId + 1
+
+
 def test_every_arrival_moves_the_sessions_on_but_a_clock_set_ahead_does_not(spark, feed_for):
     feed = feed_for("requests", partial(LiveSessions, spark))
     feed.deliver(request(1, YEAR, received_at=at(0)), request(2, 86400, ip=None, ts=None))
